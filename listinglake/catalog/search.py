@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from listinglake.functions.money import currency_or_default
 from listinglake.functions.text import contains_pattern
 from listinglake.operators.ordered import numbered
-from listinglake.schemas import SNAPSHOT
+from listinglake.schemas import PRICE, SNAPSHOT
 from listinglake.snapshots import with_prices
 from listinglake.sources.storage import checkpoint
 from listinglake.sources.tables import read_tables
@@ -55,6 +56,7 @@ SUMMARY_ATTRIBUTES = [
     "drive",
     "people_viewing",
 ]
+DISPLAYED_PRICE = StructType([field for field in PRICE if field.name != "discount_price"])
 
 
 @dataclass(frozen=True)
@@ -133,15 +135,9 @@ def with_first_image(snapshots: DataFrame, images: DataFrame) -> DataFrame:
 
 def displayed_price() -> Column:
     """The ``price`` block as buyers see it: null as a whole without a current price."""
-    block = F.struct(
-        currency_or_default(),
-        F.expr("double(original_price) AS original_price"),
-        F.expr("double(current_price) AS current_price"),
-        F.expr("double(you_save_amount) AS you_save_amount"),
-        "you_save_percent",
-        F.expr("nvl(is_bargain, false) AS is_bargain_price"),
-    )
-    return F.when(F.isnotnull("current_price"), block).alias("price")
+    numbers = DISPLAYED_PRICE.names[1:-1]
+    block = F.struct(currency_or_default(), *numbers, F.expr("nvl(is_bargain, false)"))
+    return F.when(F.isnotnull("current_price"), block).cast(DISPLAYED_PRICE).alias("price")
 
 
 def summary_columns() -> list[Column | str]:

@@ -47,18 +47,21 @@ def validate(landed: DataFrame) -> DataFrame:
     A valid record has its defaults filled, its loose values converted, its unknown keys dropped
     and its placeholder specifications set to null.
     """
-    # The parser stops after the first value; the brackets make text that follows it an error.
-    wrapped = "try_cast(try_parse_json(concat('[', payload, ',0]')) AS array<variant>)"
+    # The parser ignores whatever follows the first value. So the payload is parsed in a list with
+    # its own checksum, which comes second only if the payload is exactly one value.
+    listed = "concat('[', payload, ',', xxhash64(payload), ']')"
+    wrapped = f"try_cast(try_parse_json({listed}) AS array<variant>)"
+    is_json = "try_cast(get(_json, 1) AS bigint) = xxhash64(payload)"
     problem = _problem("_json[0]", LISTING, "")
     texts = f"try_cast(_json[0] AS {_with_text_leaves(LISTING).simpleString()})"
     checked = (
         landed.withColumn("_json", F.expr(wrapped))
-        .withColumn("reason", F.expr(f"if(array_size(_json) = 2, {problem}, 'not valid JSON')"))
+        .withColumn("reason", F.expr(f"if({is_json}, {problem}, 'not valid JSON')"))
         .withColumn("_texts", F.expr(f"if(reason IS NULL, {texts}, NULL)"))
         .withColumn("record", F.expr(_typed("_texts", LISTING, "")))
     )
     specifications = without_placeholders(F.col("record.specifications"))
-    tidied = F.col("record").withField("specifications", specifications)
+    tidied = F.col("record").withField("specifications", specifications).cast(LISTING)
     return checked.withColumn("record", tidied).drop("_json", "_texts")
 
 

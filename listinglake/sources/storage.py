@@ -106,10 +106,10 @@ class StoragePath:
         finally:
             stream.close()
 
-    def create(self, text: str = "") -> None:
-        """Write a new file. An existing one is an error and stays as it is."""
+    def create(self, text: str = "", overwrite: bool = False) -> None:
+        """Write a file. Without ``overwrite``, an existing one is an error and stays as it is."""
         files, path = self._resolve()
-        stream = files.create(path, False)
+        stream = files.create(path, overwrite)
         try:
             stream.write(text.encode())
         finally:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from listinglake.schemas import BRONZE, GOLD, QUARANTINE, SILVER, TABLES, owner_column
 from listinglake.session import configure, side_by_side
-from listinglake.sources.storage import StoragePath, fresh_location, write_parquet
+from listinglake.sources.storage import StoragePath, fresh_location, observe, write_parquet
 from listinglake.sources.tables import table_path
 from listinglake.sources.versions import VersionedTable
 
@@ -24,6 +24,7 @@ LAYERS = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
 LAYER_OF = {table: layer for layer, tables in LAYERS.items() for table in tables}
 HISTORY_TABLES = (*BRONZE, *SILVER)
 DESCRIPTOR = "_table.json"
+HIGHEST_ID = "_highest_id"
 
 
 class Warehouse:
@@ -105,7 +106,13 @@ class Warehouse:
         return written
 
     def highest_id(self, table: str) -> int:
-        """The largest id in a silver table, or 0 if it is empty."""
+        """The largest id that a silver table has given out, or 0.
+
+        Each write notes it, so the table is scanned only at first and after a write that failed.
+        """
+        note = self._folder(table) / HIGHEST_ID
+        if note.exists() and (noted := note.read_text()):
+            return int(noted)
         return self.read(table).selectExpr("coalesce(max(id), 0)").first()[0]
 
     def report(self, table: str) -> VersionedTable:
@@ -144,10 +151,22 @@ class Warehouse:
         layout = ["scrape_date", owner_column(table), "scraped_at", *order]
         dated = rows.withColumn("scrape_date", F.to_date("scraped_at"))
         arranged = dated.repartitionByRange(*layout).sortWithinPartitions(*layout)
-        if table in SILVER and "id" not in rows.columns:
-            first_id = self.highest_id(table) + 1
-            arranged = arranged.withColumn("id", F.monotonically_increasing_id() + first_id)
-        stored = arranged.select(*TABLES[table].names, rebuild.alias("rebuild"), "scrape_date")
+        if table not in SILVER:
+            return self._store(table, arranged, rebuild)
+
+        highest = self.highest_id(table)
+        if "id" not in rows.columns:
+            # The rows are in a total order here, so a retried task gives out the same ids.
+            arranged = arranged.selectExpr("*", f"monotonically_increasing_id() + {highest + 1} id")
+        identified, ids = observe(arranged, highest=F.expr(f"greatest(max(id), {highest})"))
+        note = self._folder(table) / HIGHEST_ID
+        note.create("", overwrite=True)
+        written = self._store(table, identified, rebuild)
+        note.create(str(ids.get["highest"]), overwrite=True)
+        return written
+
+    def _store(self, table: str, rows: DataFrame, rebuild: Column) -> int:
+        stored = rows.select(*TABLES[table].names, rebuild.alias("rebuild"), "scrape_date")
         path = self._folder(table).path
         return write_parquet(stored, path, "rebuild", "scrape_date", mode="append")
 
