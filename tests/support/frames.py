@@ -40,10 +40,15 @@ def write_tables(folder, **tables):
 def dicts(result):
     """The rows of a DataFrame or Arrow table as dictionaries, with times as naive UTC."""
     arrow = result if isinstance(result, pa.Table) else result.toArrow()
-    return [
-        {k: v.replace(tzinfo=None) if isinstance(v, datetime) else v for k, v in row.items()}
-        for row in arrow.to_pylist(maps_as_pydicts="strict")
-    ]
+    return _naive(arrow.to_pylist(maps_as_pydicts="strict"))
+
+
+def _naive(value):
+    if isinstance(value, list):
+        return list(map(_naive, value))
+    if isinstance(value, dict):
+        return {key: _naive(inner) for key, inner in value.items()}
+    return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
 
 def stored(data_dir, name):
