@@ -18,7 +18,7 @@ from listinglake.sources.tables import read_table, read_tables
 
 
 def weekly_transit_times(shipping: DataFrame) -> DataFrame:
-    """Mean and 90th percentile of the days in transit per lane and week, beside last week's mean."""
+    """Mean and 90th percentile of the days in transit per lane and week, and last week's mean."""
     quotes = with_shipping_dates(shipping).withColumn("week_start", week_start())
     group = [*LANE, "week_start"]
     # Counted by whole days, even the busiest lane's week is a short list.

@@ -9,7 +9,7 @@ from listinglake.functions.dates import month_start, scrape_date
 from listinglake.functions.money import exact_mean
 from listinglake.ingest.bronze import stored_records
 from listinglake.operators.grouping import first_per_key, join_null_safe
-from listinglake.operators.ordered import numbered
+from listinglake.operators.ordered import find_hot_keys, numbered
 from listinglake.operators.quantiles import distribution, mean, median
 from listinglake.schemas import SNAPSHOT
 from listinglake.snapshots import latest_parts, with_prices
@@ -128,8 +128,9 @@ def monthly_leaders(parts: DataFrame, places: int = 10) -> DataFrame:
         faceted.dropna().groupBy(group).agg(F.count_distinct("ref_no").alias("listings"))
     )
     market = counts.where("facet = 'market'").selectExpr("month_start", "listings AS everything")
-    order = [F.desc("listings"), "facet_value"]
-    ranking = numbered(counts.where("facet <> 'market'"), ["month_start", "facet"], order)
+    chart, order = ["month_start", "facet"], [F.desc("listings"), "facet_value"]
+    hot = find_hot_keys(counts, chart)
+    ranking = numbered(counts.where("facet <> 'market'"), chart, order, hot=hot)
     month_before = ranking.selectExpr(
         "add_months(month_start, 1) AS month_start", "facet", "facet_value", "pos AS previous_pos"
     )

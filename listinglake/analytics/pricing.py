@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listinglake.functions.dates import month_start, scrape_date
 from listinglake.functions.money import ratio
 from listinglake.functions.vehicles import leading_year, vehicle_age
-from listinglake.operators.ordered import MAX, Running, previous, scan
+from listinglake.operators.ordered import MAX, Running, find_hot_keys, previous, scan
 from listinglake.operators.quantiles import distribution, mean, median
 from listinglake.schemas import SNAPSHOT
 from listinglake.snapshots import current_offers, priced
@@ -19,11 +19,11 @@ TREND_DAYS = 28
 
 def closing_prices(prices: DataFrame) -> DataFrame:
     """Each listing's last price row of each day, with that day's count and range."""
-    row = F.struct("scraped_at", "current_price", "original_price", "you_save_percent", "is_bargain")
+    shown = ["scraped_at", "current_price", "original_price", "you_save_percent", "is_bargain"]
     return (
         prices.groupBy("ref_no", scrape_date().alias("scrape_date"))
         .agg(
-            F.max_by(row, "scraped_at").alias("closing"),
+            F.max_by(F.struct(shown), "scraped_at").alias("closing"),
             F.count("*").alias("snapshots"),
             F.min("current_price").alias("low_price"),
             F.max("current_price").alias("high_price"),
@@ -54,7 +54,7 @@ def volatility(prices: DataFrame) -> DataFrame:
     figures = {"before": previous("current_price"), "peak": Running(MAX, "current_price")}
     history = priced(prices).select(*SNAPSHOT, "current_price")
     return (
-        scan(history, ["ref_no"], ["scraped_at"], figures)
+        scan(history, ["ref_no"], ["scraped_at"], figures, find_hot_keys(history, ["ref_no"]))
         .groupBy("ref_no")
         .agg(
             F.count("*").alias("observations"),

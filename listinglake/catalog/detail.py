@@ -9,16 +9,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.catalog.search import SUMMARY_ATTRIBUTES, displayed_price
 from listinglake.functions.money import currency_or_default
-from listinglake.operators.ordered import numbered
+from listinglake.operators.ordered import find_hot_keys, numbered
 from listinglake.schemas import MONEY, SILVER, SNAPSHOT, owner_column
 from listinglake.session import side_by_side
 from listinglake.snapshots import latest_parts, with_prices
-from listinglake.sources.storage import fresh_location
+from listinglake.sources.storage import fresh_location, stage
 from listinglake.sources.tables import read_table, read_tables
 from listinglake.sources.versions import publish
 
@@ -28,8 +28,7 @@ DETAIL_ATTRIBUTES = ["url", *SUMMARY_ATTRIBUTES, "transmission", "genuine_parts_
 
 def ordered_images(images: DataFrame) -> DataFrame:
     """Each listing's photos in load order, numbered from 0."""
-    gallery = numbered(images, ["ref_no"], ["id"], start=0)
-    return gallery.select("ref_no", "pos", "scraped_at", "image_url")
+    return _in_order(images, "ref_no").select("ref_no", "pos", "scraped_at", "image_url")
 
 
 def ordered_quotes(shipping: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def ordered_similar(similar: DataFrame) -> DataFrame:
 
 def ordered_reviews(reviews: DataFrame) -> DataFrame:
     """Each listing's reviews by the text of their date, descending, numbered from 0."""
-    ordered = numbered(reviews, ["ref_no"], [F.desc_nulls_last("review_date"), "id"], start=0)
+    ordered = _in_order(reviews, "ref_no", F.desc_nulls_last("review_date"))
     return ordered.fillna({"verified_buyer": False}).select("ref_no", "pos", *_entry(reviews))
 
 
@@ -92,13 +91,19 @@ def detail_view(
     )
     pieces = [first_pages, *side_by_side(parts.sparkSession, paged, LISTS).values()]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), pieces)
+    # An unknown listing shows by the empty head of its first page. Only the rare ones with further
+    # pages need looking up, which spares the lists a shuffle by ref_no alone.
+    lengths = (silver[table].groupBy(owner_column(table)).count() for table, _, _ in LISTS.values())
+    long_lists = reduce(DataFrame.union, lengths).where(f"count > {page_size}")
+    unknown = stage(long_lists.join(parts.select("ref_no").distinct(), "ref_no", "left_anti"))
     return (
-        stacked.join(parts.select("ref_no").distinct(), "ref_no", "left_semi")
+        stacked.join(unknown, "ref_no", "left_anti")
         .groupBy("ref_no", "list_page")
         .agg(
             F.expr("any_value(listing, true) AS listing"),
             *(F.expr(f"nvl(any_value({name}, true), array()) AS {name}") for name in LISTS),
         )
+        .where("list_page > 0 OR listing IS NOT NULL")
     )
 
 
@@ -112,13 +117,18 @@ def detail_overview(view: DataFrame) -> DataFrame:
     return first_pages.drop("price").join(sizes, "ref_no")
 
 
+def _in_order(rows: DataFrame, owner: str, *order: Column) -> DataFrame:
+    """Number each listing's rows from 0; ties go by load order."""
+    return numbered(rows, [owner], [*order, "id"], start=0, hot=find_hot_keys(rows, [owner]))
+
+
 def _entry(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in ("id", "listing_ref_no", *SNAPSHOT)]
 
 
 def _cheapest_first(rows: DataFrame, owner: str) -> DataFrame:
     amounts = {f.name: F.col(f.name).cast("double") for f in rows.schema if f.dataType == MONEY}
-    ordered = numbered(rows, [owner], [F.asc_nulls_last("price"), "id"], start=0)
+    ordered = _in_order(rows, owner, F.asc_nulls_last("price"))
     shown = ordered.withColumns({**amounts, "currency": currency_or_default()})
     return shown.select(owner, "pos", *_entry(rows))
 

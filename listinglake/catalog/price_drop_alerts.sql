@@ -1,5 +1,6 @@
 WITH searches AS (
-    SELECT * REPLACE (coalesce(page_no, 1)::BIGINT AS page_no, coalesce(page_size, 20) AS page_size),
+    SELECT
+        * REPLACE (coalesce(page_no, 1)::BIGINT AS page_no, coalesce(page_size, 20) AS page_size),
         coalesce(page_no < 1 OR page_size NOT BETWEEN 1 AND 100 OR min_price < 0 OR max_price < 0
             OR isnan(min_price) OR isnan(max_price), false) AS refused
     FROM saved_searches

@@ -24,7 +24,7 @@ from listinglake.catalog.search import (
 )
 from listinglake.functions.money import is_price_drop, ratio
 from listinglake.functions.text import contains_pattern
-from listinglake.operators.ordered import numbered, previous, scan
+from listinglake.operators.ordered import find_hot_keys, numbered, previous, scan
 from listinglake.operators.temporal import MICROSECONDS_PER_DAY
 from listinglake.schemas import DOUBLE, LONG, MONEY, SNAPSHOT, TEXT, TIME, struct
 from listinglake.snapshots import priced, with_prices
@@ -75,7 +75,7 @@ def match_rows(rows: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def search_counts(searches: DataFrame, parts: DataFrame, prices: DataFrame) -> DataFrame:
     """Per search: whether it is refused, and otherwise its number of matches and of pages."""
-    offers = with_prices(parts, prices).selectExpr(PROFILE, "double(current_price) AS current_price")
+    offers = with_prices(parts, prices).selectExpr(PROFILE, "current_price")
     matches = match_rows(offers.groupBy(offers.columns).count(), matched_profiles(searches, parts))
     totals = matches.groupBy("search_id").agg(F.sum("count").alias("matches"))
     return (
@@ -117,7 +117,7 @@ def search_pages(
         .select("search_id", "band", "earlier", "page_end")
     )
     shown = [*SNAPSHOT, "title", "people_viewing", "current_price"]
-    candidates = checkpoint(
+    candidates = (
         matches.withColumn("title", F.col("profile.title"))
         .join(stage(bands), ["search_id", "band"])
         .select(*bands.columns, "page_size", "sort_key", *shown)
@@ -135,11 +135,13 @@ def search_pages(
 def price_drops(prices: DataFrame) -> DataFrame:
     """The snapshots whose price is clearly below the listing's preceding real price."""
     history = priced(prices).select(*SNAPSHOT, "current_price")
+    hot = find_hot_keys(history, ["ref_no"])
+    percent = ratio("100 * (previous_price - current_price)", "previous_price")
     return (
-        scan(history, ["ref_no"], ["scraped_at"], {"before": previous("current_price")})
+        scan(history, ["ref_no"], ["scraped_at"], {"before": previous("current_price")}, hot)
         .selectExpr(*SNAPSHOT, "before.current_price AS previous_price", "current_price")
         .where(is_price_drop("current_price", "previous_price"))
-        .withColumn("drop_percent", ratio("100 * (previous_price - current_price)", "previous_price"))
+        .withColumn("drop_percent", percent)
     )
 
 

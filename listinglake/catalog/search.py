@@ -152,14 +152,14 @@ def search_page(
 
     A page past the end has no items and still the true total.
     """
-    matches = matching(parts, prices, request)
+    matches = matching(parts.select(*SNAPSHOT, *SUMMARY_ATTRIBUTES), prices, request)
     skipped = (request.page - 1) * request.page_size
     end = skipped + request.page_size
     if end <= TOP_K_DEPTH:
         page = matches.orderBy(ORDER).offset(skipped).limit(request.page_size)
     else:
         page = numbered(matches, [], ORDER).where(f"pos > {skipped} AND pos <= {end}")
-    page = checkpoint(page.drop("url", "description"))
+    page = checkpoint(page)
 
     # A page has at most MAX_PAGE_SIZE rows, so it may be broadcast and gathered into one list.
     its_images = images.join(F.broadcast(page), SNAPSHOT, "left_semi")
@@ -197,7 +197,7 @@ def catalog_sort(
     """Every match of a request with its place in the sort order: all its pages as one export."""
     matches = matching(*read_tables(spark, data_dir, "silver_parts", "silver_prices"), request)
     shown = [*SNAPSHOT, "title", "people_viewing", "current_price"]
-    return numbered(checkpoint(matches.select("sort_key", *shown)), [], ORDER).select("pos", *shown)
+    return numbered(matches.select("sort_key", *shown), [], ORDER).select("pos", *shown)
 
 
 def catalog_search_page(

@@ -18,7 +18,7 @@ from listinglake.operators.ordered import (
     scan,
 )
 from listinglake.schemas import INT, LONG, MONEY, SILVER, SNAPSHOT, TEXT, TIME, struct
-from listinglake.sources.storage import checkpoint, fresh_location
+from listinglake.sources.storage import fresh_location, stage
 from listinglake.sources.tables import read_table
 from listinglake.sources.versions import VersionedTable
 
@@ -40,18 +40,23 @@ TRACKED_ATTRIBUTES = [
 ]
 
 
-def price_versions(prices: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Each run of equal prices of a listing as one version, with the period in which it held."""
-    hot = hot or find_hot_keys(prices, ["ref_no"])
-    rows = prices.withColumn("currency", currency_or_default())
+def price_versions(prices: DataFrame, hot: HotKeys | None = None, settled: str = "0") -> DataFrame:
+    """Each run of equal prices of a listing as one version, with the period in which it held.
+
+    ``settled`` is SQL for the number of versions that a listing had before these rows.
+    """
+    hot = find_hot_keys(prices, ["ref_no"]) if hot is None else hot
+    rows = prices.withColumn("currency", currency_or_default()).selectExpr(
+        *SNAPSHOT, *VERSIONED_COLUMNS, f"{settled} AS settled"
+    )
     figures = {"before": previous(*VERSIONED_COLUMNS), "place": ROW_NUMBER, "places": ROW_COUNT}
-    starts = scan(rows.select(*SNAPSHOT, *VERSIONED_COLUMNS), ["ref_no"], ["scraped_at"], figures, hot)
+    starts = scan(rows, ["ref_no"], ["scraped_at"], figures, hot)
     starts = starts.where(f"NOT before <=> struct({', '.join(VERSIONED_COLUMNS)})")
     # Read backwards, the row before a version's start is the start of the next version.
-    figures = {"after": previous("scraped_at", "place"), "from_end": ROW_NUMBER, "of": ROW_COUNT}
+    figures = {"after": previous("scraped_at", "place"), "from_end": ROW_NUMBER, "runs": ROW_COUNT}
     return scan(starts, ["ref_no"], [F.desc("scraped_at")], figures, hot).selectExpr(
         "ref_no",
-        "int(of - from_end + 1) AS version_no",
+        "int(settled + runs - from_end + 1) AS version_no",
         *VERSIONED_COLUMNS,
         "scraped_at AS valid_from",
         "after.scraped_at AS valid_to",
@@ -72,7 +77,7 @@ def merge_snapshots(history: VersionedTable, prices: DataFrame, arrived: DataFra
     """
     earliest = arrived.groupBy("ref_no").agg(F.min("scraped_at").alias("arrived_at"))
     in_force = "if(valid_from < arrived_at, {}, NULL)"
-    restarts = checkpoint(
+    restarts = stage(
         earliest.join(history.read(), "ref_no", "left")
         .groupBy("ref_no")
         .agg(
@@ -81,18 +86,20 @@ def merge_snapshots(history: VersionedTable, prices: DataFrame, arrived: DataFra
         )
     )
     reopened = prices.join(restarts, "ref_no").where("since IS NULL OR scraped_at >= since")
-    versions = price_versions(reopened, find_hot_keys(prices, ["ref_no"])).join(restarts, "ref_no")
-    history.upsert(versions.withColumn("version_no", F.expr("version_no + settled")))
+    history.upsert(price_versions(reopened, find_hot_keys(prices, ["ref_no"]), "settled"))
 
 
 def attribute_changes(parts: DataFrame) -> DataFrame:
     """One row per text attribute that differs from the listing's preceding snapshot."""
     rows = parts.select(*SNAPSHOT, *TRACKED_ATTRIBUTES)
     before = previous("scraped_at", *TRACKED_ATTRIBUTES)
-    steps = scan(rows, ["ref_no"], ["scraped_at"], {"before": before}).where("before IS NOT NULL")
+    hot = find_hot_keys(rows, ["ref_no"])
+    steps = scan(rows, ["ref_no"], ["scraped_at"], {"before": before}, hot)
+    unchanged = " AND ".join(f"before.{name} <=> {name}" for name in TRACKED_ATTRIBUTES)
     pairs = ", ".join(f"'{name}', before.{name}, {name}" for name in TRACKED_ATTRIBUTES)
     return (
-        steps.selectExpr(
+        steps.where(f"before IS NOT NULL AND NOT ({unchanged})")
+        .selectExpr(
             *SNAPSHOT,
             "before.scraped_at AS previous_at",
             f"stack({len(TRACKED_ATTRIBUTES)}, {pairs}) AS (attribute_name, old_value, new_value)",

@@ -1,7 +1,9 @@
 WITH rated AS (
     SELECT p.*, if(p.currency = '$', NULL, rate_date) AS rate_date,
         if(p.currency = '$', 1, usd_rate)::DECIMAL(12, 6) AS usd_rate
-    FROM (SELECT * REPLACE (coalesce(nullif(currency, ''), '$') AS currency) FROM silver_prices) AS p
+    FROM (
+        SELECT * REPLACE (coalesce(nullif(currency, ''), '$') AS currency) FROM silver_prices
+    ) AS p
     ASOF LEFT JOIN (SELECT * FROM currency_rates WHERE usd_rate IS NOT NULL) AS r
         ON p.currency = r.currency AND p.scraped_at::DATE >= r.rate_date
 )

@@ -64,7 +64,9 @@ def daily_scores(checked: DataFrame) -> DataFrame:
     )
 
 
-def quality_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def quality_quarantine(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Store every snapshot as trusted or quarantined, and list the rules that were broken."""
     checked = checked_snapshots(*read_tables(spark, data_dir, "silver_parts", "silver_prices"))
     stored = write_verdicts(checked, location or fresh_location(spark, "quality"))

@@ -11,7 +11,8 @@ import sys
 from bisect import bisect, bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import lru_cache, partial
 from html import unescape
 from typing import Any, NamedTuple
 from urllib.parse import urljoin
@@ -23,12 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-# A comment, a script or style with its contents, a declaration, or a start or end tag.
+# A comment, a script or style with its contents, or any other tag.
 TOKEN = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)|[!?][^>]*>?"
-    r"""|(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?)""",
-    re.IGNORECASE | re.DOTALL | re.ASCII,
+    r"(<(?:/[^>]*+>?|!--.*?(?:-->|\Z)|[!?][^>]*+>?"
+    r"|(?i:script[\s/>].*?(?:</script\s*>|\Z)|style[\s/>].*?(?:</style\s*>|\Z))"
+    r"""|[A-Za-z][^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+>?))""",
+    re.DOTALL | re.ASCII,
 )
+TAG_NAME = re.compile(r"<(/?)(?!(?i:script|style)[\s/>])([A-Za-z][^\s/>]*)", re.ASCII)
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 # Inside an attribute, '&copy=1' belongs to an address and is no entity.
 CLOSED_ENTITY = re.compile(r"&#\w+;?|&\w+;")
@@ -57,7 +60,8 @@ IMPLIED_ENDS = {
 DOCUMENT = -1
 
 
-class Element(NamedTuple):
+@dataclass(frozen=True, eq=False)
+class Element:
     """One step of a path: the elements inside those of the step before that pass every test."""
 
     tag: str | None
@@ -70,39 +74,61 @@ class Element(NamedTuple):
     saying: str | None = None
     holding: Element | None = None
 
+    def fits(self, attributes: dict[str, str]) -> bool:
+        """Whether a start tag's attributes pass the tests that need nothing else."""
+        classes = attributes.get("class", "")
+        classes = classes.split() if self.whole_classes else classes
+        return (
+            all(name in classes for name in self.class_has.split())
+            and not any(name in classes for name in self.class_lacks.split())
+            and (self.attribute is None or self.attribute in attributes)
+            and (self.equals is None or attributes[self.attribute] == self.equals)
+        )
+
+
+def _read_token(steps: dict[str | None, list[Element]], token: str) -> tuple:
+    """A token's tag name, whether it is an end tag, the steps that it fits, and its attributes."""
+    tag = TAG_NAME.match(token)
+    name, is_end = (tag[2].lower(), bool(tag[1])) if tag else (None, False)
+    wanted = steps.get(name, []) + steps.get(None, []) if tag and not is_end else []
+    attributes = {
+        key.lower(): CLOSED_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(value))
+        for key, *value in reversed(ATTRIBUTE.findall(token[tag.end() : -1]) if wanted else [])
+    }
+    return name, is_end, [step for step in wanted if step.fits(attributes)], attributes
+
 
 class Page:
     """A document as flat lists by token; an element is known by the number of its start tag."""
 
-    def __init__(self, html: str, url: str, fits: Callable[[str, Element], bool]):
-        self.url, self.fits = url, fits
+    def __init__(self, html: str, url: str, read_token: Callable[[str], tuple]):
         pieces = TOKEN.split(html)
-        self.texts, self.attributes = pieces[0::5], pieces[4::5]
-        self.tags = tags = [tag and tag.lower() for tag in pieces[3::5]]
-        self.ends = ends = [len(tags)] * (len(tags) + 1)
+        self.url, self.tokens = url, list(map(read_token, pieces[1::2]))
+        self.texts = [unescape(text) if "&" in text else text for text in pieces[2::2]]
+        self.ends = ends = [len(self.tokens)] * (len(self.tokens) + 1)
         self.parents: dict[int, int] = {}
-        self.by_tag: dict[str, list[int]] = defaultdict(list)
-        self.open: list[int] = []
-        for token, (is_end, tag) in enumerate(zip(pieces[2::5], tags)):
-            if is_end and self.open and tags[self.open[-1]] == tag:
-                ends[self.open.pop()] = token
+        self.fitting: dict[Element, list[int]] = defaultdict(list)
+        self.open = open_elements = [(DOCUMENT, "")]
+        for token, (tag, is_end, steps, _) in enumerate(self.tokens):
+            if is_end and open_elements[-1][1] == tag:
+                ends[open_elements.pop()[0]] = token
             elif is_end:
                 self._close({tag}, {tag, "table"} if tag in TABLE_PARTS else CELLS | {tag}, token)
             elif tag:
                 if tag in IMPLIED_ENDS:
                     self._close(*IMPLIED_ENDS[tag], token)
-                self.parents[token] = self.open[-1] if self.open else DOCUMENT
-                self.by_tag[tag].append(token)
+                for step in steps:
+                    self.fitting[step].append(token)
+                    self.parents[token] = open_elements[-1][0]
                 if tag in VOID:
                     ends[token] = token
                 else:
-                    self.open.append(token)
+                    open_elements.append((token, tag))
 
     def _close(self, closed: set[str], shields: set[str], token: int) -> None:
-        for depth in range(len(self.open) - 1, -1, -1):
-            tag = self.tags[self.open[depth]]
-            while tag in closed and len(self.open) > depth:
-                self.ends[self.open.pop()] = token
+        for element, tag in reversed(self.open):
+            while tag in closed and self.open[-1][0] >= element:
+                self.ends[self.open.pop()[0]] = token
             if tag in shields:
                 return
 
@@ -110,66 +136,54 @@ class Page:
         """The elements that ``path`` leads to from ``scope``, in document order."""
         found = [scope]
         for step in path:
-            named = self.by_tag[step.tag] if step.tag else list(self.parents)
-            matches = {
-                inner
-                for outer in found
-                for inner in named[bisect(named, outer) : bisect_left(named, self.ends[outer])]
-                if self.fits(self.attributes[inner], step)
-                and (not step.child or self.parents[inner] == outer)
-                and (not step.saying or step.saying in self.text(inner))
-                and (not step.holding or self.find([step.holding], inner))
-            }
-            found = sorted(matches)
+            if len(found) == 1:
+                found = self._inside(found[0], step)
+            else:
+                found = sorted({inner for outer in found for inner in self._inside(outer, step)})
         return found
 
-    def text(self, element: int, line_break: str = "") -> str:
-        """All text inside an element, entities decoded, with ``line_break`` for each br."""
-        return "".join(
-            (line_break if self.tags[token] == "br" else "") + unescape(self.texts[token + 1])
-            for token in range(element, self.ends[element])
-        )
-
-    def attribute(self, element: int, name: str) -> str | None:
-        return _parse_attributes(self.attributes[element]).get(name)
-
+    def _inside(self, outer: int, step: Element) -> list[int]:
+        fitting = self.fitting[step]
+        found = fitting[bisect(fitting, outer) : bisect_left(fitting, self.ends[outer])]
+        if step.child:
+            found = [inner for inner in found if self.parents[inner] == outer]
+        if step.saying:
+            found = [inner for inner in found if step.saying in self.text(inner)]
+        if step.holding:
+            found = [inner for inner in found if self._inside(inner, step.holding)]
+        return found
 
-def _parse_attributes(source: str) -> dict[str, str]:
-    return {
-        name.lower(): CLOSED_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(value))
-        for name, *value in reversed(ATTRIBUTE.findall(source))
-    }
+    def text(self, element: int) -> str:
+        """All text inside an element."""
+        return "".join(self.texts[element : self.ends[element]])
 
+    def lines(self, element: int) -> str:
+        """All text inside an element, with a newline for each br."""
+        inside = range(element, self.ends[element])
+        return "".join("\n" * (self.tokens[t][0] == "br") + self.texts[t] for t in inside)
 
-def _fits(source: str, step: Element) -> bool:
-    attributes = _parse_attributes(source)
-    classes = attributes.get("class", "")
-    classes = classes.split() if step.whole_classes else classes
-    return (
-        all(name in classes for name in step.class_has.split())
-        and not any(name in classes for name in step.class_lacks.split())
-        and (step.attribute is None or step.attribute in attributes)
-        and (step.equals is None or attributes[step.attribute] == step.equals)
-    )
+    def attribute(self, element: int, name: str) -> str | None:
+        return self.tokens[element][-1].get(name)
 
 
 class Field(NamedTuple):
-    """A value to take from a page: its Spark type, and how to read it within an element."""
+    """A value to take from a page: its type, how to read it in an element, and the steps used."""
 
     data_type: T.DataType
     read: Callable[[Page, int], Any]
+    steps: tuple[Element, ...]
 
 
-def _of_first(path: Sequence[Element], field: Field) -> Field:
-    def read(page: Page, scope: int) -> Any:
+def _of_first(path: Sequence[Element], read: Callable[[Page, int], Any]) -> Callable:
+    def read_first(page: Page, scope: int) -> Any:
         found = page.find(path, scope)
-        return field.read(page, found[0]) if found else None
+        return read(page, found[0]) if found else None
 
-    return Field(field.data_type, read)
+    return read_first if path else read
 
 
-def _string(path: Sequence[Element], read: Callable[[Page, int], str | None]) -> Field:
-    return _of_first(path, Field(T.StringType(), read))
+def _string(path: tuple[Element, ...], read: Callable[[Page, int], str | None]) -> Field:
+    return Field(T.StringType(), _of_first(path, read), path)
 
 
 def text(*path: Element) -> Field:
@@ -179,7 +193,7 @@ def text(*path: Element) -> Field:
 
 def lines(*path: Element) -> Field:
     """The first match's text as it stands, with a newline for each br."""
-    return _string(path, lambda page, element: page.text(element, "\n"))
+    return _string(path, Page.lines)
 
 
 def attribute(name: str, *path: Element) -> Field:
@@ -202,17 +216,17 @@ def address(name: str, *path: Element) -> Field:
 
 def count(*path: Element) -> Field:
     """The number of matches."""
-    return Field(T.IntegerType(), lambda page, scope: len(page.find(path, scope)))
+    return Field(T.IntegerType(), lambda page, scope: len(page.find(path, scope)), path)
 
 
 def first(*path: Element, **fields: Field) -> Field:
     """A struct of ``fields`` read within the first match; null without one."""
-    data_type = T.StructType([T.StructField(name, f.data_type) for name, f in fields.items()])
-
-    def read(page: Page, element: int) -> dict[str, Any]:
-        return {name: field.read(page, element) for name, field in fields.items()}
-
-    return _of_first(path, Field(data_type, read))
+    readers = [field.read for field in fields.values()]
+    return Field(
+        T.StructType([T.StructField(name, field.data_type) for name, field in fields.items()]),
+        _of_first(path, lambda page, element: tuple([read(page, element) for read in readers])),
+        sum((field.steps for field in fields.values()), path),
+    )
 
 
 def each(*path: Element, **fields: Field) -> Field:
@@ -221,19 +235,22 @@ def each(*path: Element, **fields: Field) -> Field:
     return Field(
         T.ArrayType(item.data_type),
         lambda page, scope: [item.read(page, element) for element in page.find(path, scope)],
+        path + item.steps,
     )
 
 
 def select_from_html(html: Column | str, url: Column | str, **fields: Field) -> Column:
     """A struct column of ``fields``, read in one pass over each page. Null html finds nothing."""
     selection = first(**fields)
-    arrow_type = to_arrow_type(selection.data_type)
+    arrow_type, steps = to_arrow_type(selection.data_type), defaultdict(list)
+    for step in {*selection.steps, *(step.holding for step in selection.steps if step.holding)}:
+        steps[step.tag].append(step)
 
     def read_pages(sources: pa.Array, urls: pa.Array) -> pa.Array:
-        # Pages of one site repeat the same few start tags, so each is tested only once.
-        fits = lru_cache(maxsize=8192)(_fits)
+        # The pages of one site repeat the same few tags, so each is taken apart only once.
+        read_token = lru_cache(maxsize=4096)(partial(_read_token, steps))
         pages = (
-            Page(source.as_py() or "", base.as_py() or "", fits)
+            Page(source.as_py() or "", base.as_py() or "", read_token)
             for source, base in zip(sources, urls)
         )
         return pa.array([selection.read(page, DOCUMENT) for page in pages], arrow_type)

@@ -2,6 +2,7 @@
 
 A member's key is a digest of its attributes. It therefore survives a rebuild, and facts get their
 keys by computing them rather than by a join to the dimension, where one make would crowd a task.
+Should two members ever get the same digest, the check before the commit refuses the star.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.schemas import SNAPSHOT
@@ -27,7 +28,8 @@ MEMBERS = {
 DIMENSIONS = [*MEMBERS, "date"]
 FACTS = ["fact_listing", "fact_price", "fact_shipping"]
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
-DATE_KEY = "int(date_format(scrape_date, 'yyyyMMdd')) AS date_key"
+SCRAPE_DATE = "to_date(scraped_at) AS scrape_date"
+DATE_KEY = "year(scrape_date) * 10000 + month(scrape_date) * 100 + day(scrape_date) AS date_key"
 QUARTER = "trunc(scrape_date, 'quarter') AS quarter_start"
 
 
@@ -36,17 +38,21 @@ def star_tables(parts: DataFrame, prices: DataFrame, shipping: DataFrame) -> dic
     attributes = [name for names in MEMBERS.values() for name in names]
     described = parts.withColumn("host", F.expr(f"nullif(regexp_extract(url, r'{HOST}', 1), '')"))
     members = described.select(*SNAPSHOT, *attributes)
-    wide = {
-        "fact_listing": described.select("id", *SNAPSHOT, "people_viewing", *attributes),
-        "fact_price": prices.join(members, SNAPSHOT, "left"),
-        "fact_shipping": shipping.join(members, SNAPSHOT, "left"),
+    keys = {f"{name}_key": _member_key(name) for name in MEMBERS}
+    keyed = described.withColumns(keys)
+    unknown = {f"{name}_key": F.coalesce(f"{name}_key", _unknown_key(name)) for name in MEMBERS}
+
+    def with_keys(rows: DataFrame) -> DataFrame:
+        return rows.join(keyed.select(*SNAPSHOT, *keys), SNAPSHOT, "left").withColumns(unknown)
+
+    facts = {
+        "fact_listing": keyed.select("id", *SNAPSHOT, "people_viewing", *keys),
+        "fact_price": with_keys(prices),
+        "fact_shipping": with_keys(shipping),
     }
-    keys = [_member_key(dimension) for dimension in MEMBERS]
     tables = {
-        name: rows.withColumn("scrape_date", F.to_date("scraped_at"))
-        .selectExpr("*", *keys, DATE_KEY, QUARTER)
-        .drop("scrape_date", *attributes)
-        for name, rows in wide.items()
+        name: rows.selectExpr("*", SCRAPE_DATE).selectExpr(*rows.columns, DATE_KEY, QUARTER)
+        for name, rows in facts.items()
     }
 
     quoted = prices.select(SNAPSHOT).union(shipping.select(SNAPSHOT))
@@ -54,8 +60,8 @@ def star_tables(parts: DataFrame, prices: DataFrame, shipping: DataFrame) -> dic
     needed = members.unionByName(orphans, allowMissingColumns=True)
     for dimension, names in MEMBERS.items():
         distinct = needed.select(names).distinct()
-        tables[f"dim_{dimension}"] = distinct.selectExpr(_member_key(dimension), *names)
-    days = needed.selectExpr("to_date(scraped_at) AS scrape_date").distinct()
+        tables[f"dim_{dimension}"] = distinct.select(_member_key(dimension), *names)
+    days = needed.selectExpr(SCRAPE_DATE).distinct()
     tables["dim_date"] = days.selectExpr(
         DATE_KEY,
         "scrape_date",
@@ -120,10 +126,17 @@ def quarterly_totals(star: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _member_key(dimension: str) -> str:
-    """SQL for a digest in which null, the empty string and shifted boundaries all differ."""
-    parts = ", ".join(f"nvl(concat(length({c}), ':', {c}), '-')" for c in MEMBERS[dimension])
-    return f"md5(concat({parts})) AS {dimension}_key"
+def _member_key(dimension: str) -> Column:
+    return _digest(MEMBERS[dimension]).alias(f"{dimension}_key")
+
+
+def _unknown_key(dimension: str) -> Column:
+    return _digest(["string(NULL)"] * len(MEMBERS[dimension]))
+
+
+def _digest(values: list[str]) -> Column:
+    """The hash skips nulls, so it is also told where they are."""
+    return F.expr(f"xxhash64({', '.join(f'isnull({value}), {value}' for value in values)})")
 
 
 def star_schema_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

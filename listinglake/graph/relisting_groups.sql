@@ -18,7 +18,7 @@ WITH RECURSIVE latest AS (
 ), debuts AS (
     SELECT ref_no, min(scraped_at) AS first_seen FROM silver_parts GROUP BY ref_no
 )
-SELECT own.ref_no, own.first_seen, first(other ORDER BY member.first_seen, other) AS original_ref_no,
-    count(*) AS group_size
+SELECT own.ref_no, own.first_seen,
+    first(other ORDER BY member.first_seen, other) AS original_ref_no, count(*) AS group_size
 FROM reached JOIN debuts AS own USING (ref_no) JOIN debuts AS member ON member.ref_no = other
 GROUP BY own.ref_no, own.first_seen HAVING count(*) >= 2

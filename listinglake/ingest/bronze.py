@@ -4,24 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from listinglake.functions.dates import iso_text, scrape_date
-from listinglake.ingest.records import (
-    list_lengths,
-    screen_payloads,
-    valid_records,
-    without_placeholders,
-)
+from listinglake.functions.dates import iso_text
+from listinglake.ingest.batches import Batch
+from listinglake.ingest.records import list_lengths, screen_payloads, without_placeholders
 from listinglake.operators.grouping import first_per_key
 from listinglake.schemas import LISTING
 from listinglake.sources.json_files import read_json_arrays, write_json_arrays
-from listinglake.sources.storage import checkpoint_measured, fresh_location
+from listinglake.sources.storage import fresh_location
 from listinglake.sources.tables import read_table, spread
 from listinglake.sources.versions import Versions
 from listinglake.sources.warehouse import Warehouse
@@ -33,43 +27,33 @@ IDENTITY = ["ref_no", "url", "scraped_at"]
 CONTENT = [name for name in LISTING.names if name not in IDENTITY]
 
 
-class Batch(NamedTuple):
-    """Stored records, one per ``source_key``, and the scrape dates that they fall on."""
-
-    records: DataFrame
-    dates: list[date]
-
-
 def source_key() -> Column:
     """The SHA-256 of ``ref_no|url|time``, which is the same whenever a record is sent again."""
     ref_no = F.expr("coalesce(ref_no, '')")
     return F.sha2(F.concat_ws("|", ref_no, "url", iso_text("scraped_at")), 256)
 
 
-def keyed_batch(listings: DataFrame) -> Batch:
-    """Key listing records. Of repeats the smallest ``record_id`` wins, where there is one."""
-    keyed = listings.withColumn("source_key", source_key())
-    arrival = "record_id" if "record_id" in listings.columns else "source_key"
-    unique = first_per_key(keyed, ["source_key"], [arrival]).select("source_key", *LISTING.names)
-    records, figures = checkpoint_measured(unique, dates=F.collect_set(scrape_date()))
-    return Batch(records, figures["dates"])
-
-
 def envelopes(records: DataFrame) -> DataFrame:
-    """Keyed records as bronze rows, with every field written out in ``raw_json``."""
+    """Listing records as bronze rows, with every field written out in ``raw_json``.
+
+    Records with a ``record_id`` may repeat, and the first to arrive wins.
+    """
+    keyed = records.withColumn("source_key", source_key())
+    if "record_id" in records.columns:
+        keyed = first_per_key(keyed, ["source_key"], ["record_id"])
     document = F.struct(*LISTING.names).withField("scraped_at", iso_text("scraped_at"))
     raw_json = F.to_json(document, {"ignoreNullFields": "false"})
-    return records.select("source_key", *IDENTITY, raw_json.alias("raw_json"))
+    return keyed.select("source_key", *IDENTITY, raw_json.alias("raw_json"))
 
 
 def append_bronze(warehouse: Warehouse, batch: Batch) -> int:
     """Append the records that bronze lacks and return their number."""
     if not batch.dates:
         return 0
-    stored = warehouse.read(BRONZE_TABLE, batch.dates)
-    unseen = envelopes(batch.records.join(stored, "source_key", "left_anti"))
+    bronze = warehouse.history(BRONZE_TABLE)
+    unseen = envelopes(batch.records).join(batch.overlap(bronze), "source_key", "left_anti")
     stamped = unseen.withColumn("ingested_at", F.current_timestamp())
-    return warehouse.append(BRONZE_TABLE, stamped, ["source_key"])
+    return bronze.append(stamped, ["source_key"], batch.busy_dates)
 
 
 def stored_records(bronze: DataFrame, fields: Sequence[str] = tuple(CONTENT)) -> DataFrame:
@@ -104,11 +88,11 @@ def bronze_load(spark: SparkSession, data_dir: str, location: str | None = None)
     """Append the valid landed records that bronze lacks, and return the added rows as stored."""
     warehouse = Warehouse.copy_of(spark, data_dir, [BRONZE_TABLE], location)
     landed = spread(read_table(spark, data_dir, "listing_feed"))
-    batch = keyed_batch(valid_records(screen_payloads(warehouse, landed)))
-    started = spark.sql("SELECT unix_micros(current_timestamp())").first()[0]
+    batch = screen_payloads(warehouse, landed)
+    bronze = warehouse.history(BRONZE_TABLE)
+    highest_before = bronze.highest_id()
     log.info("Added %d rows to bronze.", append_bronze(warehouse, batch))
-    stored = warehouse.read(BRONZE_TABLE, batch.dates)
-    added = stored.where(f"ingested_at BETWEEN timestamp_micros({started}) AND current_timestamp()")
+    added = bronze.read(after_id=highest_before)
     return stored_records(added, ["price", "specifications", "images"]).selectExpr(
         "source_key",
         *IDENTITY,

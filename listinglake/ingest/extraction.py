@@ -15,8 +15,10 @@ from listinglake.functions.markup import Field, select_from_html
 from listinglake.functions.money import DEFAULT_CURRENCY
 from listinglake.functions.text import ascii_digits
 from listinglake.ingest import layout
+from listinglake.ingest.batches import Batch, screen
 from listinglake.ingest.records import list_lengths, without_placeholders
 from listinglake.sources.tables import read_table, spread
+from listinglake.sources.warehouse import Warehouse
 
 PAGE = ["url", "scraped_at"]
 # Java's Unicode white space lacks the four separator controls, which text trimming counts too.
@@ -64,6 +66,11 @@ def page_records(pages: DataFrame) -> DataFrame:
     )
 
 
+def screen_pages(warehouse: Warehouse, pages: DataFrame) -> Batch:
+    """Extract the records of the distinct pages, and quarantine the pages that fail."""
+    return screen(warehouse, page_records(pages), "rejected_pages")
+
+
 def _struct(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 

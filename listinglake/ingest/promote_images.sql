@@ -16,8 +16,8 @@ WITH loadable AS (
 ), elements AS (
     SELECT source_key, (place - 1)::INT AS pos, ref_no, scraped_at,
         item ->> '$' AS image_url
-    FROM loadable,
-        unnest(json_extract(raw_json, '$.images[*]')) WITH ORDINALITY AS items(item, place)
+    FROM loadable, unnest(json_extract(raw_json, '$.images[*]'))
+        WITH ORDINALITY AS items(item, place)
 )
 SELECT * FROM elements AS e
 WHERE NOT EXISTS (

@@ -25,8 +25,8 @@ WITH loadable AS (
         item ->> 'currency' AS currency,
         item ->> 'discount_label' AS discount_label,
         item ->> 'tag' AS tag
-    FROM loadable,
-        unnest(json_extract(raw_json, '$.similar_items[*]')) WITH ORDINALITY AS items(item, place)
+    FROM loadable, unnest(json_extract(raw_json, '$.similar_items[*]'))
+        WITH ORDINALITY AS items(item, place)
 )
 SELECT * FROM elements AS e
 WHERE NOT EXISTS (

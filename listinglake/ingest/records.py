@@ -12,8 +12,8 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantT
 
 from listinglake.functions.money import DEFAULT_CURRENCY
 from listinglake.functions.text import PLACEHOLDER
+from listinglake.ingest.batches import Batch, screen
 from listinglake.schemas import DOUBLE, FLAG, INT, LISTING, TEXT, TIME, struct
-from listinglake.sources.storage import checkpoint
 from listinglake.sources.tables import read_table, spread
 from listinglake.sources.warehouse import Warehouse
 
@@ -65,20 +65,12 @@ def validate(landed: DataFrame) -> DataFrame:
     return checked.withColumn("record", tidied).drop("_json", "_texts")
 
 
-def screen_payloads(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
-    """Validate once, quarantine the invalid payloads, and return ``(record_id, record, reason)``."""
-    checked = checkpoint(
-        validate(landed).selectExpr(
-            "record_id", "record", "reason", "if(reason IS NULL, NULL, payload) AS payload"
-        )
+def screen_payloads(warehouse: Warehouse, landed: DataFrame) -> Batch:
+    """Validate ``(record_id, payload)`` rows into records, and quarantine the others unchanged."""
+    checked = validate(landed).selectExpr(
+        "record_id", "if(reason IS NULL, NULL, payload) AS payload", "reason", "record.*"
     )
-    warehouse.quarantine("rejected_payloads", checked.where("reason IS NOT NULL"))
-    return checked.drop("payload")
-
-
-def valid_records(checked: DataFrame) -> DataFrame:
-    """The records that passed validation, whole and typed, each with its ``record_id``."""
-    return checked.where("reason IS NULL").select("record_id", "record.*")
+    return screen(warehouse, checked, "rejected_payloads")
 
 
 def without_placeholders(specifications: Column) -> Column:
@@ -154,7 +146,8 @@ def _typed(texts: str, kind: DataType, path: str) -> str:
         return f"coalesce(transform({texts}, item -> {element}), array())"
     if isinstance(kind, MapType):
         return f"coalesce({texts}, map())"
-    value = _converted(texts, kind)
+    number = f"try_cast(try_cast({texts} AS double) AS {kind.simpleString()})"
+    value = number if kind in (DOUBLE, INT) else _converted(texts, kind)
     return f"coalesce({value}, {DEFAULTS[path]})" if path in DEFAULTS else value
 
 
@@ -191,16 +184,16 @@ def _child(path: str, name: str) -> str:
 def validate_listings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Check every landed record, quarantine the rejects, and report each verdict."""
     landed = spread(read_table(spark, data_dir, "listing_feed"))
-    return screen_payloads(Warehouse(spark, location), landed).selectExpr(
+    return screen_payloads(Warehouse(spark, location), landed).checked.selectExpr(
         "record_id",
         "reason IS NULL AS is_valid",
         "reason",
-        "record.url",
-        "record.scraped_at",
-        "record.ref_no",
-        "record.people_viewing_now",
-        "record.price.currency",
-        "record.price.current_price",
-        "record.price.is_bargain_price",
-        "array_size(record.images) AS image_count",
+        "url",
+        "scraped_at",
+        "ref_no",
+        "people_viewing_now",
+        "price.currency",
+        "price.current_price",
+        "price.is_bargain_price",
+        "array_size(images) AS image_count",
     )

@@ -14,13 +14,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglake.functions.dates import scrape_date
 from listinglake.functions.text import PLACEHOLDER
-from listinglake.ingest.bronze import BRONZE_TABLE, Batch, stored_records
+from listinglake.ingest.batches import Batch, screen
+from listinglake.ingest.bronze import BRONZE_TABLE, stored_records
 from listinglake.operators.grouping import first_per_key
-from listinglake.schemas import LONG, MONEY, SILVER, TEXT, owner_column, struct
+from listinglake.schemas import LONG, MONEY, SILVER, SNAPSHOT, TEXT, owner_column, struct
 from listinglake.session import side_by_side
-from listinglake.sources.storage import checkpoint, checkpoint_measured
+from listinglake.sources.storage import checkpoint
 from listinglake.sources.tables import small_frame, spread
 from listinglake.sources.warehouse import Warehouse
 
@@ -43,6 +43,7 @@ SPECIFICATION_COLUMNS = {
 TITLE = "specifications['Product Name']"
 # Where a row came from: its record, and its place in that record's list.
 ORIGIN = ["source_key", "pos"]
+PROMOTED_ID = "_promoted_id"
 
 
 @dataclass(frozen=True)
@@ -72,21 +73,23 @@ class SilverTable:
         items = f"posexplode({self.elements}) AS (pos, item)" if self.elements else "0 AS pos"
         return records.selectExpr("*", items).selectExpr(*ORIGIN, *columns)
 
+    def missing_rows(self, records: DataFrame, stored: DataFrame) -> DataFrame:
+        """The rows of ``records`` whose snapshot and identity are not among the ``stored``."""
+        rows, snapshot = self.rows(records), [owner_column(self.name), "scraped_at"]
+        # Inside a struct, a null identity equals another null.
+        identity = f"struct({self.identity or 0}) AS _identity"
+        known = stored.selectExpr(*snapshot, identity).distinct()
+        missing = rows.selectExpr("*", identity).join(known, known.columns, "left_anti")
+        return missing.selectExpr(*rows.columns)
+
     def unseen_rows(self, records: DataFrame, stored: DataFrame | None) -> DataFrame:
         """The rows that ``records`` add to the ``stored`` ones.
 
-        New child rows may share an identity, as two freight methods share a port, and all stay.
+        Of two records for one snapshot, the smaller ``source_key`` gives attributes and price. New
+        child rows may share an identity, as two freight methods share a port, and all stay.
         """
-        rows, snapshot = self.rows(records), [owner_column(self.name), "scraped_at"]
-        if stored is not None:
-            # Inside a struct, a null identity equals another null.
-            key = [*snapshot, f"struct({self.identity or 0}) AS _identity"]
-            rows = (
-                rows.selectExpr("*", key[-1])
-                .join(stored.selectExpr(*key).distinct(), [*snapshot, "_identity"], "left_anti")
-                .select(rows.columns)
-            )
-        return rows if self.elements else first_per_key(rows, snapshot, ["source_key"])
+        rows = self.rows(records) if stored is None else self.missing_rows(records, stored)
+        return rows if self.elements else first_per_key(rows, SNAPSHOT, ["source_key"])
 
 
 SILVER_TABLES = {
@@ -105,7 +108,9 @@ SILVER_TABLES = {
             prefix="",
         ),
         SilverTable("silver_prices", {"is_bargain": "price.is_bargain_price"}, prefix="price."),
-        SilverTable("silver_shipping", {}, elements="shipping.options", identity="destination_port"),
+        SilverTable(
+            "silver_shipping", {}, elements="shipping.options", identity="destination_port"
+        ),
         SilverTable(
             "silver_similar",
             {
@@ -116,7 +121,9 @@ SILVER_TABLES = {
             elements="similar_items",
             identity="similar_ref_no",
         ),
-        SilverTable("silver_images", {"image_url": "item"}, elements="images", identity="image_url"),
+        SilverTable(
+            "silver_images", {"image_url": "item"}, elements="images", identity="image_url"
+        ),
         SilverTable(
             "silver_reviews",
             {"review_date": "item.date", "review_text": "item.text"},
@@ -143,14 +150,8 @@ def unloadable_reason() -> Column:
 
 def screen_records(warehouse: Warehouse, records: DataFrame) -> Batch:
     """Quarantine the keyed records that silver cannot hold, and store the rest for reuse."""
-    screened, figures = checkpoint_measured(
-        records.withColumn("reason", unloadable_reason()),
-        dates=F.collect_set(scrape_date()),
-        unloadable=F.count("reason"),
-    )
-    if figures["unloadable"]:
-        warehouse.quarantine("unloadable_records", screened.where("reason IS NOT NULL"))
-    return Batch(screened.where("reason IS NULL").drop("reason"), figures["dates"])
+    checked = records.withColumn("reason", unloadable_reason())
+    return screen(warehouse, checked, "unloadable_records")
 
 
 def promote(
@@ -162,24 +163,39 @@ def promote(
         return dict.fromkeys(tables, 0)
 
     def append(table: str) -> int:
-        unseen = SILVER_TABLES[table].unseen_rows(batch.records, warehouse.read(table, batch.dates))
-        return warehouse.append(table, unseen, ORIGIN)
+        stored = warehouse.history(table)
+        unseen = SILVER_TABLES[table].unseen_rows(batch.records, batch.overlap(stored))
+        return stored.append(unseen, ORIGIN, batch.busy_dates)
 
     return side_by_side(warehouse.spark, append, tables)
 
 
-def promote_bronze(warehouse: Warehouse, tables: Iterable[str] = tuple(SILVER)) -> dict[str, int]:
-    """Promote everything in bronze, which also repairs loads that were left half done."""
-    return promote(warehouse, stored_records(spread(warehouse.read(BRONZE_TABLE))), tables)
+def promote_bronze(
+    warehouse: Warehouse, tables: Iterable[str] = tuple(SILVER), recheck: bool = False
+) -> dict[str, int]:
+    """Bring silver up to all of bronze, which also finishes loads that were left half done.
+
+    Once all six tables have been brought up to some bronze row, that is noted, and later calls read
+    only the rows after it. ``recheck`` compares everything again, to repair rows lost since.
+    """
+    bronze = warehouse.history(BRONZE_TABLE)
+    note, highest = bronze.folder / PROMOTED_ID, bronze.highest_id()
+    promoted = None if recheck else note.read_number()
+    if promoted == highest:
+        return dict.fromkeys(tables, 0)
+    added = promote(warehouse, stored_records(spread(bronze.read(after_id=promoted))), tables)
+    if added.keys() == SILVER.keys():
+        note.create(str(highest), overwrite=True)
+    return added
 
 
 def rebuild_date(warehouse: Warehouse, day: date) -> dict[str, int]:
     """Replace one scrape date of every silver table with what bronze holds for that date."""
-    batch = screen_records(warehouse, stored_records(warehouse.read(BRONZE_TABLE, [day])))
+    batch = screen_records(warehouse, stored_records(warehouse.history(BRONZE_TABLE).read([day])))
 
     def replace(table: str) -> int:
         rows = SILVER_TABLES[table].unseen_rows(batch.records, None)
-        return warehouse.replace_date(table, day, rows, ORIGIN)
+        return warehouse.history(table).replace_date(day, rows, ORIGIN)
 
     return side_by_side(warehouse.spark, replace, SILVER)
 
@@ -189,9 +205,9 @@ def _promote_table(
 ) -> DataFrame:
     warehouse = Warehouse.copy_of(spark, data_dir, [BRONZE_TABLE, table], location)
     batch = screen_records(warehouse, stored_records(spread(warehouse.read(BRONZE_TABLE))))
-    stored = warehouse.read(table, batch.dates)
-    added = checkpoint(SILVER_TABLES[table].unseen_rows(batch.records, stored))
-    warehouse.append(table, added, ORIGIN)
+    stored = warehouse.history(table)
+    added = checkpoint(SILVER_TABLES[table].unseen_rows(batch.records, batch.overlap(stored)))
+    stored.append(added, ORIGIN, batch.busy_dates)
     return added
 
 
@@ -228,7 +244,7 @@ def promote_reviews(spark: SparkSession, data_dir: str, location: str | None = N
 def silver_transform(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Promote bronze into all six silver tables, and report their rows before, added and after."""
     warehouse = Warehouse.copy_of(spark, data_dir, location=location)
-    added = promote_bronze(warehouse)
+    added = promote_bronze(warehouse, recheck=True)
     after = side_by_side(spark, lambda table: warehouse.read(table).count(), SILVER)
     added["total"], after["total"] = sum(added.values()), sum(after.values())
     return small_frame(

@@ -68,7 +68,7 @@ def flag_anomalies(parts: DataFrame, prices: DataFrame, location: str) -> DataFr
     else:
         model.save(parts.sparkSession, location)
         scored = score_offers(model, offers)
-    scores = checkpoint(scored.select("ref_no", "current_price", "anomaly_score"))
+    scores = scored.select("ref_no", "current_price", "anomaly_score")
     figures = {"place": ROW_NUMBER, "offers": ROW_COUNT}
     return scan(scores, [], [F.desc("anomaly_score"), "ref_no"], figures).selectExpr(
         *scores.columns, f"100 * (place - 1) < {FLAGGED_PERCENT} * offers AS flagged"

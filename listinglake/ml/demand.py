@@ -39,8 +39,9 @@ def viewer_estimates(
         .withColumns(offer)
         .select(*SNAPSHOT, F.col("people_viewing").alias("actual_viewers"), "traits", *measures)
     )
-    later, shown = examples.where(~scraped_before(cutoff)), [*SNAPSHOT, "actual_viewers"]
-    model = fit_regression(examples.where(scraped_before(cutoff)), "log1p(actual_viewers)", measures)
+    earlier, later = examples.where(scraped_before(cutoff)), examples.where(~scraped_before(cutoff))
+    shown = [*SNAPSHOT, "actual_viewers"]
+    model = fit_regression(earlier, "log1p(actual_viewers)", measures)
     if model is None:
         return later.limit(0).selectExpr(*shown, "0D AS predicted_viewers")
     estimates = model.predict(later).selectExpr(
@@ -63,7 +64,8 @@ def volume_forecast(parts: DataFrame, cutoff: date = FIRST_TEST_WEEK) -> DataFra
     counts = checkpoint(
         parts.groupBy("ref_no")
         .agg(F.min_by("product_name", "scraped_at").alias("product_name"), F.expr(week))
-        .where(f"product_name IS NOT NULL AND week >= -{TRAINING_WEEKS} AND week < {FORECAST_WEEKS}")
+        .where("product_name IS NOT NULL")
+        .where(f"week >= -{TRAINING_WEEKS} AND week < {FORECAST_WEEKS}")
         .groupBy("product_name", "week")
         .count()
     )
@@ -95,7 +97,8 @@ def viewer_demand_model(
 ) -> DataFrame:
     """Learn and store the viewer model, and estimate the viewers of the later snapshots."""
     parts, prices = read_tables(spark, data_dir, "silver_parts", "silver_prices")
-    return viewer_estimates(parts, prices, location or fresh_location(spark, "viewer-model"), cutoff)
+    location = location or fresh_location(spark, "viewer-model")
+    return viewer_estimates(parts, prices, location, cutoff)
 
 
 def listing_volume_forecast(

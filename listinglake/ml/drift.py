@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from listinglake.functions.dates import month_start
 from listinglake.operators.ordered import SUM, WHOLE_KEY, Running, scan
-from listinglake.sources.storage import checkpoint
 from listinglake.sources.tables import read_tables
 
 # The Kolmogorov-Smirnov test's critical value at the 5% level.
@@ -36,11 +35,12 @@ def monthly_drift(values: DataFrame) -> DataFrame:
     """
     counts = values.groupBy("feature_name", month_start().alias("month"), "value").count()
     group = ["feature_name", "month_start"]
-    both = checkpoint(
+    both = (
         counts.selectExpr(
             "feature_name",
             "value",
-            "stack(2, month, count, 0L, add_months(month, 1), 0L, count) AS (month_start, now, past)",
+            "stack(2, month, count, 0L, add_months(month, 1), 0L, count) "
+            "AS (month_start, now, past)",
         )
         .groupBy(*group, "value")
         .agg(F.sum("now").alias("now"), F.sum("past").alias("past"))
@@ -51,12 +51,13 @@ def monthly_drift(values: DataFrame) -> DataFrame:
         "value_count": Running(SUM, "now", WHOLE_KEY),
         "previous_count": Running(SUM, "past", WHOLE_KEY),
     }
+    gap = F.expr("abs(now_so_far / value_count - past_so_far / previous_count)")
     critical = f"{CRITICAL_VALUE}D * sqrt(1 / value_count + 1 / previous_count)"
     return (
         scan(both, group, ["value"], figures)
         .where("value_count > 0 AND previous_count > 0")
         .groupBy(*group, "value_count", "previous_count")
-        .agg(F.expr("max(abs(now_so_far / value_count - past_so_far / previous_count)) ks_distance"))
+        .agg(F.max(gap).alias("ks_distance"))
         .withColumn("drifted", F.expr(f"ks_distance > {critical}"))
     )
 

@@ -17,6 +17,7 @@ WITH samples AS (
     FROM months AS m JOIN months AS p
         ON m.feature_name = p.feature_name AND m.month_start = p.month_start + INTERVAL 1 MONTH
 )
-SELECT *, ks_distance > 1.358 * sqrt((value_count + previous_count) / (value_count * previous_count))
-    AS drifted
+SELECT *,
+    ks_distance > 1.358 * sqrt((value_count + previous_count) / (value_count * previous_count))
+        AS drifted
 FROM compared

@@ -65,7 +65,10 @@ def with_model_inputs(parts: DataFrame) -> DataFrame:
     measured = parts.withColumns({name: value for name, (value, _) in plausible.items()})
     known = {name: f"nvl({name} <= {limit}, false)" for name, (_, limit) in plausible.items()}
     traits = [
-        *(f"array_repeat(concat('{n}=', nvl(upper({v}), '')), {k})" for n, (v, k) in TRAITS.items()),
+        *(
+            f"array_repeat(concat('{name}=', nvl(upper({value}), '')), {repeats})"
+            for name, (value, repeats) in TRAITS.items()
+        ),
         *(f"array_repeat('{name}=', if({test}, 0, 2))" for name, test in known.items()),
     ]
     measures = {name: F.expr(f"if({test}, {name}, 0)") for name, test in known.items()}

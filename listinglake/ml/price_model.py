@@ -1,4 +1,4 @@
-"""The fair price of a part, learned from its attributes, and the weekly retraining of that model."""
+"""The fair price of a part, learned from its attributes, and its weekly retraining."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from listinglake.operators.grouping import first_per_key
 from listinglake.operators.quantiles import medians
 from listinglake.schemas import DATE, DOUBLE, FLAG, LONG, SNAPSHOT, struct
 from listinglake.session import side_by_side
-from listinglake.snapshots import priced
+from listinglake.snapshots import priced, with_prices
 from listinglake.sources.storage import checkpoint, fresh_location
 from listinglake.sources.tables import read_tables, small_frame
 
@@ -35,7 +35,7 @@ WEEKLY_RESULT = struct(
 
 def price_examples(parts: DataFrame, prices: DataFrame) -> DataFrame:
     """Each listing once, at its first real price, so that none is both learned and tested."""
-    first = first_per_key(parts.join(priced(prices).drop("id"), SNAPSHOT), ["ref_no"], ["scraped_at"])
+    first = first_per_key(priced(with_prices(parts, prices)), ["ref_no"], ["scraped_at"])
     inputs = with_model_inputs(first).select(*SNAPSHOT, "current_price", "traits", *MEASURES)
     return checkpoint(inputs)
 

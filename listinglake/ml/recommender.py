@@ -132,7 +132,8 @@ def recommend(listings: DataFrame, members: DataFrame, weights: list[float]) ->
 
 def hit_rate(recommendations: DataFrame, links: DataFrame) -> float | None:
     """Among the served listings that have links, the share with a linked one recommended."""
-    served = recommendations.groupBy("ref_no").agg(F.collect_list("recommended_ref_no").alias("top"))
+    top = F.collect_list("recommended_ref_no").alias("top")
+    served = recommendations.groupBy("ref_no").agg(top)
     hits = links.join(served, "ref_no").groupBy("ref_no")
     verdicts = hits.agg(F.expr("any(array_contains(top, target)) AS hit"))
     return verdicts.selectExpr("avg(int(hit))").first()[0]
@@ -141,7 +142,7 @@ def hit_rate(recommendations: DataFrame, links: DataFrame) -> float | None:
 def publish_recommendations(
     parts: DataFrame, similar: DataFrame, location: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Learn from links before ``cutoff``; store the newer listings' recommendations and hit rate."""
+    """Learn from links before ``cutoff``; store the new listings' recommendations and hit rate."""
     spark = parts.sparkSession
     listings = checkpoint(listing_circles(parts, cutoff))
     past_links = checkpoint(organic_links(similar.where(scraped_before(cutoff)), listings))

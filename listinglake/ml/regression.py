@@ -44,9 +44,10 @@ class Model:
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Store the model as the newest version at ``location``."""
+        card = json.dumps(self.card, indent=2, default=str)
         with Versions(spark, location).writing() as path:
             self.pipeline.save(f"{path}/pipeline")
-            StoragePath(spark, f"{path}/{CARD}").create(json.dumps(self.card, indent=2, default=str))
+            StoragePath(spark, f"{path}/{CARD}").create(card)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Model:

@@ -58,6 +58,8 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 
 def _contract_locally(links: DataFrame) -> DataFrame:
+    names = links.columns
+
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, BATCHES_AT_ONCE)):
             ends = pa.concat_arrays([batch.column(side) for side in (0, 1) for batch in chunk])
@@ -69,6 +71,6 @@ def _contract_locally(links: DataFrame) -> DataFrame:
                 while (root[root] != root).any():
                     root = root[root]
             members = np.flatnonzero(root != np.arange(len(nodes)))
-            yield pa.record_batch({"node": nodes.take(members), "parent": nodes.take(root[members])})
+            yield pa.record_batch([nodes.take(members), nodes.take(root[members])], names)
 
     return links.mapInArrow(to_stars, links.schema.toNullable())

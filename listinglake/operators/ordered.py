@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listinglake.operators.grouping import join_null_safe
-from listinglake.sources.storage import checkpoint
+from listinglake.sources.storage import checkpoint, checkpoint_measured
 
 HOT_KEY_ROWS_SETTING = "spark.listinglake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
@@ -78,7 +78,7 @@ NO_HOT_KEYS = HotKeys((), 0)
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate from a thin sample of the key columns which keys are too large for one task."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    limit = _hot_key_rows(rows)
     share = min(1.0, SAMPLES_PER_HOT_KEY / limit)
     sampled = rows.selectExpr(f"{_hash_of(keys)} AS key").sample(share, seed=1)
     heavy = sampled.groupBy("key").count().where(f"count > {limit * share}")
@@ -95,11 +95,12 @@ def scan(
 ) -> DataFrame:
     """Add a column per running figure, over each key's rows in ``order``, which must have no ties.
 
-    Without ``keys`` the whole frame is one sequence. Pass ``hot`` when a frame that is cheaper to
-    sample than ``rows`` has the same hot keys.
+    Without ``keys`` the whole frame is one sequence. Unless ``hot`` gives the hot keys, found on
+    a table that is cheap to sample, the rows are stored first so as not to be computed twice.
     """
     if hot is None:
-        hot = find_hot_keys(rows, keys)
+        rows, stored = checkpoint_measured(rows, size=F.count("*"))
+        hot = find_hot_keys(rows, keys) if stored["size"] > _hot_key_rows(rows) else NO_HOT_KEYS
     if not hot.hashes:
         return _over_window(rows, keys, order, figures)
     is_hot = hot.test(keys)
@@ -119,6 +120,10 @@ def numbered(
     return counted.withColumn("pos", F.expr(f"pos + {start - 1}"))
 
 
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def _hash_of(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys) or '0'})"
 
@@ -149,7 +154,8 @@ def _over_ranges(
 ) -> DataFrame:
     stretch = [*keys, "_range"]
     totals = {f"_total_{name}": item._replace(until=WHOLE_KEY) for name, item in figures.items()}
-    cut = rows.repartitionByRange(ranges, *keys, *order).withColumn("_range", F.spark_partition_id())
+    ranged = rows.repartitionByRange(ranges, *keys, *order)
+    cut = ranged.withColumn("_range", F.spark_partition_id())
     # Range bounds are sampled anew by each job, so both readers below must share one result.
     scanned = checkpoint(_over_window(cut, stretch, order, {**figures, **totals}))
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from listinglake.operators.ordered import find_hot_keys
 from listinglake.sources.storage import checkpoint, checkpoint_measured
 
+# A smaller task would spend more time starting, in every iteration, than working.
+LINKS_PER_TASK = 50_000
+
 
 def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``(node, score, in_links, out_links)`` for the distinct ``(source, target)`` pairs given.
@@ -18,13 +21,15 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     """
     links = checkpoint(links.toDF("node", "target"))
     ends = links.selectExpr("stack(2, node, 0L, 1L, target, 1L, 0L) AS (node, inward, outward)")
+    degrees = [F.sum("inward").alias("in_links"), F.sum("outward").alias("out_links")]
     nodes, size = checkpoint_measured(
-        ends.groupBy("node").agg(F.sum("inward").alias("in_links"), F.sum("outward").alias("out_links")),
-        nodes=F.count("*"),
+        ends.groupBy("node").agg(*degrees), nodes=F.count("*"), links=F.sum("out_links")
     )
     is_hub = find_hot_keys(links, ["node"]).test(["node"])
-    weighted = links.join(nodes.drop("in_links"), "node")
-    ordinary = weighted.where(~is_hub).repartition("node").persist()
+    tasks = (size["links"] or 0) // LINKS_PER_TASK + 1
+    tasks = min(tasks, int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    weighted = links.where(~is_hub).join(nodes.drop("in_links"), "node")
+    ordinary = weighted.repartition(tasks, "node").persist()
     of_hubs = links.where(is_hub).join(F.broadcast(nodes.where(is_hub).drop("in_links")), "node")
 
     # A score is ``base``, which all nodes get alike, plus the damped ``inflow`` along its links.

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.operators.ordered import SUM, WHOLE_KEY, HotKeys, Running, scan
-from listinglake.sources.storage import checkpoint
 
 
 def distribution(
@@ -33,7 +32,7 @@ def distribution(
     counts = rows.groupBy(*keys, value).agg(F.expr(f"sum({weight}) AS frequency"), *extras)
     known = f"if({value} IS NULL, 0L, frequency)"
     figures = {"at_most": Running(SUM, known), "value_count": Running(SUM, known, WHOLE_KEY)}
-    return scan(checkpoint(counts) if hot is None else counts, keys, [value], figures, hot)
+    return scan(counts, keys, [value], figures, hot)
 
 
 def quantile(value: str, share: float) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listinglake.schemas import LONG, TABLES, TEXT, struct
 from listinglake.session import side_by_side
+from listinglake.sources.history_table import busy_dates
 from listinglake.sources.tables import read_table, small_frame
 from listinglake.sources.warehouse import HISTORY_TABLES, Warehouse
 
@@ -25,8 +26,8 @@ def import_history(warehouse: Warehouse, data_dir: str) -> dict[str, int]:
     def fill(table: str) -> int:
         if not warehouse.read(table).isEmpty():
             return 0
-        unique_column = TABLES[table].names[0]
-        return warehouse.append(table, read_table(warehouse.spark, data_dir, table), [unique_column])
+        rows, unique_column = read_table(warehouse.spark, data_dir, table), TABLES[table].names[0]
+        return warehouse.history(table).append(rows, [unique_column], busy_dates(rows))
 
     return side_by_side(warehouse.spark, fill, HISTORY_TABLES)
 

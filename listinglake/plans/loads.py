@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.gold.reports import refresh_gold
-from listinglake.ingest.bronze import BRONZE_TABLE, Batch, append_bronze, keyed_batch
+from listinglake.ingest.batches import Batch
+from listinglake.ingest.bronze import BRONZE_TABLE, append_bronze, source_key
 from listinglake.ingest.discovery import PAGE_LIMIT, queued_pages, stored_refs, url_queue
-from listinglake.ingest.extraction import page_records
+from listinglake.ingest.extraction import screen_pages
 from listinglake.ingest.silver import promote, promote_bronze
 from listinglake.plans.run_log import logged
 from listinglake.schemas import GOLD, INT, LONG, SILVER, SNAPSHOT, TEXT, owner_column, struct
-from listinglake.sources.storage import checkpoint_measured, stage
+from listinglake.sources.storage import stage
 from listinglake.sources.tables import read_tables, small_frame, spread
 from listinglake.sources.warehouse import LAYER_OF, Warehouse
 
@@ -28,14 +29,6 @@ CHILD_COUNTS = {
 }
 
 
-def screen_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
-    """Extract the pages once, quarantine those that fail, and return the others' records."""
-    extracted, figures = checkpoint_measured(page_records(pages), failed=F.count("reason"))
-    if figures["failed"]:
-        warehouse.quarantine("rejected_pages", extracted.where("reason IS NOT NULL"))
-    return extracted.where("reason IS NULL").drop("reason")
-
-
 def load_elt(warehouse: Warehouse, batch: Batch) -> dict[str, int]:
     """Append a batch to bronze, then derive silver from all that bronze has stored."""
     return {BRONZE_TABLE: append_bronze(warehouse, batch)} | promote_bronze(warehouse)
@@ -43,7 +36,8 @@ def load_elt(warehouse: Warehouse, batch: Batch) -> dict[str, int]:
 
 def load_etl(warehouse: Warehouse, batch: Batch) -> dict[str, int]:
     """Write silver straight from the batch, and keep the batch in bronze only for audit."""
-    return {BRONZE_TABLE: append_bronze(warehouse, batch)} | promote(warehouse, batch.records)
+    keyed = batch.records.withColumn("source_key", source_key())
+    return {BRONZE_TABLE: append_bronze(warehouse, batch)} | promote(warehouse, keyed)
 
 
 LOADERS: dict[str, Callable[[Warehouse, Batch], dict[str, int]]] = {
@@ -73,7 +67,7 @@ def run_load(
         known = stored_refs(warehouse.read(BRONZE_TABLE))
         queue = stage(url_queue(search_pages, known, page_limit))
         metrics["links_queued"] = queue.count()
-        batch = keyed_batch(screen_pages(warehouse, queued_pages(detail_pages, queue)))
+        batch = screen_pages(warehouse, queued_pages(detail_pages, queue))
         metrics |= LOADERS[mode](warehouse, batch)
         metrics |= refresh_gold(warehouse)
     return metrics
@@ -130,9 +124,10 @@ def elt_run(spark: SparkSession, data_dir: str, location: str | None = None) ->
 def etl_run(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """A run straight into silver, on a copy of the warehouse; returns the snapshots it added."""
     warehouse = Warehouse.copy_of(spark, data_dir, location=location)
-    highest_before = warehouse.highest_id("silver_parts")
+    parts = warehouse.history("silver_parts")
+    highest_before = parts.highest_id()
     run_load(warehouse, *fetched_pages(spark, data_dir), mode="etl")
-    added = warehouse.read("silver_parts").where(f"id > {highest_before}")
+    added = parts.read(after_id=highest_before)
     return with_snapshot_contents(warehouse, added.select(*SNAPSHOT, "url", "title", "make"))
 
 

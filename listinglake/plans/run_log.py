@@ -19,7 +19,9 @@ from listinglake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-RUN_LOG = struct(step=TEXT, started_at=TIME, seconds=DOUBLE, metrics=MapType(TEXT, LONG), error=TEXT)
+RUN_LOG = struct(
+    step=TEXT, started_at=TIME, seconds=DOUBLE, metrics=MapType(TEXT, LONG), error=TEXT
+)
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from listinglake.gold.reports import refresh_gold
-from listinglake.ingest.bronze import BRONZE_TABLE, append_bronze, keyed_batch
+from listinglake.ingest.bronze import BRONZE_TABLE, append_bronze
 from listinglake.ingest.discovery import (
     PAGE_LIMIT,
     queued_pages,
@@ -17,9 +17,9 @@ from listinglake.ingest.discovery import (
     url_queue,
     write_queue,
 )
-from listinglake.ingest.records import screen_payloads, valid_records
+from listinglake.ingest.extraction import screen_pages
+from listinglake.ingest.records import screen_payloads
 from listinglake.ingest.silver import promote_bronze
-from listinglake.plans.loads import screen_pages
 from listinglake.plans.run_log import logged
 from listinglake.schemas import SILVER
 from listinglake.sources.json_files import read_json_payloads, write_json_arrays
@@ -51,9 +51,9 @@ class StagedRun:
         spark = self.warehouse.spark
         with logged(self.warehouse, "extract") as counts:
             queue = read_queue(spark, self._handover("queue"))
-            records = screen_pages(self.warehouse, queued_pages(self._pages("detail_pages"), queue))
+            batch = screen_pages(self.warehouse, queued_pages(self._pages("detail_pages"), queue))
             with Versions(spark, self._handover("records")).writing() as path:
-                counts["records"] = write_json_arrays(records, path)
+                counts["records"] = write_json_arrays(batch.records, path)
         return counts
 
     def bronze(self) -> dict[str, int]:
@@ -61,7 +61,7 @@ class StagedRun:
         spark = self.warehouse.spark
         with logged(self.warehouse, "bronze") as counts:
             landed = read_json_payloads(spark, Versions(spark, self._handover("records")).latest())
-            batch = keyed_batch(valid_records(screen_payloads(self.warehouse, landed)))
+            batch = screen_payloads(self.warehouse, landed)
             counts[BRONZE_TABLE] = append_bronze(self.warehouse, batch)
         return counts
 

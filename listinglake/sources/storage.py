@@ -106,6 +106,11 @@ class StoragePath:
         finally:
             stream.close()
 
+    def read_number(self) -> int | None:
+        """The whole number noted in this file; None if the file is missing or empty."""
+        text = self.read_text() if self.exists() else ""
+        return int(text) if text else None
+
     def create(self, text: str = "", overwrite: bool = False) -> None:
         """Write a file. Without ``overwrite``, an existing one is an error and stays as it is."""
         files, path = self._resolve()

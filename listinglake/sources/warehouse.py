@@ -1,22 +1,22 @@
 """The bronze, silver and gold layers as Parquet folders under one location.
 
-Bronze and silver are append-only and divided by scrape date, so a load reads only the dates that
-it touches. Gold reports are versioned. A warehouse expects one writer at a time.
+Bronze and silver are append-only histories and the gold reports are versioned. Rows that cannot be
+loaded go to quarantine tables beside them. A warehouse expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from datetime import date
+from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.schemas import BRONZE, GOLD, QUARANTINE, SILVER, TABLES, owner_column
 from listinglake.session import configure, side_by_side
-from listinglake.sources.storage import StoragePath, fresh_location, observe, write_parquet
+from listinglake.sources.history_table import HistoryTable
+from listinglake.sources.storage import StoragePath, fresh_location, write_parquet
 from listinglake.sources.tables import table_path
 from listinglake.sources.versions import VersionedTable
 
@@ -24,7 +24,6 @@ LAYERS = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
 LAYER_OF = {table: layer for layer, tables in LAYERS.items() for table in tables}
 HISTORY_TABLES = (*BRONZE, *SILVER)
 DESCRIPTOR = "_table.json"
-HIGHEST_ID = "_highest_id"
 
 
 class Warehouse:
@@ -69,54 +68,18 @@ class Warehouse:
         folders = (found.path.split("/")[-3:-1] for found in self._root.glob(f"*/*/{DESCRIPTOR}"))
         return {table: layer for layer, table in folders}
 
-    def read(self, table: str, dates: Collection[date] | None = None) -> DataFrame:
-        """A table's rows; for bronze and silver optionally only those of some scrape dates."""
-        inherits = self._describe(table)["inherits"]
-        if table in GOLD:
-            return self.report(table).read()
-        schema, rebuilds = TABLES[table], self._rebuilds(table)
-        reader = self.spark.read.schema(f"{schema.toDDL()}, rebuild int, scrape_date date")
-        rows = reader.parquet(self._folder(table).path)
-        if inherits:
-            earlier = self.spark.read.schema(schema).parquet(inherits)
-            rows = rows.union(earlier.selectExpr("*", "0", "to_date(scraped_at)"))
-        if dates is not None:
-            rows = rows.where(_scraped_on(dates))
-        return rows.where(F.col("rebuild") == _live_rebuild(rebuilds)).drop("rebuild", "scrape_date")
-
-    def append(self, table: str, rows: DataFrame, order: Sequence[str]) -> int:
-        """Add rows to a bronze or silver table and return their number.
-
-        ``order`` tells the rows of one snapshot apart. Silver rows that come without an ``id``
-        get unused, higher ones, which rise with time and then with ``order`` within a listing.
-        """
-        return self._write(table, rows, order, _live_rebuild(self._rebuilds(table)))
+    def read(self, table: str) -> DataFrame:
+        """All rows of a table of any layer."""
+        return (self.report(table) if table in GOLD else self.history(table)).read()
 
-    def replace_date(self, table: str, day: date, rows: DataFrame, order: Sequence[str]) -> int:
-        """Make ``rows`` the contents of one scrape date, in one step for readers.
-
-        They are written as a new rebuild beside the old files, which a marker then hides.
-        """
-        folder = self._folder(table)
-        taken = (int(found.name.split("=")[1]) for found in folder.glob("rebuild=*"))
-        rebuild = max([0, *taken, *self._rebuilds(table).values()]) + 1
-        of_day = rows.where(F.to_date("scraped_at") == F.lit(day))
-        written = self._write(table, of_day, order, F.lit(rebuild))
-        (folder / f"_rebuilds/{day.isoformat()}_{rebuild:06d}").create()
-        return written
-
-    def highest_id(self, table: str) -> int:
-        """The largest id that a silver table has given out, or 0.
-
-        Each write notes it, so the table is scanned only at first and after a write that failed.
-        """
-        note = self._folder(table) / HIGHEST_ID
-        if note.exists() and (noted := note.read_text()):
-            return int(noted)
-        return self.read(table).selectExpr("coalesce(max(id), 0)").first()[0]
+    def history(self, table: str) -> HistoryTable:
+        """The bronze or silver ``table``."""
+        inherits = self._describe(table)["inherits"]
+        return HistoryTable(self._folder(table), TABLES[table], owner_column(table), inherits)
 
     def report(self, table: str) -> VersionedTable:
-        """The stored gold report ``table``."""
+        """The gold report ``table``."""
+        self._describe(table)
         return VersionedTable(self.spark, self._folder(table).path, GOLD[table])
 
     def quarantine(self, table: str, rows: DataFrame) -> int:
@@ -144,32 +107,6 @@ class Warehouse:
         row = self.sql(statement, parameters).first()
         return None if row is None else row[0]
 
-    def _write(self, table: str, rows: DataFrame, order: Sequence[str], rebuild: Column) -> int:
-        self._describe(table)
-        # Ranges split a crowded date or listing over many tasks, give each task few dates to
-        # write, and leave the files sorted by listing so that their statistics skip data.
-        layout = ["scrape_date", owner_column(table), "scraped_at", *order]
-        dated = rows.withColumn("scrape_date", F.to_date("scraped_at"))
-        arranged = dated.repartitionByRange(*layout).sortWithinPartitions(*layout)
-        if table not in SILVER:
-            return self._store(table, arranged, rebuild)
-
-        highest = self.highest_id(table)
-        if "id" not in rows.columns:
-            # The rows are in a total order here, so a retried task gives out the same ids.
-            arranged = arranged.selectExpr("*", f"monotonically_increasing_id() + {highest + 1} id")
-        identified, ids = observe(arranged, highest=F.expr(f"greatest(max(id), {highest})"))
-        note = self._folder(table) / HIGHEST_ID
-        note.create("", overwrite=True)
-        written = self._store(table, identified, rebuild)
-        note.create(str(ids.get["highest"]), overwrite=True)
-        return written
-
-    def _store(self, table: str, rows: DataFrame, rebuild: Column) -> int:
-        stored = rows.select(*TABLES[table].names, rebuild.alias("rebuild"), "scrape_date")
-        path = self._folder(table).path
-        return write_parquet(stored, path, "rebuild", "scrape_date", mode="append")
-
     def _folder(self, table: str) -> StoragePath:
         return self._root / f"{LAYER_OF[table]}/{table}"
 
@@ -178,24 +115,3 @@ class Warehouse:
         if not descriptor.exists():
             raise FileNotFoundError(f"{self.location} has no table {table}; create the tables.")
         return json.loads(descriptor.read_text())
-
-    def _rebuilds(self, table: str) -> dict[str, int]:
-        """The newest rebuild of each scrape date that has been replaced."""
-        markers = (found.name.split("_") for found in self._folder(table).glob("_rebuilds/*"))
-        return {day: int(rebuild) for day, rebuild in markers}
-
-
-def _live_rebuild(rebuilds: Mapping[str, int]) -> Column:
-    cases = " ".join(f"WHEN DATE'{day}' THEN {rebuild}" for day, rebuild in rebuilds.items())
-    return F.expr(f"CASE scrape_date {cases} ELSE 0 END" if cases else "0")
-
-
-def _scraped_on(dates: Collection[date]) -> str:
-    """A filter that prunes date folders, with a time range for the statistics of other files."""
-    if not dates:
-        return "false"
-    listed = ", ".join(f"DATE'{day.isoformat()}'" for day in dates)
-    return (
-        f"scrape_date IN ({listed}) AND scraped_at >= TIMESTAMP'{min(dates).isoformat()}' "
-        f"AND scraped_at < TIMESTAMP'{max(dates).isoformat()}' + INTERVAL 1 DAY"
-    )

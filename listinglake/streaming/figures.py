@@ -38,7 +38,9 @@ class FreightFigures:
         """
         quotes = read_landed(self.spark, landing, "silver_shipping")
         totals = shipping_cost_by_port(quotes.withColumn("quote_date", scrape_date()), "quote_date")
-        return start_stream(totals, self.location, lambda rows, _: self.report.upsert(rows), interval)
+        return start_stream(
+            totals, self.location, lambda rows, _: self.report.upsert(rows), interval
+        )
 
 
 class ActivityFigures:
@@ -61,7 +63,8 @@ class ActivityFigures:
         counts, batch = checkpoint_measured(
             arrived.groupBy(LISTING_DAY.names).count(), days=F.collect_set("activity_date")
         )
-        seen = self.sightings.read(before=batch_id).where(F.col("activity_date").isin(batch["days"]))
+        on_those_days = F.col("activity_date").isin(batch["days"])
+        seen = self.sightings.read(before=batch_id).where(on_those_days)
         sightings = counts.join(seen, LISTING_DAY.names, "left_anti")
 
         earliest = counts.groupBy("ref_no").agg(F.min("activity_date").alias("activity_date"))

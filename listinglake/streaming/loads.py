@@ -1,7 +1,8 @@
 """Continuous loading of landed records and pages into the warehouse.
 
 There is no watermark, because no record is too late. The tables themselves are the state: a batch
-is compared with the scrape dates that it touches, so a replayed one adds nothing.
+is compared with the scrape dates that it touches, so a replayed one adds nothing. Silver is fed
+from what bronze has stored, so neither does a record that is sent again with other content.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from listinglake.gold.reports import refresh_gold
-from listinglake.ingest.bronze import BRONZE_TABLE, append_bronze, keyed_batch, stored_records
-from listinglake.ingest.records import screen_payloads, valid_records
-from listinglake.ingest.silver import promote
-from listinglake.plans.loads import CHILD_COUNTS, screen_pages, with_snapshot_contents
+from listinglake.ingest.batches import Batch
+from listinglake.ingest.bronze import BRONZE_TABLE
+from listinglake.ingest.extraction import screen_pages
+from listinglake.ingest.records import screen_payloads
+from listinglake.plans.loads import CHILD_COUNTS, load_elt, with_snapshot_contents
 from listinglake.plans.run_log import logged
 from listinglake.schemas import SNAPSHOT
 from listinglake.sources.landing import read_landed, replay
@@ -25,25 +27,12 @@ from listinglake.sources.warehouse import Warehouse
 from listinglake.streaming.runner import SCRAPE_INTERVAL, start_stream
 
 # How each kind of landed row becomes listing records; what fails goes to quarantine on the way.
-RECORD_SOURCES: dict[str, Callable[[Warehouse, DataFrame], DataFrame]] = {
-    "listing_feed": lambda warehouse, landed: valid_records(screen_payloads(warehouse, landed)),
+RECORD_SOURCES: dict[str, Callable[[Warehouse, DataFrame], Batch]] = {
+    "listing_feed": screen_payloads,
     "detail_pages": screen_pages,
 }
 
 
-def load_batch(warehouse: Warehouse, listings: DataFrame) -> dict[str, int]:
-    """Append records to bronze and silver, and return the rows added to each table.
-
-    Silver is fed from what bronze has stored under the batch's keys. A record sent again with other
-    content thus changes nothing, while a batch that stopped after bronze is still completed.
-    """
-    batch = keyed_batch(listings)
-    added = {BRONZE_TABLE: append_bronze(warehouse, batch)}
-    keys = batch.records.select("source_key")
-    stored = warehouse.read(BRONZE_TABLE, batch.dates).join(keys, "source_key", "left_semi")
-    return added | promote(warehouse, stored_records(stored))
-
-
 def start_load(
     warehouse: Warehouse, source: str, landing: str, interval: str | None = SCRAPE_INTERVAL
 ) -> StreamingQuery:
@@ -52,7 +41,7 @@ def start_load(
 
     def load(landed: DataFrame, batch_id: int) -> None:
         with logged(warehouse, f"{source} batch {batch_id}") as added:
-            added |= load_batch(warehouse, to_records(warehouse, spread(landed)))
+            added |= load_elt(warehouse, to_records(warehouse, spread(landed)))
             if interval:
                 added |= refresh_gold(warehouse)
 
@@ -96,5 +85,10 @@ def stream_page_load(spark: SparkSession, data_dir: str, location: str | None =
     warehouse.create_tables()
     _backfill(warehouse, data_dir, "detail_pages", "scraped_at")
     return warehouse.read("gold_daily_price_summary").select(
-        *SNAPSHOT, "scrape_date", "current_price", "original_price", "you_save_percent", "is_bargain"
+        *SNAPSHOT,
+        "scrape_date",
+        "current_price",
+        "original_price",
+        "you_save_percent",
+        "is_bargain",
     )

@@ -60,7 +60,9 @@ class PriceWatch:
         self.known.upsert(latest_per_key(timely, ["ref_no"], "scraped_at"), batch_id)
 
 
-def stream_price_drops(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_price_drops(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Stream the prices, restarting after each delivery, and return the alerts raised."""
     watch = PriceWatch(spark, location or fresh_location(spark, "price-watch"))
     landing = f"{watch.location}/landing"

@@ -51,6 +51,7 @@ def tf_idf(docs: DataFrame) -> Corpus:
         .where(f"documents < {corpus['size']}")
         .withColumn("idf", F.expr(f"ln({corpus['size']} / documents)"))
     )
+    unit_length = "transform(terms, t -> struct(t.term, t.weight / norm AS weight)) AS terms"
     vectors = (
         counts.join(vocabulary, "term")
         .withColumn("weight", F.expr("(1 + ln(count)) * idf"))
@@ -59,6 +60,6 @@ def tf_idf(docs: DataFrame) -> Corpus:
             F.expr("sort_array(collect_list(struct(term, weight))) AS terms"),
             F.expr("sqrt(sum(weight * weight)) AS norm"),
         )
-        .selectExpr("ref_no", "transform(terms, t -> struct(t.term, t.weight / norm AS weight)) terms")
+        .selectExpr("ref_no", unit_length)
     )
     return Corpus(vocabulary, vectors)

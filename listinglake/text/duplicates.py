@@ -2,8 +2,8 @@
 
 Exact copies are folded into one original first. The originals are then bucketed by MinHash bands
 (Broder 1997). Since one match is enough, a listing tries only the first few members of its buckets,
-and goes on to ever more of them only while it has found none. A crowd of near copies is thus settled
-in linear work, and yet no member of a bucket is left untried.
+and goes on to ever more of them only while it has found none. A crowd of near copies is thus
+settled in linear work, and yet no member of a bucket is left untried.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def shingle_sets(parts: DataFrame) -> DataFrame:
 
 
 def near_duplicates(sets: DataFrame) -> DataFrame:
-    """For each set that has one, a smaller ``ref_no`` at Jaccard similarity ``THRESHOLD`` or more."""
+    """For each set that has one, a smaller ``ref_no`` whose Jaccard similarity is high enough."""
     digest = F.expr("struct(xxhash64(shingles), xxhash64(reverse(shingles), 1))")
     sets = checkpoint(sets.withColumn("digest", digest))
     originals = checkpoint(
@@ -70,7 +70,7 @@ def near_duplicates(sets: DataFrame) -> DataFrame:
 
 def _best_matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Each listing's closest partner among ``pairs``, by exact similarity, if close enough."""
-    sizes = "size(shingles) + size(other)"
+    jaccard = "shared / (size(shingles) + size(other) - shared)"
     return (
         pairs.select("ref_no", "match_ref_no")
         .distinct()
@@ -78,7 +78,7 @@ def _best_matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         .join(sets.select("ref_no", "shingles"), "ref_no")
         .withColumn("shared", F.expr("size(array_intersect(shingles, other))"))
         .groupBy("ref_no")
-        .agg(F.expr(f"max(struct(shared / ({sizes} - shared) AS similarity, match_ref_no)) AS best"))
+        .agg(F.expr(f"max(struct({jaccard} AS similarity, match_ref_no)) AS best"))
         .where(f"best.similarity >= {THRESHOLD}D")
         .select("ref_no", "best.match_ref_no", "best.similarity")
     )

@@ -2,9 +2,9 @@
 
 The documents are sorted several times, each time by a different weighted MinHash of their terms
 (an LSH forest; Bawa, Condie and Ganesan 2005), which puts those sharing heavy terms side by side.
-Exact cosines are then taken within blocks of consecutive documents. Blocks have a fixed size, so the
-work is linear and a stock phrase shared by millions of listings crowds no task. The price is that a
-neighbour which never shares a block is missed; more orderings make that rarer.
+Exact cosines are then taken within blocks of consecutive documents. Blocks have a fixed size, so
+the work is linear and a stock phrase shared by millions of listings crowds no task. The price is
+that a neighbour which never shares a block is missed; more orderings make that rarer.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ def nearest_neighbors(
     """Up to ``k`` other documents for each unit vector, by exact cosine above 0, best first."""
     # A race of exponential clocks: a term comes first with the probability of its squared weight.
     uniform = "(shiftrightunsigned(xxhash64(t.term, ordering), 11) + 1) / 9007199254740992D"
-    race = f"sort_array(transform(terms, t -> struct(-ln({uniform}) / t.weight / t.weight, t.term)))"
+    clock = f"-ln({uniform}) / t.weight / t.weight"
+    race = f"sort_array(transform(terms, t -> struct({clock}, t.term)))"
     keyed = vectors.selectExpr("*", f"explode(sequence(1, {orderings})) AS ordering").withColumn(
         "winners", F.expr(f"slice({race}.term, 1, {SORT_TERMS})")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.operators.grouping import top_per_key
-from listinglake.sources.storage import checkpoint_measured
+from listinglake.sources.storage import checkpoint_measured, stage
 from listinglake.sources.tables import read_tables
 from listinglake.text.documents import documents, keyword_tokens
 
@@ -32,7 +32,7 @@ def bm25_search(searches: DataFrame, parts: DataFrame, k: int = RESULTS_PER_SEAR
         mean_length=F.expr("avg(if(token = '', length, NULL))"),
     )
     rarity = F.expr(f"ln(1 + ({corpus['size']} - count(*) + 0.5D) / (count(*) + 0.5D)) AS idf")
-    terms = wanted.join(postings.groupBy("token").agg(rarity), "token")
+    terms = stage(wanted.join(postings.groupBy("token").agg(rarity), "token"))
     damping = f"{K1}D * ({1 - B}D + {B}D * length / {corpus['mean_length'] or 1.0!r}D)"
     score = F.expr(f"sum(idf * {K1 + 1}D * count / (count + {damping})) AS score")
     scored = postings.join(terms, "token").groupBy("search_id", "ref_no").agg(score)

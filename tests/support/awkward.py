@@ -12,7 +12,18 @@ REFS = ["", "É1", "b", *(f"A{n}" for n in range(27))]
 MONEY = [None, *map(Decimal, "0 -5 0.01 9.50 10 10 11 19 20 20 25 49.99 9999999999.99".split())]
 CURRENCIES = [None, "", "$", "$", "€", "£", "¤"]
 PORTS = [None, "", "ST. ELVRIN'S", "Ørvane", "A, B"]
-DATES = [None, "", "TBA", "Feb 30", "feb 29", " JUL 5 ", "Mar 01", "Jan 2", "2026-04-31", "2026-05-02"]
+DATES = [
+    None,
+    "",
+    "TBA",
+    "Feb 30",
+    "feb 29",
+    " JUL 5 ",
+    "Mar 01",
+    "Jan 2",
+    "2026-04-31",
+    "2026-05-02",
+]
 CHOICES = {
     "silver_parts": {
         "url": [None, "/relative", "https://a.example/x", "https://user@b.example:8080/y z"],
@@ -22,7 +33,16 @@ CHOICES = {
         "model": [None, "M1", "m1", "Van"],
         "product_name": [None, "Lamp", "Lamp", "Lamp", "lamp", ""],
         "model_code": [None, "a", "A", "B"],
-        "reg_year_month": [None, "2014/3", " 2014/03", "2010/-", "2014/13", "2050", "２０１９", "3/2014"],
+        "reg_year_month": [
+            None,
+            "2014/3",
+            " 2014/03",
+            "2010/-",
+            "2014/13",
+            "2050",
+            "２０１９",
+            "3/2014",
+        ],
         "mileage": [None, "", "84,000 km", "52,500 MILES", "１２", ",", "2147483648", "1 kms"],
         "engine_size": [None, "1,500cc", "1.5 L", "1.2345l", "0.00049999L", "1.L", "1500"],
         "genuine_parts_no": [None, "-", "ab-1", "AB1", "x"],
@@ -46,7 +66,11 @@ CHOICES = {
         "eta": DATES,
         "estimated_delivery": [None, "", "25-31 days", "1 WEEK", " 2 - 3weeks ", "12345 days", "7"],
     },
-    "silver_similar": {"similar_ref_no": [None, "gone", *REFS], "price": MONEY, "currency": CURRENCIES},
+    "silver_similar": {
+        "similar_ref_no": [None, "gone", *REFS],
+        "price": MONEY,
+        "currency": CURRENCIES,
+    },
     "silver_images": {"image_url": ["none.jpg"] * 300 + [f"{n}.jpg" for n in range(3000)]},
     "silver_reviews": {
         "review_id": [None, None, "", "1"],

@@ -81,7 +81,8 @@ def result_links(html):
     """One entry per result row of a search page: its href, or None."""
     links = []
     for row in TreeBuilder(html).root.all("tr"):
-        if {"list-link-position", "list-genuine"} & set(row.classes.split()) == {"list-link-position"}:
+        classes = row.classes.split()
+        if "list-link-position" in classes and "list-genuine" not in classes:
             cell = next((n for n in row.below() if "td-name" in n.classes.split()), Node(None))
             links.append(cell.one("a").attrs.get("href") or None)
     return links
@@ -156,7 +157,8 @@ class DetailPage:
         chosen = [
             option.text()
             for option in self.root.all("select >option")
-            if option.parent.attrs["name"] == "delivery_country_select" and "selected" in option.attrs
+            if option.parent.attrs["name"] == "delivery_country_select"
+            and "selected" in option.attrs
         ]
         tables = self.root.all("div~delivery-select-space table~table-shipping")
         return {"destination_country": [*chosen, None][0], "options": list(map(self.quote, tables))}

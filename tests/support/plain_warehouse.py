@@ -13,7 +13,12 @@ from listinglake.schemas import DOUBLE, FLAG, LISTING, TEXT, TIME, owner_column
 from tests.support.frames import stored
 from tests.support.plain_pages import distinct_pages, result_links
 
-FALLBACKS = {"currency": "$", "is_bargain_price": False, "verified_buyer": False, "reviews_scraped": 0}
+FALLBACKS = {
+    "currency": "$",
+    "is_bargain_price": False,
+    "verified_buyer": False,
+    "reviews_scraped": 0,
+}
 FLAGS = dict.fromkeys("true t yes y on 1".split(), True) | dict.fromkeys(
     "false f no n off 0".split(), False
 )
@@ -67,7 +72,8 @@ def conform(value, kind):
 
 def conform_field(block, field):
     kind = field.dataType
-    fallback = {ArrayType: [], MapType: {}, StructType: {}}.get(type(kind), FALLBACKS.get(field.name))
+    empty = {ArrayType: [], MapType: {}, StructType: {}}
+    fallback = empty.get(type(kind), FALLBACKS.get(field.name))
     if isinstance(kind, StructType) and field.name == "reviews":
         fallback = None
     value = block.get(field.name, fallback)
@@ -100,6 +106,10 @@ def amounts(value):
         yield value
 
 
+def is_loadable(record):
+    return record["ref_no"] is not None and all(abs(cents(a)) < 10**10 for a in amounts(record))
+
+
 def ref_of(href):
     return re.sub("/*$", "", href).rpartition("/")[2]
 
@@ -147,7 +157,7 @@ class PlainWarehouse:
         """Load keyed records; ``snapshots`` keeps those that gave silver_parts a row."""
         added = {name: Counter() for name in IDENTITIES}
         for _, record in sorted(records.items()):
-            if record["ref_no"] is None or any(abs(cents(a)) >= 10**10 for a in amounts(record)):
+            if not is_loadable(record):
                 continue
             snapshot = record["ref_no"], record["scraped_at"]
             for name, (column, identities) in IDENTITIES.items():
@@ -168,7 +178,9 @@ class PlainWarehouse:
         queue = [href for *_, new in crawl(search_pages, self.known()) for href in new]
         batch = page_records([page for page in detail_pages if page["url"] in queue])
         metrics = {"links_queued": len(queue), "bronze_listings": self.append(batch)}
-        return metrics | self.promote(self.bronze if mode == "elt" else {key_of(r): r for r in batch})
+        return metrics | self.promote(
+            self.bronze if mode == "elt" else {key_of(r): r for r in batch}
+        )
 
     def contents(self):
         """A row for each snapshot loaded here, with its main values and its child row counts."""

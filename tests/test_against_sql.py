@@ -5,11 +5,11 @@ from pathlib import Path
 import pytest
 
 import listinglake
-from listinglake.jobs import find_jobs
+from listinglake.operators.ordered import HOT_KEY_ROWS_SETTING
 from tests.support.awkward import write_awkward_tables
 from tests.support.frames import assert_same_rows, run_sql
+from tests.support.jobs import run_selected_jobs
 
-JOBS = find_jobs()
 STATEMENTS = {
     file.stem: file.read_text(encoding="utf-8")
     for file in sorted(Path(listinglake.__file__).parent.rglob("*.sql"))
@@ -21,14 +21,26 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=7)
 
 
+@pytest.fixture(scope="module")
+def on_samples(request, spark, data_dir):
+    return run_selected_jobs(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    splitting = spark.newSession()
+    splitting.conf.set(HOT_KEY_ROWS_SETTING, "12")
+    return run_selected_jobs(request, splitting, awkward_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, data_dir, name):
-    expected = run_sql(data_dir, STATEMENTS[name])
-    assert expected
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+def test_on_the_sample_tables(on_samples, data_dir, name):
+    _, rows = on_samples[name].result()
+    assert rows
+    assert_same_rows(rows, run_sql(data_dir, STATEMENTS[name]))
 
 
-@pytest.mark.usefixtures("hot_keys")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_with_hot_keys_split(spark, awkward_dir, name):
-    assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[name]))
+def test_on_awkward_rows_with_hot_keys_split(on_awkward, awkward_dir, name):
+    _, rows = on_awkward[name].result()
+    assert_same_rows(rows, run_sql(awkward_dir, STATEMENTS[name]))

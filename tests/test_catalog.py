@@ -29,7 +29,9 @@ def shop(spark):
     images = [{"ref_no": "a", "image_url": name} for name in ("z.jpg", "a.jpg")]
     return [
         table(spark, name, [row | {"scraped_at": at("abcd".index(row["ref_no"]))} for row in rows])
-        for name, rows in zip(["silver_parts", "silver_prices", "silver_images"], [parts, prices, images])
+        for name, rows in zip(
+            ["silver_parts", "silver_prices", "silver_images"], [parts, prices, images]
+        )
     ]
 
 
@@ -66,14 +68,22 @@ def test_pages_follow_on_and_keep_the_total_past_the_end(shop, monkeypatch, dept
     monkeypatch.setattr(search, "TOP_K_DEPTH", depth)
     request = CatalogRequest(sort="oldest", page_size=3)
     pages = [answer(shop, replace(request, page=page)) for page in (1, 2, 3)]
-    assert [(p["refs"], p["total"], p["pages"]) for p in pages] == [(r, 4, 2) for r in ("abc", "d", "")]
+    assert [(p["refs"], p["total"], p["pages"]) for p in pages] == [
+        (r, 4, 2) for r in ("abc", "d", "")
+    ]
     priced, unpriced, _ = pages[0]["items"]
     assert (priced["image"], priced["price"]["currency"], unpriced["price"]) == ("z.jpg", "$", None)
 
 
 @pytest.mark.parametrize(
     "arguments",
-    [{"page": 0}, {"page_size": 0}, {"page_size": 101}, {"min_price": -1}, {"max_price": float("nan")}],
+    [
+        {"page": 0},
+        {"page_size": 0},
+        {"page_size": 101},
+        {"min_price": -1},
+        {"max_price": float("nan")},
+    ],
 )
 def test_bad_requests_are_refused(arguments):
     with pytest.raises(ValueError):

@@ -26,7 +26,8 @@ def test_a_load_signals_failure_and_success(tiny_dir, location, capsys):
 def test_a_job_writes_its_result_but_never_over_an_earlier_one(spark, tiny_dir, location):
     job = ["job", "landed_cost", "--data", tiny_dir, "--output", location]
     assert [main(job), main(job)] == [0, 1]
-    assert spark.read.parquet(location).count() == find_jobs()["landed_cost"](spark, tiny_dir).count()
+    expected = find_jobs()["landed_cost"](spark, tiny_dir)
+    assert spark.read.parquet(location).count() == expected.count()
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

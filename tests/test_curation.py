@@ -43,14 +43,24 @@ def test_a_late_row_splits_a_price_version(spark, location):
     versions.replace(history.price_versions(prices.where("id < 6")))
     history.merge_snapshots(versions, prices, prices.where("id = 6"))
     found = versions.read().orderBy("version_no").select("current_price", "valid_to", "snapshots")
-    assert found.collect() == [(7, at(1), 1), (10, at(2), 1), (9, at(3), 1), (10, at(5), 2), (12, None, 1)]
+    assert found.collect() == [
+        (7, at(1), 1),
+        (10, at(2), 1),
+        (9, at(3), 1),
+        (10, at(5), 2),
+        (12, None, 1),
+    ]
 
 
 def test_merging_rows_in_any_order_gives_the_same_history(spark, data_dir, location):
-    prices = read_table(spark, data_dir, "silver_prices").selectExpr("*", "pmod(hash(id), 3) AS lot")
+    prices = read_table(spark, data_dir, "silver_prices").selectExpr(
+        "*", "pmod(hash(id), 3) AS lot"
+    )
     versions = history.price_history(spark, location)
     for lot in (0, 1, 2, 2):
-        history.merge_snapshots(versions, prices.where(f"lot <= {lot}"), prices.where(f"lot = {lot}"))
+        history.merge_snapshots(
+            versions, prices.where(f"lot <= {lot}"), prices.where(f"lot = {lot}")
+        )
     assert_same_rows(versions.read(), dicts(history.price_versions(prices)))
 
 

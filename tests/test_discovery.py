@@ -34,9 +34,13 @@ def test_queue_and_progress_agree_with_a_page_by_page_crawl(spark, data_dir):
     for crawl_id, page_no, rows, new in crawl(stored(data_dir, "search_pages"), known):
         page = {"crawl_id": crawl_id, "page_no": page_no}
         for href in new:
-            queue.append(page | {"queue_pos": queued[crawl_id], "href": href, "ref_no": ref_of(href)})
+            queue.append(
+                page | {"queue_pos": queued[crawl_id], "href": href, "ref_no": ref_of(href)}
+            )
             queued[crawl_id] += 1
-        progress.append(page | {"result_rows": rows, "new_links": len(new), "queued": queued[crawl_id]})
+        progress.append(
+            page | {"result_rows": rows, "new_links": len(new), "queued": queued[crawl_id]}
+        )
     assert_same_rows(discovery.discover_new_listings(spark, data_dir), queue)
     assert_same_rows(discovery.discovery_progress(spark, data_dir), progress)
 
@@ -69,7 +73,9 @@ def test_every_way_for_a_crawl_to_stop(spark):
         table(spark, "search_pages", pages * 2), discovery.stored_refs(bronze), page_limit=3
     )
     rows = dicts(reached.orderBy("crawl_id", "page_no"))
-    queued = {name: [r["queued"] for r in rows if r["crawl_id"] == n] for n, name in enumerate(crawls)}
+    queued = {
+        name: [r["queued"] for r in rows if r["crawl_id"] == n] for n, name in enumerate(crawls)
+    }
     assert queued == {
         "nothing new": [2, 2],
         "missing page": [2],

@@ -85,7 +85,8 @@ def test_whole_records_agree_with_a_plain_parser(spark, data_dir):
     expected = page_records(stored(data_dir, "detail_pages"))
     records = extraction.page_records(read_table(spark, data_dir, "detail_pages"))
     assert_same_rows(records.where("reason IS NULL").drop("reason"), expected)
-    assert extraction.extract_listings(spark, data_dir).where("reason IS NULL").count() == len(expected)
+    accepted = extraction.extract_listings(spark, data_dir).where("reason IS NULL")
+    assert accepted.count() == len(expected)
 
 
 def test_failed_blank_and_unreadable_pages_get_a_reason(spark):

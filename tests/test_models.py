@@ -31,7 +31,9 @@ def log_error(pairs):
 
 
 def altered_from(rows, time, column, value):
-    return rows.withColumn(column, F.when(F.col("scraped_at") < time, F.col(column)).otherwise(value))
+    return rows.withColumn(
+        column, F.when(F.col("scraped_at") < time, F.col(column)).otherwise(value)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +45,9 @@ def test_fair_prices_halve_the_error_without_seeing_later_prices(spark, data_dir
     examples = run_sql(data_dir, FIRST_PRICES)
     typical = statistics.median(e["actual_price"] for e in examples if e["scraped_at"] < CUTOFF)
     result = price_model.fair_price_model(spark, data_dir, location)
-    assert_same_rows(result.drop("predicted_price"), [e for e in examples if e["scraped_at"] >= CUTOFF])
+    assert_same_rows(
+        result.drop("predicted_price"), [e for e in examples if e["scraped_at"] >= CUTOFF]
+    )
     pairs = result.select("predicted_price", "actual_price").collect()
     assert log_error(pairs) <= 0.5 * log_error((typical, true) for _, true in pairs)
     assert Model.load(spark, location).card["test_error"] == pytest.approx(log_error(pairs))
@@ -68,14 +72,19 @@ def test_weekly_retraining(spark, data_dir, location):
     weeks = sorted(price_model.price_model_retraining(spark, data_dir, location).collect())
     assert [week.week_start for week in weeks] == [date(2026, 5, day) for day in (4, 11, 18, 25)]
     for before, week in zip([None, *weeks], weeks):
-        ages = [((e["scraped_at"].date() - week.week_start).days, e["actual_price"]) for e in examples]
+        ages = [
+            ((e["scraped_at"].date() - week.week_start).days, e["actual_price"]) for e in examples
+        ]
         learned, tested = [p for age, p in ages if age < 0], [p for age, p in ages if 0 <= age < 7]
         assert (week.train_rows, week.test_rows) == (len(learned), len(tested))
         baseline = log_error((statistics.median(learned), price) for price in tested)
         assert week.baseline_error == pytest.approx(baseline) and week.model_error <= 0.7 * baseline
         assert week.degraded == bool(before and week.model_error > 1.2 * before.model_error)
     card = Model.load(spark, f"{location}/2026-05-25").card
-    assert (card["training_rows"], card["model_error"]) == (weeks[-1].train_rows, weeks[-1].model_error)
+    assert (card["training_rows"], card["model_error"]) == (
+        weeks[-1].train_rows,
+        weeks[-1].model_error,
+    )
 
 
 def test_viewers_beat_the_median_without_seeing_later_viewers(spark, data_dir, silver, location):
@@ -100,7 +109,9 @@ def test_the_volume_forecast_beats_the_mean_without_seeing_later_weeks(spark, la
         totals[row["product_name"]] += day < start
     result = demand.listing_volume_forecast(spark, large_dir)
     rows = result.collect()
-    assert {row[:2] for row in rows} == {(p, start + timedelta(7 * n)) for p in +totals for n in range(4)}
+    assert {row[:2] for row in rows} == {
+        (p, start + timedelta(7 * n)) for p in +totals for n in range(4)
+    }
     assert all(row.actual_listings == weekly[row[:2]] for row in rows)
     error = sum((row.actual_listings - row.forecast_listings) ** 2 for row in rows)
     assert error <= 0.8 * sum((row.actual_listings - totals[row[0]] / 22) ** 2 for row in rows)
@@ -110,7 +121,9 @@ def test_the_volume_forecast_beats_the_mean_without_seeing_later_weeks(spark, la
     assert_same_rows(blind.drop("actual_listings"), dicts(result.drop("actual_listings")))
 
 
-def test_recommendations_beat_the_most_linked_without_later_links(spark, data_dir, silver, location):
+def test_recommendations_beat_the_most_linked_without_later_links(
+    spark, data_dir, silver, location
+):
     is_old = {row["ref_no"]: row["scraped_at"] < CUTOFF for row in run_sql(data_dir, DEBUTS)}
     linked, past = defaultdict(set), set()
     for row in stored(data_dir, "silver_similar"):
@@ -128,12 +141,16 @@ def test_recommendations_beat_the_most_linked_without_later_links(spark, data_di
     assert all(len(refs) == 10 and all(map(is_old.get, refs)) for refs in served.values())
     popular = {ref for ref, _ in Counter(sorted(target for _, target in past)).most_common(10)}
     hit_rate = np.mean([bool(targets & served[ref]) for ref, targets in linked.items()])
-    assert hit_rate >= min(0.9, 2 * np.mean([bool(targets & popular) for targets in linked.values()]))
+    assert hit_rate >= min(
+        0.9, 2 * np.mean([bool(targets & popular) for targets in linked.values()])
+    )
     [card] = Path(location).glob("*/card.json")
     assert json.loads(card.read_text())["hit_rate"] == pytest.approx(hit_rate)
 
     parts, _, similar = silver
-    blind = recommender.publish_recommendations(parts, similar.where(F.col("scraped_at") < CUTOFF), location)
+    blind = recommender.publish_recommendations(
+        parts, similar.where(F.col("scraped_at") < CUTOFF), location
+    )
     assert_same_rows(blind, dicts(result))
 
 
@@ -141,7 +158,8 @@ def test_grossly_mispriced_offers_are_flagged(spark, large_dir, location):
     offers = run_sql(
         large_dir,
         """SELECT ref_no, product_name IS NOT NULL AND count(*) OVER category >= 20
-            AND abs(log10(current_price / median(current_price::DOUBLE) OVER category)) >= 1 AS gross
+            AND abs(log10(current_price / median(current_price::DOUBLE) OVER category)) >= 1
+            AS gross
         FROM (FROM silver_parts QUALIFY scraped_at = max(scraped_at) OVER (PARTITION BY ref_no))
         JOIN silver_prices USING (ref_no, scraped_at) WHERE current_price > 0
         WINDOW category AS (PARTITION BY product_name)""",

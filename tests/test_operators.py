@@ -102,7 +102,10 @@ def test_exact_quantiles(events):
         {
             "key": key,
             "mean": statistics.fmean(values) if values else None,
-            **{name: np.quantile(values, share) if values else None for name, share in shares.items()},
+            **{
+                name: np.quantile(values, share) if values else None
+                for name, share in shares.items()
+            },
         }
         for key, rows in by_key(events).items()
         for values in [known(rows)]
@@ -114,7 +117,9 @@ def test_exact_quantiles(events):
 
 @pytest.mark.usefixtures("either_route")
 def test_trailing_periods_include_their_start_and_not_their_end(events):
-    found = trailing(events, ["key"], "time", 3, {"high": Running(MAX, "value"), "n": Running(SUM, "1")})
+    found = trailing(
+        events, ["key"], "time", 3, {"high": Running(MAX, "value"), "n": Running(SUM, "1")}
+    )
     expected = [
         {**row, "high": max(known(period), default=None), "n": len(period) or None}
         for rows in by_key(events).values()
@@ -126,7 +131,9 @@ def test_trailing_periods_include_their_start_and_not_their_end(events):
 
 @pytest.mark.usefixtures("either_route")
 def test_as_of_join(spark, events):
-    asked = [(key, at(day), n) for key in ("hot", "k1", "?") for day in range(-1, 160) for n in (1, 2)]
+    asked = [
+        (key, at(day), n) for key in ("hot", "k1", "?") for day in range(-1, 160) for n in (1, 2)
+    ]
     history, expected = by_key(events), []
     for key, time, n in asked:
         values = [None, *(row["value"] for row in history[key] if row["time"] <= time)]

@@ -27,7 +27,7 @@ def test_the_feed_agrees_with_a_plain_validator(spark, data_dir):
         if (record := validated(row["payload"]))
     ]
     checked = records.validate(read_table(spark, data_dir, "listing_feed"))
-    assert_same_rows(records.valid_records(checked), expected)
+    assert_same_rows(checked.where("reason IS NULL").select("record_id", "record.*"), expected)
 
 
 def test_rejects_are_quarantined_unchanged_and_once(spark, data_dir, location):
@@ -71,7 +71,9 @@ def test_loose_values_are_converted_and_defaults_filled(spark):
     payloads = [
         payload(unknown={"kept": False}, reviews=None, ref_no=None),
         payload(people_viewing_now="12.0", price={"you_save_percent": 7.0, "current_price": "1.5"}),
-        payload(people_viewing_now=-(2**31), price={"original_price": 1e22, "current_price": 1.005}),
+        payload(
+            people_viewing_now=-(2**31), price={"original_price": 1e22, "current_price": 1.005}
+        ),
         *(payload(price={"is_bargain_price": flag}) for flag in (0, 1, "YES", "off", "T", "0")),
         *(
             payload(scraped_at=f"2026-07-16{time}")

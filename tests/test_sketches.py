@@ -18,7 +18,9 @@ def test_distinct_listings(spark, large_dir):
             FROM silver_shipping, unnest(['week', 'month', 'all']) AS kinds(kind) GROUP BY ALL""",
         )
     }
-    found = {row[:4]: row[4] for row in sketches.approx_distinct_listings(spark, large_dir).collect()}
+    found = {
+        row[:4]: row[4] for row in sketches.approx_distinct_listings(spark, large_dir).collect()
+    }
     assert found.keys() == exact.keys()
     assert all(abs(found[key] - true) <= max(2, 0.05 * true) for key, true in exact.items())
 
@@ -62,7 +64,8 @@ def test_most_recommended_per_week(spark, large_dir):
             sum(n) OVER (PARTITION BY week)::BIGINT AS slots
         FROM silver_similar WHERE similar_ref_no IS NOT NULL GROUP BY 1, 2""",
     ):
-        row, share = found.pop((true["week"], true["similar_ref_no"]), None), true["n"] / true["slots"]
+        row = found.pop((true["week"], true["similar_ref_no"]), None)
+        share = true["n"] / true["slots"]
         if row is None:
             assert share < 0.002
         else:

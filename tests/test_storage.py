@@ -12,7 +12,8 @@ from listinglake.plans.administration import import_history
 from listinglake.schemas import DOUBLE, LISTING, LONG, TABLES, TEXT, struct
 from listinglake.sources import json_files, versions
 from listinglake.sources.csv_files import publish_csv
-from listinglake.sources.storage import fresh_location, shared_folder
+from listinglake.sources.history_table import HIGHEST_ID
+from listinglake.sources.storage import StoragePath, fresh_location, shared_folder
 from listinglake.sources.tables import small_frame
 from listinglake.sources.versions import VersionedTable, Versions, publish, read_published
 from listinglake.sources.warehouse import LAYER_OF, Warehouse
@@ -115,16 +116,47 @@ def test_a_date_can_be_emptied_and_filled_again_in_a_copy(spark, tmp_path):
     photos = [{"ref_no": "A", "scraped_at": at(day), "image_url": "old"} for day in (0, 1)]
     data_dir = write_tables(tmp_path, silver_images=photos)
     warehouse = Warehouse.copy_of(spark, data_dir)
-    assert warehouse.replace_date(name, at().date(), table(spark, name, []).drop("id"), []) == 0
-    warehouse.append(name, table(spark, name, [photos[0] | {"image_url": "new"}]).drop("id"), [])
-    assert sorted(warehouse.read(name).select("id", "image_url").collect()) == [(2, "old"), (3, "new")]
+    images = warehouse.history(name)
+    assert images.replace_date(at().date(), table(spark, name, []).drop("id"), []) == 0
+    images.append(table(spark, name, [photos[0] | {"image_url": "new"}]).drop("id"), [])
+    assert sorted(warehouse.read(name).select("id", "image_url").collect()) == [
+        (2, "old"),
+        (3, "new"),
+    ]
     assert len(stored(data_dir, name)) == 2
 
 
+def test_a_busy_date_has_its_own_folder_and_other_folders_are_not_opened(spark, location):
+    warehouse, name = Warehouse(spark, location), "silver_images"
+    warehouse.create_tables()
+    photos = [{"ref_no": "A", "scraped_at": at(day), "image_url": "a"} for day in (0, 1, 2, 40)]
+    for busy in ([at().date()], []):
+        warehouse.history(name).append(table(spark, name, photos).drop("id"), [], busy)
+    folders = {path.name: path for path in Path(location).glob(f"silver/{name}/*/period=*")}
+    assert sorted(folders) == ["period=2026-03", "period=2026-03-01", "period=2026-04"]
+    for file in folders["period=2026-04"].glob("*.parquet"):
+        # The damage is made up for the test: opening this file would now fail.
+        file.write_bytes(b"no longer Parquet")
+    sizes = [warehouse.history(name).read([at(day).date()]).count() for day in (0, 1, 3)]
+    assert sizes == [2, 2, 0]
+
+
+def test_ids_stay_unique_after_a_write_that_was_not_noted(spark, location):
+    warehouse, name = Warehouse(spark, location), "silver_images"
+    warehouse.create_tables()
+    photo = table(spark, name, [{"ref_no": "A", "scraped_at": at(), "image_url": "a"}]).drop("id")
+    warehouse.history(name).append(photo, [])
+    StoragePath(spark, f"{location}/silver/{name}/{HIGHEST_ID}").create("", overwrite=True)
+    for rows in (photo, photo.limit(0), photo):
+        warehouse.history(name).append(rows, [])
+    assert sorted(row.id for row in warehouse.read(name).collect()) == [1, 2, 3]
+
+
 def test_sql_parameters_are_only_ever_values(spark, tiny_dir):
     warehouse = Warehouse.copy_of(spark, tiny_dir)
     statement = "SELECT count(*) FROM SILVER_SHIPPING WHERE destination_port = :port"
     ports = [row["destination_port"] for row in stored(tiny_dir, "silver_shipping")]
     assert warehouse.scalar(statement, {"port": "ST. ELVRIN'S"}) == ports.count("ST. ELVRIN'S") > 0
     assert warehouse.scalar(statement, {"port": "x' OR '1' = '1"}) == 0
-    assert warehouse.scalar("SELECT 1 FROM gold_parts_summary WHERE 1 < :n", {"n": Decimal(2)}) is None
+    no_rows = "SELECT 1 FROM gold_parts_summary WHERE 1 < :n"
+    assert warehouse.scalar(no_rows, {"n": Decimal(2)}) is None

@@ -4,10 +4,12 @@ import json
 import time
 from collections import Counter
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from listinglake.plans import loads as batch_loads
 from listinglake.plans.run_log import read_run_log
 from listinglake.sources.warehouse import Warehouse
 from listinglake.streaming import loads
@@ -50,7 +52,12 @@ def crash_after(monkeypatch):
 
 
 def seen(ref_no, day, price=None, **more):
-    return {"ref_no": ref_no, "scraped_at": at(day), "current_price": price and Decimal(price), **more}
+    return {
+        "ref_no": ref_no,
+        "scraped_at": at(day),
+        "current_price": price and Decimal(price),
+        **more,
+    }
 
 
 def test_the_feed_ends_as_in_a_record_by_record_load(spark, data_dir, location):
@@ -63,7 +70,9 @@ def test_the_feed_ends_as_in_a_record_by_record_load(spark, data_dir, location):
     expected = []
     for row in without(plain.contents(), "url", "make"):
         count = sources[row["ref_no"], row["scraped_at"]]
-        expected.append(row | dict.fromkeys(list(row)[2:] if count > 1 else []) | {"bronze_rows": count})
+        expected.append(
+            row | dict.fromkeys(list(row)[2:] if count > 1 else []) | {"bronze_rows": count}
+        )
     assert_same_rows(loads.stream_feed_load(spark, data_dir, location), expected)
 
     warehouse = Warehouse(spark, location)
@@ -94,15 +103,20 @@ def test_a_load_survives_a_crash_a_resend_and_a_record_a_year_late(spark, land,
     warehouse, source = Warehouse(spark), "listing_feed"
     warehouse.create_tables()
     folder = land(source, landed(1, 0, "a", "a"), {"record_id": 2})
-    crash_after(loads, "append_bronze", lambda: loads.start_load(warehouse, source, folder, None))
+    start = partial(loads.start_load, warehouse, source, folder)
+    crash_after(batch_loads, "append_bronze", lambda: start(interval=None))
 
     land(source, landed(3, 0, "resent"), landed(4, -365, "late"))
-    scheduled = loads.start_load(warehouse, source, folder)
+    scheduled = start()
     while scheduled.isActive and not scheduled.lastProgress:
         time.sleep(0.1)
     assert scheduled.isActive
     scheduled.stop()
-    assert sorted(row.image_url for row in warehouse.read("silver_images").collect()) == ["a", "a", "late"]
+    assert sorted(row.image_url for row in warehouse.read("silver_images").collect()) == [
+        "a",
+        "a",
+        "late",
+    ]
     assert warehouse.quarantined("rejected_payloads").count() == 1
     assert warehouse.read("gold_daily_price_summary").count() == 2
 
@@ -111,7 +125,12 @@ def test_the_catalog_pairs_halves_that_arrive_in_any_order(spark, location, land
     live = LiveCatalog(spark, location)
     folders = (
         land("silver_parts", seen("price later", 2), seen("price first", 1), seen("no price", 1)),
-        land("silver_prices", seen("price first", 5, 50), seen("no price", 1, 7), seen("orphan", 1, 1)),
+        land(
+            "silver_prices",
+            seen("price first", 5, 50),
+            seen("no price", 1, 7),
+            seen("orphan", 1, 1),
+        ),
     )
     crash_after(live.catalog, "upsert", lambda: live.start(*folders))
     land("silver_parts", seen("price later", 1, title="stale"), seen("no price", 2))
@@ -120,7 +139,9 @@ def test_the_catalog_pairs_halves_that_arrive_in_any_order(spark, location, land
     land("silver_parts", seen("price first", 5))
     land("silver_prices", seen("price later", 2, 20))
     live.start(*folders).awaitTermination()
-    shown = live.catalog.read().select("ref_no", "scraped_at", "title", "has_price_row", "current_price")
+    shown = live.catalog.read().select(
+        "ref_no", "scraped_at", "title", "has_price_row", "current_price"
+    )
     assert sorted(shown.collect()) == [
         ("no price", at(2), None, False, None),
         ("price first", at(5), None, True, 50),
@@ -131,7 +152,9 @@ def test_the_catalog_pairs_halves_that_arrive_in_any_order(spark, location, land
 
 def test_a_late_quote_corrects_its_day_once(spark, location, land, crash_after):
     figures = FreightFigures(spark, location)
-    quotes = [{"scraped_at": at(day), "price": Decimal(p)} for day, p in [(0, 10), (400, 1), (0, 20)]]
+    quotes = [
+        {"scraped_at": at(day), "price": Decimal(p)} for day, p in [(0, 10), (400, 1), (0, 20)]
+    ]
     figures.start(land("silver_shipping", *quotes[:2])).awaitTermination()
     folder = land("silver_shipping", quotes[2], {"scraped_at": at()})
     crash_after(figures.report, "upsert", lambda: figures.start(folder))
@@ -144,10 +167,15 @@ def test_a_late_snapshot_moves_its_listings_debut_once(spark, location, land, cr
     figures.start(land("silver_parts", seen("A", 5), seen("B", 5))).awaitTermination()
     folder = land("silver_parts", seen("A", 5.5), seen("A", -300))
     crash_after(figures.debuts, "upsert", lambda: figures.start(folder))
-    assert sorted(figures.report.read().collect()) == [(at(-300).date(), 1, 1, 1), (at(5).date(), 3, 2, 1)]
+    assert sorted(figures.report.read().collect()) == [
+        (at(-300).date(), 1, 1, 1),
+        (at(5).date(), 3, 2, 1),
+    ]
 
 
-def test_a_drop_is_raised_once_from_a_price_known_before_a_restart(spark, location, land, crash_after):
+def test_a_drop_is_raised_once_from_a_price_known_before_a_restart(
+    spark, location, land, crash_after
+):
     watch = PriceWatch(spark, location)
     watch.start(land("silver_prices", seen("A", 5, 100, id=1))).awaitTermination()
     late, unpriced, drop = seen("A", 1, 10, id=2), seen("A", 6, id=3), seen("A", 7, 95, id=4)

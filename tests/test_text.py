@@ -17,13 +17,17 @@ def words(*texts):
 
 
 def newest_words(data_dir, columns):
-    rows = sorted(stored(data_dir, "silver_parts"), key=lambda row: (row["ref_no"], row["scraped_at"]))
+    rows = sorted(
+        stored(data_dir, "silver_parts"), key=lambda row: (row["ref_no"], row["scraped_at"])
+    )
     return {row["ref_no"]: words(*(row[name] for name in columns)) for row in rows}
 
 
 def described(spark, texts):
     """Listings 0000, 0001, ... with descriptions made up for the test."""
-    rows = [{"ref_no": f"{n:04}", "scraped_at": at(), "description": t} for n, t in enumerate(texts)]
+    rows = [
+        {"ref_no": f"{n:04}", "scraped_at": at(), "description": t} for n, t in enumerate(texts)
+    ]
     return table(spark, "silver_parts", rows)
 
 
@@ -39,12 +43,15 @@ def test_bm25(spark, data_dir):
 
     def score(doc, word):
         rarity = math.log(1 + (len(docs) - having[word] + 0.5) / (having[word] + 0.5))
-        return rarity * 2.2 * doc[word] / (doc[word] + 1.2 * (0.25 + 0.75 * doc.total() / mean_length))
+        damping = 1.2 * (0.25 + 0.75 * doc.total() / mean_length)
+        return rarity * 2.2 * doc[word] / (doc[word] + damping)
 
     expected = []
     for saved in stored(data_dir, "saved_searches"):
         asked = set(words(saved["keywords"]))
-        scores = {ref: sum(score(d, w) for w in asked) for ref, d in docs.items() if asked & d.keys()}
+        scores = {
+            ref: sum(score(d, w) for w in asked) for ref, d in docs.items() if asked & d.keys()
+        }
         best = sorted(scores, key=lambda ref: (-round(scores[ref], 6), ref))[:20]
         expected += [
             {"search_id": saved["search_id"], "pos": pos, "ref_no": ref, "score": scores[ref]}
@@ -82,7 +89,13 @@ def test_near_duplicates(spark, data_dir):
 def test_crowds_of_copies_and_a_match_deep_inside_crowded_buckets(spark):
     stock, frame = (" ".join(f"{letter}{n}" for n in range(60)) for letter in "sf")
     unlike = [frame + "".join(f" u{n}x{i}" for i in range(8)) for n in range(150)]
-    texts = [*unlike, frame + " u149x0", *[stock] * 200, *(f"{stock} {n}" for n in range(200)), "a b"]
+    texts = [
+        *unlike,
+        frame + " u149x0",
+        *[stock] * 200,
+        *(f"{stock} {n}" for n in range(200)),
+        "a b",
+    ]
     found = duplicates.near_duplicates(duplicates.shingle_sets(described(spark, texts)))
     assert sorted(int(row.ref_no) for row in found.collect()) == [150, *range(152, 551)]
 
@@ -94,7 +107,8 @@ def test_neighbours_are_exact_and_nearly_the_best_even_in_small_blocks(spark, da
     weights = np.zeros((len(docs), len(having)))
     for ref, found in docs.items():
         for word, count in Counter(found).items():
-            weights[place[ref], column[word]] = (1 + math.log(count)) * math.log(len(docs) / having[word])
+            rarity = math.log(len(docs) / having[word])
+            weights[place[ref], column[word]] = (1 + math.log(count)) * rarity
     weights /= np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-12)
     cosines = weights @ weights.T - np.eye(len(docs))
     attainable = np.sort(cosines, axis=1)[:, -5:].sum()
