@@ -76,15 +76,14 @@ def merge_snapshots(history: VersionedTable, prices: DataFrame, arrived: DataFra
     earliest new row, which may be late and split it. Versions never vanish, so an upsert suffices.
     """
     earliest = arrived.groupBy("ref_no").agg(F.min("scraped_at").alias("arrived_at"))
-    in_force = "if(valid_from < arrived_at, {}, NULL)"
-    restarts = stage(
-        earliest.join(history.read(), "ref_no", "left")
+    in_force = (
+        history.read()
+        .join(earliest, "ref_no")
+        .where("valid_from < arrived_at")
         .groupBy("ref_no")
-        .agg(
-            F.expr(f"max({in_force.format('valid_from')}) AS since"),
-            F.expr(f"nvl(max({in_force.format('version_no')}) - 1, 0) AS settled"),
-        )
+        .agg(F.max("valid_from").alias("since"), F.expr("max(version_no) - 1 AS settled"))
     )
+    restarts = stage(earliest.join(in_force, "ref_no", "left").fillna({"settled": 0}))
     reopened = prices.join(restarts, "ref_no").where("since IS NULL OR scraped_at >= since")
     history.upsert(price_versions(reopened, find_hot_keys(prices, ["ref_no"]), "settled"))
 

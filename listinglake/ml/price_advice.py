@@ -1,12 +1,16 @@
 """The asking price that should earn a listing most.
 
-Earnings are modelled as price times viewers times the chance that a viewer buys:
+A listing is one item, so it earns its price times the chance that any viewer buys it.
 
-* The *market price* blends the fair price of the attributes with what the listing's rivals ask, its
-  rivals being the current offers of the same category that its page recommends.
-* Viewers change with the gap to the fair price, by an *elasticity* estimated for each category.
-* The marketplace reports no sales, so the chance of one is an assumption: a logistic curve that is
-  one half at the market price, and as wide as the spread of prices that the market bears.
+* The *market price* blends the fair price of its attributes with what its rivals ask, the rivals
+  being the current offers of the same category that its page recommends.
+* Its *interest* is its viewers relative to those usual in its category, at a fair price.
+* Willing buyers thin out as a power of the price. That *sensitivity* comes from how narrow a spread
+  of prices the market bears, and from how fast the category loses viewers as prices rise.
+
+The marketplace reports no sales, so one assumption has to fix the number of buyers: that the market
+price is the best price for a listing of usual interest. The best price for any listing is then the
+market price times ``interest ** (1 / sensitivity)``.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ FAIR_PRICE_WEIGHT = 4
 CREDIBLE_GAP = 1.0
 # An elasticity is halved when its category's squared price gaps add up to only this much.
 ELASTICITY_PRIOR = 2.0
+# At a sensitivity of 1 or less, a higher price would always earn more.
+LEAST_SENSITIVITY = 1.5
 # Advice stays within this factor of the market price.
 MAX_DEVIATION = 1.5
 ADVICE = struct(
@@ -36,56 +42,82 @@ ADVICE = struct(
     fair_price=DOUBLE,
     rivals=LONG,
     market_price=DOUBLE,
-    elasticity=DOUBLE,
+    interest=DOUBLE,
+    sensitivity=DOUBLE,
     recommended_price=MONEY,
     sale_chance_now=DOUBLE,
     sale_chance_recommended=DOUBLE,
 )
 
 
-def viewer_elasticities(offers: DataFrame) -> DataFrame:
-    """Per category, the change in log viewers per log of price above the fair one; at most 0."""
-    evidence = offers.where(f"people_viewing >= 0 AND abs(gap) < {CREDIBLE_GAP}")
-    pair = "log1p(people_viewing), gap"
-    slope = f"regr_sxy({pair}) / (regr_sxx({pair}) + {ELASTICITY_PRIOR})"
-    return evidence.groupBy("product_name").agg(F.expr(f"least({slope}, 0) AS elasticity"))
-
-
-def advise_prices(parts: DataFrame, prices: DataFrame, similar: DataFrame) -> DataFrame:
-    """For every current offer, the price that maximises its modelled earnings."""
-    inputs = offer_inputs(parts, prices)
-    model = fit_normal_offers(inputs)
-    if model is None:
-        return small_frame(parts.sparkSession, [], ADVICE)
-    offers = checkpoint(model.predict(inputs).drop("traits").withColumn("gap", F.expr(PRICE_GAP)))
+def with_market_price(offers: DataFrame, similar: DataFrame) -> DataFrame:
+    """Add the number of credibly priced ``rivals``, and the ``market_price``."""
     rivalry = (
         links_within_category(similar, offers)
-        .join(offers.select("ref_no", "prediction"), "ref_no")
-        .withColumn("rival_gap", F.expr("ln(price) - prediction"))
+        .join(offers.select("ref_no", "fair_price"), "ref_no")
+        .withColumn("rival_gap", F.expr("ln(price / fair_price)"))
         .where(f"abs(rival_gap) < {CREDIBLE_GAP}")
         .groupBy("ref_no")
         .agg(F.count("*").alias("rivals"), F.sum("rival_gap").alias("rival_gaps"))
     )
-    placed = (
-        offers.join(rivalry, "ref_no", "left")
-        .join(stage(viewer_elasticities(offers)), "product_name", "left")
-        .fillna(0, ["rivals", "rival_gaps", "elasticity"])
-        .withColumn("market", F.expr(f"prediction + rival_gaps / (rivals + {FAIR_PRICE_WEIGHT})"))
+    blend = F.expr(f"fair_price * exp(rival_gaps / (rivals + {FAIR_PRICE_WEIGHT}))")
+    rivalled = offers.join(rivalry, "ref_no", "left").fillna(0, ["rivals", "rival_gaps"])
+    return rivalled.withColumn("market_price", blend)
+
+
+def with_interest(offers: DataFrame) -> DataFrame:
+    """Add ``interest``, 1 where unknown, and the category's ``elasticity`` of viewers to price."""
+    credible = F.expr(f"people_viewing >= 0 AND abs(gap) < {CREDIBLE_GAP}")
+    observed = offers.withColumn("viewers", F.when(credible, F.log1p("people_viewing")))
+    slope = f"regr_sxy(viewers, gap) / (regr_sxx(viewers, gap) + {ELASTICITY_PRIOR})"
+    categories = observed.groupBy("product_name").agg(
+        F.avg("viewers").alias("usual_viewers"), F.expr(f"least({slope}, 0) AS elasticity")
     )
-    # With x the log of price over market price, earnings are exp((1 + e) x) / (1 + exp(x / s)).
-    # They peak where the share of viewers who do not buy equals s (1 + e).
-    spread, limit = model.card["price_gap"]["spread"], math.log(MAX_DEVIATION)
-    decline = f"least(greatest({spread!r}D * (1 + elasticity), 1E-9), 1 - 1E-9)"
-    best = f"least(greatest({spread!r}D * ln({decline} / (1 - {decline})), -{limit}D), {limit}D)"
-    advice = placed.withColumn("best", F.expr(best)).selectExpr(
+    return (
+        observed.join(stage(categories), "product_name", "left")
+        .fillna(0, ["elasticity"])
+        .withColumn("interest", F.expr("nvl(exp(viewers - elasticity * gap - usual_viewers), 1)"))
+    )
+
+
+def with_best_price(offers: DataFrame) -> DataFrame:
+    """Add the ``recommended_price``, and the chance of a sale at it and at the current price."""
+    # With b buyers expected, earnings are price * (1 - exp(-b)). They peak where b is the fixed
+    # point of b = ln(1 + sensitivity * b).
+    buyers_at_best = "aggregate(sequence(1, 40), 1D, (b, step) -> log1p(sensitivity * b))"
+    limit = math.log(MAX_DEVIATION)
+    best = f"market_price * exp(least(greatest(ln(interest) / sensitivity, -{limit}D), {limit}D))"
+
+    def sale_chance(price: str) -> str:
+        return f"1 - exp(-buyers_at_best * interest * pow(market_price / {price}, sensitivity))"
+
+    advised = offers.selectExpr(
+        "*",
+        f"{buyers_at_best} AS buyers_at_best",
+        f"least(greatest({best}, 0.01), 9999999999.99) AS recommended_price",
+    )
+    return advised.selectExpr(
         "*",
-        "exp(prediction) AS fair_price",
-        "exp(market) AS market_price",
-        "least(greatest(exp(market + best), 0.01), 9999999999.99) AS recommended_price",
-        f"1 / (1 + exp((ln(current_price) - market) / {spread!r}D)) AS sale_chance_now",
-        f"1 / (1 + exp(best / {spread!r}D)) AS sale_chance_recommended",
+        f"{sale_chance('current_price')} AS sale_chance_now",
+        f"{sale_chance('recommended_price')} AS sale_chance_recommended",
+    )
+
+
+def advise_prices(parts: DataFrame, prices: DataFrame, similar: DataFrame) -> DataFrame:
+    """For every current offer, the price that maximises its modelled earnings."""
+    inputs = offer_inputs(parts, prices)
+    model = fit_normal_offers(inputs)
+    if model is None:
+        return small_frame(parts.sparkSession, [], ADVICE)
+    facts = ["ref_no", "product_name", "people_viewing", "current_price"]
+    offers = checkpoint(
+        model.predict(inputs).selectExpr(*facts, "exp(prediction) fair_price", f"{PRICE_GAP} gap")
     )
-    return advice.to(ADVICE)
+    spread = model.card["price_gap"]["spread"]
+    sensitivity = F.greatest(1 / spread - F.col("elasticity"), F.lit(LEAST_SENSITIVITY))
+    markets = with_market_price(offers, similar).select("ref_no", "rivals", "market_price")
+    placed = with_interest(offers).join(markets, "ref_no").withColumn("sensitivity", sensitivity)
+    return with_best_price(placed).to(ADVICE)
 
 
 def dynamic_price_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,8 @@ from listinglake.sources.storage import checkpoint, checkpoint_measured
 HOT_KEY_ROWS_SETTING = "spark.listinglake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
 SAMPLES_PER_HOT_KEY = 100
-# A key outside the heaviest thousand holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+# A key outside the heaviest 10,000 holds less than one row in 10,000.
+MAX_HOT_KEYS = 10_000
 MAX_RANGES = 20_000
 
 # How far a running figure reaches: up to the row before, up to the row itself, or over all rows.

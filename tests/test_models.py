@@ -178,9 +178,22 @@ def test_grossly_mispriced_offers_are_flagged(spark, large_dir, location):
 def test_price_advice_maximises_earnings_and_corrects_gross_prices(spark, data_dir):
     advice = price_advice.dynamic_price_recommendation(spark, data_dir).toPandas()
     now, advised = (advice[name].astype(float) for name in ("current_price", "recommended_price"))
-    earnings_now = now ** (1 + advice.elasticity) * advice.sale_chance_now
-    earnings = advised ** (1 + advice.elasticity) * advice.sale_chance_recommended
+    earnings_now = now * advice.sale_chance_now
+    earnings = advised * advice.sale_chance_recommended
     assert advice.ref_no.is_unique and (earnings >= 0.999 * earnings_now).all()
     assert (advised / advice.market_price).between(1 / 1.51, 1.51).all()
     assert log_error(zip(advice.market_price, now)) < 0.25
+    assert (advised / now).median() == pytest.approx(1, abs=0.05)
     assert (now > 10 * advised).any() and (advice.rivals > 0).mean() > 0.5
+
+
+def test_no_price_on_a_fine_grid_earns_more_than_the_advised_one(spark):
+    grid = spark.range(6_000, 16_000).selectExpr(
+        "id / 100 AS current_price",
+        "100D AS market_price",
+        "stack(3, 1D, 4D, 2D, 5D, 0.7D, 1.5D) AS (interest, sensitivity)",
+    )
+    best = F.expr("max_by(current_price, current_price * sale_chance_now)")
+    found = price_advice.with_best_price(grid).groupBy("recommended_price").agg(best)
+    advised, searched = zip(*sorted(found.collect()))
+    assert advised == pytest.approx(searched, abs=0.01) and advised[0] < advised[1] == 100
