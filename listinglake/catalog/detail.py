@@ -14,46 +14,32 @@ from pyspark.sql import functions as F
 
 from listinglake.catalog.search import SUMMARY_ATTRIBUTES, displayed_price
 from listinglake.functions.money import currency_or_default
-from listinglake.operators.ordered import find_hot_keys, numbered
+from listinglake.operators.ordered import MAX, SUM, Running, find_hot_keys, numbered, scan
 from listinglake.schemas import MONEY, SILVER, SNAPSHOT, owner_column
-from listinglake.session import side_by_side
 from listinglake.snapshots import latest_parts, with_prices
-from listinglake.sources.storage import fresh_location, stage
+from listinglake.sources.storage import fresh_location
 from listinglake.sources.tables import read_table, read_tables
 from listinglake.sources.versions import publish
 
 LIST_PAGE_SIZE = 1_000
 DETAIL_ATTRIBUTES = ["url", *SUMMARY_ATTRIBUTES, "transmission", "genuine_parts_no", "description"]
-
-
-def ordered_images(images: DataFrame) -> DataFrame:
-    """Each listing's photos in load order, numbered from 0."""
-    return _in_order(images, "ref_no").select("ref_no", "pos", "scraped_at", "image_url")
-
-
-def ordered_quotes(shipping: DataFrame) -> DataFrame:
-    """Each listing's freight quotes, cheapest first, numbered from 0."""
-    return _cheapest_first(shipping, "ref_no")
-
-
-def ordered_similar(similar: DataFrame) -> DataFrame:
-    """Each listing's recommended items, cheapest first, numbered from 0."""
-    return _cheapest_first(similar, "listing_ref_no")
-
-
-def ordered_reviews(reviews: DataFrame) -> DataFrame:
-    """Each listing's reviews by the text of their date, descending, numbered from 0."""
-    ordered = _in_order(reviews, "ref_no", F.desc_nulls_last("review_date"))
-    return ordered.fillna({"verified_buyer": False}).select("ref_no", "pos", *_entry(reviews))
-
-
-# Each list of the view: its silver table, its order, and the column that gives its length.
+# Each list of the view with the silver table it comes from, and the column for its length.
 LISTS = {
-    "images": ("silver_images", ordered_images, "image_count"),
-    "shipping_options": ("silver_shipping", ordered_quotes, "shipping_count"),
-    "similar_items": ("silver_similar", ordered_similar, "similar_count"),
-    "reviews": ("silver_reviews", ordered_reviews, "review_count"),
+    "images": "silver_images",
+    "shipping_options": "silver_shipping",
+    "similar_items": "silver_similar",
+    "reviews": "silver_reviews",
 }
+LENGTHS = dict(zip(LISTS, ["image_count", "shipping_count", "similar_count", "review_count"]))
+# Offers go cheapest first and reviews by the text of their date; all else goes by load order.
+SORTED_BY = {"price": F.asc_nulls_last, "review_date": F.desc_nulls_last, "id": F.asc}
+
+
+def ordered_list(table: str, rows: DataFrame) -> DataFrame:
+    """The rows of a child table as displayed, numbered from 0 within each listing."""
+    owner = owner_column(table)
+    ordered = numbered(rows, [owner], _list_order(rows), start=0, hot=find_hot_keys(rows, [owner]))
+    return ordered.select(owner, "pos", *_displayed(table))
 
 
 def newest_state(parts: DataFrame, prices: DataFrame) -> DataFrame:
@@ -65,92 +51,96 @@ def newest_state(parts: DataFrame, prices: DataFrame) -> DataFrame:
 def detail_view(
     silver: Mapping[str, DataFrame], refs: DataFrame | None = None, page_size: int = LIST_PAGE_SIZE
 ) -> DataFrame:
-    """One row per listing and ``list_page``, for all listings or those in ``refs``.
+    """One row per listing and ``list_page``, for all listings or the ``ref_no`` in ``refs``.
 
     Page 0 has the ``listing`` struct and the first ``page_size`` entries of each list; further
-    pages exist only for longer lists. A ``ref_no`` that silver_parts lacks gives no row.
+    pages exist only for longer lists. A ``ref_no`` that silver_parts lacks gives no row. The five
+    parts are stacked rather than joined, so that each row is shuffled once.
     """
+    tables = {
+        name: rows.withColumnRenamed("listing_ref_no", "ref_no") for name, rows in silver.items()
+    }
     if refs is not None:
-        silver = {
-            name: rows.join(refs.select("ref_no").toDF(owner), owner, "left_semi")
-            for name, rows in silver.items()
-            for owner in [owner_column(name)]
-        }
-    parts = silver["silver_parts"]
-
-    def paged(name: str) -> DataFrame:
-        table, put_in_order, _ = LISTS[name]
-        rows = put_in_order(silver[table]).withColumnRenamed(owner_column(table), "ref_no")
-        entries = F.sort_array(F.collect_list(F.struct(rows.columns[1:])))
-        list_page = F.expr(f"pos div {page_size} AS list_page")
-        return rows.groupBy("ref_no", list_page).agg(entries.alias(name))
-
-    newest = newest_state(parts, silver["silver_prices"])
-    first_pages = newest.select(
-        "ref_no", F.expr("0L AS list_page"), F.struct(newest.columns[1:]).alias("listing")
-    )
-    pieces = [first_pages, *side_by_side(parts.sparkSession, paged, LISTS).values()]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), pieces)
-    # An unknown listing shows by the empty head of its first page. Only the rare ones with further
-    # pages need looking up, which spares the lists a shuffle by ref_no alone.
-    lengths = (silver[table].groupBy(owner_column(table)).count() for table, _, _ in LISTS.values())
-    long_lists = reduce(DataFrame.union, lengths).where(f"count > {page_size}")
-    unknown = stage(long_lists.join(parts.select("ref_no").distinct(), "ref_no", "left_anti"))
+        tables = {name: rows.join(refs, "ref_no", "left_semi") for name, rows in tables.items()}
+    newest = newest_state(tables["silver_parts"], tables["silver_prices"])
+    heads = newest.select("ref_no", F.struct(newest.columns[1:]).alias("listing"))
+    entries = _stack([_entries(name, tables[table]) for name, table in LISTS.items()])
+
+    figures = {f"{name}_so_far": Running(SUM, f"if(list = '{name}', 1, 0)") for name in LISTS}
+    figures["has_head"] = Running(MAX, "list IS NULL")
+    order = [F.asc_nulls_first("list"), *_list_order(entries)]
+    hot = find_hot_keys(entries, ["ref_no"])
+    places = " ".join(f"WHEN '{name}' THEN {name}_so_far - 1" for name in LISTS)
+
+    def in_order(name: str) -> Column:
+        entry = f"if(list = '{name}', struct(pos, {name} AS entry), NULL)"
+        return F.expr(f"sort_array(collect_list({entry})).entry AS {name}")
+
     return (
-        stacked.join(unknown, "ref_no", "left_anti")
-        .groupBy("ref_no", "list_page")
-        .agg(
-            F.expr("any_value(listing, true) AS listing"),
-            *(F.expr(f"nvl(any_value({name}, true), array()) AS {name}") for name in LISTS),
-        )
-        .where("list_page > 0 OR listing IS NOT NULL")
+        scan(_stack([heads, entries]), ["ref_no"], order, figures, hot)
+        .where("has_head")
+        .withColumn("pos", F.expr(f"CASE list {places} ELSE 0 END"))
+        .groupBy("ref_no", F.expr(f"pos div {page_size} AS list_page"))
+        .agg(F.expr("any_value(listing, true) AS listing"), *map(in_order, LISTS))
+        .withColumns({length: F.size(name) for name, length in LENGTHS.items()})
     )
 
 
 def detail_overview(view: DataFrame) -> DataFrame:
     """The view as one flat row per listing, with its first photo and the lengths of its lists."""
-    lengths = [F.expr(f"sum(size({name})) AS {length}") for name, (_, _, length) in LISTS.items()]
-    sizes = view.groupBy("ref_no").agg(*lengths)
+    sizes = view.groupBy("ref_no").agg(*(F.sum(name).alias(name) for name in LENGTHS.values()))
     first_pages = view.where("list_page = 0").selectExpr(
         "ref_no", "listing.*", "get(images.image_url, 0) AS image", "listing.price.*"
     )
     return first_pages.drop("price").join(sizes, "ref_no")
 
 
-def _in_order(rows: DataFrame, owner: str, *order: Column) -> DataFrame:
-    """Number each listing's rows from 0; ties go by load order."""
-    return numbered(rows, [owner], [*order, "id"], start=0, hot=find_hot_keys(rows, [owner]))
+def _list_order(rows: DataFrame) -> list[Column]:
+    return [direction(name) for name, direction in SORTED_BY.items() if name in rows.columns]
+
+
+def _displayed(table: str) -> list[Column | str]:
+    """What a list shows of its table: amounts as doubles, with defaults filled in."""
+    if table == "silver_images":
+        return ["scraped_at", "image_url"]
+    fields = [f for f in SILVER[table] if f.name not in ("id", owner_column(table), "scraped_at")]
+    amounts = [field.name for field in fields if field.dataType == MONEY]
+    converted = {
+        "currency": currency_or_default(),
+        "verified_buyer": F.expr("nvl(verified_buyer, false) AS verified_buyer"),
+        **{name: F.expr(f"double({name}) AS {name}") for name in amounts},
+    }
+    return [converted.get(field.name, field.name) for field in fields]
 
 
-def _entry(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name not in ("id", "listing_ref_no", *SNAPSHOT)]
+def _entries(name: str, rows: DataFrame) -> DataFrame:
+    sorted_by = [column for column in SORTED_BY if column in rows.columns]
+    entry = F.struct(_displayed(LISTS[name])).alias(name)
+    return rows.select("ref_no", F.lit(name).alias("list"), *sorted_by, entry)
 
 
-def _cheapest_first(rows: DataFrame, owner: str) -> DataFrame:
-    amounts = {f.name: F.col(f.name).cast("double") for f in rows.schema if f.dataType == MONEY}
-    ordered = _in_order(rows, owner, F.asc_nulls_last("price"))
-    shown = ordered.withColumns({**amounts, "currency": currency_or_default()})
-    return shown.select(owner, "pos", *_entry(rows))
+def _stack(frames: list[DataFrame]) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
 def listing_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's photo gallery in load order."""
-    return ordered_images(read_table(spark, data_dir, "silver_images"))
+    return ordered_list("silver_images", read_table(spark, data_dir, "silver_images"))
 
 
 def listing_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's freight quotes, cheapest first."""
-    return ordered_quotes(read_table(spark, data_dir, "silver_shipping"))
+    return ordered_list("silver_shipping", read_table(spark, data_dir, "silver_shipping"))
 
 
 def listing_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's recommended items, cheapest first."""
-    return ordered_similar(read_table(spark, data_dir, "silver_similar"))
+    return ordered_list("silver_similar", read_table(spark, data_dir, "silver_similar"))
 
 
 def listing_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's reviews in the order of the detail view."""
-    return ordered_reviews(read_table(spark, data_dir, "silver_reviews"))
+    return ordered_list("silver_reviews", read_table(spark, data_dir, "silver_reviews"))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

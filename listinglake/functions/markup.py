@@ -7,7 +7,6 @@ is left to the column expressions of the jobs.
 from __future__ import annotations
 
 import re
-import sys
 from bisect import bisect, bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -18,12 +17,15 @@ from typing import Any, NamedTuple
 from urllib.parse import urljoin
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from listinglake.session import ship_with_jobs
+
+ship_with_jobs(__name__)
+
 # A comment, a script or style with its contents, or any other tag.
 TOKEN = re.compile(
     r"(<(?:/[^>]*+>?|!--.*?(?:-->|\Z)|[!?][^>]*+>?"
@@ -255,6 +257,4 @@ def select_from_html(html: Column | str, url: Column | str, **fields: Field) ->
         )
         return pa.array([selection.read(page, DOCUMENT) for page in pages], arrow_type)
 
-    # Sent along with the job, so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return F.arrow_udf(read_pages, selection.data_type)(html, url)

@@ -35,7 +35,7 @@ TRUE_WORDS = "true|t|yes|y|on|1"
 FALSE_WORDS = "false|f|no|n|off|0"
 NUMBER = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 DATE_TIME = (
-    r"^((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})"
     r"(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
 EXPECTED = {DOUBLE: "a number", INT: "a whole number", FLAG: "a boolean", TIME: "a date-time"}
@@ -165,7 +165,8 @@ def _converted(text: str, kind: DataType) -> str:
         )
     if kind == TIME:
         with_seconds = f"regexp_replace({text}, '^(.{{16}})(?!:)', '$1:00')"
-        return f"if({text} RLIKE r'{DATE_TIME}', try_cast({with_seconds} AS timestamp), NULL)"
+        time = f"try_cast({with_seconds} AS timestamp)"
+        return f"if({text} RLIKE r'{DATE_TIME}' AND year({time}) BETWEEN 1 AND 9999, {time}, NULL)"
     return text
 
 

@@ -16,8 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listinglake.session import ship_with_jobs
 from listinglake.sources.storage import checkpoint
 
+ship_with_jobs(__name__)
+
 # A task joins up this many Arrow batches at a time: a million edges at Spark's default size.
 BATCHES_AT_ONCE = 100
 
@@ -58,19 +61,19 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 
 def _contract_locally(links: DataFrame) -> DataFrame:
-    names = links.columns
-
-    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, BATCHES_AT_ONCE)):
-            ends = pa.concat_arrays([batch.column(side) for side in (0, 1) for batch in chunk])
-            nodes = pc.unique(ends).sort()
-            pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (root[pairs[0]] != root[pairs[1]]).any():
-                np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
-            members = np.flatnonzero(root != np.arange(len(nodes)))
-            yield pa.record_batch([nodes.take(members), nodes.take(root[members])], names)
-
-    return links.mapInArrow(to_stars, links.schema.toNullable())
+    return links.mapInArrow(_to_stars, links.schema.toNullable())
+
+
+def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace edges by links from each node to the smallest node that they connect it with."""
+    while chunk := list(islice(batches, BATCHES_AT_ONCE)):
+        ends = pa.concat_arrays([batch[side] for side in ("node", "parent") for batch in chunk])
+        nodes = pc.unique(ends).sort()
+        pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[pairs[0]] != root[pairs[1]]).any():
+            np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        members = np.flatnonzero(root != np.arange(len(nodes)))
+        yield pa.record_batch({"node": nodes.take(members), "parent": nodes.take(root[members])})

@@ -25,7 +25,8 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     nodes, size = checkpoint_measured(
         ends.groupBy("node").agg(*degrees), nodes=F.count("*"), links=F.sum("out_links")
     )
-    is_hub = find_hot_keys(links, ["node"]).test(["node"])
+    hubs = find_hot_keys(links, ["node"])
+    is_hub = hubs.test(["node"])
     tasks = (size["links"] or 0) // LINKS_PER_TASK + 1
     tasks = min(tasks, int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     weighted = links.where(~is_hub).join(nodes.drop("in_links"), "node")
@@ -37,9 +38,9 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     base, inflows = 1 / total, nodes.selectExpr("node", "0D AS inflow")
     try:
         for _ in range(iterations):
-            sent = ordinary.join(inflows.hint("shuffle_hash"), "node", "left").union(
-                of_hubs.join(F.broadcast(inflows.where(is_hub)), "node", "left")
-            )
+            sent = ordinary.join(inflows.hint("shuffle_hash"), "node", "left")
+            if hubs.hashes:
+                sent = sent.union(of_hubs.join(F.broadcast(inflows.where(is_hub)), "node", "left"))
             inflow = F.expr(f"{damping}D * sum(({base!r}D + nvl(inflow, 0)) / out_links) AS inflow")
             inflows, moved = checkpoint_measured(
                 sent.groupBy(F.col("target").alias("node")).agg(inflow), mass=F.sum("inflow")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -26,6 +27,8 @@ START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load compiles more than the default 100 classes, so every batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -48,6 +51,14 @@ def build_session(
     return configure(builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate())
 
 
+def ship_with_jobs(module_name: str) -> None:
+    """Send a module's functions along with the jobs that use them, instead of by their names.
+
+    Executors then need not have this package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

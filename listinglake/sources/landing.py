@@ -17,18 +17,22 @@ DELIVERIES = 3
 def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The files arriving in ``folder`` as a stream with the declared schema of ``table``."""
     StoragePath(spark, folder).make_folder()
-    return configure(spark).readStream.schema(TABLES[table]).parquet(folder)
+    reader = configure(spark).readStream.schema(TABLES[table])
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def replay(rows: DataFrame, order: str, folder: str, deliveries: int = DELIVERIES) -> Iterator[int]:
     """Land a stored table unchanged, in deliveries of about equal size, to backfill a stream.
 
-    Deliveries follow the non-null column ``order``. Each step of the iterator lands one.
+    Deliveries follow the non-null column ``order``. Each step of the iterator lands one, unless an
+    earlier replay already has.
     """
     shares = [step / deliveries for step in range(1, deliveries + 1)]
     place = F.col(order).cast("long")
     ends = rows.select(F.percentile_approx(place, shares, 100)).first()[0] or []
     delivery = sum(((place > end).cast("int") for end in ends[:-1]), F.lit(0))
     for number in range(deliveries):
-        rows.where(delivery == number).write.parquet(folder, mode="append")
+        target = StoragePath(rows.sparkSession, f"{folder}/delivery-{number}")
+        if not target.glob("*.parquet"):
+            rows.where(delivery == number).write.parquet(target.path, mode="append")
         yield number

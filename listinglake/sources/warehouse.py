@@ -97,9 +97,8 @@ class Warehouse:
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run Spark SQL on the tables by their names. ``:name`` parameters are bound as values."""
-        for table in self.tables():
-            if table in statement.lower():
-                self.read(table).createOrReplaceTempView(table)
+        for table, rows in side_by_side(self.spark, self.read, self.tables()).items():
+            rows.createOrReplaceTempView(table)
         return self.spark.sql(statement, args=dict(parameters or {}))
 
     def scalar(self, statement: str, parameters: Mapping[str, Any] | None = None) -> Any:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from listinglake.functions.text import tokens
 from listinglake.snapshots import latest_parts
-from listinglake.sources.storage import checkpoint_measured, stage
+from listinglake.sources.storage import checkpoint, checkpoint_measured, stage
 
 DOCUMENT_COLUMNS = ["title", "make", "model", "description"]
 
@@ -18,6 +18,7 @@ class Corpus(NamedTuple):
     """``vocabulary`` has each hashed ``term`` with its number of ``documents`` and its ``idf``.
 
     ``vectors`` has each ``ref_no`` with its ``terms``: ``(term, weight)`` pairs of unit length.
+    Both are stored.
     """
 
     vocabulary: DataFrame
@@ -62,4 +63,4 @@ def tf_idf(docs: DataFrame) -> Corpus:
         )
         .selectExpr("ref_no", unit_length)
     )
-    return Corpus(vocabulary, vectors)
+    return Corpus(vocabulary, checkpoint(vectors))

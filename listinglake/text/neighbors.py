@@ -3,13 +3,18 @@
 The documents are sorted several times, each time by a different weighted MinHash of their terms
 (an LSH forest; Bawa, Condie and Ganesan 2005), which puts those sharing heavy terms side by side.
 Exact cosines are then taken within blocks of consecutive documents. Blocks have a fixed size, so
-the work is linear and a stock phrase shared by millions of listings crowds no task. The price is
-that a neighbour which never shares a block is missed; more orderings make that rarer.
+the work is linear and a stock phrase shared by millions of listings crowds no task.
+
+A neighbour that never shares a block is missed. How much that costs is measured, against an exact
+search for a random panel of documents, and further orderings are added until the loss is small.
 """
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,77 +23,111 @@ from pyspark.sql import functions as F
 
 from listinglake.operators.grouping import top_per_key
 from listinglake.schemas import DOUBLE, TEXT, struct
-from listinglake.sources.storage import checkpoint
-from listinglake.sources.tables import read_table
+from listinglake.session import ship_with_jobs
+from listinglake.sources.storage import checkpoint, checkpoint_measured
+from listinglake.sources.tables import read_table, small_frame
 from listinglake.text.documents import documents, tf_idf
+from listinglake.text.vectors import Block, best_documents, dense_blocks, entries
 
-ORDERINGS = 8
-BLOCK_SIZE = 768
+log = logging.getLogger(__name__)
+ship_with_jobs(__name__)
+
+ORDERINGS_PER_PASS = 4
 SORT_TERMS = 4
+BLOCK_SIZE = 768
 # Dense matrices are built for this many terms at a time, however long the texts are.
 TERMS_PER_STEP = 4_096
+PANEL_SIZE = 200
+# The share of the panel's best possible similarities to reach, and the least gain worth a pass.
+TARGET_QUALITY, LEAST_GAIN = 0.97, 0.001
 NEIGHBOR = struct(ref_no=TEXT, neighbor_ref_no=TEXT, similarity=DOUBLE)
 
 
-def nearest_neighbors(
-    vectors: DataFrame, k: int = 5, orderings: int = ORDERINGS, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """Up to ``k`` other documents for each unit vector, by exact cosine above 0, best first."""
+def nearest_neighbors(vectors: DataFrame, k: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Up to ``k`` other documents for each stored unit vector, by exact cosine above 0."""
+    panel, attainable = _search_panel_exactly(vectors, k)
+    in_panel = F.sum(F.when(F.col("ref_no").isin(panel), F.col("similarity")))
+    best, quality = small_frame(vectors.sparkSession, [], NEIGHBOR), 0.0
+    for first_ordering in count(0, ORDERINGS_PER_PASS):
+        found = _best_within_blocks(_arrange(vectors, first_ordering), k, block_size)
+        # No document has more than k finds per ordering, so this shuffle is even.
+        pairs = found.union(best.select(NEIGHBOR.names)).repartition("ref_no")
+        distinct = pairs.groupBy("ref_no", "neighbor_ref_no").max().toDF(*NEIGHBOR.names)
+        ranked = top_per_key(distinct, ["ref_no"], [F.desc("similarity"), "neighbor_ref_no"], k)
+        best, measured = checkpoint_measured(ranked, reached=in_panel)
+
+        earlier, quality = quality, (measured["reached"] or 0) / attainable if attainable else 1.0
+        if quality >= TARGET_QUALITY or quality - earlier < LEAST_GAIN:
+            level = logging.INFO if quality >= TARGET_QUALITY else logging.WARNING
+            log.log(level, "Neighbours reach %.1f%% of the best similarity.", 100 * quality)
+            return best.select("ref_no", "pos", "neighbor_ref_no", "similarity")
+
+
+def _search_panel_exactly(vectors: DataFrame, k: int) -> tuple[list[str], float]:
+    """A random panel of documents, and the sum of the cosines of their true nearest ``k``."""
+    panel = vectors.orderBy(F.xxhash64("ref_no")).limit(PANEL_SIZE).toArrow().combine_chunks()
+    if not panel.num_rows:
+        return [], 0.0
+    terms = np.unique(entries(panel["terms"].chunk(0))[1])
+    [asked] = dense_blocks(panel.to_batches(), terms)
+    # Each document finds itself first, or a copy that is just as close.
+    others = best_documents(vectors, terms, asked.matrix, _panel_cosines, k + 1).where("pos > 1")
+    return panel["ref_no"].to_pylist(), others.agg(F.sum("score")).first()[0] or 0.0
+
+
+def _panel_cosines(panel: np.ndarray, block: Block) -> np.ndarray:
+    return panel[:, block.used] @ block.matrix.T
+
+
+def _arrange(vectors: DataFrame, first_ordering: int) -> DataFrame:
     # A race of exponential clocks: a term comes first with the probability of its squared weight.
-    uniform = "(shiftrightunsigned(xxhash64(t.term, ordering), 11) + 1) / 9007199254740992D"
+    uniform = "(shiftrightunsigned(xxhash64(t.term, ordering), 11) + 1) / pow(2, 53)"
     clock = f"-ln({uniform}) / t.weight / t.weight"
     race = f"sort_array(transform(terms, t -> struct({clock}, t.term)))"
-    keyed = vectors.selectExpr("*", f"explode(sequence(1, {orderings})) AS ordering").withColumn(
+    orderings = f"sequence({first_ordering}, {first_ordering + ORDERINGS_PER_PASS - 1})"
+    keyed = vectors.selectExpr("*", f"explode({orderings}) AS ordering").withColumn(
         "winners", F.expr(f"slice({race}.term, 1, {SORT_TERMS})")
     )
     order = ["ordering", "winners", "ref_no"]
-    arranged = checkpoint(keyed).repartitionByRange(*order).sortWithinPartitions(*order)
-    found = _best_within_blocks(arranged.select("ref_no", "terms"), k, block_size)
-    # No document has more than k finds per ordering, so this shuffle is even.
-    distinct = (
-        found.repartition("ref_no")
-        .groupBy("ref_no", "neighbor_ref_no")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    best = top_per_key(distinct, ["ref_no"], [F.desc("similarity"), "neighbor_ref_no"], k)
-    return best.select("ref_no", "pos", "neighbor_ref_no", "similarity")
+    return checkpoint(keyed).orderBy(order).select("ref_no", "terms")
 
 
 def _best_within_blocks(arranged: DataFrame, k: int, block_size: int) -> DataFrame:
-    def cosines(vectors: pa.ListArray) -> np.ndarray:
-        term, weight = (part.to_numpy() for part in vectors.flatten().flatten())
-        owner = np.repeat(np.arange(len(vectors)), vectors.value_lengths())
-        _, place, uses = np.unique(term, return_inverse=True, return_counts=True)
-        column = np.where(uses > 1, np.cumsum(uses > 1) - 1, -1)[place]
-        products = np.zeros((len(vectors), len(vectors)))
-        for start in range(0, column.max() + 1, TERMS_PER_STEP):
-            chosen = (column >= start) & (column < start + TERMS_PER_STEP)
-            matrix = np.zeros((len(vectors), column[chosen].max() - start + 1))
-            matrix[owner[chosen], column[chosen] - start] = weight[chosen]
-            products += matrix @ matrix.T
-        np.fill_diagonal(products, 0)
-        return products
-
-    def best_of(block: pa.RecordBatch) -> pa.RecordBatch:
-        # A block that spans two orderings may hold a document twice.
-        block = block.take(np.unique(block["ref_no"].dictionary_encode().indices, True)[1])
-        products, refs = cosines(block["terms"]), block["ref_no"]
-        kept = min(k, block.num_rows)
-        others = np.argpartition(products, -kept, axis=1)[:, -kept:].ravel()
-        owners = np.repeat(np.arange(block.num_rows), kept)
-        scores = np.minimum(products[owners, others], 1.0)
-        pairs = pa.record_batch([refs.take(owners), refs.take(others), scores], NEIGHBOR.names)
-        return pairs.filter(scores > 0)
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = -(-batch.num_rows // block_size)
-            for rows in np.array_split(np.arange(batch.num_rows), blocks) if blocks else ():
-                yield best_of(batch.take(rows))
+        for batch in filter(len, batches):
+            for rows in np.array_split(np.arange(len(batch)), math.ceil(len(batch) / block_size)):
+                yield _best_in_block(batch.take(rows), k)
 
     return arranged.mapInArrow(compare, NEIGHBOR)
 
 
+def _best_in_block(block: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    # A block that spans two orderings may hold a document twice.
+    _, firsts = np.unique(block["ref_no"].dictionary_encode().indices, return_index=True)
+    refs, cosines = block["ref_no"].take(firsts), _cosines(block["terms"].take(firsts))
+    kept = min(k, len(refs))
+    others = np.argpartition(cosines, -kept, axis=1)[:, -kept:].ravel()
+    owners = np.repeat(np.arange(len(refs)), kept)
+    scores = np.minimum(cosines[owners, others], 1.0)
+    pairs = pa.record_batch([refs.take(owners), refs.take(others), scores], NEIGHBOR.names)
+    return pairs.filter(scores > 0)
+
+
+def _cosines(vectors: pa.ListArray) -> np.ndarray:
+    """The products of different vectors, from the terms that at least two of them have."""
+    row, term, weight = entries(vectors)
+    _, place, uses = np.unique(term, return_inverse=True, return_counts=True)
+    column = np.where(uses > 1, np.cumsum(uses > 1) - 1, -1)[place]
+    products = np.zeros((len(vectors), len(vectors)))
+    for start in range(0, column.max() + 1, TERMS_PER_STEP):
+        chosen = (column >= start) & (column < start + TERMS_PER_STEP)
+        matrix = np.zeros((len(vectors), column[chosen].max() - start + 1))
+        matrix[row[chosen], column[chosen] - start] = weight[chosen]
+        products += matrix @ matrix.T
+    np.fill_diagonal(products, 0)
+    return products
+
+
 def similar_description_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five listings with the most similar text for every listing."""
     corpus = tf_idf(documents(read_table(spark, data_dir, "silver_parts")))

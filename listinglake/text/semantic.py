@@ -8,7 +8,7 @@ word-by-topic table, whose size is fixed below, is ever held in one place.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 from itertools import batched
 
@@ -17,19 +17,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglake.operators.grouping import top_per_key
-from listinglake.schemas import DOUBLE, LONG, TEXT, struct
-from listinglake.sources.storage import checkpoint
+from listinglake.schemas import DOUBLE, INT, LONG, TEXT, struct
+from listinglake.session import ship_with_jobs
 from listinglake.sources.tables import read_tables, small_frame
 from listinglake.text.documents import documents, keyword_tokens, tf_idf
 from listinglake.text.search import RESULTS_PER_SEARCH
+from listinglake.text.vectors import Block, best_documents, dense_blocks
+
+ship_with_jobs(__name__)
 
 VOCABULARY_SIZE = 20_000
 TOPICS = 200
 PASSES = 2
+TERMS_PER_PIECE = 256
+# Searches are broadcast this many at a time; more of them take further passes over the documents.
 SEARCHES_PER_PASS = 4_096
-DOCUMENTS_PER_STEP = 1_024
-HIT = struct(search_id=LONG, ref_no=TEXT, score=DOUBLE)
+RESULT = struct(search_id=LONG, pos=INT, ref_no=TEXT, score=DOUBLE)
 
 
 def latent_search(
@@ -40,10 +43,9 @@ def latent_search(
     Keywords of which the listings know none give no rows.
     """
     spark, corpus = parts.sparkSession, tf_idf(documents(parts))
-    vectors = checkpoint(corpus.vectors)
     commonest = corpus.vocabulary.orderBy(F.desc("documents"), "term").limit(VOCABULARY_SIZE)
     terms = np.sort(commonest.select("term").toArrow()["term"].to_numpy())
-    word_topics = _learn_topics(vectors, terms, topics)
+    word_topics = learn_topics(corpus.vectors, terms, topics)
 
     queries = (
         keyword_tokens(searches)
@@ -51,36 +53,19 @@ def latent_search(
         .groupBy("search_id")
         .agg(F.expr("collect_list(struct(term, idf AS weight)) AS terms"))
     )
-    hits = [small_frame(spark, [], HIT)]
+    results = [small_frame(spark, [], RESULT)]
     for chunk in batched(queries.toLocalIterator(), SEARCHES_PER_PASS):
-        table = pa.RecordBatch.from_pylist([query.asDict(recursive=True) for query in chunk])
-        hits.append(_closest(vectors, table, terms, word_topics, k))
-    best = top_per_key(reduce(DataFrame.union, hits), ["search_id"], [F.desc("score"), "ref_no"], k)
-    return best.select("search_id", "pos", "ref_no", "score")
-
-
-def _densifier(terms: np.ndarray) -> Callable:
-    """A function that cuts Arrow batches of vectors into small dense matrices over ``terms``.
-
-    It yields the rows, the places in ``terms`` that they use, and their weights in those columns.
-    """
+        asked = pa.RecordBatch.from_pylist([query.asDict(recursive=True) for query in chunk])
+        points = np.vstack([_embed(block, word_topics) for block in dense_blocks([asked], terms)])
+        hits = best_documents(corpus.vectors, terms, (points, word_topics), _topic_cosines, k)
+        search_ids = ", ".join(f"{query.search_id}L" for query in chunk)
+        results.append(
+            hits.withColumn("search_id", F.expr(f"array({search_ids})[query]")).to(RESULT)
+        )
+    return reduce(DataFrame.union, results)
 
-    def densify(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, DOCUMENTS_PER_STEP):
-                rows = batch.slice(start, DOCUMENTS_PER_STEP)
-                term, weight = (part.to_numpy() for part in rows["terms"].flatten().flatten())
-                owner = np.repeat(np.arange(rows.num_rows), rows["terms"].value_lengths())
-                known = np.isin(term, terms)
-                used, column = np.unique(term[known], return_inverse=True)
-                matrix = np.zeros((rows.num_rows, len(used)))
-                matrix[owner[known], column] = weight[known]
-                yield rows, np.searchsorted(terms, used), matrix
 
-    return densify
-
-
-def _learn_topics(vectors: DataFrame, terms: np.ndarray, topics: int) -> np.ndarray:
+def learn_topics(vectors: DataFrame, terms: np.ndarray, topics: int) -> np.ndarray:
     """An orthonormal basis, one row per term, of the directions in which documents vary most."""
     basis = np.random.default_rng(1).standard_normal((len(terms), min(topics, len(terms))))
     for _ in range(PASSES if len(terms) else 0):
@@ -89,57 +74,35 @@ def _learn_topics(vectors: DataFrame, terms: np.ndarray, topics: int) -> np.ndar
 
 
 def _times_gram_matrix(vectors: DataFrame, terms: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``X'X basis`` for the document matrix X, summed within tasks and then by blocks of terms."""
-    densify, shared = _densifier(terms), vectors.sparkSession.sparkContext.broadcast(basis)
-    blocks = len(terms) // 256 + 1
+    """``X'X basis`` for the document matrix X, summed within tasks and then piece by piece."""
+    shared = vectors.sparkSession.sparkContext.broadcast(basis)
+    pieces = len(terms) // TERMS_PER_PIECE + 1
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros_like(shared.value)
-        for _, used, matrix in densify(batches):
+        for _, used, matrix in dense_blocks(batches, terms):
             total[used] += matrix.T @ (matrix @ shared.value[used])
-        pieces = [piece.tobytes() for piece in np.array_split(total, blocks)]
-        yield pa.record_batch({"block": range(blocks), "sums": pieces})
+        sums = [piece.tobytes() for piece in np.array_split(total, pieces)]
+        yield pa.record_batch({"piece": range(pieces), "sums": sums})
 
     def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(np.frombuffer(piece.as_py()) for batch in batches for piece in batch["sums"])
-        yield pa.record_batch({"block": [key[0].as_py()], "sums": [total.tobytes()]})
+        yield pa.record_batch({"piece": [key[0].as_py()], "sums": [total.tobytes()]})
 
-    schema = "block bigint, sums binary"
-    summed = vectors.select("terms").mapInArrow(partial_sum, schema).groupBy("block")
-    pieces = sorted(summed.applyInArrow(add_up, schema).collect())
-    return np.frombuffer(b"".join(piece.sums for piece in pieces)).reshape(basis.shape)
+    schema = "piece bigint, sums binary"
+    partial_sums = vectors.select("terms").mapInArrow(partial_sum, schema)
+    totals = sorted(partial_sums.groupBy("piece").applyInArrow(add_up, schema).collect())
+    return np.frombuffer(b"".join(piece.sums for piece in totals)).reshape(basis.shape)
 
 
-def _closest(
-    vectors: DataFrame, queries: pa.RecordBatch, terms: np.ndarray, word_topics: np.ndarray, k: int
-) -> DataFrame:
-    """For each query, the ``k`` closest documents of every task."""
-    densify = _densifier(terms)
-
-    def embed(batches: Iterator[pa.RecordBatch], basis: np.ndarray) -> Iterator[tuple]:
-        for rows, used, matrix in densify(batches):
-            points = matrix @ basis[used]
-            yield rows, points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-12)
-
-    asked = np.vstack([points for _, points in embed([queries], word_topics)])
-    search_ids = queries["search_id"].to_numpy()
-    shared = vectors.sparkSession.sparkContext.broadcast((word_topics, asked))
-
-    def keep_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        basis, targets = shared.value
-        scores, refs = np.empty((len(targets), 0)), np.empty((len(targets), 0), object)
-        for rows, points in embed(batches, basis):
-            names = rows["ref_no"].to_numpy(zero_copy_only=False)
-            scores = np.hstack([scores, np.round(targets @ points.T, 6)])
-            refs = np.hstack([refs, np.broadcast_to(names, (len(targets), len(names)))])
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            scores, refs = np.take_along_axis(scores, best, 1), np.take_along_axis(refs, best, 1)
-        query, place = np.nonzero(scores > 0)
-        found = pa.array(refs[query, place], pa.string())
-        yield pa.record_batch([search_ids[query], found, scores[query, place]], HIT.names)
-
-    # In order of ref_no, so that the stable sort gives ties to the smallest.
-    return vectors.sortWithinPartitions("ref_no").mapInArrow(keep_best, HIT)
+def _embed(block: Block, word_topics: np.ndarray) -> np.ndarray:
+    points = block.matrix @ word_topics[block.used]
+    return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-12)
+
+
+def _topic_cosines(queries: tuple[np.ndarray, np.ndarray], block: Block) -> np.ndarray:
+    points, word_topics = queries
+    return points @ _embed(block, word_topics).T
 
 
 def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,9 +97,10 @@ def test_detail_lists_are_whole_and_in_order_across_their_pages(spark, tiny_dir)
     pages = dicts(detail.detail_view(silver, refs, page_size=4).orderBy("list_page"))
     assert {page["ref_no"] for page in pages} == {busiest} and len(pages) > 1
     assert [page["list_page"] for page in pages if page["listing"]] == [0]
-    for name, (source, put_in_order, _) in detail.LISTS.items():
-        rows = put_in_order(silver[source]).where(f"{owner_column(source)} = '{busiest}'")
-        expected = dicts(rows.drop(owner_column(source)).orderBy("pos"))
+    for name, source in detail.LISTS.items():
+        owner = owner_column(source)
+        rows = detail.ordered_list(source, silver[source]).where(f"{owner} = '{busiest}'")
+        expected = dicts(rows.orderBy("pos").drop(owner, "pos"))
         assert [entry for page in pages for entry in page[name]] == expected
         assert max(len(page[name]) for page in pages) <= 4
 

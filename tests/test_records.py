@@ -57,6 +57,7 @@ def test_what_is_refused(spark):
         *(payload(price=block) for block in (None, [], "{}", {"currency": None})),
         *(payload(images=images) for images in (None, "a.jpg", '["a"]', [None], [1], {})),
         *(payload(specifications=specs) for specs in (None, [], {"a": 1}, {"a": {}})),
+        payload(scraped_at="0001-01-01T00:00:00+05:00"),
         payload(shipping={"options": [None]}),
         payload(similar_items=[{"name": 5}]),
         payload(reviews={"reviews_scraped": None}),

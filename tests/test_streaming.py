@@ -13,7 +13,7 @@ from listinglake.plans import loads as batch_loads
 from listinglake.plans.run_log import read_run_log
 from listinglake.sources.warehouse import Warehouse
 from listinglake.streaming import loads
-from listinglake.streaming.figures import ActivityFigures, FreightFigures
+from listinglake.streaming.figures import ActivityFigures, FreightFigures, stream_shipping_costs
 from listinglake.streaming.live_catalog import LiveCatalog
 from listinglake.streaming.price_watch import PriceWatch
 from tests.support.frames import assert_same_rows, at, dicts, stored, table, without
@@ -162,6 +162,11 @@ def test_a_late_quote_corrects_its_day_once(spark, location, land, crash_after):
     assert days.collect() == [(3, 15.0), (1, 1.0)]
 
 
+def test_a_repeated_backfill_counts_nothing_twice(spark, tiny_dir, location):
+    first = dicts(stream_shipping_costs(spark, tiny_dir, location))
+    assert_same_rows(stream_shipping_costs(spark, tiny_dir, location), first)
+
+
 def test_a_late_snapshot_moves_its_listings_debut_once(spark, location, land, crash_after):
     figures = ActivityFigures(spark, location)
     figures.start(land("silver_parts", seen("A", 5), seen("B", 5))).awaitTermination()
