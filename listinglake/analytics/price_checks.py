@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.functions.money import ratio
+from listinglake.operators.grouping import as_lookup
 from listinglake.operators.ordered import MAX, MIN, SUM, Running, find_hot_keys
 from listinglake.operators.quantiles import distribution, median, quantile
 from listinglake.operators.temporal import as_of_join, trailing
@@ -68,7 +69,7 @@ def outliers(parts: DataFrame, prices: DataFrame) -> DataFrame:
             "*", f"q1 - {FENCE_WIDTH} * (q3 - q1) AS low", f"q3 + {FENCE_WIDTH} * (q3 - q1) AS high"
         )
     )
-    outside = offers.join(fences, "product_name").where("level < low OR level > high")
+    outside = offers.join(as_lookup(fences), "product_name").where("level < low OR level > high")
     return outside.selectExpr(
         "ref_no",
         "product_name",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from listinglake.functions.dates import scraped_before
 from listinglake.functions.money import currency_or_default
+from listinglake.operators.grouping import as_lookup
 from listinglake.operators.ordered import (
     ROW_COUNT,
     ROW_NUMBER,
@@ -78,7 +79,7 @@ def merge_snapshots(history: VersionedTable, prices: DataFrame, arrived: DataFra
     earliest = arrived.groupBy("ref_no").agg(F.min("scraped_at").alias("arrived_at"))
     in_force = (
         history.read()
-        .join(earliest, "ref_no")
+        .join(as_lookup(earliest), "ref_no")
         .where("valid_from < arrived_at")
         .groupBy("ref_no")
         .agg(F.max("valid_from").alias("since"), F.expr("max(version_no) - 1 AS settled"))
@@ -90,21 +91,20 @@ def merge_snapshots(history: VersionedTable, prices: DataFrame, arrived: DataFra
 
 def attribute_changes(parts: DataFrame) -> DataFrame:
     """One row per text attribute that differs from the listing's preceding snapshot."""
-    rows = parts.select(*SNAPSHOT, *TRACKED_ATTRIBUTES)
-    before = previous("scraped_at", *TRACKED_ATTRIBUTES)
-    hot = find_hot_keys(rows, ["ref_no"])
-    steps = scan(rows, ["ref_no"], ["scraped_at"], {"before": before}, hot)
-    unchanged = " AND ".join(f"before.{name} <=> {name}" for name in TRACKED_ATTRIBUTES)
-    pairs = ", ".join(f"'{name}', before.{name}, {name}" for name in TRACKED_ATTRIBUTES)
+    rows = parts.select(*SNAPSHOT, F.array(TRACKED_ATTRIBUTES).alias("texts"))
+    figures = {"before": previous("scraped_at", "texts")}
     return (
-        steps.where(f"before IS NOT NULL AND NOT ({unchanged})")
-        .selectExpr(
+        scan(rows, ["ref_no"], ["scraped_at"], figures, find_hot_keys(parts, ["ref_no"]))
+        .where("before.texts <> texts")
+        .selectExpr(*SNAPSHOT, "before", "posexplode(texts) AS (place, new_value)")
+        .select(
             *SNAPSHOT,
-            "before.scraped_at AS previous_at",
-            f"stack({len(TRACKED_ATTRIBUTES)}, {pairs}) AS (attribute_name, old_value, new_value)",
+            F.get(F.lit(TRACKED_ATTRIBUTES), "place").alias("attribute_name"),
+            F.expr("before.scraped_at AS previous_at"),
+            F.expr("before.texts[place] AS old_value"),
+            "new_value",
         )
         .where("NOT old_value <=> new_value")
-        .select(*SNAPSHOT, "attribute_name", "previous_at", "old_value", "new_value")
     )
 
 

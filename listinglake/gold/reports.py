@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from listinglake.functions.dates import scrape_date
 from listinglake.functions.money import exact_mean, price_range
+from listinglake.operators.grouping import as_lookup
 from listinglake.schemas import GOLD
 from listinglake.session import side_by_side
 from listinglake.sources.tables import read_table, read_tables
@@ -48,13 +49,9 @@ def parts_summary(parts: DataFrame, images: DataFrame, reviews: DataFrame) -> Da
     ratings = reviews.groupBy("ref_no").agg(
         F.count("*").alias("review_count"), exact_mean("rating").alias("avg_rating")
     )
-    return (
-        parts.select(attributes)
-        .distinct()
-        .join(photos, "ref_no", "left")
-        .join(ratings, "ref_no", "left")
-        .fillna(0, ["image_count", "review_count"])
-    )
+    totals = as_lookup(photos.join(ratings, "ref_no", "full"))
+    summary = parts.select(attributes).distinct().join(totals, "ref_no", "left")
+    return summary.fillna(0, ["image_count", "review_count"])
 
 
 # Each report's definition and the silver tables that it takes.

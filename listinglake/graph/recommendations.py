@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.operators.components import connected_components
+from listinglake.operators.grouping import as_lookup
 from listinglake.operators.pagerank import pagerank
 from listinglake.snapshots import current_offers
 from listinglake.sources.storage import checkpoint
@@ -36,7 +37,7 @@ def families(similar: DataFrame) -> DataFrame:
     sizes = members.groupBy("family_ref_no").agg(F.count("*").alias("family_size"))
     return (
         members.join(partners, "ref_no")
-        .join(checkpoint(sizes), "family_ref_no")
+        .join(as_lookup(sizes), "family_ref_no")
         .select("ref_no", "partners", "family_ref_no", "family_size")
     )
 
@@ -67,7 +68,7 @@ def cheapest_within_reach(
     further = "if(best IS NULL, NULL, struct(best.price, best.found, best.hops + 1 AS hops))"
     best = links.groupBy("ref_no").agg(F.expr(f"min({direct}) AS best"))
     for _ in range(max_hops - 1):
-        onward = links.join(checkpoint(best).toDF("target", "best"), "target", "left")
+        onward = links.join(as_lookup(best).toDF("target", "best"), "target", "left")
         best = onward.groupBy("ref_no").agg(F.expr(f"min(least({direct}, {further})) AS best"))
     cheaper = offers.join(best, "ref_no").where("best.price < current_price")
     return cheaper.selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.operators.components import connected_components
-from listinglake.operators.grouping import top_per_key
+from listinglake.operators.grouping import as_lookup, top_per_key
 from listinglake.sources.storage import checkpoint
 from listinglake.sources.tables import read_tables
 
@@ -29,7 +29,7 @@ def relisted_groups(parts: DataFrame, images: DataFrame) -> DataFrame:
     )
     identified = listings.where("forall(fingerprint, value -> value <> '')")
     smallest = identified.groupBy("fingerprint").agg(F.min("ref_no").alias("other"))
-    by_fingerprint = identified.join(checkpoint(smallest), "fingerprint").select("ref_no", "other")
+    by_fingerprint = identified.join(as_lookup(smallest), "fingerprint").select("ref_no", "other")
 
     uses = images.select("image_url", "ref_no").distinct().join(listings, "ref_no", "left_semi")
     # One user more than allowed is enough to know a placeholder.
@@ -46,7 +46,7 @@ def relisted_groups(parts: DataFrame, images: DataFrame) -> DataFrame:
         F.expr("min(struct(first_seen, ref_no)).ref_no AS original_ref_no"),
         F.count("*").alias("group_size"),
     )
-    return members.join(checkpoint(groups), "component").select(
+    return members.join(as_lookup(groups), "component").select(
         "ref_no", "first_seen", "original_ref_no", "group_size"
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.functions.dates import scrape_date
-from listinglake.sources.history_table import BUSY_DATE_ROWS, HistoryTable, busy_dates
+from listinglake.sources.history_table import HistoryTable, Layout
 from listinglake.sources.storage import checkpoint_measured
 from listinglake.sources.warehouse import Warehouse
 
@@ -23,7 +23,7 @@ class Batch(NamedTuple):
     checked: DataFrame
     size: int
     dates: list[date]
-    busy_dates: list[date]
+    layout: Layout
 
     @property
     def records(self) -> DataFrame:
@@ -46,5 +46,4 @@ def screen(warehouse: Warehouse, checked: DataFrame, quarantine: str) -> Batch:
     )
     if found["failed"]:
         warehouse.quarantine(quarantine, stored.where("reason IS NOT NULL"))
-    busy = busy_dates(stored) if found["size"] >= BUSY_DATE_ROWS else []
-    return Batch(stored, found["size"], found["dates"], busy)
+    return Batch(stored, found["size"], found["dates"], Layout.of(stored, found["size"]))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listinglake.functions.markup import Element, attribute, each, first, select_from_html
+from listinglake.operators.grouping import as_lookup
 from listinglake.schemas import INT, LONG, TEXT, struct
 from listinglake.sources.json_files import read_json_arrays, write_json_arrays
 from listinglake.sources.storage import fresh_location
@@ -40,7 +41,7 @@ def search_links(pages: DataFrame) -> DataFrame:
 
 def stored_refs(bronze: DataFrame) -> DataFrame:
     """The distinct non-empty ``ref_no`` that bronze holds: the listings not to fetch again."""
-    return bronze.where("ref_no <> ''").select("ref_no").distinct()
+    return as_lookup(bronze.where("ref_no <> ''").select("ref_no").distinct())
 
 
 def unknown_links(links: DataFrame, known: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def read_queue(spark: SparkSession, location: str) -> DataFrame:
 
 def queued_pages(pages: DataFrame, queue: DataFrame) -> DataFrame:
     """The detail pages whose URL is in the queue, however often it stands there."""
-    return pages.join(queue.selectExpr("href AS url").distinct(), "url", "left_semi")
+    return pages.join(as_lookup(queue.selectExpr("href AS url").distinct()), "url", "left_semi")
 
 
 def _linked_ref_no() -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from listinglake.functions.text import PLACEHOLDER
 from listinglake.ingest.batches import Batch, screen
 from listinglake.ingest.bronze import BRONZE_TABLE, stored_records
-from listinglake.operators.grouping import first_per_key
+from listinglake.operators.grouping import as_lookup, first_per_key
 from listinglake.schemas import LONG, MONEY, SILVER, SNAPSHOT, TEXT, owner_column, struct
 from listinglake.session import side_by_side
 from listinglake.sources.storage import checkpoint
@@ -78,7 +78,7 @@ class SilverTable:
         rows, snapshot = self.rows(records), [owner_column(self.name), "scraped_at"]
         # Inside a struct, a null identity equals another null.
         identity = f"struct({self.identity or 0}) AS _identity"
-        known = stored.selectExpr(*snapshot, identity).distinct()
+        known = as_lookup(stored.selectExpr(*snapshot, identity).distinct())
         missing = rows.selectExpr("*", identity).join(known, known.columns, "left_anti")
         return missing.selectExpr(*rows.columns)
 
@@ -165,7 +165,7 @@ def promote(
     def append(table: str) -> int:
         stored = warehouse.history(table)
         unseen = SILVER_TABLES[table].unseen_rows(batch.records, batch.overlap(stored))
-        return stored.append(unseen, ORIGIN, batch.busy_dates)
+        return stored.append(unseen, ORIGIN, batch.layout)
 
     return side_by_side(warehouse.spark, append, tables)
 
@@ -207,7 +207,7 @@ def _promote_table(
     batch = screen_records(warehouse, stored_records(spread(warehouse.read(BRONZE_TABLE))))
     stored = warehouse.history(table)
     added = checkpoint(SILVER_TABLES[table].unseen_rows(batch.records, batch.overlap(stored)))
-    stored.append(added, ORIGIN, batch.busy_dates)
+    stored.append(added, ORIGIN, batch.layout)
     return added
 
 

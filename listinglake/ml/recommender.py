@@ -19,7 +19,7 @@ from listinglake.functions.text import tokens
 from listinglake.graph.recommendations import recommendation_links
 from listinglake.ml.features import TRAINING_CUTOFF
 from listinglake.ml.regression import CARD
-from listinglake.operators.grouping import top_per_key
+from listinglake.operators.grouping import as_lookup, top_per_key
 from listinglake.sources.storage import StoragePath, checkpoint, fresh_location, stage
 from listinglake.sources.tables import read_tables
 from listinglake.sources.versions import Versions
@@ -134,7 +134,7 @@ def hit_rate(recommendations: DataFrame, links: DataFrame) -> float | None:
     """Among the served listings that have links, the share with a linked one recommended."""
     top = F.collect_list("recommended_ref_no").alias("top")
     served = recommendations.groupBy("ref_no").agg(top)
-    hits = links.join(served, "ref_no").groupBy("ref_no")
+    hits = links.join(as_lookup(served), "ref_no").groupBy("ref_no")
     verdicts = hits.agg(F.expr("any(array_contains(top, target)) AS hit"))
     return verdicts.selectExpr("avg(int(hit))").first()[0]
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.session import ship_with_jobs
-from listinglake.sources.storage import checkpoint
+from listinglake.sources.storage import stage
 
 ship_with_jobs(__name__)
 
@@ -30,9 +30,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of one type. Direction, repeats and loops do not matter.
     """
-    links = checkpoint(_contract_locally(edges.toDF("node", "parent").where("node <> parent")))
+    # Not checkpoints: those keep Spark's size estimate, which each self-join would square until
+    # planning spends its time multiplying numbers of millions of digits.
+    links = stage(_contract_locally(edges.toDF("node", "parent").where("node <> parent")))
     while not _is_star_forest(links):
-        links = checkpoint(_contract_locally(_small_star(checkpoint(_large_star(links)))))
+        links = stage(_contract_locally(_small_star(stage(_large_star(links)))))
     roots = links.selectExpr("parent AS node", "parent").distinct()
     return links.union(roots).toDF("node", "component")
 

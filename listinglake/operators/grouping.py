@@ -1,4 +1,4 @@
-"""Picking rows per key, and joining on keys that may be null."""
+"""Picking rows per key, and joining on keys that may be null or hot."""
 
 from __future__ import annotations
 
@@ -45,3 +45,14 @@ def join_null_safe(
     twins = {key: f"_right_{key}" for key in keys}
     equal = F.expr(" AND ".join(f"{key} <=> {twin}" for key, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
+
+
+def as_lookup(aggregated: DataFrame) -> DataFrame:
+    """Prepare the result of a ``groupBy`` or ``distinct`` to be joined to rows with hot keys.
+
+    Spark splits a skewed join only if it shuffles both sides for it, and it would instead reuse the
+    aggregation's partitions. Hiding those costs one shuffle of the reduced rows, whose true size
+    then also decides whether they are broadcast.
+    """
+    partitions = int(aggregated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return aggregated.coalesce(partitions)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.operators.ordered import find_hot_keys
+from listinglake.session import task_count
 from listinglake.sources.storage import checkpoint, checkpoint_measured
 
 # A smaller task would spend more time starting, in every iteration, than working.
@@ -17,7 +18,7 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
     A node without outgoing links shares its score with all nodes, so scores add up to 1. The links
     are partitioned once and stay in place; only the scores move. The links of a hub are left spread
-    over the cluster, and the few hub scores are broadcast to them.
+    over the cluster, and the hub scores, at most ``MAX_HOT_KEYS`` of them, are broadcast to them.
     """
     links = checkpoint(links.toDF("node", "target"))
     ends = links.selectExpr("stack(2, node, 0L, 1L, target, 1L, 0L) AS (node, inward, outward)")
@@ -27,8 +28,7 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     )
     hubs = find_hot_keys(links, ["node"])
     is_hub = hubs.test(["node"])
-    tasks = (size["links"] or 0) // LINKS_PER_TASK + 1
-    tasks = min(tasks, int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = task_count(links.sparkSession, size["links"] or 0, LINKS_PER_TASK)
     weighted = links.where(~is_hub).join(nodes.drop("in_links"), "node")
     ordinary = weighted.repartition(tasks, "node").persist()
     of_hubs = links.where(is_hub).join(F.broadcast(nodes.where(is_hub).drop("in_links")), "node")

@@ -12,6 +12,7 @@ from listinglake.ingest.bronze import BRONZE_TABLE, stored_records
 from listinglake.ingest.discovery import stored_refs, url_queue
 from listinglake.ingest.extraction import VISIBLE
 from listinglake.ingest.silver import SILVER_TABLES, unloadable_reason
+from listinglake.operators.grouping import as_lookup
 from listinglake.sources.storage import checkpoint
 from listinglake.sources.tables import read_table, read_tables, spread
 
@@ -25,7 +26,7 @@ def queue_coverage(queue: DataFrame, pages: DataFrame) -> DataFrame:
     return (
         queue.select("crawl_id", "href")
         .distinct()
-        .join(outcomes, "href", "left")
+        .join(as_lookup(outcomes), "href", "left")
         .groupBy("crawl_id")
         .agg(
             F.expr("count(*) AS urls"),

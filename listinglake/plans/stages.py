@@ -61,7 +61,7 @@ class StagedRun:
         spark = self.warehouse.spark
         with logged(self.warehouse, "bronze") as counts:
             landed = read_json_payloads(spark, Versions(spark, self._handover("records")).latest())
-            batch = screen_payloads(self.warehouse, landed)
+            batch = screen_payloads(self.warehouse, spread(landed))
             counts[BRONZE_TABLE] = append_bronze(self.warehouse, batch)
         return counts
 

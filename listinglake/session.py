@@ -18,9 +18,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A JSON object may repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Applied only where the session does not set them itself.
+PREFERRED_SETTINGS = {
     # Split the partition of a hot join key even when an aggregation follows the join.
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listings compress well and take much work per byte, so a small batch is worth spreading.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
 }
 
 START_SETTINGS = {
@@ -35,9 +40,12 @@ START_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to a session made elsewhere."""
+    """Apply the library's settings to a session, wherever it was made."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    for key, value in PREFERRED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
@@ -51,6 +59,11 @@ def build_session(
     return configure(builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate())
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Tasks enough for ``rows``, up to the number that the session uses for a full shuffle."""
+    return min(rows // rows_per_task + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def ship_with_jobs(module_name: str) -> None:
     """Send a module's functions along with the jobs that use them, instead of by their names.
 

@@ -10,20 +10,41 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listinglake.schemas import DATE, INT, LONG, TEXT, struct
+from listinglake.session import task_count
 from listinglake.sources.storage import StoragePath, observe, write_parquet
 
 BUSY_DATE_ROWS = 50_000
+RECORDS_PER_TASK = 10_000
 HIGHEST_ID = "_highest_id"
 # A period is written as the start of an ISO date; these are the two lengths.
 MONTH_TEXT, DATE_TEXT = 7, 10
-# Stored with every row, whether or not the table's schema shows them.
+# Stored with every row, whether or not the table's schema shows them, and their values for
+# inherited rows.
 BOOKKEEPING = struct(id=LONG, scrape_date=DATE, rebuild=INT, period=TEXT)
+INHERITED = {"id": "0", "scrape_date": "to_date(scraped_at)", "rebuild": "0", "period": "NULL"}
+
+
+class Layout(NamedTuple):
+    """How to divide a write: the dates that get their own folders, and the tasks, if known."""
+
+    busy_dates: Collection[date] = ()
+    tasks: int | None = None
+
+    @classmethod
+    def of(cls, records: DataFrame, size: int | None = None) -> Layout:
+        """The layout for what is made of ``records``. Their ``size`` may spare looking at them."""
+        tasks = None if size is None else task_count(records.sparkSession, size, RECORDS_PER_TASK)
+        if size is not None and size < BUSY_DATE_ROWS:
+            return cls((), tasks)
+        dates = records.where("scraped_at IS NOT NULL").groupBy(F.to_date("scraped_at")).count()
+        return cls([day for day, _ in dates.where(f"count >= {BUSY_DATE_ROWS}").collect()], tasks)
 
 
 @dataclass(frozen=True)
@@ -42,15 +63,15 @@ class HistoryTable:
             rows = rows.where(_scraped_on(dates))
         if after_id is not None:
             rows = rows.where(f"id > {after_id}")
-        return rows.selectExpr(*self.schema.names)
+        return rows.drop(*self._hidden().names)
 
-    def append(self, rows: DataFrame, order: Sequence[str], busy: Collection[date] = ()) -> int:
-        """Add rows and return their number. The ``busy`` dates get folders of their own.
+    def append(self, rows: DataFrame, order: Sequence[str], layout: Layout = Layout()) -> int:
+        """Add rows and return their number.
 
         ``order`` tells the rows of one snapshot apart. Rows that come without an ``id`` get unused,
         higher ones, which within a listing rise with time and then with ``order``.
         """
-        return self._write(rows, order, busy, _live_rebuild(self._rebuilds()))
+        return self._write(rows, order, layout, _live_rebuild(self._rebuilds()))
 
     def replace_date(self, day: date, rows: DataFrame, order: Sequence[str]) -> int:
         """Make ``rows`` the contents of one scrape date, in one step for readers.
@@ -60,7 +81,7 @@ class HistoryTable:
         taken = (int(found.name.split("=")[1]) for found in self.folder.glob("rebuild=*"))
         rebuild = max([0, *taken, *self._rebuilds().values()]) + 1
         of_day = rows.where(F.to_date("scraped_at") == F.lit(day))
-        written = self._write(of_day, order, [day], str(rebuild))
+        written = self._write(of_day, order, Layout([day]), str(rebuild))
         (self.folder / f"_rebuilds/{day.isoformat()}_{rebuild:06d}").create()
         return written
 
@@ -74,23 +95,23 @@ class HistoryTable:
             return noted
         return self._with_bookkeeping().selectExpr("coalesce(max(id), 0)").first()[0]
 
-    def _write(
-        self, rows: DataFrame, order: Sequence[str], busy: Collection[date], rebuild: str
-    ) -> int:
+    def _write(self, rows: DataFrame, order: Sequence[str], layout: Layout, rebuild: str) -> int:
         # Ranges split a crowded date or listing over many tasks, give each task few dates to
         # write, and leave the files sorted by listing so that their statistics skip data.
-        layout = ["scrape_date", self.owner, "scraped_at", *order]
+        keys = ["scrape_date", self.owner, "scraped_at", *order]
         dated = rows.selectExpr("*", "to_date(scraped_at) AS scrape_date")
-        arranged = dated.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        tasks = [layout.tasks] if layout.tasks else []
+        arranged = dated.repartitionByRange(*tasks, *keys).sortWithinPartitions(*keys)
         highest = self.highest_id()
         # That order is total, so a task that is tried again gives out the same ids.
         new_id = f"monotonically_increasing_id() + {highest + 1} AS id"
+        period_length = f"if({_is_among(layout.busy_dates)}, {DATE_TEXT}, {MONTH_TEXT})"
         placed = arranged.selectExpr(
-            *self._content().names,
+            *(name for name in self.schema.names if name != "id"),
             "id" if "id" in rows.columns else new_id,
             "scrape_date",
             f"{rebuild} AS rebuild",
-            f"left(string(scrape_date), if({_is_among(busy)}, {DATE_TEXT}, {MONTH_TEXT})) period",
+            f"left(string(scrape_date), {period_length}) AS period",
         )
         observed, ids = observe(placed, highest=F.expr(f"greatest(max(id), {highest})"))
         note = self.folder / HIGHEST_ID
@@ -99,22 +120,19 @@ class HistoryTable:
         note.create(str(ids.get["highest"]), overwrite=True)
         return written
 
-    def _content(self) -> StructType:
-        return StructType([field for field in self.schema if field.name != "id"])
+    def _hidden(self) -> StructType:
+        return StructType([field for field in BOOKKEEPING if field.name not in self.schema.names])
 
     def _with_bookkeeping(self) -> DataFrame:
-        spark, content, rebuilds = self.folder.spark, self._content(), self._rebuilds()
-        rows = spark.read.schema(StructType([*content, *BOOKKEEPING])).parquet(self.folder.path)
+        spark, hidden, rebuilds = self.folder.spark, self._hidden(), self._rebuilds()
+        rows = spark.read.schema(StructType([*self.schema, *hidden])).parquet(self.folder.path)
         if rebuilds:
             # The old folders of a replaced date may be unreadable, so they are not even opened.
             live = _live_rebuild(rebuilds, "period")
             rows = rows.where(f"length(period) = {MONTH_TEXT} OR rebuild = {live}")
         if self.inherits:
-            row_id = "id" if "id" in self.schema.names else "0"
             earlier = spark.read.schema(self.schema).parquet(self.inherits)
-            rows = rows.union(
-                earlier.selectExpr(*content.names, row_id, "to_date(scraped_at)", "0", "NULL")
-            )
+            rows = rows.union(earlier.selectExpr("*", *(INHERITED[name] for name in hidden.names)))
         if rebuilds:
             rows = rows.where(f"rebuild = {_live_rebuild(rebuilds)}")
         return rows
@@ -125,12 +143,6 @@ class HistoryTable:
         return {day: int(rebuild) for day, rebuild in markers}
 
 
-def busy_dates(rows: DataFrame) -> list[date]:
-    """The scrape dates with enough of ``rows`` to deserve folders of their own."""
-    dates = rows.where("scraped_at IS NOT NULL").groupBy(F.to_date("scraped_at")).count()
-    return [day for day, _ in dates.where(f"count >= {BUSY_DATE_ROWS}").collect()]
-
-
 def _live_rebuild(rebuilds: Mapping[str, int], date_text: str = "string(scrape_date)") -> str:
     cases = " ".join(f"WHEN '{day}' THEN {rebuild}" for day, rebuild in rebuilds.items())
     return f"CASE {date_text} {cases} ELSE 0 END" if cases else "0"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from listinglake.operators.grouping import latest_per_key
+from listinglake.operators.grouping import as_lookup, latest_per_key
 from listinglake.schemas import FLAG, INT, MONEY, SNAPSHOT, TEXT, TIME, struct
 from listinglake.sources.landing import read_landed, replay
 from listinglake.sources.storage import fresh_location
@@ -58,7 +58,7 @@ class LiveCatalog:
         merged = newest.join(prices, SNAPSHOT, "left").fillna({"has_price_row": False})
         self.catalog.upsert(merged, batch_id)
 
-        shown = newest.selectExpr("ref_no", "scraped_at AS shown_at")
+        shown = as_lookup(newest.selectExpr("ref_no", "scraped_at AS shown_at"))
         ahead = prices.join(shown, "ref_no", "left").where("nvl(scraped_at > shown_at, true)")
         self.waiting.replace(ahead, batch_id)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglake.operators.grouping import top_per_key
+from listinglake.operators.grouping import as_lookup, top_per_key
 from listinglake.sources.storage import checkpoint_measured, stage
 from listinglake.sources.tables import read_tables
 from listinglake.text.documents import documents, keyword_tokens
@@ -22,7 +22,7 @@ def bm25_search(searches: DataFrame, parts: DataFrame, k: int = RESULTS_PER_SEAR
     """
     wanted = keyword_tokens(searches)
     # The empty token stands once in every document, which measures the corpus in the same pass.
-    kept = wanted.selectExpr("explode(array(token, '')) AS token").distinct()
+    kept = as_lookup(wanted.selectExpr("explode(array(token, '')) AS token").distinct())
     occurrences = documents(parts).selectExpr(
         "ref_no", "size(tokens) AS length", "explode(array_append(tokens, '')) AS token"
     )

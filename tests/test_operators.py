@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listinglake.operators import components, ordered
-from listinglake.operators.grouping import top_per_key
+from listinglake.operators.grouping import as_lookup, top_per_key
 from listinglake.operators.ordered import MAX, MIN, PRECEDING, SUM, WHOLE_KEY, Running
 from listinglake.operators.pagerank import pagerank
 from listinglake.operators.quantiles import distribution, mean, medians, quantile
@@ -148,6 +148,16 @@ def test_top_rows_are_cut_before_the_shuffle(events, capsys):
         top_per_key(events, ["key"], ["time"], 5_000)
 
 
+def test_a_hot_key_is_split_in_a_join_to_an_aggregate(spark, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1KB")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1KB")
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 10 = 0, id, -1) AS key")
+    joined = rows.join(as_lookup(rows.groupBy("key").count()), "key")
+    assert len(joined.collect()) == 30_000
+    assert "skew=true" in plan_of(joined, capsys)
+
+
 def test_components_of_long_chains_and_hubs_spread_over_tasks(spark, monkeypatch, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
     monkeypatch.setattr(components, "BATCHES_AT_ONCE", 1)

@@ -10,9 +10,9 @@ import pytest
 from listinglake.ingest.bronze import listing_json_files
 from listinglake.plans.administration import import_history
 from listinglake.schemas import DOUBLE, LISTING, LONG, TABLES, TEXT, struct
-from listinglake.sources import json_files, versions
+from listinglake.sources import history_table, json_files, versions
 from listinglake.sources.csv_files import publish_csv
-from listinglake.sources.history_table import HIGHEST_ID
+from listinglake.sources.history_table import HIGHEST_ID, Layout
 from listinglake.sources.storage import StoragePath, fresh_location, shared_folder
 from listinglake.sources.tables import small_frame
 from listinglake.sources.versions import VersionedTable, Versions, publish, read_published
@@ -126,19 +126,27 @@ def test_a_date_can_be_emptied_and_filled_again_in_a_copy(spark, tmp_path):
     assert len(stored(data_dir, name)) == 2
 
 
-def test_a_busy_date_has_its_own_folder_and_other_folders_are_not_opened(spark, location):
+def test_a_busy_date_has_its_own_folder_and_other_folders_are_not_opened(
+    spark, location, monkeypatch
+):
+    monkeypatch.setattr(history_table, "BUSY_DATE_ROWS", 2)
+    monkeypatch.setattr(history_table, "RECORDS_PER_TASK", 2)
     warehouse, name = Warehouse(spark, location), "silver_images"
     warehouse.create_tables()
-    photos = [{"ref_no": "A", "scraped_at": at(day), "image_url": "a"} for day in (0, 1, 2, 40)]
-    for busy in ([at().date()], []):
-        warehouse.history(name).append(table(spark, name, photos).drop("id"), [], busy)
+    photos = [
+        {"ref_no": "A", "scraped_at": at(day), "image_url": "a"} for day in (0, 0.5, 1, 2, 40)
+    ]
+    rows = table(spark, name, photos).drop("id")
+    for layout in (Layout.of(rows, len(photos)), Layout()):
+        warehouse.history(name).append(rows, [], layout)
+    assert warehouse.read(name).select("id").distinct().count() == 10
     folders = {path.name: path for path in Path(location).glob(f"silver/{name}/*/period=*")}
     assert sorted(folders) == ["period=2026-03", "period=2026-03-01", "period=2026-04"]
     for file in folders["period=2026-04"].glob("*.parquet"):
         # The damage is made up for the test: opening this file would now fail.
         file.write_bytes(b"no longer Parquet")
     sizes = [warehouse.history(name).read([at(day).date()]).count() for day in (0, 1, 3)]
-    assert sizes == [2, 2, 0]
+    assert sizes == [4, 2, 0]
 
 
 def test_ids_stay_unique_after_a_write_that_was_not_noted(spark, location):
