@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from listinglake.functions.dates import scrape_date
 from listinglake.sources.history_table import HistoryTable, Layout
-from listinglake.sources.storage import checkpoint_measured
+from listinglake.sources.storage import stage_measured
 from listinglake.sources.warehouse import Warehouse
 
 # Up to this many rows, a batch's scrape times (8 bytes each) are broadcast to narrow a scan.
@@ -41,7 +41,7 @@ class Batch(NamedTuple):
 
 def screen(warehouse: Warehouse, checked: DataFrame, quarantine: str) -> Batch:
     """Compute ``checked`` once, and put the rows that have a ``reason`` in a quarantine table."""
-    stored, found = checkpoint_measured(
+    stored, found = stage_measured(
         checked, size=F.count("*"), failed=F.count("reason"), dates=F.collect_set(scrape_date())
     )
     if found["failed"]:

@@ -17,7 +17,7 @@ from listinglake.ingest.extraction import screen_pages
 from listinglake.ingest.silver import promote, promote_bronze
 from listinglake.plans.run_log import logged
 from listinglake.schemas import GOLD, INT, LONG, SILVER, SNAPSHOT, TEXT, owner_column, struct
-from listinglake.sources.storage import stage
+from listinglake.sources.storage import stage, stage_measured
 from listinglake.sources.tables import read_tables, small_frame, spread
 from listinglake.sources.warehouse import LAYER_OF, Warehouse
 
@@ -65,8 +65,9 @@ def run_load(
         if create_tables:
             warehouse.create_tables()
         known = stored_refs(warehouse.read(BRONZE_TABLE))
-        queue = stage(url_queue(search_pages, known, page_limit))
-        metrics["links_queued"] = queue.count()
+        links = url_queue(search_pages, known, page_limit)
+        queue, queued = stage_measured(links, links_queued=F.count("*"))
+        metrics |= queued
         batch = screen_pages(warehouse, queued_pages(detail_pages, queue))
         metrics |= LOADERS[mode](warehouse, batch)
         metrics |= refresh_gold(warehouse)

@@ -63,8 +63,17 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage ``rows`` and take aggregate ``figures`` over them in the same pass."""
+    observed, observation = observe(rows, **figures)
+    return stage(observed), observation.get
+
+
 def observe(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregate ``figures`` to ``rows``, to be taken by the next action on them."""
+    """Attach aggregate ``figures`` to ``rows``, to be taken by the next action on them.
+
+    No shuffle may follow: only in a job's last stage is a retried task never counted twice.
+    """
     observation = Observation()
     named = [figure.alias(name) for name, figure in figures.items()]
     return rows.observe(observation, *named), observation
