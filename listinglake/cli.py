@@ -7,11 +7,13 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from listinglake.gold.reports import REPORTS, refresh_gold
 from listinglake.ingest.discovery import PAGE_LIMIT
+from listinglake.ingest.silver import rebuild_date
 from listinglake.jobs import find_jobs
 from listinglake.plans.loads import LOADERS, fetched_pages, run_load
 from listinglake.plans.stages import STAGES, StagedRun
@@ -58,6 +60,11 @@ def _refresh(args: argparse.Namespace) -> None:
     print(json.dumps(refresh_gold(_warehouse(args), args.report or REPORTS)))
 
 
+def _rebuild(args: argparse.Namespace) -> None:
+    """Replace one scrape date of silver with what bronze holds for it."""
+    print(json.dumps(rebuild_date(_warehouse(args), args.date)))
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Load records or pages as they land, every 15 minutes or once."""
     if args.catch_up:
@@ -72,7 +79,7 @@ def _sql(args: argparse.Namespace) -> None:
 
 
 def _job(args: argparse.Namespace) -> None:
-    """Run a job on a folder of input tables."""
+    """Run a job on a folder of input tables or on a warehouse."""
     options = {"location": args.location} if args.location else {}
     _deliver(find_jobs()[args.name](build_session(), args.data, **options), args.output)
 
@@ -99,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     shared = {
         "--warehouse": {"required": True, "help": "the folder of the warehouse"},
-        "--data": {"required": True, "help": "the folder of the input tables"},
+        "--data": {"required": True, "help": "a folder of input tables, or a warehouse"},
         "--page-limit": {"type": int, "default": PAGE_LIMIT, "help": "search pages per crawl"},
         "--output": {"help": "a new folder for the whole result; else its first rows are shown"},
     }
@@ -117,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--create-tables", action="store_true")
     add(_stage, "--warehouse", "--data", "--page-limit").add_argument("stage", choices=STAGES)
     add(_refresh, "--warehouse").add_argument("--report", choices=REPORTS, action="append")
+    add(_rebuild, "--warehouse").add_argument("date", type=date.fromisoformat)
     stream = add(_stream, "--warehouse")
     stream.add_argument("source", choices=RECORD_SOURCES)
     stream.add_argument("--landing", required=True, help="the folder in which files arrive")

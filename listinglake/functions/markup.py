@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from functools import lru_cache, partial
 from html import unescape
 from typing import Any, NamedTuple
-from urllib.parse import urljoin
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -203,19 +202,6 @@ def attribute(name: str, *path: Element) -> Field:
     return _string(path, lambda page, element: page.attribute(element, name))
 
 
-def address(name: str, *path: Element) -> Field:
-    """An attribute of the first match, resolved against the page's URL where that is possible."""
-
-    def resolve(page: Page, element: int) -> str:
-        written = (page.attribute(element, name) or "").strip()
-        try:
-            return urljoin(page.url, written)
-        except ValueError:
-            return written
-
-    return _string(path, resolve)
-
-
 def count(*path: Element) -> Field:
     """The number of matches."""
     return Field(T.IntegerType(), lambda page, scope: len(page.find(path, scope)), path)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from listinglake.functions.markup import Field, select_from_html
 from listinglake.functions.money import DEFAULT_CURRENCY
 from listinglake.functions.text import ascii_digits
+from listinglake.functions.urls import resolved_url
 from listinglake.ingest import layout
 from listinglake.ingest.batches import Batch, screen
 from listinglake.ingest.records import list_lengths, without_placeholders
@@ -50,7 +51,7 @@ def page_records(pages: DataFrame) -> DataFrame:
         .when(~F.col("has_body"), "the page is blank")
         .when(_has_unreadable_amount(), "an amount on the page cannot be read")
     )
-    return page_parts(pages, layout.WHOLE_PAGE).select(
+    return _with_distinct_tiles(page_parts(pages, layout.WHOLE_PAGE)).select(
         *PAGE,
         _ref_no().alias("ref_no"),
         _item_location().alias("item_location"),
@@ -88,7 +89,7 @@ def _integer(text: str, pattern: str) -> Column:
 
 
 def _has_unreadable_amount() -> Column:
-    links = _kept_tiles()["link"]
+    links = F.col("tiles.link")
     in_box = F.array("price_box.original", "price_box.current", "price_box.saving")
     texts = F.concat(in_box, "quotes.price", links["price"], links["original"])
     return F.exists(texts, lambda text: _amount_text(text).rlike("^,+$"))
@@ -127,7 +128,7 @@ def _specifications() -> Column:
 
 
 def _description() -> Column:
-    source_lines = F.split(F.regexp_replace("description_text", "[ \t　]+", " "), "\n")
+    source_lines = F.split(F.regexp_replace("description_text", "[ \t\u3000]+", " "), "\n")
     trimmed = F.transform(
         source_lines, lambda line: F.regexp_extract(line, f"(?s){VISIBLE}(?:.*{VISIBLE})?", 0)
     )
@@ -135,7 +136,9 @@ def _description() -> Column:
 
 
 def _images() -> Column:
-    return F.expr("array_distinct(if(size(linked_photos) > 0, linked_photos, inline_photos).url)")
+    photos = "if(size(linked_photos) > 0, linked_photos, inline_photos)"
+    resolved = resolved_url("url", "photo.address")
+    return F.expr(f"array_distinct(transform({photos}, photo -> {resolved}))")
 
 
 def _quotes() -> Column:
@@ -153,9 +156,13 @@ def _quotes() -> Column:
     )
 
 
-def _kept_tiles() -> Column:
-    """The first tile that links to each address."""
-    return F.expr("filter(tiles, (t, i) -> array_position(tiles.link.url, t.link.url) = i + 1)")
+def _with_distinct_tiles(parts: DataFrame) -> DataFrame:
+    """Keep the first of the ``tiles`` for each URL, with its resolved ``url`` and ``image``."""
+    url, image = (resolved_url("url", f"t.link.{name}") for name in ("address", "image"))
+    tile = f"struct(t.link, t.tag, {url} AS url, {image} AS image)"
+    linked = F.expr(f"transform(filter(tiles, t -> t.link IS NOT NULL), t -> {tile})")
+    firsts = F.expr("filter(tiles, (t, i) -> array_position(tiles.url, t.url) = i + 1)")
+    return parts.withColumn("tiles", linked).withColumn("tiles", firsts)
 
 
 def _similar_items() -> Column:
@@ -163,9 +170,9 @@ def _similar_items() -> Column:
         link = tile["link"]
         return _struct(
             ref_no=link["ref_no"],
-            url=link["url"],
+            url=tile["url"],
             name=link["title"],
-            image=F.coalesce(link["image"], "url"),
+            image=tile["image"],
             condition=link["condition"],
             price=_amount(link["price"]),
             original_price=_amount(link["original"]),
@@ -174,7 +181,7 @@ def _similar_items() -> Column:
             tag=tile["tag"],
         )
 
-    return F.transform(_kept_tiles(), item)
+    return F.transform("tiles", item)
 
 
 def _review(entry: Column) -> Column:
@@ -261,7 +268,7 @@ def extract_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items recommended on each detail page, once per address, in order."""
-    items = _read_parts(spark, data_dir, layout.SIMILAR_ITEMS).select(
+    items = _with_distinct_tiles(_read_parts(spark, data_dir, layout.SIMILAR_ITEMS)).select(
         *PAGE, F.posexplode(_similar_items()).alias("pos", "item")
     )
     return items.selectExpr(

@@ -4,16 +4,7 @@ This is the only module to change when the site's markup changes. Each constant
 fields for ``select_from_html``.
 """
 
-from listinglake.functions.markup import (
-    Element,
-    address,
-    attribute,
-    count,
-    each,
-    first,
-    lines,
-    text,
-)
+from listinglake.functions.markup import Element, attribute, count, each, first, lines, text
 
 REF_NO_INPUT = "data[parts_list][1][ref_no]"
 LOCATION_LABEL = "item location"
@@ -71,12 +62,12 @@ IMAGES = {
         Element("ul", "fn-thumbnails"),
         Element("li", "thumb", child=True),
         Element("a", attribute="data-lightbox", equals="item-image", child=True),
-        url=address("href"),
+        address=attribute("href"),
     ),
     "inline_photos": each(
         Element("li", "thumb"),
         Element("img", attribute="data-originalimage", child=True),
-        url=address("data-originalimage"),
+        address=attribute("data-originalimage"),
     ),
 }
 
@@ -104,9 +95,9 @@ SIMILAR_ITEMS = {
         link=first(
             Element("a", "fn-image-resize-image-wrapper"),
             ref_no=attribute("data-ref"),
-            url=address("href"),
+            address=attribute("href"),
             title=text(Element("h2")),
-            image=address("src", Element("img", attribute="src")),
+            image=attribute("src", Element("img", attribute="src")),
             condition=text(Element("span", "text-used-gray")),
             price=text(Element("span", "tile-price")),
             original=text(Element("del", "is-off-price")),

@@ -20,8 +20,9 @@ from listinglake.ingest.bronze import BRONZE_TABLE, stored_records
 from listinglake.operators.grouping import as_lookup, first_per_key
 from listinglake.schemas import LONG, MONEY, SILVER, SNAPSHOT, TEXT, owner_column, struct
 from listinglake.session import side_by_side
+from listinglake.sources.literals import small_frame
 from listinglake.sources.storage import checkpoint
-from listinglake.sources.tables import small_frame, spread
+from listinglake.sources.tables import spread
 from listinglake.sources.warehouse import Warehouse
 
 # The marketplace's specification keys and the columns of silver_parts that they fill.
@@ -190,8 +191,13 @@ def promote_bronze(
 
 
 def rebuild_date(warehouse: Warehouse, day: date) -> dict[str, int]:
-    """Replace one scrape date of every silver table with what bronze holds for that date."""
+    """Replace one scrape date of every silver table with what bronze holds for that date.
+
+    A date of which bronze holds nothing is left alone, as silver may then be the only copy.
+    """
     batch = screen_records(warehouse, stored_records(warehouse.history(BRONZE_TABLE).read([day])))
+    if not batch.size:
+        return dict.fromkeys(SILVER, 0)
 
     def replace(table: str) -> int:
         rows = SILVER_TABLES[table].unseen_rows(batch.records, None)

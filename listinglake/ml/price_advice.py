@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from listinglake.graph.recommendations import links_within_category
 from listinglake.ml.anomalies import PRICE_GAP, fit_normal_offers, offer_inputs
 from listinglake.schemas import DOUBLE, LONG, MONEY, TEXT, struct
+from listinglake.sources.literals import small_frame
 from listinglake.sources.storage import checkpoint, stage
-from listinglake.sources.tables import read_tables, small_frame
+from listinglake.sources.tables import read_tables
 
 # The fair price weighs as much in the market price as this many rivals.
 FAIR_PRICE_WEIGHT = 4

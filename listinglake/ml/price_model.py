@@ -16,8 +16,9 @@ from listinglake.operators.quantiles import medians
 from listinglake.schemas import DATE, DOUBLE, FLAG, LONG, SNAPSHOT, struct
 from listinglake.session import side_by_side
 from listinglake.snapshots import priced, with_prices
+from listinglake.sources.literals import small_frame
 from listinglake.sources.storage import checkpoint, fresh_location
-from listinglake.sources.tables import read_tables, small_frame
+from listinglake.sources.tables import read_tables
 
 LOG_PRICE = "ln(current_price)"
 PRICE_ERROR = f"abs(prediction - {LOG_PRICE})"

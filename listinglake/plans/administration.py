@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from listinglake.schemas import LONG, TABLES, TEXT, struct
 from listinglake.session import side_by_side
 from listinglake.sources.history_table import Layout
-from listinglake.sources.tables import read_table, small_frame
+from listinglake.sources.literals import small_frame
+from listinglake.sources.tables import read_table
 from listinglake.sources.warehouse import HISTORY_TABLES, Warehouse
 
 QUOTES_BY_MAKE = """

@@ -17,8 +17,9 @@ from listinglake.ingest.extraction import screen_pages
 from listinglake.ingest.silver import promote, promote_bronze
 from listinglake.plans.run_log import logged
 from listinglake.schemas import GOLD, INT, LONG, SILVER, SNAPSHOT, TEXT, owner_column, struct
+from listinglake.sources.literals import small_frame
 from listinglake.sources.storage import stage, stage_measured
-from listinglake.sources.tables import read_tables, small_frame, spread
+from listinglake.sources.tables import read_tables, spread
 from listinglake.sources.warehouse import LAYER_OF, Warehouse
 
 CHILD_COUNTS = {

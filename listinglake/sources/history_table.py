@@ -49,12 +49,12 @@ class Layout(NamedTuple):
 
 @dataclass(frozen=True)
 class HistoryTable:
-    """The table in ``folder``, after the rows of the files it ``inherits`` and never changes."""
+    """The table in ``folder``, which may start with ``inherited`` rows stored elsewhere."""
 
     folder: StoragePath
     schema: StructType
     owner: str
-    inherits: str | None = None
+    inherited: DataFrame | None = None
 
     def read(self, dates: Collection[date] | None = None, after_id: int | None = None) -> DataFrame:
         """All rows, or those of some scrape dates, or those loaded after an id."""
@@ -130,9 +130,8 @@ class HistoryTable:
             # The old folders of a replaced date may be unreadable, so they are not even opened.
             live = _live_rebuild(rebuilds, "period")
             rows = rows.where(f"length(period) = {MONTH_TEXT} OR rebuild = {live}")
-        if self.inherits:
-            earlier = spark.read.schema(self.schema).parquet(self.inherits)
-            rows = rows.union(earlier.selectExpr("*", *(INHERITED[name] for name in hidden.names)))
+        if self.inherited is not None:
+            rows = rows.union(self.inherited.selectExpr("*", *map(INHERITED.get, hidden.names)))
         if rebuilds:
             rows = rows.where(f"rebuild = {_live_rebuild(rebuilds)}")
         return rows

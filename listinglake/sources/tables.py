@@ -1,26 +1,15 @@
-"""Reading the input tables: one ``<name>.parquet`` file or folder each in a data folder."""
+"""Reading the tables of a data folder: a warehouse's own, or ``<name>.parquet`` beside them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from listinglake.schemas import TABLES
-from listinglake.session import configure
-
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where the input table ``name`` lies."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+from listinglake.sources.warehouse import Warehouse
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema, so that no job is spent on inferring one."""
-    return configure(spark).read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """A table with its declared schema, so that no job is spent on inferring one."""
+    return Warehouse(spark, data_dir).find(name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -35,9 +24,3 @@ def spread(scanned: DataFrame) -> DataFrame:
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     return scanned if scanned.rdd.getNumPartitions() >= cores else scanned.repartition(cores)
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A few rows, such as a run's counts, as a DataFrame that needs no Python worker to read."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

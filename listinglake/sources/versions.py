@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from listinglake.operators.grouping import latest_per_key
+from listinglake.sources.literals import small_frame
 from listinglake.sources.storage import StoragePath, write_parquet
-from listinglake.sources.tables import small_frame
 
 MARKER = "_COMMITTED"
 WHOLE, CHANGES = "whole", "changes"

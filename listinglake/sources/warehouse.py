@@ -17,7 +17,6 @@ from listinglake.schemas import BRONZE, GOLD, QUARANTINE, SILVER, TABLES, owner_
 from listinglake.session import configure, side_by_side
 from listinglake.sources.history_table import HistoryTable
 from listinglake.sources.storage import StoragePath, fresh_location, write_parquet
-from listinglake.sources.tables import table_path
 from listinglake.sources.versions import VersionedTable
 
 LAYERS = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
@@ -48,11 +47,11 @@ class Warehouse:
         the same for any amount of history. All new rows go under its own location.
         """
         warehouse = cls(spark, location)
-        warehouse.create_tables({table: table_path(data_dir, table) for table in tables})
+        warehouse.create_tables(dict.fromkeys(tables, str(data_dir)))
         return warehouse
 
     def create_tables(self, inherited: Mapping[str, str] | None = None) -> None:
-        """Declare the tables that are missing; ``inherited`` maps some to files they start with."""
+        """Declare the tables that are missing; ``inherited`` gives some a data folder to copy."""
 
         def declare(table: str) -> None:
             descriptor = self._folder(table) / DESCRIPTOR
@@ -72,10 +71,17 @@ class Warehouse:
         """All rows of a table of any layer."""
         return (self.report(table) if table in GOLD else self.history(table)).read()
 
+    def find(self, table: str) -> DataFrame:
+        """The warehouse's table of that name, or else ``<table>.parquet`` at its location."""
+        if table in LAYER_OF and (self._folder(table) / DESCRIPTOR).exists():
+            return self.read(table)
+        return self.spark.read.schema(TABLES[table]).parquet(f"{self.location}/{table}.parquet")
+
     def history(self, table: str) -> HistoryTable:
         """The bronze or silver ``table``."""
-        inherits = self._describe(table)["inherits"]
-        return HistoryTable(self._folder(table), TABLES[table], owner_column(table), inherits)
+        origin = self._describe(table)["inherits"]
+        inherited = Warehouse(self.spark, origin).find(table) if origin else None
+        return HistoryTable(self._folder(table), TABLES[table], owner_column(table), inherited)
 
     def report(self, table: str) -> VersionedTable:
         """The gold report ``table``."""

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from listinglake.operators.grouping import top_per_key
 from listinglake.schemas import DOUBLE, TEXT, struct
 from listinglake.session import ship_with_jobs
+from listinglake.sources.literals import small_frame
 from listinglake.sources.storage import checkpoint, checkpoint_measured
-from listinglake.sources.tables import read_table, small_frame
+from listinglake.sources.tables import read_table
 from listinglake.text.documents import documents, tf_idf
 from listinglake.text.vectors import Block, best_documents, dense_blocks, entries
 

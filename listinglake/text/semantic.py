@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from listinglake.schemas import DOUBLE, INT, LONG, TEXT, struct
 from listinglake.session import ship_with_jobs
-from listinglake.sources.tables import read_tables, small_frame
+from listinglake.sources.literals import small_frame
+from listinglake.sources.tables import read_tables
 from listinglake.text.documents import documents, keyword_tokens, tf_idf
 from listinglake.text.search import RESULTS_PER_SEARCH
 from listinglake.text.vectors import Block, best_documents, dense_blocks

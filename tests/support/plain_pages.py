@@ -143,7 +143,7 @@ class DetailPage:
 
     def description(self):
         raw = self.root.one("div~item-description div~description-text").raw("\n")
-        lines = map(str.strip, re.sub("[ \t　]+", " ", raw).split("\n"))
+        lines = map(str.strip, re.sub("[ \t\u3000]+", " ", raw).split("\n"))
         return "\n".join(filter(None, lines)) or None
 
     def images(self):

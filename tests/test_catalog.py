@@ -8,7 +8,8 @@ import pytest
 from listinglake.catalog import current, detail, saved_searches, search
 from listinglake.catalog.search import CatalogRequest
 from listinglake.schemas import SILVER, TEXT, owner_column, struct
-from listinglake.sources.tables import read_table, read_tables, small_frame
+from listinglake.sources.literals import small_frame
+from listinglake.sources.tables import read_table, read_tables
 from tests.support.frames import assert_same_rows, at, dicts, table
 
 

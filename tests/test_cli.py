@@ -6,10 +6,10 @@ import pytest
 
 from listinglake.cli import main
 from listinglake.jobs import find_jobs
+from listinglake.sources.warehouse import Warehouse
 
 
-@pytest.mark.usefixtures("spark")
-def test_a_load_signals_failure_and_success(tiny_dir, location, capsys):
+def test_a_load_signals_failure_and_success(spark, tiny_dir, location, capsys):
     load = ["load", "--warehouse", location, "--data", tiny_dir, "--page-limit", "1"]
     assert main(load) == 1
     assert main([*load, "--create-tables"]) == 0
@@ -19,6 +19,7 @@ def test_a_load_signals_failure_and_success(tiny_dir, location, capsys):
     assert loaded > 0 and f"n={loaded}|" in capsys.readouterr().out
     assert main(["stage", "silver", "--warehouse", location, "--data", tiny_dir]) == 0
     assert json.loads(capsys.readouterr().out)["silver"]["silver_parts"] == 0
+    assert find_jobs()["catalog_summaries"](spark, location).count() == loaded
     with pytest.raises(SystemExit):
         main([*load, "--mode", "tle"])
 
@@ -30,6 +31,14 @@ def test_a_job_writes_its_result_but_never_over_an_earlier_one(spark, tiny_dir,
     assert spark.read.parquet(location).count() == expected.count()
 
 
+def test_a_date_is_rebuilt_from_bronze(spark, tiny_dir, capsys):
+    warehouse = Warehouse.copy_of(spark, tiny_dir, ["bronze_listings"])
+    day = warehouse.scalar("SELECT mode(to_date(scraped_at)) FROM bronze_listings")
+    assert main(["rebuild", day.isoformat(), "--warehouse", warehouse.location]) == 0
+    rebuilt = json.loads(capsys.readouterr().out)["silver_parts"]
+    assert rebuilt == warehouse.read("silver_parts").count() > 0
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     lines = capsys.readouterr().out.splitlines()

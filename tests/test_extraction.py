@@ -1,17 +1,14 @@
 """Extraction from detail pages. All markup written here is made up for the tests."""
 
+from urllib.parse import urljoin
+
 import pytest
 
-from listinglake.functions.markup import (
-    Element,
-    address,
-    attribute,
-    count,
-    each,
-    select_from_html,
-    text,
-)
+from listinglake.functions.markup import Element, attribute, count, each, select_from_html, text
+from listinglake.functions.urls import resolved_url
 from listinglake.ingest import extraction
+from listinglake.schemas import TEXT, struct
+from listinglake.sources.literals import small_frame
 from listinglake.sources.tables import read_table
 from tests.support.frames import assert_same_rows, at, dicts, pick, stored, table, without
 from tests.support.plain_pages import distinct_pages
@@ -90,7 +87,7 @@ def test_whole_records_agree_with_a_plain_parser(spark, data_dir):
 
 
 def test_failed_blank_and_unreadable_pages_get_a_reason(spark):
-    records = extract(spark, None, " \n　", price_box("Sale, $5"), price_box("ASK"), "notice")
+    records = extract(spark, None, " \n\u3000", price_box("Sale, $5"), price_box("ASK"), "notice")
     assert [record["reason"] is not None for record in records] == [True, True, True, False, False]
     assert records[-1]["specifications"] == {} and records[-1]["reviews"] is None
 
@@ -118,11 +115,11 @@ def test_specifications_with_omitted_end_tags_and_repeated_keys(spark):
 
 
 def test_description_keeps_lines_and_inner_no_break_spaces(spark):
-    body = "&nbsp;a　\tb<BR><br/> c&nbsp;d <i>e</i>\r\n\n" + "long " * 20_000 + "end"
+    body = "&nbsp;a\u3000\tb<BR><br/> c&nbsp;d <i>e</i>\r\n\n" + "long " * 20_000 + "end"
     [record] = extract(
         spark, f'<div class="item-description"><div class="description-text">{body}</div>x</div>'
     )
-    assert record["description"] == "a b\nc d e\n" + "long " * 20_000 + "end"
+    assert record["description"] == "a b\nc\u00a0d e\n" + "long " * 20_000 + "end"
 
 
 def test_bylines_and_review_totals(spark):
@@ -157,7 +154,7 @@ def test_markup_that_only_looks_like_elements_and_odd_attributes(spark):
         items=each(Element("li"), words=text()),
         nested=count(Element("li"), Element("li")),
         title=attribute("title", Element("a")),
-        links=each(Element("a"), url=address("href")),
+        links=each(Element("a"), href=attribute("href")),
     )
     pages = table(spark, "detail_pages", [{"url": URL, "html": html}])
     assert dicts(pages.select(selection.alias("found")))[0]["found"] == {
@@ -166,5 +163,37 @@ def test_markup_that_only_looks_like_elements_and_odd_attributes(spark):
         "items": [{"words": "ab"}, {"words": "b"}, {"words": "c"}],
         "nested": 1,
         "title": "x > y",
-        "links": [{"url": f"{URL}?a=1&copy=2&b"}, {"url": "http://[bad"}],
+        "links": [{"href": "?a=1&copy=2&b"}, {"href": "http://[bad"}],
     }
+
+
+def test_addresses_resolve_as_in_the_standard_library(spark):
+    bases = ["http://a/b/c/d;p?q#f", "https://a.example", URL, "https://a/b/?x=/../y"]
+    addresses = (
+        "g:h g ./g g/ /g //g ?y g?y #s g#s g?y#s ;x . ./ .. ../ ../g ../.. ../../g ../../../../g "
+        "/./g /../g g. .g g.. ..g ./../g ./g/. g/./h g/../h g?y/../x g#s/../x https://b/.é"
+    ).split()
+    expected = {(b, a): urljoin(b, a) for b in bases for a in [*addresses, "", None]}
+    expected[URL, " /g\n"] = "https://shop.example/g"
+    expected[URL, "http://[bad"] = "http://[bad"
+    expected["/item/A1/", "../../g"] = "/g"
+    pairs = small_frame(spark, expected, struct(base=TEXT, address=TEXT))
+    found = pairs.selectExpr("*", resolved_url("base", "address")).collect()
+    assert {row[:2]: row[2] for row in found} == expected
+
+
+def test_photos_and_tiles_are_distinct_by_their_resolved_address(spark):
+    thumb = '<li class="thumb"><a data-lightbox="item-image" {}></a>'
+    tile = '<section class="entry {}"><a class="fn-image-resize-image-wrapper" {}></a></section>'
+    links = ['href="/2"', 'href="../../2"', ""]
+    inline = '<li class="thumb"><img data-originalimage="3">'
+    tiles = [tile.format("fn-dammy-entry", 'href="/9"'), *(tile.format("", link) for link in links)]
+    linked, fallback = extract(
+        spark,
+        f'<ul class="fn-thumbnails">{"".join(map(thumb.format, links))}{inline}</ul>'
+        f'<div class="item-similar-and-related-items">{"".join(tiles)}</div>',
+        inline,
+    )
+    assert linked["images"] == ["https://shop.example/2", URL] and fallback["images"] == [f"{URL}3"]
+    expected = [{"url": url, "image": URL} for url in linked["images"]]
+    assert pick(linked["similar_items"], "url", "image") == expected

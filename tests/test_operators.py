@@ -17,7 +17,7 @@ from listinglake.operators.pagerank import pagerank
 from listinglake.operators.quantiles import distribution, mean, medians, quantile
 from listinglake.operators.temporal import as_of_join, trailing
 from listinglake.schemas import LONG, TEXT, TIME, struct
-from listinglake.sources.tables import small_frame
+from listinglake.sources.literals import small_frame
 from tests.support.frames import assert_same_rows, at, dicts, plan_of
 
 EDGE = struct(a=TEXT, b=TEXT)

@@ -13,8 +13,8 @@ from listinglake.schemas import DOUBLE, LISTING, LONG, TABLES, TEXT, struct
 from listinglake.sources import history_table, json_files, versions
 from listinglake.sources.csv_files import publish_csv
 from listinglake.sources.history_table import HIGHEST_ID, Layout
+from listinglake.sources.literals import small_frame
 from listinglake.sources.storage import StoragePath, fresh_location, shared_folder
-from listinglake.sources.tables import small_frame
 from listinglake.sources.versions import VersionedTable, Versions, publish, read_published
 from listinglake.sources.warehouse import LAYER_OF, Warehouse
 from tests.support.frames import assert_same_rows, at, dicts, stored, table, write_tables
