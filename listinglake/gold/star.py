@@ -37,7 +37,6 @@ def star_tables(parts: DataFrame, prices: DataFrame, shipping: DataFrame) -> dic
     """The seven tables by name. Facts without a silver_parts row point to all-null members."""
     attributes = [name for names in MEMBERS.values() for name in names]
     described = parts.withColumn("host", F.expr(f"nullif(regexp_extract(url, r'{HOST}', 1), '')"))
-    members = described.select(*SNAPSHOT, *attributes)
     keys = {f"{name}_key": _member_key(name) for name in MEMBERS}
     keyed = described.withColumns(keys)
     unknown = {f"{name}_key": F.coalesce(f"{name}_key", _unknown_key(name)) for name in MEMBERS}
@@ -56,12 +55,13 @@ def star_tables(parts: DataFrame, prices: DataFrame, shipping: DataFrame) -> dic
     }
 
     quoted = prices.select(SNAPSHOT).union(shipping.select(SNAPSHOT))
-    orphans = quoted.join(parts, SNAPSHOT, "left_anti")
-    needed = members.unionByName(orphans, allowMissingColumns=True)
+    orphans = quoted.join(parts, SNAPSHOT, "left_anti").selectExpr(SCRAPE_DATE).distinct()
+    members = described.selectExpr(SCRAPE_DATE, *attributes)
+    needed = members.unionByName(checkpoint(orphans), allowMissingColumns=True)
     for dimension, names in MEMBERS.items():
         distinct = needed.select(names).distinct()
         tables[f"dim_{dimension}"] = distinct.select(_member_key(dimension), *names)
-    days = needed.selectExpr(SCRAPE_DATE).distinct()
+    days = needed.select("scrape_date").distinct()
     tables["dim_date"] = days.selectExpr(
         DATE_KEY,
         "scrape_date",

@@ -9,6 +9,7 @@ from tests.support.frames import at, write_tables
 from tests.support.plain_warehouse import conform, key_of
 
 REFS = ["", "É1", "b", *(f"A{n}" for n in range(27))]
+NEWCOMERS = REFS[-5:]
 MONEY = [None, *map(Decimal, "0 -5 0.01 9.50 10 10 11 19 20 20 25 49.99 9999999999.99".split())]
 CURRENCIES = [None, "", "$", "$", "€", "£", "¤"]
 PORTS = [None, "", "ST. ELVRIN'S", "Ørvane", "A, B"]
@@ -89,6 +90,7 @@ CHOICES = {
         "sort_by": [None, "price_asc", "price_desc", "views", "oldest", "newest", "VIEWS"],
         "page_no": [None, None, 1, 2, 7, 0, 2**31 - 1],
         "page_size": [None, 1, 5, 5, 100, 0, 101],
+        "keywords": [None, "", "?!", "PIÈCE two", "unheard"],
     },
 }
 
@@ -102,7 +104,8 @@ def write_awkward_tables(folder, seed):
 
     def snapshot():
         ref_no = "A0" if rng.random() < 1 / 3 else rng.choice(REFS)
-        return ref_no, at(rng.randrange(-40, 80, 2), microseconds=rng.choice([0, 0, -1, 1]))
+        debut = 64 if ref_no in NEWCOMERS else -40
+        return ref_no, at(rng.randrange(debut, 80, 2), microseconds=rng.choice([0, 0, -1, 1]))
 
     snapshots = sorted({snapshot() for _ in range(400)})
     rng.shuffle(snapshots)

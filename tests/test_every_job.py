@@ -1,9 +1,11 @@
 """What holds for all jobs: they cope with empty tables, and their plans scale."""
 
+import math
 import re
 
 import pytest
 
+from tests.support.awkward import write_awkward_tables
 from tests.support.frames import plan_of, write_tables
 from tests.support.jobs import JOBS, run_selected_jobs
 
@@ -17,6 +19,9 @@ ROWS_WITHOUT_DATA = {
     "catalog_count": 1,
     "catalog_search_page": 1,
 }
+LEARNING_JOBS = [
+    name for name, job in JOBS.items() if job.__module__.split(".")[1] in ("ml", "text")
+]
 SLOW_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 
@@ -25,6 +30,19 @@ def on_empty(request, spark, tmp_path_factory):
     return run_selected_jobs(request, spark, write_tables(tmp_path_factory.mktemp("empty")))
 
 
+@pytest.fixture(scope="module")
+def on_extremes(request, spark, tmp_path_factory):
+    data_dir = write_awkward_tables(tmp_path_factory.mktemp("extremes"), seed=11)
+    return run_selected_jobs(request, spark, data_dir)
+
+
+@pytest.mark.parametrize("name", LEARNING_JOBS)
+def test_scores_stay_finite_on_awkward_rows(on_extremes, name):
+    _, rows = on_extremes[name].result()
+    scores = [value for row in rows for value in row.values() if isinstance(value, float)]
+    assert scores and all(map(math.isfinite, scores))
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(on_empty, name, capsys):
     result, rows = on_empty[name].result()

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from listinglake.graph.recommendations import similar_item_rank
 from listinglake.operators import components, ordered
 from listinglake.operators.grouping import as_lookup, top_per_key
 from listinglake.operators.ordered import MAX, MIN, PRECEDING, SUM, WHOLE_KEY, Running
@@ -18,7 +19,7 @@ from listinglake.operators.quantiles import distribution, mean, medians, quantil
 from listinglake.operators.temporal import as_of_join, trailing
 from listinglake.schemas import LONG, TEXT, TIME, struct
 from listinglake.sources.literals import small_frame
-from tests.support.frames import assert_same_rows, at, dicts, plan_of
+from tests.support.frames import assert_same_rows, at, dicts, plan_of, stored
 
 EDGE = struct(a=TEXT, b=TEXT)
 
@@ -171,20 +172,30 @@ def test_components_of_long_chains_and_hubs_spread_over_tasks(spark, monkeypatch
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
-@pytest.mark.usefixtures("either_route")
-def test_pagerank_with_a_hub_and_dead_ends(spark):
-    rng = random.Random(9)
-    pairs = {(rng.choice([0, rng.randrange(30)]), rng.randrange(3, 40)) for _ in range(200)}
-    matrix = pd.crosstab(*map(list, zip(*pairs)))
+def dense_pagerank(pairs, iterations):
+    matrix = pd.crosstab(*map(np.array, zip(*pairs)))
     nodes = matrix.index.union(matrix.columns)
     matrix = matrix.reindex(index=nodes, columns=nodes, fill_value=0).to_numpy()
     outward, scores = matrix.sum(axis=1), np.full(len(nodes), 1 / len(nodes))
-    for _ in range(7):
+    for _ in range(iterations):
         received = (scores / np.maximum(outward, 1)) @ matrix
         scores = (0.15 + 0.85 * scores[outward == 0].sum()) / len(nodes) + 0.85 * received
-    expected = [
-        {"node": str(node), "score": score, "in_links": int(inward), "out_links": int(out)}
+    return [
+        {"node": node, "score": score, "in_links": int(inward), "out_links": int(out)}
         for node, score, inward, out in zip(nodes, scores, matrix.sum(axis=0), outward)
     ]
-    links = small_frame(spark, [(str(a), str(b)) for a, b in pairs], EDGE)
-    assert_same_rows(pagerank(links, iterations=7), expected)
+
+
+@pytest.mark.usefixtures("hot_keys")
+def test_pagerank_with_a_hub_and_dead_ends(spark):
+    rng = random.Random(9)
+    sources = [rng.choice([0, rng.randrange(30)]) for _ in range(200)]
+    pairs = {(str(source), str(rng.randrange(3, 40))) for source in sources}
+    assert_same_rows(pagerank(small_frame(spark, pairs, EDGE), 7), dense_pagerank(pairs, 7))
+
+
+def test_pagerank_of_the_recommendations(spark, data_dir):
+    shown = {(r["listing_ref_no"], r["similar_ref_no"]) for r in stored(data_dir, "silver_similar")}
+    pairs = [(source, target) for source, target in shown if target not in (None, source)]
+    ranks = similar_item_rank(spark, data_dir).withColumnRenamed("ref_no", "node")
+    assert_same_rows(ranks, dense_pagerank(pairs, 20))
