@@ -16,13 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listinglake.operators.grouping import as_lookup
+from listinglake.operators.joins import salted_join
 from listinglake.session import ship_with_jobs
-from listinglake.sources.storage import stage
+from listinglake.sources.storage import stage, stage_measured
 
 ship_with_jobs(__name__)
 
 # A task joins up this many Arrow batches at a time: a million edges at Spark's default size.
 BATCHES_AT_ONCE = 100
+EDGES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,24 +35,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     # Not checkpoints: those keep Spark's size estimate, which each self-join would square until
     # planning spends its time multiplying numbers of millions of digits.
-    links = stage(_contract_locally(edges.toDF("node", "parent").where("node <> parent")))
+    links = _contracted(edges.toDF("node", "parent").where("node <> parent"))
     while not _is_star_forest(links):
-        links = stage(_contract_locally(_small_star(stage(_large_star(links)))))
+        links = _contracted(_small_star(stage(_large_star(links))))
     roots = links.selectExpr("parent AS node", "parent").distinct()
     return links.union(roots).toDF("node", "component")
 
 
+def smallest_reachable(pairs: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of ``nodes`` numbered nodes, the smallest that a 2 by n array of edges leads to."""
+    root = np.arange(nodes)
+    while (root[pairs[0]] != root[pairs[1]]).any():
+        np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest one. Always ``node > parent``."""
-    smallest = links.groupBy(F.col("node").alias("via")).agg(F.min("parent").alias("smallest"))
-    handed = links.join(smallest, F.expr("parent = via"), "left")
+    smallest = links.groupBy("node").agg(F.min("parent")).toDF("parent", "smallest")
+    handed = salted_join(links, smallest, ["parent"], "node", "left")
     return handed.selectExpr("node", "nvl(smallest, parent) AS parent").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
-    attached = links.join(smallest, "node").selectExpr(
+    attached = links.join(as_lookup(smallest), "node").selectExpr(
         "if(parent = smallest, node, parent) AS node", "smallest AS parent"
     )
     return attached.distinct()
@@ -62,8 +75,11 @@ def _is_star_forest(links: DataFrame) -> bool:
     return degrees.where("parents > 0 AND links > 1").isEmpty()
 
 
-def _contract_locally(links: DataFrame) -> DataFrame:
-    return links.mapInArrow(_to_stars, links.schema.toNullable())
+def _contracted(links: DataFrame) -> DataFrame:
+    """Give each task a full load of edges, and let it join them up."""
+    links, stored = stage_measured(links, size=F.count("*"))
+    loads = links.coalesce(stored["size"] // EDGES_PER_TASK + 1)
+    return stage(loads.mapInArrow(_to_stars, links.schema.toNullable()))
 
 
 def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,11 +87,6 @@ def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while chunk := list(islice(batches, BATCHES_AT_ONCE)):
         ends = pa.concat_arrays([batch[side] for side in ("node", "parent") for batch in chunk])
         nodes = pc.unique(ends).sort()
-        pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[pairs[0]] != root[pairs[1]]).any():
-            np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
+        root = smallest_reachable(pc.index_in(ends, nodes).to_numpy().reshape(2, -1), len(nodes))
         members = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch({"node": nodes.take(members), "parent": nodes.take(root[members])})

@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -26,6 +27,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Listings compress well and take much work per byte, so a small batch is worth spreading.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
+    # Pages and documents vary widely in size, so a count of rows does not bound a Python batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8MB",
 }
 
 START_SETTINGS = {
@@ -81,6 +84,7 @@ def side_by_side(
     """
     with ThreadPoolExecutor(max_workers=8) as pool:
         pending = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
         }
     return {item: future.result() for item, future in pending.items()}

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# The tables that were staged inside the innermost ``staging_scope``, if there is one.
+_STAGED: ContextVar[list[StoragePath] | None] = ContextVar("staged", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -30,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_location(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for a job that was given no location to write to."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -58,7 +64,41 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result is read column by column and has a known size, so Spark
     broadcasts it in a join exactly when it is small enough and shuffles it otherwise.
     """
-    path = fresh_location(rows.sparkSession, "staged")
+    return _write_and_read(rows, _staging_path(rows.sparkSession))
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove, at the end of the block, the tables that ``stage`` wrote inside it, and only those.
+
+    No DataFrame that reads one of them may be used afterwards.
+    """
+    staged: list[StoragePath] = []
+    token = _STAGED.set(staged)
+    try:
+        yield
+    finally:
+        _STAGED.reset(token)
+        for table in staged:
+            files, path = table._resolve()
+            files.delete(path, True)
+
+
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and release the tables that it staged on the way."""
+    path = _staging_path(spark)
+    with staging_scope():
+        return _write_and_read(build(), path)
+
+
+def _staging_path(spark: SparkSession) -> str:
+    path = fresh_location(spark, "staged")
+    if (staged := _STAGED.get()) is not None:
+        staged.append(StoragePath(spark, path))
+    return path
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -93,6 +133,11 @@ class StoragePath:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
+    def uri(self) -> str:
+        """The path with its scheme and host, for readers that do not know Spark's defaults."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         files, path = self._resolve()
         return files.exists(path)
