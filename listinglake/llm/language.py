@@ -113,11 +113,11 @@ def _comparable(text: str) -> bytes:
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-        strategy=zstandard.STRATEGY_DFAST,
+        strategy=zstandard.STRATEGY_LAZY,
         window_log=20,
         hash_log=17,
         chain_log=16,
-        search_log=1,
+        search_log=3,
         min_match=4,
         write_content_size=False,
     )
