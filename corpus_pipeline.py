@@ -51,7 +51,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers such as ``<EMAIL>`` and recount ``n_chars``; null stays null."""
+    """Replace personal data by markers like ``<EMAIL>`` and recount ``n_chars``; null stays."""
     configure(spark)
     return docs.withColumn("text", redact_pii("text")).withColumn(
         "n_chars", F.length("text").cast("long")

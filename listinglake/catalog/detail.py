@@ -6,7 +6,7 @@ numbered by a skew-safe scan and stored in pages of ``LIST_PAGE_SIZE`` entries.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from listinglake.catalog.search import SUMMARY_ATTRIBUTES, displayed_price
 from listinglake.functions.money import currency_or_default
+from listinglake.operators.joins import key_selector
 from listinglake.operators.ordered import MAX, SUM, Running, find_hot_keys, numbered, scan
 from listinglake.schemas import MONEY, SILVER, SNAPSHOT, owner_column
 from listinglake.snapshots import latest_parts, with_prices
@@ -21,7 +22,12 @@ from listinglake.sources.storage import fresh_location
 from listinglake.sources.tables import read_table, read_tables
 from listinglake.sources.versions import publish
 
+# References as values, or as a frame with a ``ref_no`` column.
+Listings = Collection[str] | DataFrame
+
 LIST_PAGE_SIZE = 1_000
+# A frame of up to this many references is read first, and becomes a filter of the scans too.
+LOOKUP_REFS = 1_000
 DETAIL_ATTRIBUTES = ["url", *SUMMARY_ATTRIBUTES, "transmission", "genuine_parts_no", "description"]
 # Each list of the view with the silver table it comes from, and the column for its length.
 LISTS = {
@@ -49,7 +55,7 @@ def newest_state(parts: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def detail_view(
-    silver: Mapping[str, DataFrame], refs: DataFrame | None = None, page_size: int = LIST_PAGE_SIZE
+    silver: Mapping[str, DataFrame], refs: Listings | None = None, page_size: int = LIST_PAGE_SIZE
 ) -> DataFrame:
     """One row per listing and ``list_page``, for all listings or the ``ref_no`` in ``refs``.
 
@@ -61,7 +67,8 @@ def detail_view(
         name: rows.withColumnRenamed("listing_ref_no", "ref_no") for name, rows in silver.items()
     }
     if refs is not None:
-        tables = {name: rows.join(refs, "ref_no", "left_semi") for name, rows in tables.items()}
+        select = _selector(refs)
+        tables = {name: select(rows) for name, rows in tables.items()}
     newest = newest_state(tables["silver_parts"], tables["silver_prices"])
     heads = newest.select("ref_no", F.struct(newest.columns[1:]).alias("listing"))
     entries = _stack([_entries(name, tables[table]) for name, table in LISTS.items()])
@@ -95,6 +102,16 @@ def detail_overview(view: DataFrame) -> DataFrame:
     return first_pages.drop("price").join(sizes, "ref_no")
 
 
+def _selector(refs: Listings) -> Callable[[DataFrame], DataFrame]:
+    """Files are sorted by listing, so a scan that is given the references skips nearly all rows."""
+    if isinstance(refs, DataFrame):
+        first = refs.select("ref_no").take(LOOKUP_REFS + 1)
+        if len(first) > LOOKUP_REFS:
+            return key_selector(refs.select("ref_no").distinct())
+        refs = [row.ref_no for row in first]
+    return lambda rows: rows.where(F.col("ref_no").isin(*refs))
+
+
 def _list_order(rows: DataFrame) -> list[Column]:
     return [direction(name) for name, direction in SORTED_BY.items() if name in rows.columns]
 
@@ -150,7 +167,7 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_detail(
-    spark: SparkSession, data_dir: str, location: str | None = None, refs: DataFrame | None = None
+    spark: SparkSession, data_dir: str, location: str | None = None, refs: Listings | None = None
 ) -> DataFrame:
     """Store the detail view of every listing, or of ``refs``, and return its overview."""
     view = detail_view({name: read_table(spark, data_dir, name) for name in SILVER}, refs)

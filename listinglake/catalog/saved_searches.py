@@ -1,9 +1,12 @@
 """Answering all saved searches at once, however many there are.
 
 Testing every search against every snapshot would be a cross join. Instead the catalog is reduced to
-its distinct *profiles*, the combinations of the four searchable texts, and each search meets only
-the profiles that contain three letters of its own text, by an equi-join. The matches then return to
-the snapshots by a second equi-join, on the profile.
+its distinct *profiles*, the combinations of the four searchable texts, and the searches to their
+distinct *wordings*, the combinations of their text tests. A wording meets only the profiles that
+contain a few letters of it, by an equi-join; the one without any text needs no join at all.
+
+Searches themselves never meet the catalog to be counted. Their price bounds are sorted in among
+their wording's prices, and a running total is read off at both ends.
 """
 
 from __future__ import annotations
@@ -24,16 +27,24 @@ from listinglake.catalog.search import (
 )
 from listinglake.functions.money import is_price_drop, ratio
 from listinglake.functions.text import contains_pattern
-from listinglake.operators.ordered import find_hot_keys, numbered, previous, scan
+from listinglake.operators.grouping import as_lookup
+from listinglake.operators.joins import salted_join
+from listinglake.operators.ordered import SUM, Running, find_hot_keys, numbered, previous, scan
 from listinglake.operators.temporal import MICROSECONDS_PER_DAY
 from listinglake.schemas import DOUBLE, LONG, MONEY, SNAPSHOT, TEXT, TIME, struct
 from listinglake.snapshots import priced, with_prices
-from listinglake.sources.storage import checkpoint, fresh_location, stage
+from listinglake.sources.storage import fresh_location, stage
 from listinglake.sources.tables import read_tables
 from listinglake.sources.versions import VersionedTable
 
 SEARCHED_COLUMNS = list(dict.fromkeys(TEXT_FILTERS.values()))
 PROFILE = f"struct({', '.join(SEARCHED_COLUMNS)}) AS profile"
+BOUNDS = ["min_price", "max_price"]
+WITHIN_BOUNDS = (
+    "(min_price IS NULL OR current_price >= min_price) "
+    "AND (max_price IS NULL OR current_price <= max_price)"
+)
+ANCHOR_LENGTHS = (3, 2, 1)
 ALERT = struct(
     search_id=LONG,
     ref_no=TEXT,
@@ -52,37 +63,59 @@ def checked_searches(searches: DataFrame) -> DataFrame:
     return filled.withColumn("refused", F.expr(f"{refused} IS TRUE"))
 
 
-def matched_profiles(searches: DataFrame, parts: DataFrame) -> DataFrame:
-    """A row for each accepted search and each profile in ``parts`` that passes its text tests."""
+def accepted_searches(searches: DataFrame) -> DataFrame:
+    """The searches to answer, stored, with their texts as LIKE patterns and a known ``sort_by``.
+
+    ``wording`` is a digest of the patterns, and ``view`` of all that decides the list of matches.
+    """
     patterns = {name: contains_pattern(F.col(name)) for name in TEXT_FILTERS}
-    accepted = checked_searches(searches).where("NOT refused").withColumns(patterns)
-    anchored = accepted.withColumn("anchor", _search_anchor())
-    profiles = parts.selectExpr(PROFILE).distinct()
+    sort = F.when(F.col("sort_by").isin(*SORT_KEYS), F.col("sort_by")).otherwise(DEFAULT_SORT)
+    accepted = checked_searches(searches).where("NOT refused").drop("refused", "keywords")
+    return stage(
+        accepted.withColumns({**patterns, "sort_by": sort})
+        .withColumn("wording", _digest(*TEXT_FILTERS))
+        .withColumn("view", _digest("wording", "sort_by", *BOUNDS))
+    )
+
+
+def matched_profiles(accepted: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``(wording, profile)`` for each of the distinct, stored ``profiles`` that it matches."""
+    wordings = accepted.select("wording", *TEXT_FILTERS).distinct()
+    anchored = wordings.withColumn("anchor", _wording_anchor())
     lowered = profiles.selectExpr("*", *(f"lower(profile.{c}) AS _{c}" for c in SEARCHED_COLUMNS))
     indexed = lowered.withColumn("anchor", F.explode(_profile_anchors()))
     passes = " AND ".join(f"({f} IS NULL OR _{c} LIKE {f})" for f, c in TEXT_FILTERS.items())
-    kept = ["search_id", "profile", "min_price", "max_price", "sort_by", "page_no", "page_size"]
-    return stage(indexed.join(anchored, "anchor").where(passes).select(kept))
-
-
-def match_rows(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Pair rows that have a ``profile`` and a ``current_price`` with the searches they match."""
-    return rows.join(profiles, "profile").where(
-        "(min_price IS NULL OR current_price >= min_price) "
-        "AND (max_price IS NULL OR current_price <= max_price)"
+    tested = salted_join(indexed, anchored, ["anchor"], "profile").where(passes)
+    no_text = profiles.withColumns(dict.fromkeys(TEXT_FILTERS, F.lit(None).cast("string")))
+    untested = no_text.select(_digest(*TEXT_FILTERS), "profile")
+    return stage(tested.select("wording", "profile").union(untested))
+
+
+def counts_within_bounds(prices: DataFrame, views: DataFrame, keys: list[str]) -> DataFrame:
+    """For each row of ``views``, the ``total`` count of its keys' ``prices`` within its bounds."""
+    # A missing price sorts first, and any bound at all starts after it.
+    missing, lowest = "double('-inf')", "-1e300"
+    lower = f"nvl(min_price, if(max_price IS NULL, {missing}, {lowest}))"
+    ends = f"stack(2, {lower}, -1, nvl(max_price, double('inf')), 1) AS (amount, side)"
+    amounts = f"nvl(double(current_price), {missing}) AS amount"
+    events = prices.selectExpr(*keys, amounts, "0 AS side", "count").unionByName(
+        views.selectExpr(*keys, "view", ends, "0L AS count"), allowMissingColumns=True
     )
+    summed = scan(events, keys, ["amount", "side", "view"], {"so_far": Running(SUM, "count")})
+    bounded = summed.where("side <> 0").groupBy(*keys, "view")
+    return bounded.agg(F.expr("greatest(sum(side * so_far), 0) AS total"))
 
 
 def search_counts(searches: DataFrame, parts: DataFrame, prices: DataFrame) -> DataFrame:
     """Per search: whether it is refused, and otherwise its number of matches and of pages."""
+    accepted, profiles = accepted_searches(searches), _profile_sizes(parts)
     offers = with_prices(parts, prices).selectExpr(PROFILE, "current_price")
-    matches = match_rows(offers.groupBy(offers.columns).count(), matched_profiles(searches, parts))
-    totals = matches.groupBy("search_id").agg(F.sum("count").alias("matches"))
-    return (
-        checked_searches(searches)
-        .join(totals, "search_id", "left")
-        .withColumn("total", F.expr("if(refused, NULL, nvl(matches, 0))"))
-        .select("search_id", "refused", "total", page_count("nullif(page_size, 0)").alias("pages"))
+    histogram = _per_wording(offers, matched_profiles(accepted, profiles), ["profile"], profiles)
+    views = accepted.select("wording", "view", *BOUNDS).distinct()
+    totals = counts_within_bounds(histogram, views, ["wording"]).select("view", "total")
+    answered = accepted.select("search_id", "view").join(as_lookup(totals), "view")
+    return checked_searches(searches).join(answered, "search_id", "left").select(
+        "search_id", "refused", "total", page_count("nullif(page_size, 0)").alias("pages")
     )
 
 
@@ -91,47 +124,70 @@ def search_pages(
 ) -> DataFrame:
     """The requested page of every accepted search, ``pos`` being the place in its whole order.
 
-    A first pass only counts each search's matches in coarse bands of its sort key. The second
-    sorts just the bands that its page reaches into, so a deep page costs no more than the first.
+    Matches are only counted, in narrow bands of each sort key. Just the bands that some page
+    reaches into are then listed and sorted, so a deep page costs no more than the first.
     """
-    catalog = with_prices(parts, prices).selectExpr(
-        *SNAPSHOT,
-        PROFILE,
-        "people_viewing",
-        *(f"nvl({key}, {NULLS_LAST}) AS {sort}" for sort, key in SORT_KEYS.items()),
-        "double(current_price) AS current_price",
-    )
-    chosen = " ".join(f"WHEN '{sort}' THEN {sort}" for sort in SORT_KEYS)
-    matches = (
-        match_rows(catalog, matched_profiles(searches, parts))
-        .withColumn("sort_key", F.expr(f"CASE sort_by {chosen} ELSE {DEFAULT_SORT} END"))
-        .withColumn("band", _sort_band())
-    )
-    so_far = F.sum("count").over(Window.partitionBy("search_id").orderBy("band"))
-    bands = (
-        matches.groupBy("search_id", "page_no", "page_size", "band")
-        .count()
-        .withColumn("earlier", so_far - F.col("count"))
-        .withColumn("page_end", F.expr("bigint(page_no) * page_size"))
-        .where("earlier < page_end AND earlier + count > page_end - page_size")
-        .select("search_id", "band", "earlier", "page_end")
-    )
+    accepted, profiles = accepted_searches(searches), _profile_sizes(parts)
+    matched = matched_profiles(accepted, profiles)
+    stacked = ", ".join(f"'{sort}', nvl({key}, {NULLS_LAST})" for sort, key in SORT_KEYS.items())
     shown = [*SNAPSHOT, "title", "people_viewing", "current_price"]
-    candidates = (
-        matches.withColumn("title", F.col("profile.title"))
-        .join(stage(bands), ["search_id", "band"])
-        .select(*bands.columns, "page_size", "sort_key", *shown)
+    catalog = (
+        stage(with_prices(parts, prices).selectExpr(*shown, PROFILE))
+        .selectExpr("*", f"stack({len(SORT_KEYS)}, {stacked}) AS (sort_by, sort_key)")
+        .withColumn("band", _sort_band())
     )
+    cell = ["wording", "sort_by", "band"]
+    sorts = matched.join(as_lookup(accepted.select("wording", "sort_by").distinct()), "wording")
+    offers = catalog.select("profile", "sort_by", "band", "current_price")
+    histogram = stage(_per_wording(offers, sorts, ["profile", "sort_by"]))
+    reached = stage(_reached_bands(accepted, histogram, cell))
+
+    wanted = matched.join(as_lookup(reached.select(cell).distinct()), "wording")
+    in_bands = stage(catalog.join(wanted, ["profile", "sort_by", "band"]).drop("profile"))
+    candidates = salted_join(in_bands, reached, cell, "ref_no, scraped_at").where(WITHIN_BOUNDS)
+    in_order = numbered(candidates, ["view", "band"], ORDER)
+    placed = in_order.withColumn("pos", F.expr("pos + earlier"))
+    places = "explode(sequence((page_no - 1L) * page_size + 1, bigint(page_no) * page_size)) AS pos"
     pages = stage(
-        numbered(candidates, ["search_id", "band"], ORDER)
-        .withColumn("pos", F.expr("pos + earlier"))
-        .where("pos > page_end - page_size AND pos <= page_end")
+        placed.join(accepted.selectExpr("search_id", "view", places), ["view", "pos"])
         .select("search_id", "pos", *shown)
+        .withColumn("current_price", F.col("current_price").cast("double"))
     )
     pictured = with_first_image(pages, images.join(pages, SNAPSHOT, "left_semi"))
     return pictured.select(*pages.columns, "image")
 
 
+def _profile_sizes(rows: DataFrame) -> DataFrame:
+    return stage(rows.selectExpr(PROFILE).groupBy("profile").count())
+
+
+def _per_wording(
+    offers: DataFrame, matched: DataFrame, keys: list[str], sizes: DataFrame | None = None
+) -> DataFrame:
+    """The ``count`` of equal ``offers`` for each wording that matches their profile."""
+    counted = offers.groupBy(offers.columns).count()
+    counted = stage(counted) if sizes is None else counted
+    others = [name for name in offers.columns if name != "profile"]
+    joined = salted_join(counted, matched, keys, ", ".join(others), sizes=sizes)
+    return joined.groupBy("wording", *others).agg(F.sum("count").alias("count"))
+
+
+def _reached_bands(accepted: DataFrame, histogram: DataFrame, cell: list[str]) -> DataFrame:
+    """Each view's bands that a requested page reaches into, with the matches ``earlier``."""
+    page = F.expr("struct((page_no - 1L) * page_size AS after, bigint(page_no) * page_size AS end)")
+    views = accepted.select("view", "wording", "sort_by", *BOUNDS).distinct()
+    banded = views.join(as_lookup(histogram.select(cell).distinct()), ["wording", "sort_by"])
+    so_far = F.sum("total").over(Window.partitionBy("view").orderBy("band"))
+    bands = counts_within_bounds(histogram, banded, cell).where("total > 0")
+    return (
+        bands.withColumn("earlier", so_far - F.col("total"))
+        .join(accepted.select("view", *BOUNDS, page.alias("page")).distinct(), "view")
+        .where("earlier < page.end AND earlier + total > page.after")
+        .select("view", *cell, *BOUNDS, "earlier")
+        .distinct()
+    )
+
+
 def price_drops(prices: DataFrame) -> DataFrame:
     """The snapshots whose price is clearly below the listing's preceding real price."""
     history = priced(prices).select(*SNAPSHOT, "current_price")
@@ -147,10 +203,17 @@ def price_drops(prices: DataFrame) -> DataFrame:
 
 def drop_alerts(searches: DataFrame, parts: DataFrame, prices: DataFrame) -> DataFrame:
     """One alert for each price drop and each accepted search that its snapshot matches."""
-    drops = checkpoint(
-        price_drops(prices).join(parts.select(*SNAPSHOT, *SEARCHED_COLUMNS), SNAPSHOT)
-    )
-    alerts = match_rows(drops.selectExpr("*", PROFILE), matched_profiles(searches, drops))
+    accepted = accepted_searches(searches)
+    drops = stage(price_drops(prices).join(parts.select(*SNAPSHOT, *SEARCHED_COLUMNS), SNAPSHOT))
+    profiles, snapshot = _profile_sizes(drops), ", ".join(SNAPSHOT)
+    # A drop meets only the searches whose bounds reach into the same doubling of prices.
+    octave = "floor(log2(least({}, 1e10) + 1))".format
+    placed = drops.selectExpr(*ALERT.names[1:], PROFILE, f"{octave('current_price')} AS octave")
+    matched = matched_profiles(accepted, profiles)
+    worded = stage(salted_join(placed, matched, ["profile"], snapshot, sizes=profiles))
+    octaves = f"explode(sequence({octave('nvl(min_price, 0)')}, {octave('max_price')})) AS octave"
+    listening = accepted.selectExpr("search_id", "wording", *BOUNDS, octaves)
+    alerts = salted_join(worded, listening, ["wording", "octave"], snapshot).where(WITHIN_BOUNDS)
     return alerts.select(ALERT.names)
 
 
@@ -161,23 +224,35 @@ def post_alerts(alerts: DataFrame, location: str) -> DataFrame:
     return outbox.read()
 
 
-def _search_anchor() -> Column:
-    """A column's name and three letters that every match must have in it; else the empty text."""
+def _digest(*columns: str) -> Column:
+    return F.unhex(F.md5(F.to_json(F.struct(*columns))))
+
+
+def _wording_anchor() -> Column:
+    """A column's name and up to three letters that every match has in it; null without any text.
+
+    Of a pattern with nothing but wildcards, only the column's name is left.
+    """
     most_selective_first = ["model", "category", "subcategory", "make", "item_condition"]
-    anchors = (
-        rf"concat('{TEXT_FILTERS[name]}:', regexp_substr({name}, r'[^%_\\]{{3}}'))"
+    # Runs of plain letters first, then one escaped letter.
+    literals = [*(rf"([^%_\\]{{{length}}})" for length in ANCHOR_LENGTHS), r"\\(.)"]
+    anchors = [
+        f"'{TEXT_FILTERS[name]}:' || nullif(regexp_extract({name}, r'{literal}', 1), '')"
+        for literal in literals
         for name in most_selective_first
-    )
-    return F.expr(f"coalesce({', '.join(anchors)}, '')")
+    ]
+    bare = [f"nvl2({name}, '{TEXT_FILTERS[name]}:', NULL)" for name in most_selective_first]
+    return F.expr(f"coalesce({', '.join(anchors + bare)})")
 
 
 def _profile_anchors() -> Column:
-    """Every anchor that a search for this profile could have."""
-    trigrams = (
-        f"transform(regexp_extract_all(nvl(_{c}, ''), '(?s)(?=(...))', 1), t -> concat('{c}:', t))"
+    """Every anchor that a wording for this profile could have."""
+    letters = (
+        f"transform(regexp_extract_all(_{c}, '(?s)(?=(.{{{length}}}))', 1), t -> '{c}:' || t)"
         for c in SEARCHED_COLUMNS
+        for length in (*ANCHOR_LENGTHS, 0)
     )
-    return F.expr(f"array_distinct(concat(array(''), {', '.join(trigrams)}))")
+    return F.expr(f"array_distinct(flatten(array_compact(array({', '.join(letters)}))))")
 
 
 def _sort_band() -> Column:

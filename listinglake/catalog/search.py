@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +12,16 @@ from pyspark.sql.types import StructType
 from listinglake.functions.money import currency_or_default
 from listinglake.functions.text import contains_pattern
 from listinglake.operators.ordered import numbered
-from listinglake.schemas import PRICE, SNAPSHOT
+from listinglake.schemas import MONEY, PRICE, SNAPSHOT
 from listinglake.snapshots import with_prices
-from listinglake.sources.storage import checkpoint
+from listinglake.sources.storage import stage_measured
 from listinglake.sources.tables import read_tables
 
 DEFAULT_PAGE_SIZE = 20
 MAX_PAGE_SIZE = 100
 # A page that ends beyond this place is cut from a distributed numbering instead of a top-k.
 TOP_K_DEPTH = 10_000
+LARGEST_AMOUNT = 9_999_999_999.99
 
 # Each text filter and the column that it searches.
 TEXT_FILTERS = {
@@ -99,14 +101,24 @@ def filter_text(catalog: DataFrame, request: CatalogRequest) -> DataFrame:
 
 
 def filter_price(catalog: DataFrame, request: CatalogRequest) -> DataFrame:
-    """The rows within the request's bounds. Any bound, even 0, drops rows without a price."""
+    """The rows within the request's bounds. Any bound, even 0, drops rows without a price.
+
+    The bounds are rounded inwards to amounts of the column's type, so that the scan can test them.
+    """
+    price = F.col("current_price")
     if request.min_price is not None:
-        catalog = catalog.where(F.col("current_price") >= float(request.min_price))
+        reachable = F.lit(request.min_price <= LARGEST_AMOUNT)
+        catalog = catalog.where(reachable & (price >= _amount(request.min_price, ROUND_CEILING)))
     if request.max_price is not None:
-        catalog = catalog.where(F.col("current_price") <= float(request.max_price))
+        catalog = catalog.where(price <= _amount(request.max_price, ROUND_FLOOR))
     return catalog
 
 
+def _amount(bound: float, rounding: str) -> Column:
+    written = Decimal(repr(float(min(bound, LARGEST_AMOUNT))))
+    return F.lit(written.quantize(Decimal("0.01"), rounding)).cast(MONEY)
+
+
 def matching(parts: DataFrame, prices: DataFrame, request: CatalogRequest) -> DataFrame:
     """The snapshots that pass all tests of the request, with prices and their ``sort_key``."""
     matches = filter_price(with_prices(filter_text(parts, request), prices), request)
@@ -150,26 +162,30 @@ def search_page(
 ) -> DataFrame:
     """The answer to a request as one row: ``items``, ``total``, ``page``, ``page_size``, ``pages``.
 
-    A page past the end has no items and still the true total.
+    One pass over the searched columns counts the matches and stores their sort keys. All else is
+    read only for the listings on the page. A page past the end has no items and the true total.
     """
-    matches = matching(parts.select(*SNAPSHOT, *SUMMARY_ATTRIBUTES), prices, request)
+    keys, found = stage_measured(matching(parts, prices, request).select(ORDER), total=F.count("*"))
     skipped = (request.page - 1) * request.page_size
     end = skipped + request.page_size
     if end <= TOP_K_DEPTH:
-        page = matches.orderBy(ORDER).offset(skipped).limit(request.page_size)
+        chosen = keys.orderBy(ORDER).offset(skipped).limit(request.page_size)
     else:
-        page = numbered(matches, [], ORDER).where(f"pos > {skipped} AND pos <= {end}")
-    page = checkpoint(page)
-
-    # A page has at most MAX_PAGE_SIZE rows, so it may be broadcast and gathered into one list.
-    its_images = images.join(F.broadcast(page), SNAPSHOT, "left_semi")
+        chosen = numbered(keys, [], ORDER).where(f"pos > {skipped} AND pos <= {end}").drop("pos")
+
+    # A page has at most MAX_PAGE_SIZE rows, so it may be collected, broadcast and made one list.
+    rows = chosen.toArrow()
+    page = F.broadcast(parts.sparkSession.createDataFrame(rows, chosen.schema))
+    listed = F.col("ref_no").isin(rows["ref_no"].to_pylist())
+    its_prices = prices.where(listed).join(page, SNAPSHOT, "left_semi")
+    its_images = images.where(listed).join(page, SNAPSHOT, "left_semi")
+    shown = with_prices(parts.where(listed).join(page, SNAPSHOT), its_prices)
     item = F.struct("sort_key", *summary_columns())
     items = F.transform(F.array_sort(F.collect_list(item)), lambda row: row.dropFields("sort_key"))
-    total = count_matches(parts, prices, request).select("total").scalar()
     return (
-        with_first_image(page, its_images)
+        with_first_image(shown, its_images)
         .agg(items.alias("items"))
-        .withColumn("total", total)
+        .withColumn("total", F.lit(found["total"]).cast("long"))
         .selectExpr("*", f"{request.page}L AS page", f"{request.page_size} AS page_size")
         .withColumn("pages", page_count("page_size"))
     )

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 
 from listinglake.gold.reports import REPORTS, refresh_gold
 from listinglake.ingest.discovery import PAGE_LIMIT
-from listinglake.ingest.silver import rebuild_date
+from listinglake.ingest.silver import promote_bronze, rebuild_date
 from listinglake.jobs import find_jobs
+from listinglake.ml.scoring import score_records, train_models
 from listinglake.plans.loads import LOADERS, fetched_pages, run_load
 from listinglake.plans.stages import STAGES, StagedRun
 from listinglake.session import build_session
+from listinglake.sources.tables import read_tables
 from listinglake.sources.warehouse import Warehouse
 from listinglake.streaming.loads import RECORD_SOURCES, catch_up, start_load
 
@@ -60,9 +62,14 @@ def _refresh(args: argparse.Namespace) -> None:
     print(json.dumps(refresh_gold(_warehouse(args), args.report or REPORTS)))
 
 
+def _recheck(args: argparse.Namespace) -> None:
+    """Compare all of bronze with silver, and add whatever silver lacks."""
+    print(json.dumps(promote_bronze(_warehouse(args), recheck=True)))
+
+
 def _rebuild(args: argparse.Namespace) -> None:
-    """Replace one scrape date of silver with what bronze holds for it."""
-    print(json.dumps(rebuild_date(_warehouse(args), args.date)))
+    """Derive one scrape date of silver anew from bronze, keeping what bronze no longer has."""
+    print(json.dumps(rebuild_date(_warehouse(args), args.date, args.accept_loss)))
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -73,6 +80,19 @@ def _stream(args: argparse.Namespace) -> None:
         start_load(_warehouse(args), args.source, args.landing).awaitTermination()
 
 
+def _train(args: argparse.Namespace) -> None:
+    """Store new versions of the price, anomaly and recommendation models."""
+    names = ("silver_parts", "silver_prices", "silver_similar")
+    if not train_models(*read_tables(build_session(), args.data, *names), args.models):
+        raise ValueError(f"{args.data} has no priced listing to learn from.")
+
+
+def _score(args: argparse.Namespace) -> None:
+    """Score the records waiting in bronze with the newest stored models."""
+    tables = read_tables(build_session(), args.data, "bronze_listings", "silver_parts")
+    _deliver(score_records(*tables, args.models), args.output)
+
+
 def _sql(args: argparse.Namespace) -> None:
     """Run a statement on the warehouse tables."""
     _deliver(_warehouse(args).sql(args.statement, args.parameters), args.output)
@@ -107,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     shared = {
         "--warehouse": {"required": True, "help": "the folder of the warehouse"},
         "--data": {"required": True, "help": "a folder of input tables, or a warehouse"},
+        "--models": {"required": True, "help": "the folder of the stored models"},
         "--page-limit": {"type": int, "default": PAGE_LIMIT, "help": "search pages per crawl"},
         "--output": {"help": "a new folder for the whole result; else its first rows are shown"},
     }
@@ -124,11 +145,16 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--create-tables", action="store_true")
     add(_stage, "--warehouse", "--data", "--page-limit").add_argument("stage", choices=STAGES)
     add(_refresh, "--warehouse").add_argument("--report", choices=REPORTS, action="append")
-    add(_rebuild, "--warehouse").add_argument("date", type=date.fromisoformat)
+    add(_recheck, "--warehouse")
+    rebuild = add(_rebuild, "--warehouse")
+    rebuild.add_argument("date", type=date.fromisoformat)
+    rebuild.add_argument("--accept-loss", action="store_true", help="give up unreadable rows")
     stream = add(_stream, "--warehouse")
     stream.add_argument("source", choices=RECORD_SOURCES)
     stream.add_argument("--landing", required=True, help="the folder in which files arrive")
     stream.add_argument("--catch-up", action="store_true", help="load what has landed, then end")
+    add(_train, "--data", "--models")
+    add(_score, "--data", "--models", "--output")
     sql = add(_sql, "--warehouse", "--output")
     sql.add_argument("statement")
     sql.add_argument("--parameters", type=json.loads, help="values for :names, as a JSON object")

@@ -13,10 +13,11 @@ from listinglake.snapshots import latest_parts
 from listinglake.sources.tables import read_table, read_tables
 
 
-def vehicle_measures(parts: DataFrame) -> DataFrame:
-    """Each snapshot's registration year and month, kilometres and engine size."""
+def vehicle_measures(parts: DataFrame, *kept: str) -> DataFrame:
+    """Each snapshot's registration year and month, kilometres and engine size, beside ``kept``."""
     return parts.select(
         *SNAPSHOT,
+        *kept,
         vehicles.registration_year().alias("reg_year"),
         vehicles.registration_month().alias("reg_month"),
         vehicles.mileage_km().alias("mileage_km"),
@@ -44,11 +45,12 @@ def generations(parts: DataFrame) -> DataFrame:
     return codes.select(*names, generation_no, "first_year", "last_year", "listings")
 
 
-def prices_in_dollars(prices: DataFrame, rates: DataFrame) -> DataFrame:
+def prices_in_dollars(prices: DataFrame, rates: DataFrame, *kept: str) -> DataFrame:
     """Each price at the last rate published on or before its day, with its true discount.
 
     Every rate is repeated for the days until the next, which turns "the last rate before" into an
-    equi-join against a table the size of the calendar. The prices are never sorted.
+    equi-join against a table the size of the calendar. The prices are never sorted. Their columns
+    ``kept`` are passed on.
     """
     published = rates.where("usd_rate IS NOT NULL")
     next_date = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
@@ -65,6 +67,7 @@ def prices_in_dollars(prices: DataFrame, rates: DataFrame) -> DataFrame:
     )
     return converted.select(
         *SNAPSHOT,
+        *kept,
         "currency",
         "rate_date",
         "usd_rate",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +26,16 @@ def scraped_before(day: date) -> Column:
     return F.expr(f"scraped_at < TIMESTAMP'{day.isoformat()}'")
 
 
+def scraped_on(days: Collection[date]) -> Column:
+    """Whether ``scraped_at`` lies on one of ``days``, as ranges of time that reach the scan."""
+    runs = groupby(enumerate(sorted(set(days))), lambda placed: placed[1].toordinal() - placed[0])
+    ranges = [
+        f"scraped_at >= TIMESTAMP'{run[0]}' AND scraped_at < TIMESTAMP'{run[-1]}' + INTERVAL 1 DAY"
+        for run in ([day for _, day in placed] for _, placed in runs)
+    ]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def week_start() -> Column:
     """The Monday on or before ``scraped_at``."""
     return F.expr("trunc(to_date(scraped_at), 'week')")

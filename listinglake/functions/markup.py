@@ -25,17 +25,22 @@ from listinglake.session import ship_with_jobs
 
 ship_with_jobs(__name__)
 
+# A start tag up to its '>'. A quote that is never closed runs to the end of the page.
+TAG_BODY = r"""[A-Za-z][^>=]*+(?:=\s*+(?:"[^"]*+"?+|'[^']*+'?+)?+[^>=]*+)*+"""
+WHOLE_START_TAG = re.compile(f"<{TAG_BODY}>", re.ASCII)
 # A comment, a script or style with its contents, or any other tag.
 TOKEN = re.compile(
     r"(<(?:/[^>]*+>?|!--.*?(?:-->|\Z)|[!?][^>]*+>?"
     r"|(?i:script[\s/>].*?(?:</script\s*>|\Z)|style[\s/>].*?(?:</style\s*>|\Z))"
-    r"""|[A-Za-z][^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+>?))""",
+    f"|{TAG_BODY}>?))",
     re.DOTALL | re.ASCII,
 )
 TAG_NAME = re.compile(r"<(/?)(?!(?i:script|style)[\s/>])([A-Za-z][^\s/>]*)", re.ASCII)
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 # Inside an attribute, '&copy=1' belongs to an address and is no entity.
 CLOSED_ENTITY = re.compile(r"&#\w+;?|&\w+;")
+# Python refuses to read a number of thousands of digits; eight are already no character.
+LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # HTML's elements without contents, and the blocks whose start ends a paragraph.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -87,13 +92,21 @@ class Element:
         )
 
 
+def _decoded(text: str) -> str:
+    return unescape(LONG_NUMBER.sub(r"&#\1", text))
+
+
 def _read_token(steps: dict[str | None, list[Element]], token: str) -> tuple:
-    """A token's tag name, whether it is an end tag, the steps that it fits, and its attributes."""
-    tag = TAG_NAME.match(token)
+    """A token's tag name, whether it is an end tag, the steps that it fits, and its attributes.
+
+    A start tag that the end of the page cuts off is no element, as in a browser.
+    """
+    is_whole = token.startswith("</") or WHOLE_START_TAG.fullmatch(token)
+    tag = TAG_NAME.match(token) if is_whole else None
     name, is_end = (tag[2].lower(), bool(tag[1])) if tag else (None, False)
     wanted = steps.get(name, []) + steps.get(None, []) if tag and not is_end else []
     attributes = {
-        key.lower(): CLOSED_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(value))
+        key.lower(): CLOSED_ENTITY.sub(lambda entity: _decoded(entity[0]), "".join(value))
         for key, *value in reversed(ATTRIBUTE.findall(token[tag.end() : -1]) if wanted else [])
     }
     return name, is_end, [step for step in wanted if step.fits(attributes)], attributes
@@ -102,17 +115,19 @@ def _read_token(steps: dict[str | None, list[Element]], token: str) -> tuple:
 class Page:
     """A document as flat lists by token; an element is known by the number of its start tag."""
 
-    def __init__(self, html: str, url: str, read_token: Callable[[str], tuple]):
+    def __init__(self, html: str, read_token: Callable[[str], tuple]):
         pieces = TOKEN.split(html)
-        self.url, self.tokens = url, list(map(read_token, pieces[1::2]))
-        self.texts = [unescape(text) if "&" in text else text for text in pieces[2::2]]
+        self.tokens = list(map(read_token, pieces[1::2]))
+        self.texts = [_decoded(text) if "&" in text else text for text in pieces[2::2]]
         self.ends = ends = [len(self.tokens)] * (len(self.tokens) + 1)
         self.parents: dict[int, int] = {}
         self.fitting: dict[Element, list[int]] = defaultdict(list)
         self.open = open_elements = [(DOCUMENT, "")]
+        self.open_by_tag: dict[str, list[int]] = defaultdict(list)
         for token, (tag, is_end, steps, _) in enumerate(self.tokens):
             if is_end and open_elements[-1][1] == tag:
                 ends[open_elements.pop()[0]] = token
+                self.open_by_tag[tag].pop()
             elif is_end:
                 self._close({tag}, {tag, "table"} if tag in TABLE_PARTS else CELLS | {tag}, token)
             elif tag:
@@ -125,13 +140,18 @@ class Page:
                     ends[token] = token
                 else:
                     open_elements.append((token, tag))
+                    self.open_by_tag[tag].append(token)
 
     def _close(self, closed: set[str], shields: set[str], token: int) -> None:
-        for element, tag in reversed(self.open):
-            while tag in closed and self.open[-1][0] >= element:
-                self.ends[self.open.pop()[0]] = token
-            if tag in shields:
-                return
+        """End the open ``closed`` elements and all in them, as far out as the innermost shield."""
+        closing = [elements for tag in closed if (elements := self.open_by_tag[tag])]
+        shielding = (self.open_by_tag[tag] for tag in shields) if closing else ()
+        floor = max((elements[-1] for elements in shielding if elements), default=DOCUMENT)
+        for elements in closing:
+            while elements and elements[-1] >= floor:
+                element, tag = self.open.pop()
+                self.open_by_tag[tag].pop()
+                self.ends[element] = token
 
     def find(self, path: Sequence[Element], scope: int) -> list[int]:
         """The elements that ``path`` leads to from ``scope``, in document order."""
@@ -227,20 +247,30 @@ def each(*path: Element, **fields: Field) -> Field:
     )
 
 
-def select_from_html(html: Column | str, url: Column | str, **fields: Field) -> Column:
-    """A struct column of ``fields``, read in one pass over each page. Null html finds nothing."""
+def select_from_html(html: Column | str, **fields: Field) -> Column:
+    """A struct column of ``fields`` and ``error``, read in one pass over each page.
+
+    Null html finds nothing. Neither does a page that cannot be read, and ``error`` then says why.
+    """
     selection = first(**fields)
-    arrow_type, steps = to_arrow_type(selection.data_type), defaultdict(list)
+    data_type = T.StructType([*selection.data_type, T.StructField("error", T.StringType())])
+    arrow_type, steps = to_arrow_type(data_type), defaultdict(list)
     for step in {*selection.steps, *(step.holding for step in selection.steps if step.holding)}:
         steps[step.tag].append(step)
 
-    def read_pages(sources: pa.Array, urls: pa.Array) -> pa.Array:
+    def read_pages(sources: pa.Array) -> pa.Array:
         # The pages of one site repeat the same few tags, so each is taken apart only once.
         read_token = lru_cache(maxsize=4096)(partial(_read_token, steps))
-        pages = (
-            Page(source.as_py() or "", base.as_py() or "", read_token)
-            for source, base in zip(sources, urls)
-        )
-        return pa.array([selection.read(page, DOCUMENT) for page in pages], arrow_type)
+        nothing = selection.read(Page("", read_token), DOCUMENT)
+
+        def read(source: pa.Scalar) -> tuple:
+            try:
+                return *selection.read(Page(source.as_py() or "", read_token), DOCUMENT), None
+            except MemoryError:
+                raise
+            except Exception as failure:
+                return *nothing, type(failure).__name__
+
+        return pa.array(list(map(read, sources)), arrow_type)
 
-    return F.arrow_udf(read_pages, selection.data_type)(html, url)
+    return F.arrow_udf(read_pages, data_type)(html)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from listinglake.functions.dates import scrape_date
 from listinglake.functions.money import exact_mean, price_range
 from listinglake.operators.grouping import as_lookup
-from listinglake.schemas import GOLD
+from listinglake.schemas import GOLD, SILVER
 from listinglake.session import side_by_side
 from listinglake.sources.tables import read_table, read_tables
 from listinglake.sources.warehouse import Warehouse
@@ -83,6 +83,21 @@ def refresh_gold(warehouse: Warehouse, reports: Iterable[str] = tuple(REPORTS))
     return side_by_side(warehouse.spark, refresh, reports)
 
 
+def refresh_stale_gold(warehouse: Warehouse) -> dict[str, int]:
+    """Replace only the reports whose silver tables have changed since this was last called.
+
+    Their versions are noted after the refresh, so one that is interrupted is done again.
+    """
+    versions = side_by_side(warehouse.spark, lambda t: warehouse.history(t).version(), SILVER)
+    inputs = {name: " ".join(map(versions.get, tables)) for name, (_, tables) in REPORTS.items()}
+    notes = {name: warehouse.report(name).versions.folder / "_inputs" for name in REPORTS}
+    stale = [n for n, note in notes.items() if not note.exists() or note.read_text() != inputs[n]]
+    sizes = refresh_gold(warehouse, stale)
+    for name in stale:
+        notes[name].create(inputs[name], overwrite=True)
+    return sizes
+
+
 def gold_daily_price_summary(
     spark: SparkSession, data_dir: str, newest_first: bool = False
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglake.schemas import SNAPSHOT
+from listinglake.schemas import SILVER, SNAPSHOT
 from listinglake.session import side_by_side
 from listinglake.sources.storage import checkpoint, fresh_location
 from listinglake.sources.tables import read_tables
@@ -34,7 +34,11 @@ QUARTER = "trunc(scrape_date, 'quarter') AS quarter_start"
 
 
 def star_tables(parts: DataFrame, prices: DataFrame, shipping: DataFrame) -> dict[str, DataFrame]:
-    """The seven tables by name. Facts without a silver_parts row point to all-null members."""
+    """The seven tables by name. Facts without a silver_parts row point to all-null members.
+
+    Columns beyond those of silver become measures of the facts.
+    """
+    measures = [name for name in parts.columns if name not in SILVER["silver_parts"].names]
     attributes = [name for names in MEMBERS.values() for name in names]
     described = parts.withColumn("host", F.expr(f"nullif(regexp_extract(url, r'{HOST}', 1), '')"))
     keys = {f"{name}_key": _member_key(name) for name in MEMBERS}
@@ -45,7 +49,7 @@ def star_tables(parts: DataFrame, prices: DataFrame, shipping: DataFrame) -> dic
         return rows.join(keyed.select(*SNAPSHOT, *keys), SNAPSHOT, "left").withColumns(unknown)
 
     facts = {
-        "fact_listing": keyed.select("id", *SNAPSHOT, "people_viewing", *keys),
+        "fact_listing": keyed.select("id", *SNAPSHOT, "people_viewing", *measures, *keys),
         "fact_price": with_keys(prices),
         "fact_shipping": with_keys(shipping),
     }

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.functions.dates import scrape_date
-from listinglake.sources.history_table import HistoryTable, Layout
+from listinglake.session import task_count
+from listinglake.sources.history_table import HistoryTable
 from listinglake.sources.storage import stage_measured
 from listinglake.sources.warehouse import Warehouse
 
 # Up to this many rows, a batch's scrape times (8 bytes each) are broadcast to narrow a scan.
 BROADCAST_ROWS = 2_000_000
+RECORDS_PER_TASK = 10_000
 
 
 class Batch(NamedTuple):
@@ -22,8 +24,21 @@ class Batch(NamedTuple):
 
     checked: DataFrame
     size: int
+    failed: int
     dates: list[date]
-    layout: Layout
+
+    @classmethod
+    def of(cls, checked: DataFrame) -> Batch:
+        """Compute and store rows that have a ``scraped_at`` and a ``reason``."""
+        stored, found = stage_measured(
+            checked, size=F.count("*"), failed=F.count("reason"), dates=F.collect_set(scrape_date())
+        )
+        return cls(stored, **found)
+
+    @property
+    def tasks(self) -> int:
+        """The number of tasks in which to write what is made of the batch."""
+        return task_count(self.checked.sparkSession, self.size, RECORDS_PER_TASK)
 
     @property
     def records(self) -> DataFrame:
@@ -41,9 +56,7 @@ class Batch(NamedTuple):
 
 def screen(warehouse: Warehouse, checked: DataFrame, quarantine: str) -> Batch:
     """Compute ``checked`` once, and put the rows that have a ``reason`` in a quarantine table."""
-    stored, found = stage_measured(
-        checked, size=F.count("*"), failed=F.count("reason"), dates=F.collect_set(scrape_date())
-    )
-    if found["failed"]:
-        warehouse.quarantine(quarantine, stored.where("reason IS NOT NULL"))
-    return Batch(stored, found["size"], found["dates"], Layout.of(stored, found["size"]))
+    batch = Batch.of(checked)
+    if batch.failed:
+        warehouse.quarantine(quarantine, batch.checked.where("reason IS NOT NULL"))
+    return batch

@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from listinglake.functions.dates import scrape_date, scraped_on
 from listinglake.functions.markup import Element, attribute, each, first, select_from_html
 from listinglake.operators.grouping import as_lookup
+from listinglake.operators.joins import key_selector, salted_join
 from listinglake.schemas import INT, LONG, TEXT, struct
 from listinglake.sources.json_files import read_json_arrays, write_json_arrays
-from listinglake.sources.storage import fresh_location
+from listinglake.sources.storage import fresh_location, stage
 from listinglake.sources.tables import read_table, read_tables, spread
 from listinglake.sources.versions import Versions
 
 PAGE_LIMIT = 10
 SEARCH_PAGE = ["crawl_id", "page_no"]
+LINK_PLACE = "crawl_id, page_no, pos"
 QUEUE = struct(crawl_id=LONG, queue_pos=INT, page_no=INT, href=TEXT, ref_no=TEXT)
 
 # The marketplace's markup for a result row that is no advert, and for the cell with its link.
@@ -25,7 +28,7 @@ NAME_CELL = Element(None, "td-name", whole_classes=True)
 def search_results(pages: DataFrame) -> DataFrame:
     """One row per distinct page: its number of ``result_rows`` and their ``hrefs`` in order."""
     rows = each(RESULT_ROW, cell=first(NAME_CELL, href=attribute("href", Element("a"))))
-    found = pages.select(*SEARCH_PAGE, select_from_html("html", "url", rows=rows).alias("page"))
+    found = pages.select(*SEARCH_PAGE, select_from_html("html", rows=rows).alias("page"))
     return found.selectExpr(
         *SEARCH_PAGE,
         "bigint(size(page.rows)) AS result_rows",
@@ -46,7 +49,8 @@ def stored_refs(bronze: DataFrame) -> DataFrame:
 
 def unknown_links(links: DataFrame, known: DataFrame) -> DataFrame:
     """The links whose ``ref_no`` is not in ``known``, repeats included."""
-    return links.join(known, "ref_no", "left_anti").select(links.columns)
+    unknown = salted_join(stage(links), known, ["ref_no"], LINK_PLACE, "left_anti")
+    return unknown.select(links.columns)
 
 
 def crawled_pages(pages: DataFrame, known: DataFrame, page_limit: int = PAGE_LIMIT) -> DataFrame:
@@ -62,8 +66,9 @@ def crawled_pages(pages: DataFrame, known: DataFrame, page_limit: int = PAGE_LIM
         *SEARCH_PAGE, "result_rows", F.posexplode_outer("hrefs").alias("pos", "href")
     ).withColumn("ref_no", _linked_ref_no())
     new_link = "if(href IS NOT NULL AND known IS NULL, struct(pos, href, ref_no), NULL)"
+    flags = known.selectExpr("ref_no", "true AS known")
     per_page = (
-        links.join(known.selectExpr("ref_no", "true AS known"), "ref_no", "left")
+        salted_join(stage(links), flags, ["ref_no"], LINK_PLACE, "left")
         .groupBy(*SEARCH_PAGE, "result_rows")
         .agg(F.expr(f"sort_array(collect_list({new_link})) AS links"))
         .withColumn("new_links", F.expr("bigint(size(links))"))
@@ -105,8 +110,14 @@ def read_queue(spark: SparkSession, location: str) -> DataFrame:
 
 
 def queued_pages(pages: DataFrame, queue: DataFrame) -> DataFrame:
-    """The detail pages whose URL is in the queue, however often it stands there."""
-    return pages.join(as_lookup(queue.selectExpr("href AS url").distinct()), "url", "left_semi")
+    """The detail pages whose URL is in the queue, however often it stands there.
+
+    The dates of those pages are looked up first, from URLs and times alone, so that the HTML of
+    other dates is not read. That of other URLs is not shuffled.
+    """
+    queued = key_selector(queue.selectExpr("href AS url").distinct())
+    dates = queued(pages.select("url", "scraped_at")).select(scrape_date()).distinct().collect()
+    return queued(pages.where(scraped_on([day for (day,) in dates])))
 
 
 def _linked_ref_no() -> Column:

@@ -35,7 +35,7 @@ def page_parts(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     selected = pages.select(
         *PAGE,
         F.col("html").rlike(VISIBLE).alias("has_body"),
-        select_from_html("html", "url", **fields).alias("parts"),
+        select_from_html("html", **fields).alias("parts"),
     )
     return selected.dropDuplicates(PAGE).select(*PAGE, "has_body", "parts.*")
 
@@ -43,12 +43,13 @@ def page_parts(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
 def page_records(pages: DataFrame) -> DataFrame:
     """The listing record of each distinct page, with a ``reason`` if the page must be rejected.
 
-    A page fails when it was not fetched, is blank, or has a price such as 'Sale, $5' whose first
-    number cannot be read: storing that as "no price" would hide the fault.
+    A page fails when it was not fetched, is blank, cannot be parsed, or has a price such as
+    'Sale, $5' whose first number cannot be read: storing that as "no price" would hide the fault.
     """
     reason = (
         F.when(F.isnull("has_body"), "the page could not be fetched")
         .when(~F.col("has_body"), "the page is blank")
+        .when(F.isnotnull("error"), F.concat(F.lit("the page cannot be parsed: "), "error"))
         .when(_has_unreadable_amount(), "an amount on the page cannot be read")
     )
     return _with_distinct_tiles(page_parts(pages, layout.WHOLE_PAGE)).select(

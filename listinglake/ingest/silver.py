@@ -6,25 +6,32 @@ and a load that stopped between two tables is finished by the next.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listinglake.functions.dates import scraped_on
 from listinglake.functions.text import PLACEHOLDER
 from listinglake.ingest.batches import Batch, screen
 from listinglake.ingest.bronze import BRONZE_TABLE, stored_records
+from listinglake.ingest.ledger import Ledger
 from listinglake.operators.grouping import as_lookup, first_per_key
 from listinglake.schemas import LONG, MONEY, SILVER, SNAPSHOT, TEXT, owner_column, struct
 from listinglake.session import side_by_side
+from listinglake.sources.history_table import HistoryTable
 from listinglake.sources.literals import small_frame
-from listinglake.sources.storage import checkpoint
+from listinglake.sources.storage import checkpoint, stage, staging_scope
 from listinglake.sources.tables import spread
 from listinglake.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The marketplace's specification keys and the columns of silver_parts that they fill.
 SPECIFICATION_COLUMNS = {
     "Condition": "item_condition",
@@ -44,7 +51,6 @@ SPECIFICATION_COLUMNS = {
 TITLE = "specifications['Product Name']"
 # Where a row came from: its record, and its place in that record's list.
 ORIGIN = ["source_key", "pos"]
-PROMOTED_ID = "_promoted_id"
 
 
 @dataclass(frozen=True)
@@ -62,8 +68,8 @@ class SilverTable:
     elements: str | None = None
     identity: str | None = None
 
-    def rows(self, records: DataFrame) -> DataFrame:
-        """The table's rows for ``records``, with their ``ORIGIN`` in place of an id."""
+    def rows(self, records: DataFrame, *extras: str) -> DataFrame:
+        """The table's rows for ``records``, with their ``ORIGIN`` for an id, and SQL ``extras``."""
         sources = {owner_column(self.name): "ref_no", "scraped_at": "scraped_at", **self.sources}
         columns = [
             f"cast({sources.get(field.name, self.prefix + field.name)} "
@@ -72,7 +78,7 @@ class SilverTable:
             if field.name != "id"
         ]
         items = f"posexplode({self.elements}) AS (pos, item)" if self.elements else "0 AS pos"
-        return records.selectExpr("*", items).selectExpr(*ORIGIN, *columns)
+        return records.selectExpr("*", items).selectExpr(*ORIGIN, *columns, *extras)
 
     def missing_rows(self, records: DataFrame, stored: DataFrame) -> DataFrame:
         """The rows of ``records`` whose snapshot and identity are not among the ``stored``."""
@@ -155,6 +161,7 @@ def screen_records(warehouse: Warehouse, records: DataFrame) -> Batch:
     return screen(warehouse, checked, "unloadable_records")
 
 
+@staging_scope()
 def promote(
     warehouse: Warehouse, records: DataFrame, tables: Iterable[str] = tuple(SILVER)
 ) -> dict[str, int]:
@@ -166,7 +173,7 @@ def promote(
     def append(table: str) -> int:
         stored = warehouse.history(table)
         unseen = SILVER_TABLES[table].unseen_rows(batch.records, batch.overlap(stored))
-        return stored.append(unseen, ORIGIN, batch.layout)
+        return stored.append(unseen, ORIGIN, batch.tasks)
 
     return side_by_side(warehouse.spark, append, tables)
 
@@ -176,36 +183,68 @@ def promote_bronze(
 ) -> dict[str, int]:
     """Bring silver up to all of bronze, which also finishes loads that were left half done.
 
-    Once all six tables have been brought up to some bronze row, that is noted, and later calls read
-    only the rows after it. ``recheck`` compares everything again, to repair rows lost since.
+    After the first time, only new bronze rows are parsed, and those of the dates on which a silver
+    table no longer has the number of rows in the ``Ledger``. ``recheck`` compares everything.
     """
     bronze = warehouse.history(BRONZE_TABLE)
-    note, highest = bronze.folder / PROMOTED_ID, bronze.highest_id()
-    promoted = None if recheck else note.read_number()
-    if promoted == highest:
-        return dict.fromkeys(tables, 0)
-    added = promote(warehouse, stored_records(spread(bronze.read(after_id=promoted))), tables)
+    highest, ledger = bronze.highest_id(), None if recheck else Ledger.read(warehouse)
+    if ledger is None:
+        due = bronze.read()
+    else:
+        changed = ledger.changed_dates(warehouse)
+        if ledger.bronze_id == highest and not changed:
+            return dict.fromkeys(tables, 0)
+        newer = bronze.read(after_id=ledger.bronze_id)
+        due = newer.where(~scraped_on(changed)).union(bronze.read(changed))
+    added = promote(warehouse, stored_records(spread(due)), tables)
     if added.keys() == SILVER.keys():
-        note.create(str(highest), overwrite=True)
+        Ledger.write(warehouse, highest)
     return added
 
 
-def rebuild_date(warehouse: Warehouse, day: date) -> dict[str, int]:
-    """Replace one scrape date of every silver table with what bronze holds for that date.
+@staging_scope()
+def rebuild_date(warehouse: Warehouse, day: date, accept_loss: bool = False) -> dict[str, int]:
+    """Derive one scrape date of silver anew from bronze, and return its rows per table.
 
-    A date of which bronze holds nothing is left alone, as silver may then be the only copy.
+    Snapshots that bronze no longer holds are carried over as they are. Unreadable files are left
+    behind, but only if the date then has all the rows in the ``Ledger``, or with ``accept_loss``.
     """
     batch = screen_records(warehouse, stored_records(warehouse.history(BRONZE_TABLE).read([day])))
-    if not batch.size:
-        return dict.fromkeys(SILVER, 0)
+    ledger = Ledger.read(warehouse)
 
     def replace(table: str) -> int:
+        stored = warehouse.history(table)
         rows = SILVER_TABLES[table].unseen_rows(batch.records, None)
-        return warehouse.history(table).replace_date(day, rows, ORIGIN)
+        kept, is_damaged = _other_snapshots(stored, day, batch.records)
+        if is_damaged and not accept_loss:
+            noted = ledger.rows.get(table, {}).get(day.isoformat()) if ledger else None
+            if noted is None or kept.count() + rows.count() < noted:
+                raise ValueError(
+                    f"{table} has unreadable files for {day} whose rows bronze may not hold. "
+                    "Restore the files, or accept the loss."
+                )
+        return stored.replace_date(day, rows, ORIGIN, kept)
 
     return side_by_side(warehouse.spark, replace, SILVER)
 
 
+def _other_snapshots(table: HistoryTable, day: date, records: DataFrame) -> tuple[DataFrame, bool]:
+    """The readable rows of a date that belong to none of ``records``, and whether any were not."""
+    derived = as_lookup(records.selectExpr(f"ref_no AS {table.owner}", "scraped_at").distinct())
+
+    def others(skip_damaged: bool) -> DataFrame:
+        rows = table.read([day], skip_damaged=skip_damaged)
+        return stage(rows.join(derived, derived.columns, "left_anti"))
+
+    try:
+        return others(skip_damaged=False), False
+    except Py4JJavaError as failure:
+        if "FAILED_READ_FILE" not in str(failure):
+            raise
+        log.warning("%s has unreadable files for %s.", table.folder.name, day)
+        return others(skip_damaged=True), True
+
+
 def _promote_table(
     spark: SparkSession, data_dir: str, location: str | None, table: str
 ) -> DataFrame:
@@ -213,7 +252,7 @@ def _promote_table(
     batch = screen_records(warehouse, stored_records(spread(warehouse.read(BRONZE_TABLE))))
     stored = warehouse.history(table)
     added = checkpoint(SILVER_TABLES[table].unseen_rows(batch.records, batch.overlap(stored)))
-    stored.append(added, ORIGIN, batch.layout)
+    stored.append(added, ORIGIN, batch.tasks)
     return added
 
 

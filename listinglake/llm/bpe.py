@@ -62,7 +62,7 @@ class BytePairCodec:
 def safe_pieces(text: str, characters: int = PIECE_CHARACTERS) -> Iterator[str]:
     """Cut a text at the first safe boundary after every so many ``characters``."""
     start = 0
-    while start + characters < len(text) and (cut := SAFE_BOUNDARY.search(text, start + characters)):
+    while cut := SAFE_BOUNDARY.search(text, start + characters):
         yield text[start : cut.start()]
         start = cut.start()
     yield text[start:]

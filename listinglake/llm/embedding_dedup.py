@@ -154,12 +154,13 @@ def _neighbours(members: DataFrame, threshold: float) -> DataFrame:
     blocks = stage(_blocks(members, threshold))
     totals = stage(
         blocks.groupBy("component", "length").agg(
-            F.sum(F.when(F.col("core"), F.col("rows"))).alias("core_rows"), F.count("*").alias("count")
+            F.expr("sum(if(core, rows, 0)) AS core_rows"), F.count("*").alias("count")
         )
     )
 
     def joined(left: DataFrame, right: DataFrame) -> DataFrame:
-        return salted_join(left, right, ["component", "length"], "block", sizes=totals, slice_rows=2)
+        group = ["component", "length"]
+        return salted_join(left, right, group, "block", sizes=totals, slice_rows=2)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,7 +1,7 @@
 """Language identification by compression.
 
 A language's model is a sample of its text, used as a Zstandard raw-content dictionary. A text is
-compressed with each dictionary and belongs to the language that makes it smallest. If the runner-up,
+compressed with each dictionary and belongs to the language that makes it smallest. If the second,
 or compression without any dictionary, does nearly as well, the text is rejected.
 """
 

@@ -85,7 +85,7 @@ class MinHash:
 
 
 def posterior_at_least(rate: float, n: int) -> list[float]:
-    """For 0 to ``n`` matches in ``n`` hashes, the probability that the true rate is ``rate`` or more.
+    """For 0 to ``n`` matches in ``n`` hashes, the probability of a true rate of ``rate`` or more.
 
     That tail of the beta distribution equals the binomial distribution function for n + 1 trials.
     """

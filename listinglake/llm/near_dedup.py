@@ -55,7 +55,9 @@ def near_duplicates(
     share an id, the links of each count for that id. Other columns are ignored, and no rows give no
     rows.
     """
-    texts = docs.select(docs[id_col].cast("long"), whole_text(docs[text_col])).toDF("doc_id", "text")
+    texts = docs.select(
+        docs[id_col].cast("long").alias("doc_id"), whole_text(docs[text_col]).alias("text")
+    )
 
     def verdicts() -> DataFrame:
         signed = stage(_signed(texts, minhash))
@@ -69,9 +71,12 @@ def near_duplicates(
         labels = labelled.select("set_digest", "component")
         rows = comparable.select("doc_id", "size", "set_digest")
         linked = salted_join(rows, labels, ["set_digest"], "doc_id", sizes=sets).drop("set_digest")
-        alone = signed.where("set_digest IS NULL").selectExpr("doc_id", "size", "doc_id AS component")
+        alone = signed.where("set_digest IS NULL").selectExpr("doc_id", "size", "doc_id component")
         return linked.unionByName(alone).selectExpr(
-            "doc_id", "size AS n_shingles", "component AS component_id", "doc_id <=> component AS kept"
+            "doc_id",
+            "size AS n_shingles",
+            "component AS component_id",
+            "doc_id <=> component AS kept",
         )
 
     return stage_result(docs.sparkSession, verdicts)
@@ -139,7 +144,7 @@ def _shared_bands(sets: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _split_crowds(banded: DataFrame, texts: DataFrame, minhash: MinHash, crowded: int) -> DataFrame:
     """``(bucket, doc_id, size, rest)``; ``rest`` bounds what a member shares through its bucket."""
-    small = banded.where(f"count <= {crowded}").selectExpr("bucket", "doc_id", "size", "size AS rest")
+    small = banded.where(f"count <= {crowded}").drop("count").withColumn("rest", F.col("size"))
     crowds = banded.where(f"count > {crowded}")
     if crowds.isEmpty():
         return small
@@ -162,7 +167,9 @@ def _with_centres(members: DataFrame, minhash: MinHash) -> DataFrame:
     few added can have no partner in this bucket, and leaves it.
     """
     ranked = F.expr("struct(size - rest AS own, doc_id AS other_id, rest AS other_rest)")
-    buckets = members.groupBy("bucket").agg(F.min(ranked).alias("centre"), F.count("*").alias("count"))
+    buckets = members.groupBy("bucket").agg(
+        F.min(ranked).alias("centre"), F.count("*").alias("count")
+    )
     centres = stage(buckets.where("count > 1").select("bucket", "count", "centre.*"))
     joined = salted_join(members, centres, ["bucket"], "doc_id", sizes=centres)
     hopeful = joined.where(f"rest >= {minhash.threshold} * (size + own)")
@@ -176,7 +183,7 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _across_components(members: DataFrame, minhash: MinHash) -> DataFrame:
     """The pairs that share a bucket but no component, apart from those with its centre."""
-    members = members.where("doc_id <> other_id").select("bucket", "doc_id", "size", "rest", "component")
+    members = members.where("doc_id <> other_id").drop("other_id", "other_size", "other_rest")
     members = stage(members)
     shares = members.groupBy("bucket", "component").count().groupBy("bucket")
     summary = shares.agg(
@@ -198,7 +205,7 @@ def _across_components(members: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add ``first`` and ``second`` from ``(doc_id, value)`` rows. Either id may be in many pairs."""
+    """Add ``first`` and ``second`` from ``(doc_id, value)`` rows. An id may be in many pairs."""
     half = salted_join(pairs, values.toDF("doc_id", "first"), ["doc_id"], "other_id")
     sizes = pairs.groupBy("other_id").count()
     return salted_join(half, values.toDF("other_id", "second"), ["other_id"], "doc_id", sizes=sizes)

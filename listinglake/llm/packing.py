@@ -66,7 +66,9 @@ class Harmonic:
         if self.capacity < 1 or self.classes < 2 or self.max_padding < 0:
             raise ValueError("Packing needs a capacity, two classes and a padding of 0 or more.")
 
-    def pack(self, documents: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[int, list[Piece]]]:
+    def pack(
+        self, documents: Iterable[tuple[int, np.ndarray]]
+    ) -> Iterator[tuple[int, list[Piece]]]:
         """The class and the pieces of each sequence, as soon as it is closed."""
         waiting: dict[int, list[Piece]] = {}
         smallest = _InOrder(self.capacity, self.classes)
@@ -159,4 +161,5 @@ def sequence_pieces(sequences: DataFrame) -> DataFrame:
     """One row per piece of packed sequences, with its own ``ids`` cut out of the sequence's."""
     width = TOKEN_ID.itemsize
     pieces = sequences.select("sequence_id", "size_class", "ids", F.inline("pieces"))
-    return pieces.withColumn("ids", F.expr(f"substring(ids, offset * {width} + 1, length * {width})"))
+    own_ids = F.expr(f"substring(ids, offset * {width} + 1, length * {width})")
+    return pieces.withColumn("ids", own_ids)

@@ -48,7 +48,7 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
     dimensions = ["lang", "source", F.log1p("n_chars")]
     places = assign_shards(read_corpus_table(spark, data_dir), dimensions, shards)
     return places.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id", "size", "text_crc32", "'bytes' law", "shard", "slot", "int(NULL) grown_shard"
     )
 
 
@@ -59,7 +59,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("found", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     docs = read_corpus_table(spark, data_dir)
     return docs.select("doc_id", pii_spans("text").alias("found")).select(
@@ -81,12 +82,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where every piece of every document lies in sequences of 2,048 ids."""
     tokenizer = DocumentTokenizer.from_file(tokenizer_file(TOKENIZER, tokenizer_dir), end_id=1)
     pieces = sequence_pieces(pack_documents(read_corpus_table(spark, data_dir), tokenizer))
     return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", "crc32(ids) ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 
@@ -104,7 +107,7 @@ def document_quality(spark: SparkSession, data_dir: str, least_score: float = 0.
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Every document's token count, with digests of its ids and of the bytes that they decode to."""
+    """Every document's token count, with digests of its ids and of what they decode to."""
     codec = BytePairCodec.from_file(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
     docs = spread(read_corpus_table(spark, data_dir).select("doc_id", "text"))
     return docs.select("doc_id", codec.encode("text").alias("ids")).select(
@@ -116,7 +119,10 @@ def token_round_trip(
 
 
 def stored_tokens(
-    spark: SparkSession, data_dir: str, location: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write all documents as bit-packed token files, and list each as it is read back."""
     location = location or fresh_location(spark, "tokens")

@@ -43,7 +43,7 @@ def assign_shards(
 ) -> DataFrame:
     """``(doc_id, size, text_crc32, shard, slot)`` for every row; slots count from 0 by id.
 
-    Give the number of ``shards``, or the ``target_bytes`` of each. Numeric ``dimensions`` are scaled
+    Give the number of ``shards``, or each one's ``target_bytes``. Numeric ``dimensions`` are scaled
     to their range, with null and non-finite values lowest; others are categories, null being one.
     Ties are broken by a hash of the text, so a source with a third of the rows is split like any.
 

@@ -1,18 +1,20 @@
 """Token ids by the tokenizers library, which is asked about each distinct word only once.
 
-A byte-level BPE tokenizer never merges across the space that starts a word. So a batch is cut
-there, its distinct words are encoded or found in a cache, and Arrow gathers the ids. That is
-several times faster than encoding every text, with the same result. Tokenizers of other kinds are
-given whole texts.
+A byte-level BPE tokenizer never merges across the space that starts a word, or from a word into the
+punctuation after it. So a batch is cut there, the words that a task has not yet seen are encoded,
+and Arrow gathers the ids. That is several times faster than encoding every text, with the same
+result. Tokenizers of other kinds are given whole texts.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import string
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,11 +28,15 @@ from listinglake.session import ship_with_jobs
 
 ship_with_jobs(__name__)
 
-CACHED_WORDS = 500_000
-CACHED_WORD_BYTES = 64
-WORDS_AT_ONCE = 1_000_000
+CACHED_BYTES = 64 * 2**20
+WORDS_AT_ONCE = 4_000_000
+BYTES = np.arange(256)
 # The bytes with which no white space character begins in UTF-8.
-STARTS_A_WORD = np.array([b > 0x20 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
+STARTS_A_WORD = (BYTES > 0x20) & ~np.isin(BYTES, (0xC2, 0xE1, 0xE2, 0xE3))
+IS_LETTER = np.isin(BYTES, list(string.ascii_letters.encode()))
+# A byte-level vocabulary writes the bytes that Latin-1 does not print as U+0100 and onwards.
+UNPRINTED = np.isin(BYTES, [*range(0x21), *range(0x7F, 0xA1), 0xAD])
+WRITTEN_AS = np.where(UNPRINTED, 0xFF + np.cumsum(UNPRINTED), BYTES).astype("<u2")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -76,44 +82,68 @@ class _Encoder:
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cache: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
+        self.known_words = self.known_ids = pa.array([], pa.large_binary())
 
     def whole(self, texts: pa.Array) -> Iterator[bytes]:
-        return (self._encode([text.as_py()])[0] for text in texts)
+        return (_packed(self._encode(text.as_py())) for text in texts)
 
     def by_word(self, texts: pa.Array) -> Iterator[memoryview]:
         text_starts, raw = _offsets_and_bytes(texts.cast(pa.large_binary()))
-        is_cut = np.zeros(len(raw) + 1, bool)
-        spaces = np.flatnonzero(raw[:-1] == ord(" "))
-        is_cut[spaces] = STARTS_A_WORD[raw[spaces + 1]]
-        is_cut[text_starts] = True
-        cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(raw)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        cuts = _word_starts(raw, text_starts)
+        words = _binary_array(cuts, raw)
         blocks = (words.slice(at, WORDS_AT_ONCE) for at in range(0, len(cuts), WORDS_AT_ONCE))
         id_starts, ids = _offsets_and_bytes(pa.concat_arrays([*map(self._look_up, blocks)]))
         bounds = id_starts[np.searchsorted(cuts, text_starts)].tolist()
-        return (ids.data[start:end] for start, end in zip(bounds, bounds[1:]))
+        return (ids.data[start:end] for start, end in pairwise(bounds))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The binary ids of each word."""
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        coded = pc.dictionary_encode(words)
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self.cache.get, distinct))
-        new = [n for n, ids in enumerate(found) if ids is None]
-        for group in batched((n for n in new if len(distinct[n]) <= CACHED_WORD_BYTES), 1024):
-            for n, ids in zip(group, self._encode([distinct[n].decode() for n in group])):
-                found[n] = self.cache[distinct[n]] = ids
-        for n in (n for n in new if found[n] is None):
-            pieces = safe_pieces(distinct[n].decode())
-            found[n] = b"".join(self._encode([piece])[0] for piece in pieces)
-        return pa.array(found, pa.large_binary()).take(coded.indices)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [_packed(encoding.ids) for encoding in encodings]
+        if self.known_words.nbytes + self.known_ids.nbytes > CACHED_BYTES:
+            self.known_words = self.known_ids = pa.array([], pa.large_binary())
+        # The known words keep their places in the dictionary, and the new ones follow them.
+        known = len(self.known_words)
+        coded = pc.dictionary_encode(pa.concat_arrays([self.known_words, words]))
+        self.known_words = coded.dictionary
+        new_ids = self._encode_words(coded.dictionary[known:])
+        self.known_ids = pa.concat_arrays([self.known_ids, new_ids])
+        return self.known_ids.take(coded.indices[known:])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A word of letters alone would not be split further, and goes straight to the model."""
+        starts, raw = _offsets_and_bytes(words)
+        written = WRITTEN_AS[raw].tobytes().decode("utf-16-le")
+        plain = pc.match_substring_regex(words.cast(pa.large_string()), r"^ ?\pL+$")
+        ids, ends = array("I"), array("q", [0])
+        for (start, end), is_plain in zip(pairwise(starts.tolist()), np.asarray(plain).tolist()):
+            if is_plain:
+                ids.extend([token.id for token in self.model.tokenize(written[start:end])])
+            else:
+                for piece in safe_pieces(raw[start:end].tobytes().decode()):
+                    ids.extend(self._encode(piece))
+            ends.append(len(ids))
+        return _binary_array(np.array(ends) * TOKEN_ID.itemsize, np.array(ids, TOKEN_ID))
+
+    def _encode(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _word_starts(raw: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """The places in some texts' bytes at which a cut changes no id."""
+    is_cut = np.zeros(len(raw) + 1, bool)
+    is_cut[text_starts] = True
+    gaps = np.flatnonzero((raw[:-1] == ord(" ")) | (raw[:-1] == ord("\n")))
+    gaps = gaps[STARTS_A_WORD[raw[gaps + 1]] & ~is_cut[gaps + 1]]
+    marks = np.flatnonzero((raw[1:] == ord(".")) | (raw[1:] == ord(","))) + 1
+    is_cut[gaps] = True
+    is_cut[gaps[raw[gaps] == ord("\n")] + 1] = True
+    is_cut[marks[IS_LETTER[raw[marks - 1]]]] = True
+    return np.flatnonzero(is_cut)
+
+
+def _binary_array(offsets: np.ndarray, data: np.ndarray) -> pa.LargeBinaryArray:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
 def _packed(ids: list[int]) -> bytes:

@@ -10,7 +10,7 @@ from listinglake.ml.price_model import LOG_PRICE
 from listinglake.ml.regression import Model, fit_regression
 from listinglake.operators.ordered import ROW_COUNT, ROW_NUMBER, scan
 from listinglake.schemas import SNAPSHOT
-from listinglake.snapshots import current_offers
+from listinglake.snapshots import latest_parts, priced, with_prices
 from listinglake.sources.storage import checkpoint, fresh_location
 from listinglake.sources.tables import read_tables
 
@@ -23,11 +23,16 @@ NORMAL_QUARTILE_RANGE = 1.349
 LEAST_SPREAD = 0.05
 
 
-def offer_inputs(parts: DataFrame, prices: DataFrame) -> DataFrame:
-    """The current offers with what the price model reads, stored for its several passes."""
-    offers = with_model_inputs(current_offers(parts, prices, *MODEL_ATTRIBUTES, "people_viewing"))
+def listing_inputs(parts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each listing's newest snapshot with what the price model reads, stored for several passes."""
+    newest = with_prices(latest_parts(parts, *MODEL_ATTRIBUTES, "people_viewing"), prices)
     facts = ["product_name", "people_viewing", "current_price", "original_price"]
-    return checkpoint(offers.select(*SNAPSHOT, *facts, "traits", *MEASURES))
+    return checkpoint(with_model_inputs(newest).select(*SNAPSHOT, *facts, "traits", *MEASURES))
+
+
+def offer_inputs(parts: DataFrame, prices: DataFrame) -> DataFrame:
+    """The ``listing_inputs`` that have a real price."""
+    return priced(listing_inputs(parts, prices))
 
 
 def fit_normal_offers(offers: DataFrame) -> Model | None:

@@ -12,6 +12,7 @@ from listinglake.functions.dates import scraped_before
 from listinglake.functions.money import discount_ratio
 from listinglake.ml.features import FIRST_TEST_WEEK, MEASURES, TRAINING_CUTOFF, with_model_inputs
 from listinglake.ml.regression import fit_regression
+from listinglake.operators.grouping import as_lookup, join_null_safe
 from listinglake.schemas import SNAPSHOT
 from listinglake.snapshots import with_prices
 from listinglake.sources.storage import checkpoint, fresh_location
@@ -21,6 +22,8 @@ TRAINING_WEEKS = 22
 FORECAST_WEEKS = 4
 # The spread expected of a category's weekly growth around that of the market, before any evidence.
 GROWTH_SPREAD = 0.03
+# A port's own count of a category weighs as much as the market's mix once this many are expected.
+MIX_PRIOR = 20
 
 
 def viewer_estimates(
@@ -54,21 +57,65 @@ def viewer_estimates(
 
 
 def volume_forecast(parts: DataFrame, cutoff: date = FIRST_TEST_WEEK) -> DataFrame:
-    """New listings per category for the weeks from ``cutoff``, a Monday, beside the true numbers.
+    """New listings per category for the weeks from the Monday ``cutoff``, and the true numbers."""
+    debuts = parts.groupBy("ref_no").agg(
+        F.min_by("product_name", "scraped_at").alias("product_name"),
+        F.min("scraped_at").alias("scraped_at"),
+    )
+    counts = _weekly_counts(debuts.where("product_name IS NOT NULL"), ["product_name"], cutoff)
+    return _beside_actuals(_extrapolate(counts, "product_name"), counts, ["product_name"], cutoff)
+
+
+def regional_forecast(
+    shipping: DataFrame, parts: DataFrame, cutoff: date = FIRST_TEST_WEEK
+) -> DataFrame:
+    """Listings first offered to each port, by category, for the weeks from the Monday ``cutoff``.
 
-    One category's weekly counts are too noisy to extrapolate. So the market's growth curve is
-    fitted first, and each category gets its share of it, tilted by as much of its own trend as its
-    volume can support.
+    A port's total is forecast first and then shared out, so its rows add up to it. Its mix of
+    categories is taken to be the market's, except as far as its own arrivals show otherwise.
     """
-    week = f"int(floor(datediff(min(scraped_at), DATE'{cutoff.isoformat()}') / 7)) AS week"
-    counts = checkpoint(
-        parts.groupBy("ref_no")
-        .agg(F.min_by("product_name", "scraped_at").alias("product_name"), F.expr(week))
-        .where("product_name IS NOT NULL")
-        .where(f"week >= -{TRAINING_WEEKS} AND week < {FORECAST_WEEKS}")
-        .groupBy("product_name", "week")
-        .count()
+    port, pair = "destination_port", ["destination_port", "product_name"]
+    arrivals = (
+        shipping.where(f"{port} IS NOT NULL")
+        .groupBy("ref_no", port)
+        .agg(F.min("scraped_at").alias("scraped_at"))
+        .join(parts.select(*SNAPSHOT, "product_name"), SNAPSHOT, "left")
     )
+    counts = _weekly_counts(arrivals, pair, cutoff)
+    history = counts.where("week < 0")
+
+    def totals(name: str, *keys: str) -> DataFrame:
+        return as_lookup(history.groupBy(*keys).agg(F.sum("count").alias(name)))
+
+    market = totals("arrivals").first()[0] or 1
+    pairs = join_null_safe(totals("own", *pair), totals("alike", "product_name"), ["product_name"])
+    mix = (
+        pairs.join(totals("local", port), port)
+        .withColumn("expected", F.expr(f"alike / {market} * local"))
+        .withColumn("weight", F.expr(f"expected * (own + {MIX_PRIOR}) / (expected + {MIX_PRIOR})"))
+    )
+    shared_out = (
+        mix.join(as_lookup(mix.groupBy(port).agg(F.sum("weight").alias("weights"))), port)
+        .join(_extrapolate(counts, port), port)
+        .withColumn("forecast_listings", F.expr("forecast_listings * weight / weights"))
+    )
+    return _beside_actuals(shared_out, counts, pair, cutoff)
+
+
+def _weekly_counts(arrivals: DataFrame, keys: list[str], cutoff: date) -> DataFrame:
+    """The stored ``count`` per key and ``week``, which is 0 from ``cutoff`` and negative before."""
+    week = F.expr(f"int(floor(datediff(scraped_at, DATE'{cutoff.isoformat()}') / 7))")
+    in_reach = arrivals.where(week.between(-TRAINING_WEEKS, FORECAST_WEEKS - 1))
+    return checkpoint(in_reach.groupBy(*keys, week.alias("week")).count())
+
+
+def _extrapolate(counts: DataFrame, key: str) -> DataFrame:
+    """``forecast_listings`` for each ``key`` and coming ``week``.
+
+    One key's weekly counts are too noisy to extrapolate. So the market's growth curve is fitted
+    first, and each key gets its share of it, tilted by as much of its own trend as its volume can
+    support.
+    """
     history = counts.where("week < 0")
     totals = dict(history.groupBy("week").sum("count").collect())
     weeks = np.arange(-TRAINING_WEEKS, 0)
@@ -79,16 +126,23 @@ def volume_forecast(parts: DataFrame, cutoff: date = FIRST_TEST_WEEK) -> DataFra
     variance = np.average((weeks - middle) ** 2, weights=curve)
 
     tilt = f"sum(count * (week - {middle}D)) / (sum(count) * {variance}D + {GROWTH_SPREAD**-2}D)"
-    categories = history.groupBy("product_name").agg(
+    trends = history.groupBy(key).agg(
         F.sum("count").alias("listings"), F.expr(f"{growth}D + {tilt} AS growth")
     )
     past = f"aggregate(sequence(-{TRAINING_WEEKS}, -1), 0D, (total, w) -> total + exp(growth * w))"
-    ahead = categories.selectExpr("*", f"explode(sequence(0, {FORECAST_WEEKS - 1})) AS week")
-    return ahead.join(counts, ["product_name", "week"], "left").selectExpr(
-        "product_name",
+    ahead = trends.selectExpr("*", f"explode(sequence(0, {FORECAST_WEEKS - 1})) AS week")
+    forecast = f"listings * exp(growth * week) / {past}"
+    return ahead.selectExpr(key, "week", f"{forecast} AS forecast_listings")
+
+
+def _beside_actuals(
+    ahead: DataFrame, counts: DataFrame, keys: list[str], cutoff: date
+) -> DataFrame:
+    return join_null_safe(ahead, counts, [*keys, "week"], "left").selectExpr(
+        *keys,
         f"DATE'{cutoff.isoformat()}' + 7 * week AS week_start",
         "nvl(count, 0) AS actual_listings",
-        f"listings * exp(growth * week) / {past} AS forecast_listings",
+        "forecast_listings",
     )
 
 
@@ -106,3 +160,11 @@ def listing_volume_forecast(
 ) -> DataFrame:
     """Four weeks of new listings forecast for every part category."""
     return volume_forecast(read_table(spark, data_dir, "silver_parts"), cutoff)
+
+
+def regional_volume_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = FIRST_TEST_WEEK
+) -> DataFrame:
+    """Four weeks of listings newly offered to each destination port, by part category."""
+    shipping, parts = read_tables(spark, data_dir, "silver_shipping", "silver_parts")
+    return regional_forecast(shipping, parts, cutoff)

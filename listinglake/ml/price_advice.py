@@ -5,27 +5,33 @@ A listing is one item, so it earns its price times the chance that any viewer bu
 * The *market price* blends the fair price of its attributes with what its rivals ask, the rivals
   being the current offers of the same category that its page recommends.
 * Its *interest* is its viewers relative to those usual in its category, at a fair price.
-* Willing buyers thin out as a power of the price. That *sensitivity* comes from how narrow a spread
-  of prices the market bears, and from how fast the category loses viewers as prices rise.
+* The odds of a sale fall as a power of the price over the market price, the *sensitivity*. They
+  also depend on the interest, and on the seller's own price, which knows the item's true state.
 
-The marketplace reports no sales, so one assumption has to fix the number of buyers: that the market
-price is the best price for a listing of usual interest. The best price for any listing is then the
-market price times ``interest ** (1 / sensitivity)``.
+Those effects are learned from how listings ended after one last, freely chosen price. With few or
+no outcomes they stay near a prior, by which the market price is best at usual interest.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.graph.recommendations import links_within_category
-from listinglake.ml.anomalies import PRICE_GAP, fit_normal_offers, offer_inputs
+from listinglake.ml.anomalies import PRICE_GAP, listing_inputs
+from listinglake.ml.price_model import LOG_PRICE
+from listinglake.ml.regression import fit_regression
+from listinglake.operators.grouping import latest_per_key
+from listinglake.operators.joins import salted_join
 from listinglake.schemas import DOUBLE, LONG, MONEY, TEXT, struct
+from listinglake.snapshots import priced
 from listinglake.sources.literals import small_frame
-from listinglake.sources.storage import checkpoint, stage
-from listinglake.sources.tables import read_tables
+from listinglake.sources.storage import stage
+from listinglake.sources.tables import read_optional_table, read_tables
 
 # The fair price weighs as much in the market price as this many rivals.
 FAIR_PRICE_WEIGHT = 4
@@ -33,10 +39,9 @@ FAIR_PRICE_WEIGHT = 4
 CREDIBLE_GAP = 1.0
 # An elasticity is halved when its category's squared price gaps add up to only this much.
 ELASTICITY_PRIOR = 2.0
-# At a sensitivity of 1 or less, a higher price would always earn more.
-LEAST_SENSITIVITY = 1.5
-# Advice stays within this factor of the market price.
-MAX_DEVIATION = 1.5
+# Last prices were tried up to this factor from the listed ones, and advice goes no further.
+MAX_DEVIATION = 2.0
+NEWTON_STEPS = 12
 ADVICE = struct(
     ref_no=TEXT,
     current_price=MONEY,
@@ -51,8 +56,31 @@ ADVICE = struct(
 )
 
 
+class SaleCurve(NamedTuple):
+    """The coefficients of the log-odds of a sale. The defaults are the prior."""
+
+    level: float = math.log(2)
+    interest: float = 1.0
+    own_gap: float = 0.0
+    sensitivity: float = 3.0
+
+    @staticmethod
+    def inputs(price: str) -> list[str]:
+        """As SQL, what each coefficient multiplies when ``price`` is asked."""
+        return ["1D", "ln(interest)", "own_gap", f"(ln(market_price) - ln({price}))"]
+
+    def log_odds(self, price: str) -> str:
+        return " + ".join(f"{w!r}D * {x}" for w, x in zip(self, self.inputs(price), strict=True))
+
+    def chance(self, price: str) -> str:
+        return f"1 / (1 + exp(-({self.log_odds(price)})))"
+
+
 def with_market_price(offers: DataFrame, similar: DataFrame) -> DataFrame:
-    """Add the number of credibly priced ``rivals``, and the ``market_price``."""
+    """Add the number of credibly priced ``rivals``, the ``market_price`` and the ``own_gap`` to it.
+
+    That gap is on the log scale, and 0 for a listing without a credible price.
+    """
     rivalry = (
         links_within_category(similar, offers)
         .join(offers.select("ref_no", "fair_price"), "ref_no")
@@ -63,7 +91,8 @@ def with_market_price(offers: DataFrame, similar: DataFrame) -> DataFrame:
     )
     blend = F.expr(f"fair_price * exp(rival_gaps / (rivals + {FAIR_PRICE_WEIGHT}))")
     rivalled = offers.join(rivalry, "ref_no", "left").fillna(0, ["rivals", "rival_gaps"])
-    return rivalled.withColumn("market_price", blend)
+    own_gap = F.expr(f"if(abs(gap) < {CREDIBLE_GAP}, ln(current_price / market_price), 0)")
+    return rivalled.withColumn("market_price", blend).withColumn("own_gap", own_gap)
 
 
 def with_interest(offers: DataFrame) -> DataFrame:
@@ -75,54 +104,77 @@ def with_interest(offers: DataFrame) -> DataFrame:
         F.avg("viewers").alias("usual_viewers"), F.expr(f"least({slope}, 0) AS elasticity")
     )
     return (
-        observed.join(stage(categories), "product_name", "left")
+        salted_join(observed, stage(categories), ["product_name"], "ref_no", "left")
         .fillna(0, ["elasticity"])
         .withColumn("interest", F.expr("nvl(exp(viewers - elasticity * gap - usual_viewers), 1)"))
     )
 
 
-def with_best_price(offers: DataFrame) -> DataFrame:
-    """Add the ``recommended_price``, and the chance of a sale at it and at the current price."""
-    # With b buyers expected, earnings are price * (1 - exp(-b)). They peak where b is the fixed
-    # point of b = ln(1 + sensitivity * b).
-    buyers_at_best = "aggregate(sequence(1, 40), 1D, (b, step) -> log1p(sensitivity * b))"
-    limit = math.log(MAX_DEVIATION)
-    best = f"market_price * exp(least(greatest(ln(interest) / sensitivity, -{limit}D), {limit}D))"
-
-    def sale_chance(price: str) -> str:
-        return f"1 - exp(-buyers_at_best * interest * pow(market_price / {price}, sensitivity))"
+def fit_sale_curve(offers: DataFrame, outcomes: DataFrame) -> SaleCurve:
+    """A logistic regression on each listing's last report, if that tells a price and a result.
 
-    advised = offers.selectExpr(
-        "*",
-        f"{buyers_at_best} AS buyers_at_best",
-        f"least(greatest({best}, 0.01), 9999999999.99) AS recommended_price",
+    Each Newton step is one aggregation, and the prior weighs like a few outcomes.
+    """
+    inputs = SaleCurve.inputs("final_price")
+    trials = stage(
+        latest_per_key(outcomes, ["ref_no"], "outcome_id")
+        .where("outcome IN ('sold', 'removed')")
+        .join(offers, "ref_no")
+        .where(f"abs({inputs[-1]}) < {CREDIBLE_GAP + math.log(MAX_DEVIATION)}")
     )
+    gradient = ", ".join(f"nvl(sum((int(outcome = 'sold') - p) * {x}), 0)" for x in inputs)
+    curvature = ", ".join(f"nvl(sum(p * (1 - p) * {x} * {y}), 0)" for x in inputs for y in inputs)
+    weights, identity = np.zeros(len(inputs)), np.eye(len(inputs))
+    for _ in range(NEWTON_STEPS):
+        chances = trials.withColumn("p", F.expr(SaleCurve(*weights.tolist()).chance("final_price")))
+        slope, bend = chances.selectExpr(f"array({gradient})", f"array({curvature})").first()
+        pull = np.array(slope) + np.array(SaleCurve()) - weights
+        step = np.linalg.solve(np.reshape(bend, identity.shape) + identity, pull)
+        weights += step
+        if np.abs(step).max() < 1e-3:
+            break
+    return SaleCurve(*weights.tolist())
+
+
+def with_best_price(offers: DataFrame, curve: SaleCurve) -> DataFrame:
+    """Add the ``recommended_price``, and the chance of a sale at it and at any current price."""
+    # Earnings peak where the odds of a sale are sensitivity - 1. At 1 or less they only rise.
+    anchor, limit = "market_price * exp(own_gap)", math.log(MAX_DEVIATION)
+    move = f"{limit}D"
+    if curve.sensitivity > 1:
+        move = f"({curve.log_odds(anchor)} - ln({curve.sensitivity - 1}D)) / {curve.sensitivity}D"
+    best = f"{anchor} * exp(least(greatest({move}, -{limit}D), {limit}D))"
+    storable = f"least(greatest({best}, 0.01), 9999999999.99)"
+    advised = offers.withColumn("recommended_price", F.expr(storable))
     return advised.selectExpr(
         "*",
-        f"{sale_chance('current_price')} AS sale_chance_now",
-        f"{sale_chance('recommended_price')} AS sale_chance_recommended",
+        f"{curve.sensitivity}D AS sensitivity",
+        f"{curve.chance('current_price')} AS sale_chance_now",
+        f"{curve.chance('recommended_price')} AS sale_chance_recommended",
     )
 
 
-def advise_prices(parts: DataFrame, prices: DataFrame, similar: DataFrame) -> DataFrame:
-    """For every current offer, the price that maximises its modelled earnings."""
-    inputs = offer_inputs(parts, prices)
-    model = fit_normal_offers(inputs)
+def advise_prices(
+    parts: DataFrame, prices: DataFrame, similar: DataFrame, outcomes: DataFrame
+) -> DataFrame:
+    """For every listing, with or without a price, the price that maximises its expected earnings.
+
+    There is no advice at all only if no listing has a price to learn from.
+    """
+    inputs = listing_inputs(parts, prices)
+    model = fit_regression(priced(inputs), LOG_PRICE)
     if model is None:
         return small_frame(parts.sparkSession, [], ADVICE)
     facts = ["ref_no", "product_name", "people_viewing", "current_price"]
-    offers = checkpoint(
+    offers = stage(
         model.predict(inputs).selectExpr(*facts, "exp(prediction) fair_price", f"{PRICE_GAP} gap")
     )
-    spread = model.card["price_gap"]["spread"]
-    sensitivity = F.greatest(1 / spread - F.col("elasticity"), F.lit(LEAST_SENSITIVITY))
-    markets = with_market_price(offers, similar).select("ref_no", "rivals", "market_price")
-    placed = with_interest(offers).join(markets, "ref_no").withColumn("sensitivity", sensitivity)
-    return with_best_price(placed).to(ADVICE)
+    interests = with_interest(offers).select("ref_no", "interest")
+    placed = stage(with_market_price(offers, similar).join(interests, "ref_no"))
+    return with_best_price(placed, fit_sale_curve(placed, outcomes)).to(ADVICE)
 
 
 def dynamic_price_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asking price that should earn most for each listing, given demand and rival offers."""
-    return advise_prices(
-        *read_tables(spark, data_dir, "silver_parts", "silver_prices", "silver_similar")
-    )
+    silver = read_tables(spark, data_dir, "silver_parts", "silver_prices", "silver_similar")
+    return advise_prices(*silver, read_optional_table(spark, data_dir, "listing_outcomes"))

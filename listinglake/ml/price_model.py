@@ -37,8 +37,8 @@ WEEKLY_RESULT = struct(
 def price_examples(parts: DataFrame, prices: DataFrame) -> DataFrame:
     """Each listing once, at its first real price, so that none is both learned and tested."""
     first = first_per_key(priced(with_prices(parts, prices)), ["ref_no"], ["scraped_at"])
-    inputs = with_model_inputs(first).select(*SNAPSHOT, "current_price", "traits", *MEASURES)
-    return checkpoint(inputs)
+    asked = ["current_price", "original_price"]
+    return checkpoint(with_model_inputs(first).select(*SNAPSHOT, *asked, "traits", *MEASURES))
 
 
 def fair_prices(examples: DataFrame, location: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:

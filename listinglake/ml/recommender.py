@@ -20,6 +20,7 @@ from listinglake.graph.recommendations import recommendation_links
 from listinglake.ml.features import TRAINING_CUTOFF
 from listinglake.ml.regression import CARD
 from listinglake.operators.grouping import as_lookup, top_per_key
+from listinglake.operators.joins import salted_join
 from listinglake.sources.storage import StoragePath, checkpoint, fresh_location, stage
 from listinglake.sources.tables import read_tables
 from listinglake.sources.versions import Versions
@@ -50,16 +51,20 @@ def listing_circles(parts: DataFrame, cutoff: date) -> DataFrame:
         for name in attributes
     )
     listings = parts.groupBy("ref_no").agg(F.min("scraped_at").alias("scraped_at"), *last_known)
+    is_old = scraped_before(cutoff).alias("is_old")
+    return with_circles(listings).select("ref_no", is_old, "circles")
+
+
+def with_circles(parts: DataFrame) -> DataFrame:
+    """Add ``circles``, a row's circle of each kind, which is null where an attribute is missing."""
     # The two smallest token hashes agree about as often as the square of two texts' overlap.
     hashes = F.transform(F.array_distinct(tokens("description")), lambda token: F.xxhash64(token))
-    worded = listings.withColumn("wording", F.slice(F.sort_array(hashes), 1, 2).cast("string"))
+    worded = parts.withColumn("wording", F.slice(F.sort_array(hashes), 1, 2).cast("string"))
     circles = ", ".join(
         "md5(upper(concat(" + ", '|', ".join([f"'{kind}'", *columns]) + ")))"
         for kind, columns in CIRCLES.items()
     )
-    return worded.select(
-        "ref_no", scraped_before(cutoff).alias("is_old"), F.expr(f"array({circles}) AS circles")
-    )
+    return worded.withColumn("circles", F.expr(f"array({circles})")).drop("wording")
 
 
 def organic_links(similar: DataFrame, listings: DataFrame) -> DataFrame:
@@ -83,8 +88,10 @@ def circle_members(listings: DataFrame, links: DataFrame) -> DataFrame:
         )
     )
     members = checkpoint(members.dropna())
-    totals = members.groupBy("circle").agg(F.sum("pull").alias("total"))
-    return members.join(stage(totals), "circle")
+    totals = stage(
+        members.groupBy("circle").agg(F.sum("pull").alias("total"), F.count("*").alias("count"))
+    )
+    return salted_join(members, totals.drop("count"), ["circle"], "target", sizes=totals)
 
 
 def fit_circle_weights(listings: DataFrame, links: DataFrame, members: DataFrame) -> list[float]:
@@ -110,18 +117,22 @@ def fit_circle_weights(listings: DataFrame, links: DataFrame, members: DataFrame
     return weights
 
 
+def short_lists(members: DataFrame, weights: list[float]) -> DataFrame:
+    """``(circle, kind, target, score)`` for the likeliest members of every circle."""
+    scored = members.withColumn("score", F.lit(weights)[F.col("kind")] * F.expr("pull / total"))
+    short = top_per_key(scored, ["circle"], [F.desc("score"), "target"], RECOMMENDATIONS)
+    return short.select("circle", "kind", "target", "score")
+
+
 def recommend(listings: DataFrame, members: DataFrame, weights: list[float]) -> DataFrame:
     """The best old listings for each new one, scored by their likeliest shared circle.
 
     A listing among the best overall is among the best of that circle, so the short lists lose none.
     """
-    score = F.lit(weights)[F.col("kind")] * F.expr("pull / total")
     best_first: list[Column | str] = [F.desc("score"), "target"]
-    short = top_per_key(members.withColumn("score", score), ["circle"], best_first, RECOMMENDATIONS)
+    newcomers = listings.where("NOT is_old").selectExpr("ref_no", "explode(circles) AS circle")
     candidates = (
-        listings.where("NOT is_old")
-        .selectExpr("ref_no", "explode(circles) AS circle")
-        .join(stage(short.select("circle", "target", "score")), "circle")
+        salted_join(newcomers, stage(short_lists(members, weights)), ["circle"], "ref_no")
         .groupBy("ref_no", "target")
         .agg(F.max("score").alias("score"))
     )

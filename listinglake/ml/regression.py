@@ -3,58 +3,75 @@
 Prices and interest are products of factors: a category's level, times a make's, times a discount
 for age. On a log scale that is a linear model, which MLlib solves in one pass over any number of
 rows, where a tree ensemble would need hundreds.
+
+Every trait gets a coefficient, however many there are. Those of the commonest are solved together
+by the normal equations. Those of the others are rows of a table, each the shrunken mean of what the
+rest of the model leaves unexplained, and the two parts are fitted in turns.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglake.ml.features import MEASURES
-from listinglake.sources.storage import StoragePath
+from listinglake.ml.features import MEASURES, TRAITS
+from listinglake.sources.storage import StoragePath, stage
 from listinglake.sources.versions import Versions
 
-# The commonest traits get a coefficient each. This bounds the model and the solver's memory.
-MAX_TRAITS = 1_000
+# The size of the normal equations. It decides how a trait's coefficient is found, not whether.
+JOINT_TRAITS = 1_000
+# The turns that the two parts take, where there are rarer traits.
+TURNS = 4
 # Every coefficient is pulled towards 0 as strongly as this many examples would pull it.
 PRIOR_EXAMPLES = 4.0
-# In the second fit, an example that the first missed by this much on the log scale counts half.
+# From the second fit on, an example that was missed by this much on the log scale counts half.
 OUTLIER_SCALE = 0.5
 CARD = "card.json"
 
 
 @dataclass
 class Model:
-    """A fitted pipeline and its ``card`` of parameters and measured errors."""
+    """A fitted pipeline, its ``card`` of parameters and errors, and the rarer traits' ``levels``.
+
+    ``levels`` has a table of ``(trait, level)`` for each attribute that has such traits.
+    """
 
     pipeline: PipelineModel
     card: dict[str, Any] = field(default_factory=dict)
+    levels: dict[str, DataFrame] = field(default_factory=dict)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, on the scale of the label. Traits never seen have no effect."""
-        return self.pipeline.transform(rows).select(*rows.columns, "prediction")
+        predicted = self.pipeline.transform(rows).select(*rows.columns, "prediction")
+        for attribute, levels in self.levels.items():
+            common = self.pipeline.stages[0].vocabulary
+            predicted = _with_level(predicted, attribute, levels, common)
+        return predicted.select(*rows.columns, _total(self.levels).alias("prediction"))
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Store the model as the newest version at ``location``."""
         card = json.dumps(self.card, indent=2, default=str)
         with Versions(spark, location).writing() as path:
             self.pipeline.save(f"{path}/pipeline")
+            for attribute, levels in self.levels.items():
+                levels.write.parquet(f"{path}/levels/{attribute}")
             StoragePath(spark, f"{path}/{CARD}").create(card)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Model:
         """The newest version stored at ``location``."""
-        path = Versions(spark, location).latest()
-        card = json.loads(StoragePath(spark, f"{path}/{CARD}").read_text())
-        return cls(PipelineModel.load(f"{path}/pipeline"), card)
+        version = StoragePath(spark, Versions(spark, location).latest())
+        levels = {found.name: spark.read.parquet(found.path) for found in version.glob("levels/*")}
+        card = json.loads((version / CARD).read_text())
+        return cls(PipelineModel.load(f"{version.path}/pipeline"), card, levels)
 
 
 def fit_regression(
@@ -62,30 +79,72 @@ def fit_regression(
 ) -> Model | None:
     """Fit a ridge regression of ``label`` (SQL) on ``traits`` and ``measures``; None without rows.
 
-    It is fitted twice, the second time with less weight on the examples that the first fit missed
-    by far, so that mistyped prices do not drag it along. Pass examples that are cheap to reread.
+    It is fitted again with less weight on the examples that it missed by far, so that mistyped
+    prices do not drag it along. Pass examples that are cheap to reread.
     """
-    labelled = examples.selectExpr("traits", *measures, f"double({label}) AS label", "1D AS weight")
-    size = labelled.count()
+    rows = examples.selectExpr("traits", *measures, f"double({label}) AS target", "1D AS weight")
+    size = rows.count()
     if not size:
         return None
-    vocabulary = CountVectorizer(inputCol="traits", outputCol="counts", vocabSize=MAX_TRAITS)
-    encoders = [
-        vocabulary.fit(labelled),
-        VectorAssembler(inputCols=["counts", *measures], outputCol="features"),
-    ]
-    encoded = PipelineModel(encoders).transform(labelled)
+    joint = CountVectorizer(inputCol="traits", outputCol="counts", vocabSize=JOINT_TRAITS).fit(rows)
+    encoders = [joint, VectorAssembler(inputCols=["counts", *measures], outputCol="features")]
     ridge = LinearRegression(
         solver="normal", regParam=PRIOR_EXAMPLES / size, standardization=False, weightCol="weight"
     )
-    trust = F.expr(f"1 / (1 + pow((label - prediction) / {OUTLIER_SCALE}, 2))")
-    reweighted = ridge.fit(encoded).transform(encoded).withColumn("weight", trust)
+    common = joint.vocabulary
+    attributes = _with_rarer_traits(rows, common) if len(common) == JOINT_TRAITS else []
+    levels: dict[str, DataFrame] = {}
+    for _ in range(TURNS if attributes else 2):
+        unexplained = F.col("target") - _total(levels, start=F.lit(0.0))
+        encoded = PipelineModel(encoders).transform(rows.withColumn("label", unexplained))
+        linear = ridge.fit(encoded)
+        rows = linear.transform(encoded).select(*rows.columns, "prediction")
+        for attribute in attributes:
+            others = _total([other for other in levels if other != attribute])
+            levels[attribute] = stage(_levels(rows, attribute, F.col("target") - others, common))
+            rows = stage(_with_level(rows, attribute, levels[attribute], common))
+        miss = (F.col("target") - _total(levels)) / OUTLIER_SCALE
+        rows = rows.withColumn("weight", 1 / (1 + miss * miss)).drop("prediction")
     card = {
         "label": label,
         "measures": list(measures),
         "training_rows": size,
-        "max_traits": MAX_TRAITS,
         "prior_examples": PRIOR_EXAMPLES,
         "outlier_scale": OUTLIER_SCALE,
     }
-    return Model(PipelineModel([*encoders, ridge.fit(reweighted.drop("prediction"))]), card)
+    return Model(PipelineModel([*encoders, linear]), card, levels)
+
+
+def _trait(attribute: str) -> Column:
+    return F.expr(f"get(filter(traits, trait -> startswith(trait, '{attribute}=')), 0)")
+
+
+def _total(attributes: Iterable[str], start: Column | None = None) -> Column:
+    """The joint part's ``prediction``, or ``start``, plus the levels of some attributes."""
+    start = F.col("prediction") if start is None else start
+    return sum((F.col(f"{attribute}_level") for attribute in attributes), start)
+
+
+def _with_rarer_traits(rows: DataFrame, common: list[str]) -> list[str]:
+    """The attributes that have traits besides the ``common`` ones."""
+    rarer = rows.select(F.explode("traits").alias("trait")).where(~F.col("trait").isin(common))
+    found = rarer.select(F.substring_index("trait", "=", 1)).distinct().collect()
+    return [attribute for attribute in TRAITS if (attribute,) in found]
+
+
+def _levels(rows: DataFrame, attribute: str, residual: Column, common: list[str]) -> DataFrame:
+    """The ridge solution for an attribute's rarer traits, given all other coefficients."""
+    prior = PRIOR_EXAMPLES / TRAITS[attribute][1] ** 2
+    rarer = rows.withColumn("trait", _trait(attribute)).where(~F.col("trait").isin(common))
+    level = F.sum(F.col("weight") * residual) / (F.sum("weight") + prior)
+    return rarer.groupBy("trait").agg(level.alias("level"))
+
+
+def _with_level(rows: DataFrame, attribute: str, levels: DataFrame, common: list[str]) -> DataFrame:
+    # Only common traits can be hot. They have no level to find, so their rows go anywhere.
+    scatter = F.when(F.col("trait").isin(common), F.xxhash64(*rows.columns)).otherwise(0)
+    with_trait = rows.withColumn("trait", _trait(attribute))
+    keyed = with_trait.withColumn("trait", F.struct("trait", scatter))
+    lookup = levels.select(F.struct("trait", F.lit(0).cast("long")).alias("trait"), "level")
+    joined = keyed.join(lookup, "trait", "left")
+    return joined.withColumn(f"{attribute}_level", F.expr("nvl(level, 0)")).drop("trait", "level")

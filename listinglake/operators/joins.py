@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from listinglake.sources.storage import stage_measured
 
 BROADCAST_KEYS_SETTING = "spark.listinglake.broadcastKeys"
 DEFAULT_BROADCAST_KEYS = 1_000_000
+BYTES_PER_KEY = 32
+# The filter lets about one row in 500 through by mistake, and more beyond eight million keys.
+KEYS_PER_WORD, MAX_FILTER_WORDS = 2, 4_000_000
 # A slice holds at least this fraction of the hot rows, so there are no more hot keys than this.
 MAX_SLICED_KEYS = 50_000
 
@@ -54,9 +57,38 @@ def salted_join(
 def as_key_filter(keys: DataFrame) -> DataFrame:
     """Stage a few narrow columns that are to select from wide rows, such as pages or documents.
 
-    Up to a set number they are broadcast, which spares the wide rows a shuffle; beyond it the join
+    Up to a set size they are broadcast, which spares the wide rows a shuffle; beyond it the join
     is an ordinary one.
     """
-    keys, stored = stage_measured(keys, size=F.count("*"))
+    keys, _, is_small = _measured(keys)
+    return F.broadcast(keys) if is_small else keys
+
+
+def key_selector(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows with one of the distinct ``keys``, and shuffles few others.
+
+    Too many keys to broadcast are folded into a Bloom filter of bounded size, one 64-bit word per
+    row of a broadcast table. Only the rows that pass it are shuffled for the exact join.
+    """
+    keys, count, is_small = _measured(keys)
+    if is_small:
+        return lambda rows: rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    key_hash = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod({key_hash}, {min(count // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)})")
+    bits = F.expr(" | ".join(f"(1L << int({key_hash} >> {shift} & 63))" for shift in (46, 52, 58)))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+
+    def select(rows: DataFrame) -> DataFrame:
+        likely = rows.join(F.broadcast(words), passes, "left_semi")
+        return likely.join(keys, keys.columns, "left_semi")
+
+    return select
+
+
+def _measured(keys: DataFrame) -> tuple[DataFrame, int, bool]:
+    """The keys as staged, their number, and whether they are small enough to broadcast."""
+    width = F.octet_length(F.concat_ws("", *keys.columns))
+    keys, found = stage_measured(keys, size=F.count("*"), bytes=F.coalesce(F.sum(width), F.lit(0)))
     limit = int(keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
-    return F.broadcast(keys) if stored["size"] <= limit else keys
+    return keys, found["size"], found["size"] <= limit and found["bytes"] <= limit * BYTES_PER_KEY

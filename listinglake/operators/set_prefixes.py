@@ -15,7 +15,7 @@ from listinglake.sources.storage import stage
 
 
 def rare_prefixes(sets: DataFrame, key: str, elements: str, threshold: float) -> DataFrame:
-    """``(key, size, element, rest)`` for each element that can be a similar pair's first common one.
+    """``(key, size, element, rest)`` for each element that can be a similar pair's first.
 
     ``elements`` names an array without repeats. ``rest`` counts the set's elements from this one
     on. ``sets`` are read twice.

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listinglake.schemas import LONG, TABLES, TEXT, struct
 from listinglake.session import side_by_side
-from listinglake.sources.history_table import Layout
 from listinglake.sources.literals import small_frame
 from listinglake.sources.tables import read_table
 from listinglake.sources.warehouse import HISTORY_TABLES, Warehouse
@@ -28,7 +27,7 @@ def import_history(warehouse: Warehouse, data_dir: str) -> dict[str, int]:
         if not warehouse.read(table).isEmpty():
             return 0
         rows, unique_column = read_table(warehouse.spark, data_dir, table), TABLES[table].names[0]
-        return warehouse.history(table).append(rows, [unique_column], Layout.of(rows))
+        return warehouse.history(table).append(rows, [unique_column])
 
     return side_by_side(warehouse.spark, fill, HISTORY_TABLES)
 

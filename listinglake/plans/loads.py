@@ -14,11 +14,12 @@ from listinglake.ingest.batches import Batch
 from listinglake.ingest.bronze import BRONZE_TABLE, append_bronze, source_key
 from listinglake.ingest.discovery import PAGE_LIMIT, queued_pages, stored_refs, url_queue
 from listinglake.ingest.extraction import screen_pages
+from listinglake.ingest.ledger import Ledger
 from listinglake.ingest.silver import promote, promote_bronze
 from listinglake.plans.run_log import logged
 from listinglake.schemas import GOLD, INT, LONG, SILVER, SNAPSHOT, TEXT, owner_column, struct
 from listinglake.sources.literals import small_frame
-from listinglake.sources.storage import stage, stage_measured
+from listinglake.sources.storage import stage, stage_measured, staging_scope
 from listinglake.sources.tables import read_tables, spread
 from listinglake.sources.warehouse import LAYER_OF, Warehouse
 
@@ -38,7 +39,9 @@ def load_elt(warehouse: Warehouse, batch: Batch) -> dict[str, int]:
 def load_etl(warehouse: Warehouse, batch: Batch) -> dict[str, int]:
     """Write silver straight from the batch, and keep the batch in bronze only for audit."""
     keyed = batch.records.withColumn("source_key", source_key())
-    return {BRONZE_TABLE: append_bronze(warehouse, batch)} | promote(warehouse, keyed)
+    added = {BRONZE_TABLE: append_bronze(warehouse, batch)} | promote(warehouse, keyed)
+    Ledger.note_new_dates(warehouse)
+    return added
 
 
 LOADERS: dict[str, Callable[[Warehouse, Batch], dict[str, int]]] = {
@@ -62,37 +65,42 @@ def run_load(
     """
     if mode not in LOADERS:
         raise ValueError(f"Unknown mode {mode!r}; choose from {list(LOADERS)}.")
-    with logged(warehouse, mode) as metrics:
+    with logged(warehouse, mode) as metrics, staging_scope():
         if create_tables:
             warehouse.create_tables()
         known = stored_refs(warehouse.read(BRONZE_TABLE))
         links = url_queue(search_pages, known, page_limit)
         queue, queued = stage_measured(links, links_queued=F.count("*"))
         metrics |= queued
-        batch = screen_pages(warehouse, queued_pages(detail_pages, queue))
+        batch = screen_pages(warehouse, spread(queued_pages(detail_pages, queue), detail_pages))
         metrics |= LOADERS[mode](warehouse, batch)
         metrics |= refresh_gold(warehouse)
     return metrics
 
 
 def with_snapshot_contents(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
-    """Add each snapshot's stored ``current_price`` and its number of rows in each child table."""
+    """Add each snapshot's stored ``current_price`` and its number of rows in each child table.
+
+    Only the dates and times of ``snapshots`` are read and counted.
+    """
+    batch = Batch.of(snapshots.withColumn("reason", F.lit(None).cast("string")))
     children = (
-        warehouse.read(table).selectExpr(
+        batch.overlap(warehouse.history(table)).selectExpr(
             f"{owner_column(table)} AS ref_no", "scraped_at", f"'{table}' AS child"
         )
         for table in CHILD_COUNTS
     )
     counts = [F.expr(f"count_if(child = '{t}') AS {name}") for t, name in CHILD_COUNTS.items()]
     sizes = reduce(DataFrame.union, children).groupBy(SNAPSHOT).agg(*counts)
-    prices = warehouse.read("silver_prices").select(*SNAPSHOT, "current_price")
-    joined = snapshots.join(prices, SNAPSHOT, "left").join(sizes, SNAPSHOT, "left")
+    prices = batch.overlap(warehouse.history("silver_prices")).select(*SNAPSHOT, "current_price")
+    joined = batch.records.join(prices, SNAPSHOT, "left").join(sizes, SNAPSHOT, "left")
     return joined.fillna(0, list(CHILD_COUNTS.values()))
 
 
 def fetched_pages(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The search pages and the detail pages in ``data_dir``, ready to be parsed."""
-    return [spread(pages) for pages in read_tables(spark, data_dir, "search_pages", "detail_pages")]
+    """The search pages and the detail pages in ``data_dir``, as ``run_load`` takes them."""
+    search_pages, detail_pages = read_tables(spark, data_dir, "search_pages", "detail_pages")
+    return [spread(search_pages), detail_pages]
 
 
 def elt_run(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

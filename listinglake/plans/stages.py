@@ -23,6 +23,7 @@ from listinglake.ingest.silver import promote_bronze
 from listinglake.plans.run_log import logged
 from listinglake.schemas import SILVER
 from listinglake.sources.json_files import read_json_payloads, write_json_arrays
+from listinglake.sources.storage import staging_scope
 from listinglake.sources.tables import read_table, spread
 from listinglake.sources.versions import Versions
 from listinglake.sources.warehouse import Warehouse
@@ -38,24 +39,27 @@ class StagedRun:
     data_dir: str
     page_limit: int = PAGE_LIMIT
 
+    @staging_scope()
     def discover(self) -> dict[str, int]:
         """Write the queue of unknown listings as JSON."""
         with logged(self.warehouse, "discover") as counts:
             known = stored_refs(self.warehouse.read(BRONZE_TABLE))
-            queue = url_queue(self._pages("search_pages"), known, self.page_limit)
+            queue = url_queue(spread(self._pages("search_pages")), known, self.page_limit)
             counts["links_queued"] = write_queue(queue, self._handover("queue"))
         return counts
 
+    @staging_scope()
     def extract(self) -> dict[str, int]:
         """Read the queue and write the records of its pages as JSON."""
         spark = self.warehouse.spark
         with logged(self.warehouse, "extract") as counts:
-            queue = read_queue(spark, self._handover("queue"))
-            batch = screen_pages(self.warehouse, queued_pages(self._pages("detail_pages"), queue))
+            pages, queue = self._pages("detail_pages"), read_queue(spark, self._handover("queue"))
+            batch = screen_pages(self.warehouse, spread(queued_pages(pages, queue), pages))
             with Versions(spark, self._handover("records")).writing() as path:
                 counts["records"] = write_json_arrays(batch.records, path)
         return counts
 
+    @staging_scope()
     def bronze(self) -> dict[str, int]:
         """Read the records against their schema, and append the valid, unseen ones to bronze."""
         spark = self.warehouse.spark
@@ -83,7 +87,7 @@ class StagedRun:
         return {stage: getattr(self, stage)() for stage in stages}
 
     def _pages(self, table: str) -> DataFrame:
-        return spread(read_table(self.warehouse.spark, self.data_dir, table))
+        return read_table(self.warehouse.spark, self.data_dir, table)
 
     def _handover(self, name: str) -> str:
         return f"{self.warehouse.location}/handover/{name}"

@@ -101,6 +101,12 @@ INPUTS = {
         keywords=TEXT,
     ),
     "currency_rates": struct(currency=TEXT, rate_date=DATE, usd_rate=T.DecimalType(12, 6)),
+    "search_judgments": struct(
+        judgment_id=LONG, keywords=TEXT, ref_no=TEXT, relevant=FLAG, judged_at=TIME
+    ),
+    "listing_outcomes": struct(
+        outcome_id=LONG, ref_no=TEXT, closed_at=TIME, outcome=TEXT, final_price=MONEY, currency=TEXT
+    ),
 }
 
 BRONZE = {

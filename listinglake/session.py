@@ -29,6 +29,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     # Pages and documents vary widely in size, so a count of rows does not bound a Python batch.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8MB",
+    # A history has a folder per date, and by default Spark lists each in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 START_SETTINGS = {

@@ -1,8 +1,7 @@
 """An append-only Parquet table of snapshots, as bronze and silver are.
 
-Its files lie in ``rebuild=<n>/period=<date or month>`` folders, so a load reads only the dates that
-it touches. Dates for which a load has few rows, such as those of late records, share the folder of
-their month instead of getting a tiny file each. ``rebuild`` is 0 unless a date has been replaced.
+Its files lie in ``rebuild=<n>/scrape_date=<date>`` folders, so a load reads only the dates that it
+touches, and a damaged file holds one date only. ``rebuild`` is 0 unless a date has been replaced.
 """
 
 from __future__ import annotations
@@ -10,41 +9,20 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from listinglake.schemas import DATE, INT, LONG, TEXT, struct
-from listinglake.session import task_count
-from listinglake.sources.storage import StoragePath, observe, write_parquet
+from listinglake.functions.dates import scraped_on
+from listinglake.schemas import DATE, INT, LONG, struct
+from listinglake.sources.storage import StoragePath, observe, stage, staging_scope, write_parquet
 
-BUSY_DATE_ROWS = 50_000
-RECORDS_PER_TASK = 10_000
 HIGHEST_ID = "_highest_id"
-# A period is written as the start of an ISO date; these are the two lengths.
-MONTH_TEXT, DATE_TEXT = 7, 10
 # Stored with every row, whether or not the table's schema shows them, and their values for
 # inherited rows.
-BOOKKEEPING = struct(id=LONG, scrape_date=DATE, rebuild=INT, period=TEXT)
-INHERITED = {"id": "0", "scrape_date": "to_date(scraped_at)", "rebuild": "0", "period": "NULL"}
-
-
-class Layout(NamedTuple):
-    """How to divide a write: the dates that get their own folders, and the tasks, if known."""
-
-    busy_dates: Collection[date] = ()
-    tasks: int | None = None
-
-    @classmethod
-    def of(cls, records: DataFrame, size: int | None = None) -> Layout:
-        """The layout for what is made of ``records``. Their ``size`` may spare looking at them."""
-        tasks = None if size is None else task_count(records.sparkSession, size, RECORDS_PER_TASK)
-        if size is not None and size < BUSY_DATE_ROWS:
-            return cls((), tasks)
-        dates = records.where("scraped_at IS NOT NULL").groupBy(F.to_date("scraped_at")).count()
-        return cls([day for day, _ in dates.where(f"count >= {BUSY_DATE_ROWS}").collect()], tasks)
+BOOKKEEPING = struct(id=LONG, rebuild=INT, scrape_date=DATE)
+INHERITED = {"id": "0", "rebuild": "0", "scrape_date": "to_date(scraped_at)"}
 
 
 @dataclass(frozen=True)
@@ -56,32 +34,46 @@ class HistoryTable:
     owner: str
     inherited: DataFrame | None = None
 
-    def read(self, dates: Collection[date] | None = None, after_id: int | None = None) -> DataFrame:
+    def read(
+        self,
+        dates: Collection[date] | None = None,
+        after_id: int | None = None,
+        skip_damaged: bool = False,
+    ) -> DataFrame:
         """All rows, or those of some scrape dates, or those loaded after an id."""
-        rows = self._with_bookkeeping()
+        rows = self._with_bookkeeping(skip_damaged)
         if dates is not None:
-            rows = rows.where(_scraped_on(dates))
+            # The dates prune folders, and the times the files that were inherited.
+            rows = rows.where(F.col("scrape_date").isin(*dates) & scraped_on(dates))
         if after_id is not None:
             rows = rows.where(f"id > {after_id}")
         return rows.drop(*self._hidden().names)
 
-    def append(self, rows: DataFrame, order: Sequence[str], layout: Layout = Layout()) -> int:
-        """Add rows and return their number.
+    def scrape_dates(self) -> DataFrame:
+        """The ``scrape_date`` of every row, which takes only the footers of the table's files."""
+        return self._with_bookkeeping().select("scrape_date")
+
+    def append(self, rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> int:
+        """Add rows, in so many ``tasks`` if their size is known, and return their number.
 
         ``order`` tells the rows of one snapshot apart. Rows that come without an ``id`` get unused,
         higher ones, which within a listing rise with time and then with ``order``.
         """
-        return self._write(rows, order, layout, _live_rebuild(self._rebuilds()))
+        return self._write(rows, order, tasks, _live_rebuild(self._rebuilds()))
 
-    def replace_date(self, day: date, rows: DataFrame, order: Sequence[str]) -> int:
-        """Make ``rows`` the contents of one scrape date, in one step for readers.
+    def replace_date(
+        self, day: date, rows: DataFrame, order: Sequence[str], kept: DataFrame | None = None
+    ) -> int:
+        """Make ``rows``, and the stored rows ``kept``, the contents of one scrape date.
 
-        They are written as a new rebuild beside the old rows, which a marker then hides.
+        They are written as a new rebuild beside the old rows, which a marker then hides, so readers
+        see one step.
         """
         taken = (int(found.name.split("=")[1]) for found in self.folder.glob("rebuild=*"))
         rebuild = max([0, *taken, *self._rebuilds().values()]) + 1
-        of_day = rows.where(F.to_date("scraped_at") == F.lit(day))
-        written = self._write(of_day, order, Layout([day]), str(rebuild))
+        written = self._write(rows.where(scraped_on([day])), order, None, str(rebuild))
+        if kept is not None:
+            written += self._write(kept.where(scraped_on([day])), [], None, str(rebuild))
         (self.folder / f"_rebuilds/{day.isoformat()}_{rebuild:06d}").create()
         return written
 
@@ -95,46 +87,53 @@ class HistoryTable:
             return noted
         return self._with_bookkeeping().selectExpr("coalesce(max(id), 0)").first()[0]
 
-    def _write(self, rows: DataFrame, order: Sequence[str], layout: Layout, rebuild: str) -> int:
+    def version(self) -> str:
+        """A text that changes whenever rows are appended or a date is replaced."""
+        return f"{self.highest_id()}.{max(self._rebuilds().values(), default=0)}"
+
+    def _write(self, rows: DataFrame, order: Sequence[str], tasks: int | None, rebuild: str) -> int:
+        with staging_scope():
+            # Cutting rows into ranges samples them first, which would compute them twice.
+            rows = stage(rows) if tasks and tasks > 1 else rows
+            highest = self.highest_id()
+            placed = self._arranged(rows, order, tasks, highest + 1)
+            observed, ids = observe(
+                placed.withColumn("rebuild", F.expr(rebuild)),
+                highest=F.expr(f"greatest(max(id), {highest})"),
+            )
+            note = self.folder / HIGHEST_ID
+            note.create("", overwrite=True)
+            folders = ("rebuild", "scrape_date")
+            size = write_parquet(observed, self.folder.path, *folders, mode="append")
+            note.create(str(ids.get["highest"]), overwrite=True)
+        return size
+
+    def _arranged(
+        self, rows: DataFrame, order: Sequence[str], tasks: int | None, first_id: int
+    ) -> DataFrame:
         # Ranges split a crowded date or listing over many tasks, give each task few dates to
         # write, and leave the files sorted by listing so that their statistics skip data.
         keys = ["scrape_date", self.owner, "scraped_at", *order]
         dated = rows.selectExpr("*", "to_date(scraped_at) AS scrape_date")
-        tasks = [layout.tasks] if layout.tasks else []
-        arranged = dated.repartitionByRange(*tasks, *keys).sortWithinPartitions(*keys)
-        highest = self.highest_id()
+        ranged = dated.repartitionByRange(*([tasks] if tasks else []), *keys)
         # That order is total, so a task that is tried again gives out the same ids.
-        new_id = f"monotonically_increasing_id() + {highest + 1} AS id"
-        period_length = f"if({_is_among(layout.busy_dates)}, {DATE_TEXT}, {MONTH_TEXT})"
-        placed = arranged.selectExpr(
+        return ranged.sortWithinPartitions(*keys).selectExpr(
             *(name for name in self.schema.names if name != "id"),
-            "id" if "id" in rows.columns else new_id,
+            "id" if "id" in rows.columns else f"monotonically_increasing_id() + {first_id} AS id",
             "scrape_date",
-            f"{rebuild} AS rebuild",
-            f"left(string(scrape_date), {period_length}) AS period",
         )
-        observed, ids = observe(placed, highest=F.expr(f"greatest(max(id), {highest})"))
-        note = self.folder / HIGHEST_ID
-        note.create("", overwrite=True)
-        written = write_parquet(observed, self.folder.path, "rebuild", "period", mode="append")
-        note.create(str(ids.get["highest"]), overwrite=True)
-        return written
 
     def _hidden(self) -> StructType:
         return StructType([field for field in BOOKKEEPING if field.name not in self.schema.names])
 
-    def _with_bookkeeping(self) -> DataFrame:
-        spark, hidden, rebuilds = self.folder.spark, self._hidden(), self._rebuilds()
-        rows = spark.read.schema(StructType([*self.schema, *hidden])).parquet(self.folder.path)
-        if rebuilds:
-            # The old folders of a replaced date may be unreadable, so they are not even opened.
-            live = _live_rebuild(rebuilds, "period")
-            rows = rows.where(f"length(period) = {MONTH_TEXT} OR rebuild = {live}")
+    def _with_bookkeeping(self, skip_damaged: bool = False) -> DataFrame:
+        hidden, rebuilds = self._hidden(), self._rebuilds()
+        reader = self.folder.spark.read.schema(StructType([*self.schema, *hidden]))
+        rows = reader.option("ignoreCorruptFiles", skip_damaged).parquet(self.folder.path)
         if self.inherited is not None:
             rows = rows.union(self.inherited.selectExpr("*", *map(INHERITED.get, hidden.names)))
-        if rebuilds:
-            rows = rows.where(f"rebuild = {_live_rebuild(rebuilds)}")
-        return rows
+        # This prunes the old folders of a replaced date, which may be unreadable.
+        return rows.where(f"rebuild = {_live_rebuild(rebuilds)}") if rebuilds else rows
 
     def _rebuilds(self) -> dict[str, int]:
         """The newest rebuild of each scrape date that has been replaced."""
@@ -142,24 +141,6 @@ class HistoryTable:
         return {day: int(rebuild) for day, rebuild in markers}
 
 
-def _live_rebuild(rebuilds: Mapping[str, int], date_text: str = "string(scrape_date)") -> str:
-    cases = " ".join(f"WHEN '{day}' THEN {rebuild}" for day, rebuild in rebuilds.items())
-    return f"CASE {date_text} {cases} ELSE 0 END" if cases else "0"
-
-
-def _is_among(dates: Collection[date]) -> str:
-    listed = ", ".join(f"DATE'{day.isoformat()}'" for day in dates)
-    return f"scrape_date IN ({listed})" if dates else "false"
-
-
-def _scraped_on(dates: Collection[date]) -> str:
-    """A filter that prunes folders, with a time range for the statistics of inherited files."""
-    if not dates:
-        return "false"
-    folders = {f"'{day.isoformat()[:end]}'" for day in dates for end in (MONTH_TEXT, DATE_TEXT)}
-    periods = ", ".join(sorted(folders))
-    return (
-        f"(period IS NULL OR period IN ({periods})) AND {_is_among(dates)} "
-        f"AND scraped_at >= TIMESTAMP'{min(dates).isoformat()}' "
-        f"AND scraped_at < TIMESTAMP'{max(dates).isoformat()}' + INTERVAL 1 DAY"
-    )
+def _live_rebuild(rebuilds: Mapping[str, int]) -> str:
+    cases = " ".join(f"WHEN DATE'{day}' THEN {rebuild}" for day, rebuild in rebuilds.items())
+    return f"CASE scrape_date {cases} ELSE 0 END" if cases else "0"

@@ -12,13 +12,20 @@ from listinglake.session import configure
 from listinglake.sources.storage import StoragePath
 
 DELIVERIES = 3
+BATCH_BYTES_SETTING = "spark.listinglake.streamBatchBytes"
+DEFAULT_BATCH_BYTES = 64 * 2**30
 
 
 def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The files arriving in ``folder`` as a stream with the declared schema of ``table``."""
+    """The files arriving in ``folder`` as a stream with the declared schema of ``table``.
+
+    A backlog is worked off oldest first, in batches of a set size.
+    """
     StoragePath(spark, folder).make_folder()
     reader = configure(spark).readStream.schema(TABLES[table])
-    return reader.parquet(folder, recursiveFileLookup=True)
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    bounded = reader.option("maxBytesPerTrigger", batch_bytes)
+    return bounded.parquet(folder, recursiveFileLookup=True)
 
 
 def replay(rows: DataFrame, order: str, folder: str, deliveries: int = DELIVERIES) -> Iterator[int]:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listinglake.schemas import TABLES
+from listinglake.sources.literals import small_frame
+from listinglake.sources.storage import StoragePath
 from listinglake.sources.warehouse import Warehouse
 
 
@@ -17,10 +20,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def spread(scanned: DataFrame) -> DataFrame:
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table that a job can do without; it is empty if the folder lacks it."""
+    if StoragePath(spark, f"{data_dir}/{name}.parquet").exists():
+        return read_table(spark, data_dir, name)
+    return small_frame(spark, [], TABLES[name])
+
+
+def spread(rows: DataFrame, scanned: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a scan that has too few splits for the parsing that follows.
 
-    A large table has more splits than the cluster has cores and is returned without a shuffle.
+    A large table has more splits than the cluster has cores and is returned without a shuffle. If
+    ``rows`` were selected from a scan by a join, pass that as ``scanned``.
     """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned if scanned.rdd.getNumPartitions() >= cores else scanned.repartition(cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scanned is None else scanned).rdd.getNumPartitions()
+    return rows if splits >= cores else rows.repartition(cores)

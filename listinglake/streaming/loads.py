@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from listinglake.gold.reports import refresh_gold
+from listinglake.gold.reports import refresh_stale_gold
 from listinglake.ingest.batches import Batch
 from listinglake.ingest.bronze import BRONZE_TABLE
 from listinglake.ingest.extraction import screen_pages
@@ -43,7 +43,7 @@ def start_load(
         with logged(warehouse, f"{source} batch {batch_id}") as added:
             added |= load_elt(warehouse, to_records(warehouse, spread(landed)))
             if interval:
-                added |= refresh_gold(warehouse)
+                added |= refresh_stale_gold(warehouse)
 
     stream = read_landed(warehouse.spark, landing, source)
     return start_stream(stream, f"{warehouse.location}/streams/{source}", load, interval)
@@ -53,14 +53,14 @@ def catch_up(warehouse: Warehouse, source: str, landing: str, refresh: bool = Tr
     """Load all that has landed since the last run, bring gold up to date once, and return."""
     start_load(warehouse, source, landing, interval=None).awaitTermination()
     if refresh:
-        refresh_gold(warehouse)
+        refresh_stale_gold(warehouse)
 
 
 def _backfill(warehouse: Warehouse, data_dir: str, source: str, order: str) -> None:
     landing = f"{warehouse.location}/landing/{source}"
     for _ in replay(read_table(warehouse.spark, data_dir, source), order, landing):
         catch_up(warehouse, source, landing, refresh=False)
-    refresh_gold(warehouse)
+    refresh_stale_gold(warehouse)
 
 
 def stream_feed_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from listinglake.sources.storage import staging_scope
+
 # The pace at which the marketplace is scraped.
 SCRAPE_INTERVAL = "15 minutes"
 
@@ -21,7 +23,8 @@ def start_stream(
 
     With an ``interval`` the stream runs until it is stopped; without one it handles what has landed
     and ends. After a crash the last batch comes again, so ``handle_batch`` must be repeatable.
+    What it stages is released when it returns.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
+    writer = stream.writeStream.outputMode("update").foreachBatch(staging_scope()(handle_batch))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{location}/checkpoint").trigger(**trigger).start()

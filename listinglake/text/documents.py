@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.functions.text import tokens
+from listinglake.operators.joins import salted_join
 from listinglake.snapshots import latest_parts
 from listinglake.sources.storage import checkpoint, checkpoint_measured, stage
 
@@ -53,8 +54,9 @@ def tf_idf(docs: DataFrame) -> Corpus:
         .withColumn("idf", F.expr(f"ln({corpus['size']} / documents)"))
     )
     unit_length = "transform(terms, t -> struct(t.term, t.weight / norm AS weight)) AS terms"
+    sizes = vocabulary.withColumnRenamed("documents", "count")
     vectors = (
-        counts.join(vocabulary, "term")
+        salted_join(counts, vocabulary, ["term"], "ref_no", sizes=sizes)
         .withColumn("weight", F.expr("(1 + ln(count)) * idf"))
         .groupBy("ref_no")
         .agg(

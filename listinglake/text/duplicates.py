@@ -1,31 +1,31 @@
 """Descriptions that are copies or near copies of an earlier listing's.
 
-Exact copies are folded into one original first. The originals are then bucketed by MinHash bands
-(Broder 1997). Since one match is enough, a listing tries only the first few members of its buckets,
-and goes on to ever more of them only while it has found none. A crowd of near copies is thus
-settled in linear work, and yet no member of a bucket is left untried.
+Exact copies are folded into one original first. The originals are then bucketed by their rarest
+shingles, which loses no match and keeps apart the texts that share only stock phrases. Since one
+match is enough, a listing tries only the first few members of its buckets, and goes on to ever more
+of them only while it has found none. A crowd of near copies is thus settled in linear work, and yet
+no member of a bucket is left untried.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.functions.text import tokens
-from listinglake.operators.ordered import ROW_COUNT, ROW_NUMBER, scan
+from listinglake.operators.joins import salted_join
+from listinglake.operators.ordered import numbered
+from listinglake.operators.set_prefixes import can_reach, rare_prefixes
 from listinglake.snapshots import latest_parts
-from listinglake.sources.storage import checkpoint
+from listinglake.sources.storage import stage
 from listinglake.sources.tables import read_table
 
 THRESHOLD = 0.8
-# A pair at exactly the threshold shares a band with probability 1 - (1 - 0.8**7)**20, or 99.1%.
-BANDS, HASHES_PER_BAND = 20, 7
+BUCKET = ["element", "central"]
 # Each pass reaches this many times as far into the buckets as the one before.
-REACH = 4
+REACH = 8
 
 
 def shingle_sets(parts: DataFrame) -> DataFrame:
@@ -42,39 +42,60 @@ def shingle_sets(parts: DataFrame) -> DataFrame:
 def near_duplicates(sets: DataFrame) -> DataFrame:
     """For each set that has one, a smaller ``ref_no`` whose Jaccard similarity is high enough."""
     digest = F.expr("struct(xxhash64(shingles), xxhash64(reverse(shingles), 1))")
-    sets = checkpoint(sets.withColumn("digest", digest))
-    originals = checkpoint(
-        sets.groupBy("digest")
-        .agg(F.min("ref_no").alias("ref_no"), F.first("shingles").alias("shingles"))
-        .withColumn("bands", _minhash_bands("shingles"))
+    sets = stage(sets.withColumn("digest", digest))
+    originals = stage(
+        sets.groupBy("digest").agg(
+            F.min("ref_no").alias("ref_no"),
+            F.first("shingles").alias("shingles"),
+            F.count("*").alias("count"),
+        )
     )
+    firsts = originals.selectExpr("digest", "ref_no AS match_ref_no")
     copies = (
-        sets.join(originals.selectExpr("digest", "ref_no AS match_ref_no"), "digest")
+        salted_join(sets, firsts, ["digest"], "ref_no", sizes=originals)
         .where("match_ref_no < ref_no")
         .selectExpr("ref_no", "match_ref_no", "1D AS similarity")
     )
-    bucketed = originals.select("ref_no", F.explode("bands").alias("bucket"))
-    places = scan(bucketed, ["bucket"], ["ref_no"], {"place": ROW_NUMBER, "size": ROW_COUNT})
-    members = checkpoint(places.where("size > 1").drop("size"))
+    members, unmatched = _members_and_seekers(originals)
 
-    found, unmatched, tried = [copies], members.where("place > 1"), 0
+    def smaller(seekers: DataFrame, places: str) -> DataFrame:
+        pairs = salted_join(seekers, members.where(places), BUCKET, "ref_no")
+        return pairs.where("match_ref_no < ref_no")
+
+    found, tried = [copies], 0
     while not unmatched.isEmpty():
         reach = max(tried, 1) * REACH
-        others = members.where(f"place > {tried} AND place <= {reach}")
-        pairs = unmatched.join(others.selectExpr("bucket", "ref_no AS match_ref_no"), "bucket")
-        found.append(checkpoint(_best_matches(pairs.where("match_ref_no < ref_no"), originals)))
-        unmatched = unmatched.where(f"place > {reach + 1}").join(found[-1], "ref_no", "left_anti")
-        unmatched, tried = checkpoint(unmatched), reach
+        pairs = smaller(unmatched, f"pos > {tried} AND pos <= {reach}").where(can_reach(THRESHOLD))
+        found.append(stage(_best_matches(pairs, originals)))
+        going_on = smaller(unmatched, f"pos = {reach + 1}").select(unmatched.columns)
+        unmatched, tried = stage(going_on.join(found[-1], "ref_no", "left_anti")), reach
     return reduce(DataFrame.union, found)
 
 
+def _members_and_seekers(originals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Who is in each bucket, numbered by ``ref_no``, and who has to look there.
+
+    A set is *central* at a shingle if it could match another with as many shingles of its own
+    before that one. Of any match at least one side is, so the others never look at each other:
+    that is what spares the many texts that fill in one template differently.
+    """
+    prefixes = rare_prefixes(originals, "ref_no", "shingles", THRESHOLD)
+    is_central = F.expr(f"rest >= {THRESHOLD} * (2 * size - rest)")
+    prefixes = stage(prefixes.withColumn("central", is_central))
+    members = numbered(prefixes, BUCKET, ["ref_no"]).selectExpr(
+        *BUCKET, "pos", "ref_no AS match_ref_no", "size AS other_size", "rest AS other_rest"
+    )
+    sought = F.expr("explode(if(central, array(true, false), array(true)))")
+    return stage(members), prefixes.withColumn("central", sought)
+
+
 def _best_matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Each listing's closest partner among ``pairs``, by exact similarity, if close enough."""
     jaccard = "shared / (size(shingles) + size(other) - shared)"
+    pairs = stage(pairs.select("ref_no", "match_ref_no").distinct())
+    others = sets.selectExpr("ref_no AS match_ref_no", "shingles AS other")
     return (
-        pairs.select("ref_no", "match_ref_no")
-        .distinct()
-        .join(sets.selectExpr("ref_no AS match_ref_no", "shingles AS other"), "match_ref_no")
+        salted_join(pairs, others, ["match_ref_no"], "ref_no")
         .join(sets.select("ref_no", "shingles"), "ref_no")
         .withColumn("shared", F.expr("size(array_intersect(shingles, other))"))
         .groupBy("ref_no")
@@ -84,23 +105,6 @@ def _best_matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _minhash_bands(shingles: str) -> Column:
-    """One bucket number per band for each non-empty array of 64-bit hashes."""
-    shape = (BANDS, HASHES_PER_BAND)
-    multipliers = np.random.default_rng(1).integers(2**64, size=shape, dtype=np.uint64) | 1
-
-    def bands(sets: pa.Array) -> pa.Array:
-        hashes = sets.flatten().to_numpy().view(np.uint64)
-        starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
-        buckets = np.zeros((len(sets), BANDS), np.uint64)
-        for (band, _), multiplier in np.ndenumerate(multipliers):
-            buckets[:, band] += np.minimum.reduceat(hashes * multiplier, starts)
-        offsets = np.arange(len(sets) + 1, dtype=np.int32) * BANDS
-        return pa.ListArray.from_arrays(offsets, buckets.view(np.int64).ravel())
-
-    return F.arrow_udf(bands, "array<bigint>")(shingles)
-
-
 def near_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings whose description is a copy or near copy of that of a smaller ``ref_no``."""
     return near_duplicates(shingle_sets(read_table(spark, data_dir, "silver_parts")))

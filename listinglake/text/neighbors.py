@@ -2,11 +2,12 @@
 
 The documents are sorted several times, each time by a different weighted MinHash of their terms
 (an LSH forest; Bawa, Condie and Ganesan 2005), which puts those sharing heavy terms side by side.
-Exact cosines are then taken within blocks of consecutive documents. Blocks have a fixed size, so
+Exact cosines are then taken within blocks of consecutive documents. Blocks have a bounded size, so
 the work is linear and a stock phrase shared by millions of listings crowds no task.
 
 A neighbour that never shares a block is missed. How much that costs is measured, against an exact
 search for a random panel of documents, and further orderings are added until the loss is small.
+When orderings stop helping, the blocks grow. A result below the required quality is an error.
 """
 
 from __future__ import annotations
@@ -35,12 +36,13 @@ ship_with_jobs(__name__)
 
 ORDERINGS_PER_PASS = 4
 SORT_TERMS = 4
-BLOCK_SIZE = 768
+BLOCK_SIZE, LARGEST_BLOCK = 768, 3_072
 # Dense matrices are built for this many terms at a time, however long the texts are.
 TERMS_PER_STEP = 4_096
-PANEL_SIZE = 200
-# The share of the panel's best possible similarities to reach, and the least gain worth a pass.
-TARGET_QUALITY, LEAST_GAIN = 0.97, 0.001
+PANEL_SIZE = 400
+# Shares of the panel's best possible similarities: the aim, the least gain that makes a pass worth
+# repeating, and what must be reached, which is 90% and a margin for the panel's chance error.
+TARGET_QUALITY, LEAST_GAIN, REQUIRED_QUALITY = 0.97, 0.001, 0.93
 NEIGHBOR = struct(ref_no=TEXT, neighbor_ref_no=TEXT, similarity=DOUBLE)
 
 
@@ -58,10 +60,14 @@ def nearest_neighbors(vectors: DataFrame, k: int = 5, block_size: int = BLOCK_SI
         best, measured = checkpoint_measured(ranked, reached=in_panel)
 
         earlier, quality = quality, (measured["reached"] or 0) / attainable if attainable else 1.0
-        if quality >= TARGET_QUALITY or quality - earlier < LEAST_GAIN:
-            level = logging.INFO if quality >= TARGET_QUALITY else logging.WARNING
-            log.log(level, "Neighbours reach %.1f%% of the best similarity.", 100 * quality)
+        has_stalled = quality - earlier < LEAST_GAIN
+        if quality >= (REQUIRED_QUALITY if has_stalled else TARGET_QUALITY):
+            log.info("Neighbours reach %.1f%% of the best similarity.", 100 * quality)
             return best.select("ref_no", "pos", "neighbor_ref_no", "similarity")
+        if quality <= earlier and block_size >= LARGEST_BLOCK:
+            raise RuntimeError(f"Neighbours reach only {quality:.1%} of the best similarity.")
+        if has_stalled:
+            block_size = min(2 * block_size, LARGEST_BLOCK)
 
 
 def _search_panel_exactly(vectors: DataFrame, k: int) -> tuple[list[str], float]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.operators.grouping import as_lookup, top_per_key
+from listinglake.operators.joins import salted_join
 from listinglake.sources.storage import checkpoint_measured, stage
 from listinglake.sources.tables import read_tables
 from listinglake.text.documents import documents, keyword_tokens
@@ -35,7 +36,8 @@ def bm25_search(searches: DataFrame, parts: DataFrame, k: int = RESULTS_PER_SEAR
     terms = stage(wanted.join(postings.groupBy("token").agg(rarity), "token"))
     damping = f"{K1}D * ({1 - B}D + {B}D * length / {corpus['mean_length'] or 1.0!r}D)"
     score = F.expr(f"sum(idf * {K1 + 1}D * count / (count + {damping})) AS score")
-    scored = postings.join(terms, "token").groupBy("search_id", "ref_no").agg(score)
+    hits = salted_join(postings, terms, ["token"], "ref_no")
+    scored = hits.groupBy("search_id", "ref_no").agg(score)
     best = top_per_key(scored, ["search_id"], [F.round("score", 6).desc(), "ref_no"], k)
     return best.select("search_id", "pos", "ref_no", "score")
 

@@ -1,111 +1,112 @@
-"""Search by meaning, with latent semantic analysis learned from the listings themselves.
+"""Search by meaning, learned from the listings and from buyers' verdicts on earlier results.
 
-Words that occur in the same company, such as a make and its models, end up close together, so a
-listing can be found by words that it does not contain. The topics come from a randomised SVD of the
-TF-IDF matrix (Halko, Martinsson and Tropp 2011). Spark makes each pass over that matrix; only the
-word-by-topic table, whose size is fixed below, is ever held in one place.
+A word's *meaning* is a sparse vector of the terms that stand out in the listings that contain it or
+were judged relevant to it. So "dynamo" comes to mean "alternator", and a model implies its make.
+Meanings are rows keyed by term, for any number of terms, and a search is the sum of its words'.
+
+Listings are clustered into *shelves* of one category and make. A search is compared with the
+shelves first, and then only with the listings on its best ones. Both steps are equi-joins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-from itertools import batched
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listinglake.schemas import DOUBLE, INT, LONG, TEXT, struct
-from listinglake.session import ship_with_jobs
-from listinglake.sources.literals import small_frame
-from listinglake.sources.tables import read_tables
-from listinglake.text.documents import documents, keyword_tokens, tf_idf
+from listinglake.operators.grouping import as_lookup, top_per_key
+from listinglake.operators.joins import key_selector, salted_join
+from listinglake.snapshots import latest_parts
+from listinglake.sources.storage import stage
+from listinglake.sources.tables import read_optional_table, read_tables
+from listinglake.text.documents import Corpus, documents, keyword_tokens, tf_idf
 from listinglake.text.search import RESULTS_PER_SEARCH
-from listinglake.text.vectors import Block, best_documents, dense_blocks
 
-ship_with_jobs(__name__)
+TERMS_PER_MEANING = 12
+# A word counts as used this many times more in no company, so that a rare one means only itself.
+DOUBT = 5
+# Among listings that have the same terms, how much those gain in which the terms weigh more.
+EMPHASIS = 0.1
 
-VOCABULARY_SIZE = 20_000
-TOPICS = 200
-PASSES = 2
-TERMS_PER_PIECE = 256
-# Searches are broadcast this many at a time; more of them take further passes over the documents.
-SEARCHES_PER_PASS = 4_096
-RESULT = struct(search_id=LONG, pos=INT, ref_no=TEXT, score=DOUBLE)
 
-
-def latent_search(
-    searches: DataFrame, parts: DataFrame, k: int = RESULTS_PER_SEARCH, topics: int = TOPICS
+def meaning_search(
+    searches: DataFrame,
+    parts: DataFrame,
+    judgments: DataFrame | None = None,
+    k: int = RESULTS_PER_SEARCH,
 ) -> DataFrame:
-    """The ``k`` listings closest in topic to each search's keywords; ``score`` is the cosine.
+    """The ``k`` listings that best cover the meaning of each search's keywords.
 
-    Keywords of which the listings know none give no rows.
+    ``score`` is about the share of that meaning which a listing has. Keywords that neither listings
+    nor ``judgments`` know give no rows.
     """
-    spark, corpus = parts.sparkSession, tf_idf(documents(parts))
-    commonest = corpus.vocabulary.orderBy(F.desc("documents"), "term").limit(VOCABULARY_SIZE)
-    terms = np.sort(commonest.select("term").toArrow()["term"].to_numpy())
-    word_topics = learn_topics(corpus.vectors, terms, topics)
-
-    queries = (
-        keyword_tokens(searches)
-        .join(corpus.vocabulary, F.expr("xxhash64(token) = term"))
-        .groupBy("search_id")
-        .agg(F.expr("collect_list(struct(term, idf AS weight)) AS terms"))
+    corpus = tf_idf(documents(parts))
+    shelves = latest_parts(parts, "product_name", "make").selectExpr(
+        "ref_no", "xxhash64(upper(product_name), 0, upper(make)) AS shelf"
     )
-    results = [small_frame(spark, [], RESULT)]
-    for chunk in batched(queries.toLocalIterator(), SEARCHES_PER_PASS):
-        asked = pa.RecordBatch.from_pylist([query.asDict(recursive=True) for query in chunk])
-        points = np.vstack([_embed(block, word_topics) for block in dense_blocks([asked], terms)])
-        hits = best_documents(corpus.vectors, terms, (points, word_topics), _topic_cosines, k)
-        search_ids = ", ".join(f"{query.search_id}L" for query in chunk)
-        results.append(
-            hits.withColumn("search_id", F.expr(f"array({search_ids})[query]")).to(RESULT)
-        )
-    return reduce(DataFrame.union, results)
-
-
-def learn_topics(vectors: DataFrame, terms: np.ndarray, topics: int) -> np.ndarray:
-    """An orthonormal basis, one row per term, of the directions in which documents vary most."""
-    basis = np.random.default_rng(1).standard_normal((len(terms), min(topics, len(terms))))
-    for _ in range(PASSES if len(terms) else 0):
-        basis = np.linalg.qr(_times_gram_matrix(vectors, terms, basis))[0]
-    return basis
-
-
-def _times_gram_matrix(vectors: DataFrame, terms: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``X'X basis`` for the document matrix X, summed within tasks and then piece by piece."""
-    shared = vectors.sparkSession.sparkContext.broadcast(basis)
-    pieces = len(terms) // TERMS_PER_PIECE + 1
-
-    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(shared.value)
-        for _, used, matrix in dense_blocks(batches, terms):
-            total[used] += matrix.T @ (matrix @ shared.value[used])
-        sums = [piece.tobytes() for piece in np.array_split(total, pieces)]
-        yield pa.record_batch({"piece": range(pieces), "sums": sums})
-
-    def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(piece.as_py()) for batch in batches for piece in batch["sums"])
-        yield pa.record_batch({"piece": [key[0].as_py()], "sums": [total.tobytes()]})
-
-    schema = "piece bigint, sums binary"
-    partial_sums = vectors.select("terms").mapInArrow(partial_sum, schema)
-    totals = sorted(partial_sums.groupBy("piece").applyInArrow(add_up, schema).collect())
-    return np.frombuffer(b"".join(piece.sums for piece in totals)).reshape(basis.shape)
-
+    listings = stage(corpus.vectors.join(shelves, "ref_no"))
+    postings = listings.select("ref_no", "shelf", F.inline("terms"))
+    asked = stage(keyword_tokens(searches).select("search_id", F.xxhash64("token").alias("word")))
+    meant = asked.join(word_meanings(asked.select("word").distinct(), corpus, judgments), "word")
+    strength = F.sum("strength")
+    share = strength / F.sum(strength).over(Window.partitionBy("search_id"))
+    queries = stage(meant.groupBy("search_id", "term").agg(share.alias("share")))
+
+    stock = stage(postings.groupBy("shelf", "term").count())
+    probes = _best_shelves(queries, stock, listings, k).join(queries, "search_id")
+    scored = (
+        salted_join(postings, probes, ["shelf", "term"], "ref_no", sizes=stock)
+        .groupBy("search_id", "ref_no")
+        .agg(F.expr(f"round(sum(share * (1 + {EMPHASIS} * weight)), 9) AS score"))
+    )
+    best = top_per_key(scored, ["search_id"], [F.desc("score"), "ref_no"], k)
+    return best.select("search_id", "pos", "ref_no", "score")
 
-def _embed(block: Block, word_topics: np.ndarray) -> np.ndarray:
-    points = block.matrix @ word_topics[block.used]
-    return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-12)
 
+def word_meanings(words: DataFrame, corpus: Corpus, judgments: DataFrame | None) -> DataFrame:
+    """``(word, term, strength)`` for hashed ``words``; a word that listings use also means itself.
 
-def _topic_cosines(queries: tuple[np.ndarray, np.ndarray], block: Block) -> np.ndarray:
-    points, word_topics = queries
-    return points @ _embed(block, word_topics).T
+    The strength is the square of how far the word takes a term from its usual frequency towards
+    certainty, less for terms that most listings have anyway.
+    """
+    entries = corpus.vectors.select("ref_no", F.explode("terms.term").alias("word"))
+    evidence = entries if judgments is None else entries.unionByName(_judged_words(judgments))
+    evidence = stage(key_selector(words)(evidence).distinct())
+    company = evidence.join(corpus.vectors, "ref_no").withColumn("term", F.explode("terms.term"))
+    together = stage(company.groupBy("word", "term").count())
+    uses = as_lookup(evidence.groupBy("word").agg(F.count("*").alias("uses")))
+    lifted = (
+        salted_join(together, corpus.vocabulary, ["term"], "word")
+        .join(uses, "word")
+        .withColumn("lift", F.expr(f"if(word = term, 1, count / (uses + {DOUBT})) - exp(-idf)"))
+        .where("lift > 1e-9")
+        .withColumn("strength", F.expr("lift * lift / -expm1(-idf)"))
+    )
+    order = [F.expr("word <> term"), F.desc("strength"), "term"]
+    strongest = top_per_key(lifted, ["word"], order, TERMS_PER_MEANING)
+    return stage(strongest.select("word", "term", "strength"))
+
+
+def _judged_words(judgments: DataFrame) -> DataFrame:
+    """``(ref_no, word)`` for the keywords to which most verdicts found the listing relevant."""
+    votes = judgments.groupBy("keywords", "ref_no").agg(F.expr("avg(int(relevant)) AS approval"))
+    approved = votes.where("approval > 0.5").withColumnRenamed("ref_no", "search_id")
+    return keyword_tokens(approved).selectExpr("search_id AS ref_no", "xxhash64(token) AS word")
+
+
+def _best_shelves(queries: DataFrame, stock: DataFrame, listings: DataFrame, k: int) -> DataFrame:
+    """The ``k`` shelves that have most of a search's terms at all, and in most listings."""
+    sizes = as_lookup(listings.groupBy("shelf").agg(F.count("*").alias("listings")))
+    promise = (
+        salted_join(stock, queries, ["term"], "shelf")
+        .groupBy("search_id", "shelf")
+        .agg(F.expr("sum(share) AS present"), F.expr("sum(share * count) AS stocked"))
+        .join(sizes, "shelf")
+    )
+    order = [F.expr("round(present + stocked / listings, 9)").desc(), "shelf"]
+    return top_per_key(promise, ["search_id"], order, k).select("search_id", "shelf")
 
 
 def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty listings closest in meaning to every saved search's keywords."""
-    return latent_search(*read_tables(spark, data_dir, "saved_searches", "silver_parts"))
+    searches, parts = read_tables(spark, data_dir, "saved_searches", "silver_parts")
+    return meaning_search(searches, parts, read_optional_table(spark, data_dir, "search_judgments"))

@@ -40,7 +40,7 @@ def test_odd_rows(spark, piece_characters):
 
 
 def test_huge_runs_without_a_boundary_survive_a_round_trip(spark):
-    runs = spark.sql("SELECT concat(repeat(col, 1200000), 'z') AS text FROM explode(array(' ', 'a'))")
+    runs = spark.sql("SELECT repeat(col, 1200000) || 'z' AS text FROM explode(array(' ', 'a'))")
     same = CODEC.decode(CODEC.encode("text")) == F.col("text").cast("binary")
     assert [row[0] for row in runs.select(same).collect()] == [True, True]
 

@@ -25,7 +25,7 @@ def all_pairs(vectors):
     while (label != (label := np.where(linked, label, len(label)).min(axis=1))).any():
         pass
     return [
-        {"vec_id": n, "n_links": int(row.sum()) - 1, "component_id": int(root), "kept": bool(root == n)}
+        {"vec_id": n, "n_links": int(row.sum()) - 1, "component_id": int(root), "kept": n in label}
         for n, (row, root) in enumerate(zip(linked, label, strict=True))
     ]
 
@@ -88,7 +88,7 @@ def test_odd_rows(spark):
     ]
     linked = {20: 20, 21: 20, 23: 23}
     expected = [
-        {"vec_id": i, "n_links": int(i in linked), "component_id": linked.get(i, i), "kept": i != 21}
+        dict(vec_id=i, n_links=int(i in linked), component_id=linked.get(i, i), kept=i != 21)
         for i, _ in rows
     ]
     assert_same_rows(embedding_duplicates(vector_frame(spark, rows)), expected)

@@ -39,7 +39,8 @@ def test_held_out_labels_have_no_influence(spark, tiny_dir, tmp_path):
     forged = F.expr("if(crc32(string(doc_id)) % 3 = 1, 'xx', lang)")
     docs = read_corpus_table(spark, tiny_dir).withColumn("lang", forged)
     docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    assert document_languages(spark, tmp_path).exceptAll(document_languages(spark, tiny_dir)).isEmpty()
+    honest = document_languages(spark, tiny_dir)
+    assert document_languages(spark, tmp_path).exceptAll(honest).isEmpty()
 
 
 def test_an_unknown_language_is_rejected(spark, model):
@@ -49,7 +50,9 @@ def test_an_unknown_language_is_rejected(spark, model):
 
 def test_the_whole_text_decides(spark, model, data_dir):
     documents = stored(data_dir, "documents")
-    german, french = (" ".join(r["text"] for r in documents if r["lang"] == x) for x in ("de", "fr"))
+    german, french = (
+        " ".join(row["text"] for row in documents if row["lang"] == lang) for lang in ("de", "fr")
+    )
     assert verdicts(spark, model, [german[:60_000] + french[:200_000]])[0]["lang"] == "fr"
 
 

@@ -48,9 +48,11 @@ def test_a_class_fixes_the_count_and_only_the_last_sequence_is_short(method):
     seen = defaultdict(list)
     for number, (size_class, pieces) in enumerate(sequences, 1):
         room = method.capacity - sum(len(piece.ids) for piece in pieces)
-        assert 0 <= room and (room <= method.max_padding * method.capacity or number == len(sequences))
+        assert room >= 0
+        assert room <= method.max_padding * method.capacity or number == len(sequences)
         if size_class < method.classes:
-            assert [method.capacity // len(piece.ids) for piece in pieces] == [size_class] * size_class
+            classes = [method.capacity // len(piece.ids) for piece in pieces]
+            assert classes == [size_class] * size_class
         for piece in pieces:
             assert piece.ids[0] == piece.start
             seen[piece.doc_id] += piece.ids.tolist()

@@ -42,7 +42,7 @@ def matched_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
-FRAGMENTS = [*"01259.@+- ()a_é🙂\n٣", "255", "256", "007", "4242", "1.2.", "a.b", "x@y", "+1 ", "555"]
+FRAGMENTS = [*"01259.@+- ()a_é🙂\n٣", *"255 256 007 4242 1.2. a.b x@y 555".split(), "+1 "]
 
 
 @settings(max_examples=3000, deadline=None, database=None, derandomize=True)
@@ -76,7 +76,9 @@ def test_look_alikes_are_left_alone():
     assert SCANNER.redact(text) == text
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "a@", "+1", "account-", "account:a-", "iban ", "tel:("])
+@pytest.mark.parametrize(
+    "unit", ["1", "1.", "a@", "+1", "account-", "account:a-", "iban ", "tel:("]
+)
 def test_hostile_texts_take_linear_time(unit):
     start = time.process_time()
     SCANNER.spans(unit * 100_000)

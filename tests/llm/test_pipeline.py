@@ -16,7 +16,8 @@ ODD_ROWS_LEFT = {"exact_dedup": 15, "minhash_near_dedup": 16, "pii": 18}
 
 
 def test_planted_documents_leave_at_their_stage(spark, tiny_dir, tmp_path, location):
-    originals = sorted(stored(tiny_dir, "documents"), key=lambda row: -len(set(row["text"].split())))
+    originals = stored(tiny_dir, "documents")
+    originals.sort(key=lambda row: -len(set(row["text"].split())))
     first, second, third = (row["text"] for row in originals[:30:10])
     # Made up for the test, the address included.
     planted = {
@@ -27,7 +28,8 @@ def test_planted_documents_leave_at_their_stage(spark, tiny_dir, tmp_path, locat
     }
     docs = read_corpus_table(spark, tiny_dir)
     rows = [(doc_id, text, None, "planted", len(text)) for doc_id, text in planted.items()]
-    docs.union(spark.createDataFrame(rows, docs.schema)).write.parquet(f"{tmp_path}/documents.parquet")
+    corpus = docs.union(spark.createDataFrame(rows, docs.schema))
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
 
     pieces = dicts(run(spark, str(tmp_path), location))
     stages = [spark.read.parquet(f"{location}/{name}") for name, _ in STAGES[:-1]]
@@ -35,7 +37,8 @@ def test_planted_documents_leave_at_their_stage(spark, tiny_dir, tmp_path, locat
     known, distinct, unlike, redacted = ({r["doc_id"]: r for r in dicts(s)} for s in stages)
     assert [min(planted.keys() & left) for left in (known, distinct, unlike)] == [1002, 1003, 1004]
     assert all(row["doc_id"] in known for row in originals if len(set(row["text"].split())) > 30)
-    assert sorted(r["text"] for r in distinct.values()) == sorted({r["text"] for r in known.values()})
+    texts = {row["text"] for row in known.values()}
+    assert sorted(row["text"] for row in distinct.values()) == sorted(texts)
     assert redacted.keys() == unlike.keys() and redacted[1004]["text"].endswith(" <EMAIL>")
     assert all(row["n_chars"] == len(row["text"]) for row in redacted.values())
 

@@ -29,7 +29,7 @@ def test_both_classes_are_found_among_held_out_documents(spark, request, size):
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3)
     held_out = [row for row in stored(folder, "labels") if found[row["doc_id"]]["held_out"]]
     for label in (0, 1):
-        predicted = [found[row["doc_id"]]["predicted"] for row in held_out if row["quality"] == label]
+        predicted = [found[r["doc_id"]]["predicted"] for r in held_out if r["quality"] == label]
         assert predicted.count(label) >= 0.9 * len(predicted)
 
 

@@ -65,7 +65,8 @@ def test_each_split_is_the_weighted_median_of_the_widest_dimension(spark):
         if end - first == 1:
             return {point[0]: first for point in some}
         axis = max((2, 3), key=lambda axis: extent(some, axis) / extent(points, axis))
-        ordered, middle, cut, left = sorted(some, key=lambda p: p[axis]), (first + end) // 2, 0, before
+        ordered = sorted(some, key=lambda point: point[axis])
+        middle, cut, left = (first + end) // 2, 0, before
         while left + (len(ordered[cut][1]) + 8) / 2 < middle * total / 8:
             left, cut = left + len(ordered[cut][1]) + 8, cut + 1
         return split(ordered[:cut], first, middle, before) | split(ordered[cut:], middle, end, left)

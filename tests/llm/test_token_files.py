@@ -42,7 +42,8 @@ def test_an_id_that_does_not_fit_is_refused():
 
 def test_any_stretch_or_document_can_be_read_alone():
     chance, sink = np.random.default_rng(0), pa.BufferOutputStream()
-    documents = [chance.integers(2**17, size=n, dtype=np.uint32) for n in (1, 4095, 300_000, 9, 4087)]
+    sizes = (1, 4095, 300_000, 9, 4087)
+    documents = [chance.integers(2**17, size=size, dtype=np.uint32) for size in sizes]
     writer = TokenFileWriter(sink, 17)
     for number, ids in enumerate(documents):
         writer.add(10 * number, ids)
@@ -50,7 +51,8 @@ def test_any_stretch_or_document_can_be_read_alone():
     raw, whole = sink.getvalue(), np.concatenate(documents)
     reader = TokenFileReader(pa.BufferReader(raw))
     assert len(raw) < len(whole) * 17 / 8 + 1000
-    for start, end in [(0, 0), (0, len(whole)), *np.sort(chance.integers(len(whole), size=(50, 2)))]:
+    stretches = np.sort(chance.integers(len(whole), size=(50, 2)))
+    for start, end in [(0, 0), (0, len(whole)), *stretches]:
         assert np.array_equal(reader.read(start, end), whole[start:end])
     assert all(np.array_equal(reader.document(10 * n), ids) for n, ids in enumerate(documents))
     with pytest.raises(KeyError):
@@ -64,7 +66,7 @@ def test_odd_rows_in_small_files_beside_the_file_of_a_lost_task(spark, tmp_path)
     write_token_files(frame(spark, odd_rows()), TOKENIZER, location, ids_per_file=20)
     # Made up for the test: what a task leaves when its executor is lost in the middle of a file.
     Path(location, "tokens", "000000-0000-lost.bin").write_bytes(b"cut off")
-    expected = [{"doc_id": i, "start": at, "ids": ids.tobytes()} for i, at, ids in in_order(odd_rows())]
+    expected = [dict(doc_id=i, start=at, ids=ids.tobytes()) for i, at, ids in in_order(odd_rows())]
     assert_same_rows(read_token_files(spark, location), expected)
     files = dicts(token_manifest(spark, location))
     assert len(files) > 3 and {file["bits"] for file in files} == {16}

@@ -7,14 +7,14 @@ import pytest
 
 from listinglake.llm import tokenizing
 from listinglake.llm.tokenizing import DocumentTokenizer
-from tests.llm.corpora import ODD_TEXTS, TOKENIZER_DIR, library_ids, prose
+from tests.llm.corpora import ODD_TEXTS, TOKENIZER_DIR, TOKENIZER_FILE, library_ids, prose
 
 
 @pytest.mark.parametrize(("name", "by_word"), [("byte_bpe_50k", True), ("word_bpe_49k", False)])
 def test_random_texts_in_sliced_batches_with_a_small_cache(monkeypatch, name, by_word):
-    monkeypatch.setattr(tokenizing, "CACHED_WORDS", 50)
+    monkeypatch.setattr(tokenizing, "CACHED_BYTES", 20_000)
     monkeypatch.setattr(tokenizing, "WORDS_AT_ONCE", 300)
-    chance, symbols = random.Random(0), "astl'1.   \n\t \u0085  　\x1c日—é🙂"
+    chance, symbols = random.Random(0), "astl'1.,\n   \n\t \u0085  　\x1c日—é🙂"
     texts = ["".join(chance.choices(symbols, k=chance.randrange(25))) for _ in range(5000)]
     texts += [text or "" for text in ODD_TEXTS] + [prose(1, 5000), "日本語、" * 9000, ""]
     table = pa.table({"doc_id": range(len(texts)), "text": texts})
@@ -23,3 +23,11 @@ def test_random_texts_in_sliced_batches_with_a_small_cache(monkeypatch, name, by
     found = [ids.tolist() for _, ids in tokenizer.documents(iter(batches))]
     assert tokenizer.by_word == by_word
     assert found == library_ids(texts, 7, f"{TOKENIZER_DIR}/{name}.json")
+
+
+def test_every_character_is_a_letter_here_only_if_it_is_one_to_the_library():
+    points = [point for point in range(0x33000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f" é{chr(point)}" for point in points[at::200]) for at in range(200)]
+    batches = pa.table({"doc_id": range(len(texts)), "text": texts}).to_batches()
+    found = DocumentTokenizer.from_file(TOKENIZER_FILE, end_id=7).documents(iter(batches))
+    assert [ids.tolist() for _, ids in found] == library_ids(texts, 7)

@@ -1,7 +1,9 @@
 """Catalog requests, the detail view and the stored tables behind them."""
 
+import random
 from dataclasses import replace
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +12,17 @@ from listinglake.catalog.search import CatalogRequest
 from listinglake.schemas import SILVER, TEXT, owner_column, struct
 from listinglake.sources.literals import small_frame
 from listinglake.sources.tables import read_table, read_tables
-from tests.support.frames import assert_same_rows, at, dicts, table
+from tests.support.frames import (
+    assert_same_rows,
+    at,
+    dicts,
+    plan_of,
+    run_sql,
+    stored,
+    table,
+    write_tables,
+)
+from tests.support.plans import executed_plans
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +69,11 @@ def answer(shop, request):
         ({"min_price": 0}, "ca"),
         ({"min_price": 49.99, "max_price": 49.99}, "a"),
         ({"min_price": 9, "max_price": 1}, ""),
+        ({"min_price": 49.985, "max_price": 49.995}, "a"),
+        ({"min_price": 49.9901}, ""),
+        ({"max_price": 49.9899}, "c"),
+        ({"max_price": float("inf")}, "ca"),
+        ({"min_price": float("inf")}, ""),
     ],
 )
 def test_filters_and_sorts(shop, arguments, refs):
@@ -106,6 +123,47 @@ def test_detail_lists_are_whole_and_in_order_across_their_pages(spark, tiny_dir)
         assert max(len(page[name]) for page in pages) <= 4
 
 
+@pytest.mark.parametrize(
+    "job", [search.catalog_count, search.catalog_sort, search.catalog_search_page]
+)
+def test_price_bounds_reach_the_scan(spark, tiny_dir, job):
+    with executed_plans(spark) as plans:
+        job(spark, tiny_dir, CatalogRequest(min_price=19.991, max_price=49.995)).collect()
+    assert "GreaterThanOrEqual(current_price,20.00)" in plans.text
+    assert "LessThanOrEqual(current_price,49.99)" in plans.text
+
+
+def test_the_references_of_a_lookup_reach_all_six_scans(spark, tiny_dir, capsys):
+    silver = {name: read_table(spark, tiny_dir, name) for name in SILVER}
+    for refs in (["PA000000001"], small_frame(spark, [("PA000000001",)], struct(ref_no=TEXT))):
+        view = detail.detail_view(silver, refs)
+        pushed = [line for line in plan_of(view, capsys).splitlines() if "PushedFilters" in line]
+        assert len(pushed) == 6 and all("ref_no,PA000000001)" in line for line in pushed)
+        assert {row.ref_no for row in view.collect()} == {"PA000000001"}
+    assert detail.detail_view(silver, []).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["saved_search_counts", "saved_search_pages", "price_drop_alerts"])
+def test_thousands_of_searches_many_without_text(spark, tiny_dir, tmp_path, name):
+    chance = random.Random(0)
+    searches = [
+        {
+            "search_id": number,
+            "make": chance.choice([None, None, None, "k", "or", "_", "k_r%e", "korv"]),
+            "min_price": chance.choice([None, chance.uniform(0, 200)]),
+            "max_price": chance.choice([None, chance.uniform(0, 900)]),
+            "sort_by": chance.choice([None, *search.SORT_KEYS]),
+            "page_no": chance.randint(1, 30),
+            "page_size": chance.randint(1, 4),
+        }
+        for number in range(3000)
+    ]
+    silver = {t: stored(tiny_dir, t) for t in ("silver_parts", "silver_prices", "silver_images")}
+    data_dir = write_tables(tmp_path, saved_searches=searches, **silver)
+    statement = Path(saved_searches.__file__).with_name(f"{name}.sql").read_text()
+    assert_same_rows(getattr(saved_searches, name)(spark, data_dir), run_sql(data_dir, statement))
+
+
 def test_merging_bronze_again_changes_nothing(spark, data_dir, location):
     merged = dicts(current.current_catalog_upsert(spark, data_dir, location))
     catalog = current.current_catalog(spark, location)

@@ -5,9 +5,11 @@ import re
 
 import pytest
 
+from listinglake.sources.storage import stage
 from tests.support.awkward import write_awkward_tables
 from tests.support.frames import plan_of, write_tables
 from tests.support.jobs import JOBS, run_selected_jobs
+from tests.support.plans import executed_plans
 
 # The jobs that report on a fixed set of tables, runs or totals even when there is no data.
 ROWS_WITHOUT_DATA = {
@@ -27,13 +29,26 @@ SLOW_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 @pytest.fixture(scope="module")
 def on_empty(request, spark, tmp_path_factory):
-    return run_selected_jobs(request, spark, write_tables(tmp_path_factory.mktemp("empty")))
+    """The jobs' results. None of them ran a slow operator, not even for a table that it stored."""
+    with executed_plans(spark) as plans:
+        results = run_selected_jobs(request, spark, write_tables(tmp_path_factory.mktemp("empty")))
+    assert plans.text and not re.findall(SLOW_OPERATORS, plans.text)
+    return results
 
 
 @pytest.fixture(scope="module")
 def on_extremes(request, spark, tmp_path_factory):
     data_dir = write_awkward_tables(tmp_path_factory.mktemp("extremes"), seed=11)
-    return run_selected_jobs(request, spark, data_dir)
+    with executed_plans(spark) as plans:
+        results = run_selected_jobs(request, spark, data_dir)
+    assert plans.text and not re.findall(SLOW_OPERATORS, plans.text)
+    return results
+
+
+def test_the_plan_check_sees_behind_a_stored_table(spark):
+    with executed_plans(spark) as plans:
+        stage(spark.range(2).crossJoin(spark.range(2).toDF("other"))).collect()
+    assert re.findall(SLOW_OPERATORS, plans.text)
 
 
 @pytest.mark.parametrize("name", LEARNING_JOBS)

@@ -1,9 +1,11 @@
 """Extraction from detail pages. All markup written here is made up for the tests."""
 
+import time
 from urllib.parse import urljoin
 
 import pytest
 
+from listinglake.functions import markup
 from listinglake.functions.markup import Element, attribute, count, each, select_from_html, text
 from listinglake.functions.urls import resolved_url
 from listinglake.ingest import extraction
@@ -148,7 +150,6 @@ def test_markup_that_only_looks_like_elements_and_odd_attributes(spark):
     )
     selection = select_from_html(
         "html",
-        "url",
         bold=each(Element("p"), Element("b"), words=text()),
         paragraph=text(Element("p")),
         items=each(Element("li"), words=text()),
@@ -164,9 +165,31 @@ def test_markup_that_only_looks_like_elements_and_odd_attributes(spark):
         "nested": 1,
         "title": "x > y",
         "links": [{"href": "?a=1&copy=2&b"}, {"href": "http://[bad"}],
+        "error": None,
     }
 
 
+def test_a_page_cut_at_any_offset_yields_no_invented_attribute(spark):
+    tags = ['<a href="/item/PA000123">', "<A title='a > b' HREF='/x > y'>", "<a href=/bare/77 >"]
+    html, whole = " text ".join(tags), ["/item/PA000123", "/x > y", "/bare/77"]
+    pages = table(spark, "detail_pages", [{"html": html[:end]} for end in range(len(html) + 1)])
+    links = select_from_html("html", links=each(Element("a"), href=attribute("href")))
+    for cut, hrefs in pages.select("html", links["links"]["href"]).collect():
+        assert hrefs == whole[: sum(tag in cut for tag in tags)]
+
+
+def test_an_entity_of_thousands_of_digits_is_read_as_in_a_browser(spark):
+    body = f"&#{'9' * 5000};&#{'0' * 5000}65;"
+    [record] = extract(spark, f'<div class="item-description"><div class="description-text">{body}')
+    assert (record["description"], record["reason"]) == ("\ufffdA", None)
+
+
+def test_stray_end_tags_cost_linear_time():
+    start = time.process_time()
+    markup.Page("<b>" * 50_000 + "</i>" * 50_000, lambda token: markup._read_token({}, token))
+    assert time.process_time() - start < 10
+
+
 def test_addresses_resolve_as_in_the_standard_library(spark):
     bases = ["http://a/b/c/d;p?q#f", "https://a.example", URL, "https://a/b/?x=/../y"]
     addresses = (

@@ -12,9 +12,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from listinglake.ml import anomalies, demand, price_advice, price_model, recommender
+from listinglake.ml import (
+    anomalies,
+    demand,
+    monitoring,
+    price_advice,
+    price_model,
+    recommender,
+    scoring,
+)
 from listinglake.ml.regression import Model
+from listinglake.schemas import TABLES
 from listinglake.sources.tables import read_tables
+from listinglake.sources.versions import Versions, read_published
 from tests.support.frames import assert_same_rows, at, dicts, run_sql, stored, table
 
 CUTOFF = datetime(2026, 5, 1)
@@ -175,25 +185,178 @@ def test_grossly_mispriced_offers_are_flagged(spark, large_dir, location):
     assert_same_rows(rescored.select(result.columns[:3]), dicts(result.drop("flagged")))
 
 
-def test_price_advice_maximises_earnings_and_corrects_gross_prices(spark, data_dir):
+def made_up_market(spark, listings, **columns):
+    """Parts and prices of so many listings; ``columns`` are SQL over their number ``n``."""
+    rows = spark.range(listings).selectExpr("id", "id AS n", "string(id) AS ref_no")
+    rows = rows.withColumns({name: F.expr(value) for name, value in columns.items()})
+    return [rows.to(TABLES[name]) for name in ("silver_parts", "silver_prices")]
+
+
+def test_five_thousand_categories_each_get_their_price_level(spark, location):
+    parts, prices = made_up_market(
+        spark,
+        35_000,
+        scraped_at="if(n < 30000, TIMESTAMP'2026-04-01', TIMESTAMP'2026-05-02')",
+        product_name="string(n % 5000)",
+        model="string(n % 1499)",
+        current_price="""exp(3 + pmod(hash(n % 5000), 100) / 25 + pmod(hash(n % 1499, 1), 100) / 300
+            + pmod(hash(n, 2), 100) / 500) * if(n % 53 = 0, 100, 1)""",
+    )
+    result = price_model.fair_prices(price_model.price_examples(parts, prices), location)
+    pairs = result.select("predicted_price", "actual_price").collect()
+    typical = statistics.median(true for _, true in pairs)
+    assert len(pairs) == 5000
+    assert log_error(pairs) <= 0.15 * log_error((typical, true) for _, true in pairs)
+
+
+def test_retraining_happens_only_on_new_volume_or_a_worse_error(spark, location):
+    # 100 examples at first, then 10, 20, 10, none, 10 at doubled prices and 10 more such.
+    week = "get(array(-1, -1, -1, -1, -1, -1, -1, -1, -1, -1, 0, 1, 1, 2, 4, 5), int(n div 10))"
+    parts, prices = made_up_market(
+        spark,
+        160,
+        scraped_at=f"timestamp(DATE'2026-03-02' + 7 * {week})",
+        product_name="string(n % 5)",
+        current_price="pow(2, n % 5) * (10 + n % 2) * if(n < 140, 1, 2)",
+    )
+    examples = price_model.price_examples(parts, prices)
+    weeks = sorted(monitoring.monitor(examples, location).collect())
+    assert [(*week[1:5], week.decision) for week in weeks] == [
+        (1, 100, 10, 10, "keep"),
+        (1, 100, 20, 30, "volume"),
+        (2, 130, 10, 10, "keep"),
+        (2, 130, 0, 10, "keep"),
+        (2, 130, 10, 20, "degraded"),
+        (3, 150, 10, 10, "keep"),
+    ]
+    first_prices = [2 ** (n % 5) * (10 + n % 2) for n in range(10)]
+    assert weeks[0].baseline_error == pytest.approx(log_error((42, p) for p in first_prices))
+    assert weeks[0].model_error < 0.06 and weeks[3].model_error is weeks[3].baseline_error is None
+    assert read_published(spark, f"{location}/alerts").collect() == [weeks[4]]
+    assert len(Versions(spark, f"{location}/models").committed()) == 3
+    assert Model.load(spark, f"{location}/models").card["reason"] == "degraded"
+    assert monitoring.RetrainingPolicy(20, 0.1).decide([0.1, 1.0], 11, 100) == "volume"
+
+
+def test_the_serving_model_beats_the_median_on_the_weeks_that_it_has_not_seen(spark, data_dir):
+    weeks = sorted(monitoring.triggered_retraining(spark, data_dir).collect())
+    assert weeks[-1].train_rows + weeks[-1].new_rows == len(run_sql(data_dir, FIRST_PRICES))
+    bound = [week for week in weeks if week.train_rows >= 500 and week.test_rows >= 30]
+    assert bound and all(week.model_error <= 0.7 * week.baseline_error for week in bound)
+
+
+def test_the_regional_forecast_beats_the_mean_without_seeing_later_weeks(spark, large_dir):
+    start = date(2026, 5, 4)
+    arrivals = run_sql(
+        large_dir,
+        """SELECT destination_port, product_name, date_trunc('week', scraped_at)::DATE AS week
+        FROM (SELECT ref_no, destination_port, min(scraped_at) AS scraped_at FROM silver_shipping
+              WHERE destination_port IS NOT NULL GROUP BY ALL)
+        LEFT JOIN silver_parts USING (ref_no, scraped_at)""",
+    )
+    weekly = Counter(tuple(row.values()) for row in arrivals)
+    totals = Counter(key[:2] for key in weekly.elements() if key[2] < start)
+    result = demand.regional_volume_forecast(spark, large_dir)
+    rows = result.collect()
+    assert Counter(row[:2] for row in rows) == dict.fromkeys(totals, 4)
+    assert all(row.actual_listings == weekly[row[:3]] for row in rows)
+    misses, by_port = [], defaultdict(float)
+    for row in rows:
+        misses.append(row.actual_listings - np.array([row.forecast_listings, totals[row[:2]] / 22]))
+        by_port[row.destination_port, row.week_start] += misses[-1]
+    for errors, bound in ((misses, 0.85), (list(by_port.values()), 0.5)):
+        assert np.divide(*np.square(errors).sum(axis=0)) <= bound
+
+    tables = read_tables(spark, large_dir, "silver_shipping", "silver_parts")
+    blind = demand.regional_forecast(*(rows.where(F.col("scraped_at") < start) for rows in tables))
+    assert_same_rows(blind.drop("actual_listings"), dicts(result.drop("actual_listings")))
+
+
+def test_stored_models_score_new_records_each_on_its_own(spark, data_dir, location):
+    result = scoring.score_new_listings(spark, data_dir, location)
+    rows = {row["source_key"]: row for row in dicts(result)}
+    waiting = run_sql(
+        data_dir,
+        """SELECT source_key, raw_json->'specifications'->>'Product Name' AS product_name
+        FROM bronze_listings ANTI JOIN silver_parts USING (ref_no, scraped_at)
+        WHERE ref_no <> ''""",
+    )
+    assert rows.keys() == {record["source_key"] for record in waiting}
+    priced = [row for row in rows.values() if (row["asking_price"] or 0) > 0]
+    assert priced == [row for row in rows.values() if row["anomaly_score"] is not None]
+    pairs = [(row["predicted_price"], row["asking_price"]) for row in priced]
+    typical = statistics.median(e["actual_price"] for e in run_sql(data_dir, FIRST_PRICES))
+    assert log_error(pairs) <= 0.5 * log_error((typical, true) for _, true in pairs)
+    scores = np.array([row["anomaly_score"] for row in priced])
+    gross = np.array([log_error([pair]) > math.log(10) for pair in pairs])
+    assert scores[gross].min() > np.median(scores[~gross])
+
+    newest = "SELECT ref_no, last(product_name ORDER BY scraped_at) FROM silver_parts GROUP BY 1"
+    category = dict(row.values() for row in run_sql(data_dir, newest))
+    advised = {key: row["recommended_ref_no"] for key, row in rows.items()}
+    assert all(ref_no in category.keys() - {rows[key]["ref_no"]} for key, ref_no in advised.items())
+    known = [r for r in waiting if r["product_name"] in filter(None, category.values())]
+    alike = [category[advised[r["source_key"]]] == r["product_name"] for r in known]
+    assert np.mean(alike) > 0.9
+
+    bronze, parts = read_tables(spark, data_dir, "bronze_listings", "silver_parts")
+    some = scoring.score_records(bronze.where("source_key < '4'"), parts, location)
+    assert_same_rows(some, [row for key, row in rows.items() if key < "4"])
+    assert len(Versions(spark, f"{location}/price").committed()) == 1
+
+
+def test_price_advice_covers_every_listing_and_corrects_gross_prices(spark, data_dir):
     advice = price_advice.dynamic_price_recommendation(spark, data_dir).toPandas()
+    assert sorted(advice.ref_no) == sorted(row["ref_no"] for row in run_sql(data_dir, DEBUTS))
+    assert (advice.recommended_price > 0).all() and advice.current_price.isna().any()
+    advice = advice[advice.sale_chance_now.notna()]
     now, advised = (advice[name].astype(float) for name in ("current_price", "recommended_price"))
-    earnings_now = now * advice.sale_chance_now
-    earnings = advised * advice.sale_chance_recommended
-    assert advice.ref_no.is_unique and (earnings >= 0.999 * earnings_now).all()
-    assert (advised / advice.market_price).between(1 / 1.51, 1.51).all()
+    assert (advised * advice.sale_chance_recommended >= 0.999 * now * advice.sale_chance_now).all()
     assert log_error(zip(advice.market_price, now)) < 0.25
-    assert (advised / now).median() == pytest.approx(1, abs=0.05)
     assert (now > 10 * advised).any() and (advice.rivals > 0).mean() > 0.5
 
 
+def test_price_advice_finds_the_best_price_of_a_market_whose_buyers_are_known(spark):
+    # Buyers pay up to a log-normal amount around 1.5 times the usual price, which is not the curve
+    # that the model fits. Every tenth listing has no price.
+    usual = "100 * pow(3, n % 3)"
+    parts, prices = made_up_market(
+        spark,
+        6000,
+        scraped_at="TIMESTAMP'2026-04-01'",
+        product_name="string(n % 3)",
+        current_price=f"if(n % 10 = 0, NULL, {usual})",
+    )
+    chance = np.random.default_rng(0)
+    tried, limits = 2 ** chance.uniform(-1, 1, 3000), 1.5 * np.exp(chance.normal(0, 0.3, 3000))
+    outcomes = [
+        {
+            "outcome_id": n,
+            "ref_no": str(n),
+            "final_price": round(Decimal(100 * 3 ** (n % 3) * factor), 2),
+            "outcome": "sold" if factor <= limit else "removed",
+        }
+        for n, (factor, limit) in enumerate(zip(tried, limits, strict=True))
+    ]
+    others = table(spark, "silver_similar", []), table(spark, "listing_outcomes", outcomes)
+    advice = price_advice.advise_prices(parts, prices, *others).collect()
+
+    def earnings(factor):
+        return factor * (1 - statistics.NormalDist(math.log(1.5), 0.3).cdf(math.log(factor)))
+
+    best = max(map(earnings, np.linspace(0.5, 2, 1000)))
+    earned = [earnings(float(r.recommended_price) / 100 / 3 ** (int(r.ref_no) % 3)) for r in advice]
+    assert len(earned) == 6000 and min(earned) >= 0.995 * best > earnings(1)
+
+
 def test_no_price_on_a_fine_grid_earns_more_than_the_advised_one(spark):
     grid = spark.range(6_000, 16_000).selectExpr(
         "id / 100 AS current_price",
         "100D AS market_price",
-        "stack(3, 1D, 4D, 2D, 5D, 0.7D, 1.5D) AS (interest, sensitivity)",
+        "0D AS own_gap",
+        "explode(array(0.7D, 1D, 2D)) AS interest",
     )
     best = F.expr("max_by(current_price, current_price * sale_chance_now)")
-    found = price_advice.with_best_price(grid).groupBy("recommended_price").agg(best)
-    advised, searched = zip(*sorted(found.collect()))
-    assert advised == pytest.approx(searched, abs=0.01) and advised[0] < advised[1] == 100
+    advice = price_advice.with_best_price(grid, price_advice.SaleCurve())
+    advised, searched = zip(*sorted(advice.groupBy("recommended_price").agg(best).collect()))
+    assert advised == pytest.approx(searched, abs=0.01) and searched[0] < searched[1] == 100

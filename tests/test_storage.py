@@ -10,11 +10,19 @@ import pytest
 from listinglake.ingest.bronze import listing_json_files
 from listinglake.plans.administration import import_history
 from listinglake.schemas import DOUBLE, LISTING, LONG, TABLES, TEXT, struct
-from listinglake.sources import history_table, json_files, versions
+from listinglake.session import side_by_side
+from listinglake.sources import json_files, versions
 from listinglake.sources.csv_files import publish_csv
-from listinglake.sources.history_table import HIGHEST_ID, Layout
+from listinglake.sources.history_table import HIGHEST_ID
 from listinglake.sources.literals import small_frame
-from listinglake.sources.storage import StoragePath, fresh_location, shared_folder
+from listinglake.sources.storage import (
+    StoragePath,
+    fresh_location,
+    shared_folder,
+    stage,
+    stage_result,
+    staging_scope,
+)
 from listinglake.sources.versions import VersionedTable, Versions, publish, read_published
 from listinglake.sources.warehouse import LAYER_OF, Warehouse
 from tests.support.frames import assert_same_rows, at, dicts, stored, table, write_tables
@@ -126,23 +134,33 @@ def test_a_date_can_be_emptied_and_filled_again_in_a_copy(spark, tmp_path):
     assert len(stored(data_dir, name)) == 2
 
 
-def test_a_busy_date_has_its_own_folder_and_other_folders_are_not_opened(
-    spark, location, monkeypatch
-):
-    monkeypatch.setattr(history_table, "BUSY_DATE_ROWS", 2)
-    monkeypatch.setattr(history_table, "RECORDS_PER_TASK", 2)
+def test_a_scope_releases_what_was_staged_in_it_and_nothing_else(spark):
+    def exists(staged):
+        return StoragePath(spark, staged.inputFiles()[0]).exists()
+
+    before, steps = stage(pairs(spark, a=1)), []
+    with pytest.raises(OSError, match="lost"), staging_scope():
+        threaded = side_by_side(spark, lambda n: stage(pairs(spark, b=n)), [2])[2]
+        result = stage_result(spark, lambda: steps.append(stage(before)) or steps[0])
+        assert result.collect() == [("a", 1)] and exists(threaded) and not exists(steps[0])
+        raise OSError("lost")
+    assert exists(before) and not exists(threaded) and not exists(result)
+
+
+def test_every_date_has_its_own_folder_and_other_folders_are_not_opened(spark, location):
     warehouse, name = Warehouse(spark, location), "silver_images"
     warehouse.create_tables()
     photos = [
         {"ref_no": "A", "scraped_at": at(day), "image_url": "a"} for day in (0, 0.5, 1, 2, 40)
     ]
     rows = table(spark, name, photos).drop("id")
-    for layout in (Layout.of(rows, len(photos)), Layout()):
-        warehouse.history(name).append(rows, [], layout)
+    for tasks in (3, None):
+        warehouse.history(name).append(rows, [], tasks)
     assert warehouse.read(name).select("id").distinct().count() == 10
-    folders = {path.name: path for path in Path(location).glob(f"silver/{name}/*/period=*")}
-    assert sorted(folders) == ["period=2026-03", "period=2026-03-01", "period=2026-04"]
-    for file in folders["period=2026-04"].glob("*.parquet"):
+    dated = Path(location).glob(f"silver/{name}/*/scrape_date=*")
+    folders = {path.name[-5:]: path for path in dated}
+    assert sorted(folders) == ["03-01", "03-02", "03-03", "04-10"]
+    for file in folders["03-03"].glob("*.parquet"):
         # The damage is made up for the test: opening this file would now fail.
         file.write_bytes(b"no longer Parquet")
     sizes = [warehouse.history(name).read([at(day).date()]).count() for day in (0, 1, 3)]

@@ -5,12 +5,18 @@ import time
 from collections import Counter
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from listinglake.gold.reports import refresh_stale_gold
+from listinglake.ingest.extraction import screen_pages
 from listinglake.plans import loads as batch_loads
 from listinglake.plans.run_log import read_run_log
+from listinglake.sources.landing import BATCH_BYTES_SETTING
+from listinglake.sources.storage import shared_folder
 from listinglake.sources.warehouse import Warehouse
 from listinglake.streaming import loads
 from listinglake.streaming.figures import ActivityFigures, FreightFigures, stream_shipping_costs
@@ -121,6 +127,35 @@ def test_a_load_survives_a_crash_a_resend_and_a_record_a_year_late(spark, land,
     assert warehouse.read("gold_daily_price_summary").count() == 2
 
 
+def test_a_backlog_loads_in_small_batches_past_a_page_that_raises(spark, tmp_path, setting):
+    setting(BATCH_BYTES_SETTING, "1")
+    warehouse, landing, shared = Warehouse(spark), str(tmp_path), Path(shared_folder(spark))
+    warehouse.create_tables()
+    html = '<input name="data[parts_list][1][ref_no]" value="A">'
+    good = table(spark, "detail_pages", [{"url": "good", "scraped_at": at(), "html": html}])
+    # Made up for the test: bytes that are not UTF-8, which the parser cannot decode.
+    bad = good.withColumns({"url": F.lit("bad"), "html": F.expr("html || string(x'ff')")})
+    assert screen_pages(warehouse, good.union(bad)).records.count() == 1
+
+    staged = set(shared.glob("staged-*"))
+    for delivery in (bad.withColumn("url", F.lit("streamed")).union(good), good):
+        delivery.coalesce(1).write.parquet(landing, mode="append")
+    loads.catch_up(warehouse, "detail_pages", landing)
+    rejected = warehouse.quarantined("rejected_pages").where("reason LIKE '%cannot be parsed%'")
+    assert sorted(row.url for row in rejected.collect()) == ["bad", "streamed"]
+    batches = dicts(read_run_log(warehouse))
+    assert sorted(batch["metrics"]["silver_parts"] for batch in batches) == [0, 1]
+    assert set(shared.glob("staged-*")) == staged
+
+
+def test_only_reports_whose_inputs_changed_are_refreshed(spark):
+    warehouse, name = Warehouse(spark), "silver_prices"
+    warehouse.create_tables()
+    assert len(refresh_stale_gold(warehouse)) == 4 and refresh_stale_gold(warehouse) == {}
+    warehouse.history(name).append(table(spark, name, [seen("A", 0, 5)]).drop("id"), [])
+    assert refresh_stale_gold(warehouse) == {"gold_daily_price_summary": 1}
+
+
 def test_the_catalog_pairs_halves_that_arrive_in_any_order(spark, location, land, crash_after):
     live = LiveCatalog(spark, location)
     folders = (

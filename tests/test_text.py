@@ -3,13 +3,18 @@
 import math
 import re
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
 
-from listinglake.text import duplicates, neighbors, search, semantic
+from listinglake.sources.tables import read_tables
+from listinglake.sources.versions import read_published
+from listinglake.text import attributes, duplicates, neighbors, search, semantic
 from listinglake.text.documents import DOCUMENT_COLUMNS, documents, tf_idf
-from tests.support.frames import assert_same_rows, at, stored, table
+from tests.support.frames import assert_same_rows, at, dicts, run_sql, stored, table
+
+CUTOFF = datetime(2026, 5, 1)
 
 
 def words(*texts):
@@ -79,9 +84,7 @@ def test_near_duplicates(spark, data_dir):
     best = {a: max((similarity(a, b) for b in sets if b < a), default=0) for a in sets}
     qualifying = {ref for ref, value in best.items() if value >= 0.8}
     rows = duplicates.near_duplicate_descriptions(spark, data_dir).collect()
-    missed = qualifying - {row.ref_no for row in rows}
-    assert len(rows) + len(missed) == len(qualifying) and len(missed) <= 0.05 * len(qualifying)
-    assert all(best[ref] < 1 for ref in missed)
+    assert sorted(row.ref_no for row in rows) == sorted(qualifying)
     assert all(b < a and value == similarity(a, b) >= 0.8 for a, b, value in rows)
 
 
@@ -100,7 +103,22 @@ def test_crowds_of_copies_and_a_match_deep_inside_crowded_buckets(spark):
     assert sorted(int(row.ref_no) for row in found.collect()) == [150, *range(152, 551)]
 
 
-def test_neighbours_are_exact_and_nearly_the_best_even_in_small_blocks(spark, data_dir):
+def test_templated_texts_are_not_compared_with_each_other(spark, monkeypatch):
+    compared, best_matches = [], duplicates._best_matches
+    monkeypatch.setattr(
+        duplicates,
+        "_best_matches",
+        lambda pairs, sets: compared.append(pairs.count()) or best_matches(pairs, sets),
+    )
+    template = " ".join(f"t{n}" for n in range(60))
+    texts = [template + "".join(f" u{n}x{i}" for i in range(10)) for n in range(2000)]
+    parts = described(spark, [*texts, template])
+    found = duplicates.near_duplicates(duplicates.shingle_sets(parts))
+    assert [row.ref_no for row in found.collect()] == ["2000"] and sum(compared) < len(texts)
+
+
+def all_cosines(data_dir):
+    """Each listing's place, the cosines of all pairs, and the sum of everyone's best five."""
     docs = newest_words(data_dir, DOCUMENT_COLUMNS)
     having = Counter(word for found in docs.values() for word in set(found))
     column, place = ({key: n for n, key in enumerate(keys)} for keys in (having, docs))
@@ -110,9 +128,25 @@ def test_neighbours_are_exact_and_nearly_the_best_even_in_small_blocks(spark, da
             rarity = math.log(len(docs) / having[word])
             weights[place[ref], column[word]] = (1 + math.log(count)) * rarity
     weights /= np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-12)
-    cosines = weights @ weights.T - np.eye(len(docs))
-    attainable = np.sort(cosines, axis=1)[:, -5:].sum()
+    cosines = weights @ weights.T
+    np.fill_diagonal(cosines, 0)
+    return place, cosines, sum(np.partition(row, -5)[-5:].sum() for row in cosines)
+
 
+def test_neighbours_are_nearly_the_best_in_the_largest_sample(spark, large_dir):
+    found = neighbors.similar_description_neighbors(spark, large_dir).groupBy().sum("similarity")
+    assert found.first()[0] >= 0.9 * all_cosines(large_dir)[2]
+
+
+def test_neighbours_below_the_required_quality_are_an_error(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(neighbors, "LARGEST_BLOCK", 1)
+    vectors = tf_idf(documents(*read_tables(spark, tiny_dir, "silver_parts"))).vectors
+    with pytest.raises(RuntimeError, match="reach only"):
+        neighbors.nearest_neighbors(vectors, block_size=1)
+
+
+def test_neighbours_are_exact_and_nearly_the_best_even_in_small_blocks(spark, data_dir):
+    place, cosines, attainable = all_cosines(data_dir)
     vectors = tf_idf(documents(spark.read.parquet(f"{data_dir}/silver_parts.parquet"))).vectors
     in_small_blocks = neighbors.nearest_neighbors(vectors, block_size=24)
     for result in (neighbors.similar_description_neighbors(spark, data_dir), in_small_blocks):
@@ -136,7 +170,7 @@ def test_meaning_finds_listings_that_share_no_word_with_the_search(spark):
     gears = ["gearbox clutch shaft", "transmission clutch shaft", "gearbox transmission oil"]
     texts = (lights + gears) * 5
     searches = asking(spark, "HEADLAMP", "gearbox", "unheard of", None)
-    rows = semantic.latent_search(searches, described(spark, texts), k=15, topics=2).collect()
+    rows = semantic.meaning_search(searches, described(spark, texts), k=15).collect()
     found = {(row.search_id, texts[int(row.ref_no)]) for row in rows}
     assert found == {(0, text) for text in lights} | {(1, text) for text in gears}
 
@@ -147,3 +181,66 @@ def test_meaning_ranks_the_named_category_first(spark, data_dir):
     best = semantic.semantic_search(spark, data_dir).where("pos = 1").collect()
     assert len(best) > 40
     assert np.mean([bool(set(asked[row.search_id]) & set(docs[row.ref_no])) for row in best]) >= 0.9
+
+
+def test_a_rare_word_is_found_among_more_than_twenty_thousand_terms(spark):
+    texts = [" ".join(f"w{n // 3}x{i}" for i in range(110)) for n in range(600)]
+    parts = described(spark, [*texts, "solitary gasket", f"solitary {texts[0]}"])
+    found = semantic.meaning_search(asking(spark, "solitary"), parts).where("pos <= 2")
+    assert sorted(row.ref_no for row in found.collect()) == ["0600", "0601"]
+
+
+def test_verdicts_teach_the_words_of_searches_that_were_never_judged(spark, large_dir):
+    held_out = "length(keywords) % 7 = 0"
+    wanted = run_sql(
+        large_dir,
+        f"""SELECT keywords, mode(product_name) AS product_name, mode(upper(make)) AS make
+        FROM search_judgments JOIN (SELECT DISTINCT ON (ref_no) * FROM silver_parts) USING (ref_no)
+        WHERE relevant AND {held_out} AND keywords SIMILAR TO '.*[a-zA-Z].*'
+        GROUP BY keywords HAVING count(*) >= 5""",
+    )
+    parts, judgments = read_tables(spark, large_dir, "silver_parts", "search_judgments")
+    searches = asking(spark, *(row["keywords"] for row in wanted))
+    found = semantic.meaning_search(searches, parts, judgments.where(f"NOT ({held_out})"), k=3)
+    texts = newest_words(large_dir, DOCUMENT_COLUMNS)
+    fitting = sum(
+        set(words(wanted[n]["product_name"], wanted[n]["make"])) <= set(texts[ref_no])
+        for n, ref_no in found.select("search_id", "ref_no").collect()
+    )
+    assert len(wanted) > 50 and fitting >= 0.8 * 3 * len(wanted)
+
+
+def test_attributes_are_read_from_later_descriptions_and_fill_the_gaps(spark, data_dir, location):
+    firsts = "FROM silver_parts WHERE description NOTNULL QUALIFY scraped_at = min(scraped_at)"
+    examples = run_sql(data_dir, f"{firsts} OVER (PARTITION BY ref_no)")
+    result = attributes.parse_descriptions(spark, data_dir, location)
+    found = {row["ref_no"]: row for row in dicts(result)}
+    filled = {row["ref_no"]: row for row in dicts(read_published(spark, location))}
+    assert {(r, row["scraped_at"]) for r, row in found.items()} == {
+        (row["ref_no"], row["scraped_at"]) for row in examples
+    }
+    for name, reading in attributes.READINGS.items():
+        pairs = [(row, found[row["ref_no"]][reading]) for row in examples]
+        stated = [(row, value) for row, value in pairs if row[name] is not None]
+        later = [(row[name], value) for row, value in stated if row["scraped_at"] >= CUTOFF]
+        assert np.mean([value == true.upper() for true, value in later]) >= 0.8
+        assert np.mean([value not in (None, true.upper()) for true, value in later]) <= 0.02
+        for row, value in pairs:
+            assert filled[row["ref_no"]][name] == (value if row[name] is None else row[name])
+
+
+def test_the_longest_name_counts_a_model_tells_its_make_and_later_rows_teach_nothing(spark):
+    known = [("Kor", "Dor", "a Kor Dor"), ("Zen", "Dor Van", "a Zen Dor Van")] * 9
+    later = ["for  DOR\nvan", "a dor", "a Novel one", ""]
+    rows = [(0, *row) for row in known] + [(99, "Novel", "Novel", text) for text in later]
+    parts = [
+        dict(ref_no=f"{n:02}", scraped_at=at(day), make=make, model=model, description=text)
+        for n, (day, make, model, text) in enumerate(rows)
+    ]
+    read = attributes.with_readings(table(spark, "silver_parts", parts)).orderBy("ref_no")
+    assert read.select("parsed_make", "parsed_model").tail(4) == [
+        ("ZEN", "DOR VAN"),
+        ("KOR", "DOR"),
+        (None, None),
+        (None, None),
+    ]
