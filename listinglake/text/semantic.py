@@ -22,7 +22,7 @@ from listinglake.text.documents import Corpus, documents, keyword_tokens, tf_idf
 from listinglake.text.search import RESULTS_PER_SEARCH
 
 TERMS_PER_MEANING = 12
-# A word counts as used this many times more in no company, so that a rare one means only itself.
+# A word counts as used this many times more in average company, so a rare one means mostly itself.
 DOUBT = 5
 # Among listings that have the same terms, how much those gain in which the terms weigh more.
 EMPHASIS = 0.1
@@ -74,10 +74,11 @@ def word_meanings(words: DataFrame, corpus: Corpus, judgments: DataFrame | None)
     company = evidence.join(corpus.vectors, "ref_no").withColumn("term", F.explode("terms.term"))
     together = stage(company.groupBy("word", "term").count())
     uses = as_lookup(evidence.groupBy("word").agg(F.count("*").alias("uses")))
+    frequency = f"if(word = term, 1, (count + {DOUBT} * exp(-idf)) / (uses + {DOUBT}))"
     lifted = (
         salted_join(together, corpus.vocabulary, ["term"], "word")
         .join(uses, "word")
-        .withColumn("lift", F.expr(f"if(word = term, 1, count / (uses + {DOUBT})) - exp(-idf)"))
+        .withColumn("lift", F.expr(f"{frequency} - exp(-idf)"))
         .where("lift > 1e-9")
         .withColumn("strength", F.expr("lift * lift / -expm1(-idf)"))
     )
