@@ -8,9 +8,10 @@ or compression without any dictionary, does nearly as well, the text is rejected
 from __future__ import annotations
 
 import string
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
+import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,11 +68,9 @@ def fit_language_model(
         docs[lang_col].cast("string").alias("lang"),
         whole_text(F.substring(text, middle, excerpt_characters)).alias("excerpt"),
     )
-    order = [F.xxhash64("excerpt"), "excerpt"]
     with staging_scope():
         sample, found = stage_measured(
-            top_per_key(labelled.distinct(), ["lang"], order, sample_documents),
-            size=F.sum(F.length("excerpt")),
+            _smallest_hashes(labelled, sample_documents), size=F.sum(F.length("excerpt"))
         )
         if (found["size"] or 0) > MAX_MODEL_CHARACTERS:
             raise ValueError(f"{lang_col} has too many languages for samples of this size.")
@@ -82,6 +81,21 @@ def fit_language_model(
     return LanguageModel({lang: b" ".join(parts) for lang, parts in excerpts.items()})
 
 
+def _smallest_hashes(excerpts: DataFrame, count: int) -> DataFrame:
+    """So many distinct excerpts of each language. No task passes on more than that many."""
+
+    def thin_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept: list[pd.DataFrame] = []
+        for frame in frames:
+            distinct = pd.concat([*kept, frame]).drop_duplicates(["lang", "hash"])
+            kept = [distinct.sort_values("hash", ignore_index=True).groupby("lang").head(count)]
+        yield from kept
+
+    hashed = excerpts.withColumn("hash", F.xxhash64("excerpt"))
+    thinned = hashed.mapInPandas(thin_out, hashed.schema.toNullable())
+    return top_per_key(thinned.distinct(), ["lang"], ["hash", "excerpt"], count)
+
+
 class _Judge:
     """The compressors of a model, prepared once for many texts."""
 

@@ -77,3 +77,14 @@ def test_no_rows_give_a_model_that_rejects_everything(spark):
     empty = fit_language_model(frame(spark, []))
     assert verdicts(spark, empty, []) == []
     assert verdicts(spark, empty, ["words"]) == [{"lang": "und", "score": 0.0, "rejected": True}]
+
+
+def test_copies_take_one_place_in_the_sample_however_the_rows_are_dealt(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = [(n, f"text {'abcdefghijkl'[n % 12]}") for n in range(600)]
+    models = [
+        fit_language_model(frame(spark, some, partitions), sample_documents=5)
+        for some, partitions in [(rows, 4), (rows[:12], 1)]
+    ]
+    assert models[0] == models[1]
+    assert len(set(models[0].dictionaries["clash"].split())) == 1 + 5
