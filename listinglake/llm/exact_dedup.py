@@ -6,9 +6,10 @@ hand them to the first of them, as in a binomial tree. It merges them and keeps
 with the best id and the summed count. Entries of equal digest are merged only after their length
 and SHA-256 are verified to be equal too.
 
-Runs are cut into the same ranges of the digest everywhere, and each range is merged on its own, so
-the root of the tree is spread over the cluster like its leaves. However many copies a text has, a
-merge sees at most ``fan_in`` entries for it. Texts are read once and never shuffled.
+A run is stored in pieces, by ranges of the digest, and each range is merged on its own. As the runs
+grow fewer and longer the ranges are cut finer, so pieces keep their size and the root of the tree
+is spread over the cluster like its leaves. However many copies a text has, a merge sees at most
+``fan_in`` entries for it. Texts are read once and never shuffled.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from listinglake.operators.joins import salted_join
 from listinglake.sources.storage import stage, stage_measured
 
 IDENTITY = ["digest", "bytes", "sha256"]
-# The digest is cut into ranges of at most about this many distinct texts.
-RANGE_ENTRIES = 256
+# A piece of a run holds at most about this many distinct texts.
+PIECE_ENTRIES = 1024
+# Spark's increasing row ids have the partition above this many bits, and the place in it below.
+PLACE_BITS = 33
 
 
 def exact_duplicates(
@@ -56,19 +59,20 @@ def exact_duplicates(
             digest(text).cast("long").alias("digest"),
             F.octet_length(text).alias("bytes"),
             F.unhex(F.sha2(text, 256)).alias("sha256"),
-            F.spark_partition_id().cast("long").alias("holder"),
+            F.monotonically_increasing_id().alias("row"),
         ),
         size=F.count("*"),
-        last_holder=F.coalesce(F.max("holder"), F.lit(0)),
+        holders=F.expr(f"nvl(max(row >> {PLACE_BITS}), 0) + 1"),
+        longest=F.expr(f"nvl(max(row % {1 << PLACE_BITS}), 0) + 1"),
     )
-    runs = _leaf_runs(digests.withColumn("rank", ranked(F.col("doc_id"))), found["size"])
+    runs = _leaf_runs(digests.withColumn("rank", ranked(F.col("doc_id"))), found["longest"])
     stride = 1
-    while stride <= found["last_holder"]:
+    while stride < found["holders"]:
         stride *= fan_in
-        runs = _merge_runs(runs.withColumn("holder", F.expr(f"holder - holder % {stride}")))
+        runs = _best_entries(_exchange(runs, stride, min(found["size"], stride * found["longest"])))
 
-    groups = stage(runs.select(F.inline("run")).where("count > 1").drop("unnamed"))
-    placed = salted_join(digests, groups, IDENTITY, "doc_id, holder", "left", sizes=groups)
+    groups = stage(runs.select(F.inline_outer("run")).where("count > 1").drop("unnamed"))
+    placed = salted_join(digests, groups, IDENTITY, "row", "left", sizes=groups)
     keep_id = F.coalesce(ranked(F.col("rank")), "doc_id")
     return placed.select(
         "doc_id",
@@ -89,34 +93,49 @@ def drop_exact_duplicates(
     return kept_documents(docs, exact_duplicates(docs, id_col, text_col, keep), id_col, text_col)
 
 
-def _leaf_runs(digests: DataFrame, rows: int) -> DataFrame:
-    """``(holder, range, run)``: each partition's distinct texts, sorted, by range of the digest."""
-    range_bits = max(1, (rows // RANGE_ENTRIES).bit_length())
-    distinct = digests.groupBy("holder", *IDENTITY).agg(
+def _leaf_runs(digests: DataFrame, longest: int) -> DataFrame:
+    """``(holder, run)``: the pieces of each partition's sorted distinct texts."""
+    holder = F.shiftright("row", PLACE_BITS).alias("holder")
+    distinct = digests.groupBy(holder, *IDENTITY).agg(
         F.min("rank").alias("rank"), F.count("*").alias("count")
     )
     entry = F.struct(*IDENTITY, F.isnull("rank").alias("unnamed"), "rank", "count")
-    digest_range = F.shiftright("digest", 64 - range_bits).alias("range")
-    return distinct.groupBy("holder", digest_range).agg(
-        F.sort_array(F.collect_list(entry)).alias("run")
-    )
+    pieces = distinct.groupBy("holder", _range_of(F.col("digest"), longest))
+    return pieces.agg(F.sort_array(F.collect_list(entry)).alias("run")).select("holder", "run")
 
 
-def _merge_runs(runs: DataFrame) -> DataFrame:
-    """Merge the runs that a holder was handed; each text keeps its first, and so best, entry."""
+def _exchange(runs: DataFrame, stride: int, longest: int) -> DataFrame:
+    """Hand all runs to every ``stride``-th holder, which merges them into ``longest`` at most."""
+    recut = _with_stretches(runs, lambda entry: _range_of(entry.digest, longest))
+    # For a plain explode Spark would compute the stretches again, to test that there are any.
+    handed = recut.selectExpr(f"holder - holder % {stride} holder", "explode_outer(stretches) run")
+    pieces = handed.groupBy("holder", _range_of(F.col("run")[0].digest, longest))
     # The array sort is a merge sort that finds the runs already in order.
-    merged = runs.groupBy("holder", "range").agg(
-        F.sort_array(F.flatten(F.collect_list("run"))).alias("merged")
-    )
-    verified = " AND ".join(f"merged[i].{field} = merged[i - 1].{field}" for field in IDENTITY)
-    firsts = f"filter(sequence(0, size(merged) - 1), i -> if(i = 0, true, NOT ({verified})))"
-    copies = "sequence(first, nvl(get(firsts, n + 1), size(merged)) - 1)"
-    run = f"""transform(firsts, (first, n) -> struct(
-        merged[first].digest AS digest,
-        merged[first].bytes AS bytes,
-        merged[first].sha256 AS sha256,
-        merged[first].unnamed AS unnamed,
-        merged[first].rank AS rank,
-        aggregate({copies}, 0L, (total, i) -> total + merged[i].count) AS count))"""
-    marked = merged.withColumn("firsts", F.expr(firsts))
-    return marked.select("holder", "range", F.expr(run).alias("run"))
+    merged = F.sort_array(F.flatten(F.collect_list("run")))
+    return pieces.agg(merged.alias("run")).select("holder", "run")
+
+
+def _best_entries(runs: DataFrame) -> DataFrame:
+    """Of the entries verified to be one text, keep the first, and so best, with their total."""
+
+    def best(equal: Column) -> Column:
+        total = F.aggregate(equal, F.lit(0).cast("long"), lambda n, entry: n + entry["count"])
+        return equal[0].withField("count", total)
+
+    copies = _with_stretches(runs, lambda entry: F.struct(*(entry[name] for name in IDENTITY)))
+    return copies.select("holder", F.transform("stretches", best).alias("run"))
+
+
+def _with_stretches(runs: DataFrame, key: Callable[[Column], Column]) -> DataFrame:
+    """Add ``stretches``: the run, cut wherever the ``key`` of its entries changes."""
+    run = F.col("run")
+    places = F.sequence(F.lit(0), F.size(run) - 1)
+    firsts = F.filter(places, lambda i: (i == 0) | (key(F.get(run, i)) != key(F.get(run, i - 1))))
+    stretch = "slice(run, first + 1, nvl(get(firsts, n + 1), size(run)) - first)"
+    stretches = F.expr(f"transform(firsts, (first, n) -> {stretch})")
+    return runs.withColumn("firsts", firsts).withColumn("stretches", stretches)
+
+
+def _range_of(digest: Column, longest: int) -> Column:
+    """The leading bits of a digest, enough to cut the ``longest`` run into pieces."""
+    return F.shiftright(digest, 64 - max(1, (longest // PIECE_ENTRIES).bit_length()))

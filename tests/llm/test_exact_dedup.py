@@ -8,6 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from listinglake.llm import exact_dedup
 from listinglake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from listinglake.llm.queries import EXACT_DUPLICATE_GROUPS_SQL, exact_duplicate_groups
 from tests.llm.corpora import frame, odd_rows
@@ -45,6 +46,21 @@ def test_a_hot_text_in_trees_of_any_shape(spark, partitions, fan_in):
     assert_same_rows(found, plain_groups(rows, min))
 
 
+def test_pieces_stay_small_up_to_the_root_although_one_partition_is_large(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "PIECE_ENTRIES", 32)
+    largest, best_entries = [], exact_dedup._best_entries
+
+    def measured(runs):
+        largest.append(runs.agg(F.max(F.size("run"))).first()[0])
+        return best_entries(runs)
+
+    monkeypatch.setattr(exact_dedup, "_best_entries", measured)
+    rows = [(n, f"text {n % 2900}") for n in range(3000)]
+    docs = frame(spark, rows[:1000], 1).union(frame(spark, rows[1000:], 15))
+    assert_same_rows(exact_duplicates(docs, fan_in=4), plain_groups(rows, min))
+    assert len(largest) == 2 and max(largest) <= 2 * 32
+
+
 def test_texts_with_colliding_digests_stay_apart(spark):
     rows = [(n, f"text {n % 40}") for n in range(100)]
     found = exact_duplicates(frame(spark, rows, 5), fan_in=2, digest=lambda text: F.lit(0))
