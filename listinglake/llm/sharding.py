@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from listinglake.operators.joins import as_key_filter, salted_join
-from listinglake.operators.ordered import find_hot_keys, numbered
 from listinglake.session import ship_with_jobs, task_count
 from listinglake.sources.literals import small_frame
 from listinglake.sources.storage import stage, stage_measured, stage_result
@@ -78,10 +77,7 @@ def assign_shards(
         points = _grow_tree(_points(rows), len(dimensions), leaves, leaf_bytes)
         leaf_of = points.selectExpr("point", "first AS shard")
         joined = salted_join(rows.drop("place"), leaf_of, ["point"], "doc_id", sizes=points)
-        sharded = stage(joined.withColumn("row", F.monotonically_increasing_id()))
-        hot = find_hot_keys(sharded, ["shard"])
-        slotted = numbered(sharded, ["shard"], ["doc_id", "point", "row"], start=0, hot=hot)
-        return slotted.selectExpr("doc_id", "size", "text_crc32", "shard", "pos AS slot")
+        return _with_slots(joined).select("doc_id", "size", "text_crc32", "shard", "slot")
 
     return stage_result(docs.sparkSession, placed)
 
@@ -124,13 +120,12 @@ def _grow_tree(points: DataFrame, axes: int, leaves: int, leaf_bytes: float) ->
     root = points.withColumns({"first": F.lit(0), "end": F.lit(leaves)})
     points, found = stage_measured(root, count=F.count("*"), extents=F.array(*_extents(axes)))
     scales = [extent or 1.0 for extent in found["extents"]]
-    tasks = task_count(points.sparkSession, found["count"], POINTS_PER_TASK)
     for _ in range((leaves - 1).bit_length()):
         widths = F.array(*(F.nvl(e / s, F.lit(0.0)) for e, s in zip(_extents(axes), scales)))
         widest = F.array_position(widths, F.array_max(widths)).cast("int").alias("axis")
         nodes = as_key_filter(points.groupBy("first").agg(widest))
         along = points.join(nodes, "first").withColumn("along", F.expr("element_at(place, axis)"))
-        ordered = _with_bytes_before(along, ["first", "along", "point"], tasks)
+        ordered = _with_sum_before(along, "bytes", ["first", "along", "point"], found["count"])
         middle = "int((first + end + 1) div 2)"
         # Cuts are measured from the start of the whole corpus, so their errors do not add up.
         beyond = f"{middle} < end AND before + bytes / 2 >= {middle} * {leaf_bytes}D"
@@ -150,21 +145,31 @@ def _extents(axes: int) -> list[Column]:
     return [F.expr(f"max(place[{axis}]) / 2 - min(place[{axis}]) / 2") for axis in range(axes)]
 
 
-def _with_bytes_before(points: DataFrame, order: Sequence[str], tasks: int) -> DataFrame:
-    """Add ``before``, the bytes of all earlier points. Only one total per task leaves the tasks."""
+def _with_slots(rows: DataFrame) -> DataFrame:
+    """Number each shard's rows by id, without bringing a whole shard into one task."""
+    counted = rows.withColumns({"row": F.monotonically_increasing_id(), "one": F.expr("1L")})
+    counted, found = stage_measured(counted, count=F.count("*"))
+    ordered = _with_sum_before(counted, "one", ["shard", "doc_id", "point", "row"], found["count"])
+    starts = as_key_filter(ordered.groupBy("shard").agg(F.min("before").alias("start")))
+    return ordered.join(starts, "shard").withColumn("slot", F.expr("before - start"))
+
+
+def _with_sum_before(rows: DataFrame, weight: str, order: Sequence[str], count: int) -> DataFrame:
+    """Add ``before``, the ``weight`` of all earlier rows. Only a total per task is collected."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
         for batch in batches:
-            sizes = batch["bytes"].to_numpy()
-            yield batch.append_column("before", total + np.cumsum(sizes) - sizes)
-            total += sizes.sum()
+            weights = batch[weight].to_numpy()
+            yield batch.append_column("before", total + np.cumsum(weights) - weights)
+            total += weights.sum()
 
-    ranged = points.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    tasks = task_count(rows.sparkSession, count, POINTS_PER_TASK)
+    ranged = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     ranged = ranged.withColumn("range", F.spark_partition_id())
     summed = stage(ranged.mapInArrow(add_up, ranged.schema.toNullable().add("before", "long")))
-    totals = sorted(summed.groupBy("range").sum("bytes").collect())
+    totals = sorted(summed.groupBy("range").sum(weight).collect())
     starts = np.cumsum([0, *(total for _, total in totals)]).tolist()
     carried = [(number, start) for (number, _), start in zip(totals, starts)]
-    carry = small_frame(points.sparkSession, carried, StructType.fromDDL("range int, carry long"))
+    carry = small_frame(rows.sparkSession, carried, StructType.fromDDL("range int, carry long"))
     return summed.join(F.broadcast(carry), "range").withColumn("before", F.expr("before + carry"))
