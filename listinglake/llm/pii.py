@@ -21,9 +21,12 @@ from listinglake.session import ship_with_jobs
 
 ship_with_jobs(__name__)
 
-# The kinds that are known by their form alone. The others need a scheme or a cue word.
+# The kinds that are known by their form alone, read as far as that form goes.
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "login_url", "tel", "iban", "account", "address")
+# Numbers that such a reading misses, because it runs on into the number next to them.
+ADJOINING_KINDS = ("adjoining_card", "adjoining_phone")
+# The others need a scheme or a cue word.
+KINDS = (*BASE_KINDS, *ADJOINING_KINDS, "login_url", "tel", "iban", "account", "address")
 
 DIGITS = frozenset(string.digits)
 ALPHANUMERIC = frozenset(string.ascii_letters) | DIGITS
@@ -70,8 +73,8 @@ class Scanner:
 
     def __init__(self) -> None:
         anchors = {"@": ["email"], "tel:": ["tel"], "iban": ["iban"], "address": ["address"]}
-        anchors |= {digit: ["ip", "card"] for digit in DIGITS}
-        anchors |= {f"+{digit}": ["phone"] for digit in DIGITS}
+        anchors |= {digit: ["ip", "card", "adjoining_card"] for digit in DIGITS}
+        anchors |= {f"+{digit}": ["phone", "adjoining_phone"] for digit in DIGITS}
         anchors |= {f"{scheme}://": ["login_url"] for scheme in URL_SCHEMES}
         anchors |= {cue: ["account"] for cue in ACCOUNT_CUES}
         self.automaton = ahocorasick.Automaton()
@@ -138,6 +141,29 @@ def _phone(text: str, at: int, after: int, floor: int) -> Reading:
     return Reading(at, end, 9 <= digits <= 15)
 
 
+def _adjoining_card(text: str, at: int, after: int, floor: int) -> Reading:
+    """A card number, in one piece or as a bank card's four, with another number a space away."""
+    end = first_end = _skip(text, at, DIGITS)
+    if end - at == 4 and text[at] in "3456":
+        end = _groups(text, at, DIGITS, " -", most=4)
+    groups = text[at:end].replace("-", " ").split()
+    if [len(group) for group in groups] not in ([15], [16], [4, 4, 4, 4]):
+        return Reading(at, first_end, False)
+    sides = text[max(0, at - 2) : at][::-1], text[end : end + 2]
+    adjoins = any(side[:1] == " " and side[1:] in DIGITS for side in sides)
+    valid = adjoins and _passes_luhn("".join(groups))
+    return Reading(at, end if valid else first_end, valid)
+
+
+def _adjoining_phone(text: str, at: int, after: int, floor: int) -> Reading:
+    """Of too many digits for an international number, those up to the last space that fits."""
+    end, digits = _dialled(text, at + 1)
+    groups = text[at:end].split(" ", 15)[:-1] if digits > 15 else []
+    while (digits := sum(map(str.isdigit, "".join(groups)))) > 15:
+        groups.pop()
+    return Reading(at, at + len(" ".join(groups).rstrip(" ().-")), digits >= 9)
+
+
 def _tel(text: str, at: int, after: int, floor: int) -> Reading:
     """A national number after ``tel:``."""
     start = _skip(text, after, AFTER_CUE)
@@ -187,6 +213,8 @@ PARSERS: dict[str, Callable[[str, int, int, int], Reading]] = {
     "ip": _ip,
     "card": _card,
     "phone": _phone,
+    "adjoining_card": _adjoining_card,
+    "adjoining_phone": _adjoining_phone,
     "login_url": _login_url,
     "tel": _tel,
     "iban": _iban,
