@@ -2,17 +2,15 @@
 
 Each pass is a range sort of the distinct vectors by their keys (see ``projection``), so a dense
 region is cut into even tasks like any other. A task slides a window over its range and hands on its
-first and last rows, with which the windows across the seams are done. The verified links of all
-passes are united into components.
+first and last rows, with which the windows across the seams are done. The verified pairs of all
+passes are united, counted and joined up into components.
 
-Windows see only some of the links inside a large group, so links are then counted exactly within
-each component. Vectors within half the threshold's angle of a component's centre are all linked
-with each other and are just counted. Only the others are multiplied out, in blocks.
+A window sees only some of the links inside a large group. So vectors with many links in a window
+form a *crowd* with their partners, and a crowd's links are counted exactly (see ``vector_crowds``).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -23,21 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from listinglake.llm.projection import SortedProjections, by_length, unit_rows
+from listinglake.llm.projection import SortedProjections
+from listinglake.llm.vector_crowds import crowd_links
 from listinglake.operators.components import connected_components
-from listinglake.operators.grouping import top_per_key
 from listinglake.operators.joins import salted_join
 from listinglake.session import ship_with_jobs, task_count
 from listinglake.sources.storage import stage, stage_measured, stage_result
 
 ship_with_jobs(__name__)
 
+PAIR = ["vec_id", "other_id"]
 # Passes share a sort, which holds a copy of the vectors for each of them.
 PASSES_PER_SORT = 8
 # A task gets at least about so many windows, so that no window spans more than one seam.
 WINDOWS_PER_TASK = 64
-CENTRE_SAMPLE = 64
-BLOCK_VECTORS = 256
 
 
 def embedding_duplicates(
@@ -48,11 +45,11 @@ def embedding_duplicates(
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row; a component's smallest id is kept.
 
-    ``n_links`` counts the other rows of the component whose cosine is the threshold or more. Equal
-    vectors, repeated rows among them, are linked with each other. A vector that is null, empty or
-    zero or holds a null or non-finite number links with nothing, nor does a row without an id, nor
-    do vectors of different lengths. If different vectors share an id, the links of each count
-    towards that id's component. Other columns are ignored, and no rows give no rows.
+    ``n_links`` counts the other rows that were found to have a cosine of the threshold or more.
+    Equal vectors, repeated rows among them, are linked with each other. A vector that is null,
+    empty or zero or holds a null or non-finite number links with nothing, nor does a row without an
+    id, nor do vectors of different lengths. If different vectors share an id, the links of each
+    count for that id. Other columns are ignored, and no rows give no rows.
     """
     spark = embeddings.sparkSession
     rows = embeddings.select(embeddings[id_col].cast("long"), embeddings[vector_col])
@@ -63,41 +60,56 @@ def embedding_duplicates(
         AND {largest} > 0 AND {largest} < double('inf'), false)""")
 
     def verdicts() -> DataFrame:
-        groups = rows.where(usable).groupBy("vector")
+        digest = F.expr("struct(xxhash64(vector), xxhash64(1, reverse(vector)))")
+        comparable = rows.where(usable).withColumn("digest", digest)
+        groups = comparable.groupBy("digest", "vector")
         distinct, found = stage_measured(
             groups.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("count")),
             size=F.count("*"),
         )
         passes = range(search.passes(found["size"]))
         sorts = [passes[at : at + PASSES_PER_SORT] for at in passes[::PASSES_PER_SORT]]
-        links = [
+        per_sort = [
             stage_result(spark, partial(_links, distinct, found["size"], search, sort))
             for sort in sorts
         ]
-        components = connected_components(reduce(DataFrame.union, links))
-        members = stage(
-            distinct.join(components.withColumnRenamed("node", "vec_id"), "vec_id").withColumn(
-                "member", F.monotonically_increasing_id()
-            )
+        links = stage(reduce(DataFrame.union, per_sort).distinct())
+        components = connected_components(links.select(*PAIR)).toDF("vec_id", "component")
+        judged = (
+            distinct.join(_linked_rows(distinct, links, search.threshold), "vec_id", "left")
+            .join(components, "vec_id", "left")
+            .selectExpr("digest", "nvl(rows, 0) + count - 1 n_links", "nvl(component, vec_id) label")
         )
-        counted = members.join(_neighbours(members, search.threshold), "member")
-        lone_copies = distinct.where("count > 1").join(members, "vec_id", "left_anti")
-        linked = counted.select("vector", "component", "neighbours").union(
-            lone_copies.select("vector", "vec_id", "count")
-        )
-        placed = salted_join(rows.where(usable), linked, ["vector"], "vec_id", "left", distinct)
-        return placed.unionByName(rows.where(~usable), allowMissingColumns=True).selectExpr(
-            "vec_id",
-            "nvl(neighbours, 1) - 1 AS n_links",
-            "nvl(component, vec_id) AS component_id",
-            "nvl(component, vec_id) <=> vec_id AS kept",
+        named = comparable.select("vec_id", "digest")
+        placed = salted_join(named, judged, ["digest"], "vec_id", sizes=distinct)
+        alone = rows.where(~usable).selectExpr("vec_id", "0L n_links", "vec_id label")
+        return alone.unionByName(placed.drop("digest")).selectExpr(
+            "vec_id", "n_links", "label AS component_id", "label <=> vec_id AS kept"
         )
 
     return stage_result(spark, verdicts)
 
 
+def _linked_rows(distinct: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """``(vec_id, rows)``: how many rows with another vector are linked with a distinct one."""
+    crowds = connected_components(links.where("crowded").select(*PAIR)).toDF("vec_id", "crowd")
+    crowds, found = stage_measured(crowds, size=F.count("*"))
+    pairs = links.where("NOT crowded").select(*PAIR)
+    partners = distinct.select("vec_id", "count").join(crowds, "vec_id", "left")
+    terms = (
+        pairs.union(pairs.select(*reversed(PAIR)))
+        .join(partners.toDF("other_id", "rows", "other_crowd"), "other_id")
+        .join(crowds, "vec_id", "left")
+        .where("nvl(crowd <> other_crowd, true)")
+        .select("vec_id", "rows")
+    )
+    if found["size"]:
+        terms = terms.union(crowd_links(stage(distinct.join(crowds, "vec_id")), threshold))
+    return terms.groupBy("vec_id").agg(F.sum("rows").alias("rows"))
+
+
 def _links(distinct: DataFrame, size: int, search: SortedProjections, passes: range) -> DataFrame:
-    """``(vec_id, other_id)`` rows that connect whatever the windows of these passes verify."""
+    """``(vec_id, other_id, crowded)``: the pairs that these passes verify, and crowds' links."""
 
     @F.arrow_udf("array<long>")
     def keys(vectors: pa.Array) -> pa.Array:
@@ -108,7 +120,8 @@ def _links(distinct: DataFrame, size: int, search: SortedProjections, passes: ra
     run = "shiftleft(bigint(pass), 32) + size(vector) AS run"
     keyed = keyed.selectExpr(run, "key", "vec_id", "vector")
     order = ["run", "key", "vec_id"]
-    schema = keyed.schema.toNullable().add("seam", "long").add("other_id", "long")
+    schema = keyed.schema.toNullable()
+    schema.add("seam", "long").add("other_id", "long").add("crowded", "boolean")
     arrow_schema = to_arrow_schema(schema)
 
     def filled(length: int, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
@@ -116,8 +129,9 @@ def _links(distinct: DataFrame, size: int, search: SortedProjections, passes: ra
         return pa.record_batch(values, schema=arrow_schema)
 
     def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, others in search.links(batches):
-            yield filled(len(ids), vec_id=ids, other_id=others)
+        for pairs, crowded in search.links(batches):
+            ids, others = np.sort(pairs, axis=0)
+            yield filled(len(ids), vec_id=ids, other_id=others, crowded=np.full(len(ids), crowded))
 
     def slide_and_keep_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = _Ends(search.window)
@@ -132,7 +146,7 @@ def _links(distinct: DataFrame, size: int, search: SortedProjections, passes: ra
     scanned = stage(ranges.mapInArrow(slide_and_keep_ends, schema))
     seams = scanned.where("seam IS NOT NULL").withColumn("run", F.xxhash64("seam", "run"))
     across = seams.repartition("run").sortWithinPartitions(*order).mapInArrow(slide, schema)
-    return scanned.where("seam IS NULL").union(across).select("vec_id", "other_id").distinct()
+    return scanned.where("seam IS NULL").union(across).select(*PAIR, "crowded").distinct()
 
 
 class _Ends:
@@ -147,70 +161,3 @@ class _Ends:
         self.first = pa.Table.from_batches([*self.first, batch])[: self.rows].to_batches()
         self.last = pa.Table.from_batches([*self.last, batch])[-self.rows :].to_batches()
         return batch
-
-
-def _neighbours(members: DataFrame, threshold: float) -> DataFrame:
-    """``(member, neighbours)``: the rows of its component at the threshold, its own included."""
-    blocks = stage(_blocks(members, threshold))
-    totals = stage(
-        blocks.groupBy("component", "length").agg(
-            F.expr("sum(if(core, rows, 0)) AS core_rows"), F.count("*").alias("count")
-        )
-    )
-
-    def joined(left: DataFrame, right: DataFrame) -> DataFrame:
-        group = ["component", "length"]
-        return salted_join(left, right, group, "block", sizes=totals, slice_rows=2)
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for core, block, rim in zip(batch["core"], batch["vectors"], batch["rim"], strict=True):
-                (ids, counts, vectors), (rim_ids, rim_counts, rim_vectors) = (
-                    block.values.flatten(),
-                    rim.values.flatten(),
-                )
-                linked = unit_rows(rim_vectors) @ unit_rows(vectors).T >= threshold
-                yield pa.record_batch({"member": rim_ids, "rows": linked @ counts.to_numpy()})
-                if core.as_py():
-                    yield pa.record_batch({"member": ids, "rows": rim_counts.to_numpy() @ linked})
-
-    rims = blocks.where("NOT core").selectExpr("component", "length", "vectors AS rim")
-    multiplied = joined(blocks, rims).mapInArrow(multiply, "member long, rows long")
-    cores = blocks.where("core").select("component", "length", "block", "vectors.member")
-    counted = joined(cores, totals).select(F.explode("member"), "core_rows")
-    return multiplied.union(counted).groupBy("member").agg(F.sum("rows").alias("neighbours"))
-
-
-def _blocks(members: DataFrame, threshold: float) -> DataFrame:
-    """Each component's ``vectors`` in blocks, those of its ``core`` apart from the others.
-
-    The centre is the mean of a sample. Any centre gives the same counts; a good one saves work.
-    """
-    core_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
-
-    @F.arrow_udf("array<double>")
-    def mean_direction(samples: pa.Array) -> pa.Array:
-        means = [unit_rows(sample.values).mean(axis=0) for sample in samples]
-        return pa.array(means, pa.list_(pa.float64()))
-
-    @F.arrow_udf("boolean")
-    def in_core(vectors: pa.Array, centres: pa.Array) -> pa.Array:
-        cosines = np.zeros(len(vectors))
-        for rows, units in by_length(vectors):
-            cosines[rows] = (units * unit_rows(centres.take(rows))).sum(axis=1)
-        return pa.array(cosines >= core_cosine)
-
-    group = ["component", "length"]
-    members = members.withColumn("length", F.size("vector"))
-    sample = top_per_key(members, group, [F.xxhash64("vec_id")], CENTRE_SAMPLE).groupBy(*group)
-    samples = sample.agg(F.collect_list("vector").alias("sample"))
-    sized = samples.join(members.groupBy(*group).count(), group)
-    centres = stage(sized.select(*group, "count", mean_direction("sample").alias("centre")))
-    lookup = centres.selectExpr(*group, "centre", f"count div {BLOCK_VECTORS} + 1 AS blocks")
-    dealt = salted_join(members, lookup, group, "member", sizes=centres).withColumns(
-        {"core": in_core("vector", "centre"), "block": F.expr("pmod(xxhash64(member), blocks)")}
-    )
-    return dealt.groupBy(*group, "core", "block").agg(
-        F.collect_list(F.struct("member", "count", "vector")).alias("vectors"),
-        F.sum("count").alias("rows"),
-    )

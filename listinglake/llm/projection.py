@@ -23,6 +23,8 @@ ship_with_jobs(__name__)
 
 KEY_BITS = 64
 ROWS_AT_ONCE = 256
+# A vector whose links fill more of a window than this may have many more beyond it.
+CROWDED_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -59,11 +61,11 @@ class SortedProjections:
                 keys[rows, column] = np.packbits(signs, axis=1).view(">i8")[:, 0]
         return keys
 
-    def links(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def links(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, bool]]:
         """Slide the window over sorted ``(run, vec_id, vector)`` rows, anew for each run.
 
-        The verified pairs of each step are united at once, so a dense group yields a link per
-        vector and not one per pair.
+        Yields 2 by n arrays of linked ids, and whether they are of a crowd. The verified pairs of a
+        crowded vector are united at once, so a crowd yields a link per vector and not one per pair.
         """
         current = None
         for block in _blocks(batches):
@@ -75,10 +77,14 @@ class SortedProjections:
             later, earlier = np.nonzero(new_units @ units.T >= self.threshold)
             later += len(ids) - len(new_ids)
             in_window = (earlier < later) & (later - earlier <= self.window)
-            roots = smallest_reachable(np.stack([later, earlier])[:, in_window], len(ids))
-            linked = np.flatnonzero(roots != np.arange(len(ids)))
-            if len(linked):
-                yield ids[linked], ids[roots[linked]]
+            pairs = np.stack([later, earlier])[:, in_window]
+            if not pairs.size:
+                continue
+            crowded = (np.bincount(pairs.ravel())[pairs] > CROWDED_SHARE * self.window).any(axis=0)
+            roots = smallest_reachable(pairs[:, crowded], len(ids))
+            members = np.flatnonzero(roots != np.arange(len(ids)))
+            yield ids[pairs[:, ~crowded]], False
+            yield ids[np.stack([members, roots[members]])], True
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:

@@ -75,6 +75,18 @@ def test_one_pass_connects_a_crowd_across_the_seams_of_its_tasks(spark, monkeypa
     assert_same_rows(found, all_pairs(vectors))
 
 
+def test_a_long_chain_is_counted_from_its_pairs_and_never_multiplied_out(spark, monkeypatch):
+    monkeypatch.delattr(embedding_dedup, "crowd_links")
+    chance = np.random.default_rng(3)
+    chain = [chance.normal(size=(1, 32))]
+    while len(chain) < 1000:
+        chain.append(turned(chain[-1], 0.91, chance))
+    vectors = chance.permutation(np.concatenate(chain))
+    rows = vector_frame(spark, list(enumerate(vectors.tolist())))
+    found = embedding_duplicates(rows, SortedProjections(miss_probability=1e-7))
+    assert_same_rows(found, all_pairs(vectors))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     rows = [
