@@ -28,7 +28,8 @@ PREFERRED_SETTINGS = {
     # Listings compress well and take much work per byte, so a small batch is worth spreading.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     # Pages and documents vary widely in size, so a count of rows does not bound a Python batch.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8MB",
+    # A batch costs many times its size outside the heap, both in the JVM and in the worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1MB",
     # A history has a folder per date, and by default Spark lists each in a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
