@@ -11,10 +11,10 @@ from __future__ import annotations
 import json
 import os
 import string
-from array import array
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -28,12 +28,14 @@ from listinglake.session import ship_with_jobs
 
 ship_with_jobs(__name__)
 
-CACHED_BYTES = 64 * 2**20
-WORDS_AT_ONCE = 4_000_000
+# A task remembers the first so many short words that it meets, which include the frequent ones.
+CACHED_WORDS, CACHED_WORD_BYTES = 300_000, 32
+WORDS_AT_ONCE = 500_000
 BYTES = np.arange(256)
 # The bytes with which no white space character begins in UTF-8.
 STARTS_A_WORD = (BYTES > 0x20) & ~np.isin(BYTES, (0xC2, 0xE1, 0xE2, 0xE3))
 IS_LETTER = np.isin(BYTES, list(string.ascii_letters.encode()))
+IS_PUNCTUATION = np.isin(BYTES, list(string.punctuation.encode()))
 # A byte-level vocabulary writes the bytes that Latin-1 does not print as U+0100 and onwards.
 UNPRINTED = np.isin(BYTES, [*range(0x21), *range(0x7F, 0xA1), 0xAD])
 WRITTEN_AS = np.where(UNPRINTED, 0xFF + np.cumsum(UNPRINTED), BYTES).astype("<u2")
@@ -83,7 +85,7 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        self.known_words = self.known_ids = pa.array([], pa.large_binary())
+        self.known: dict[bytes, bytes] = {}
 
     def whole(self, texts: pa.Array) -> Iterator[bytes]:
         return (_packed(self._encode(text.as_py())) for text in texts)
@@ -91,7 +93,8 @@ class _Encoder:
     def by_word(self, texts: pa.Array) -> Iterator[memoryview]:
         text_starts, raw = _offsets_and_bytes(texts.cast(pa.large_binary()))
         cuts = _word_starts(raw, text_starts)
-        words = _binary_array(cuts, raw)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(raw)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         blocks = (words.slice(at, WORDS_AT_ONCE) for at in range(0, len(cuts), WORDS_AT_ONCE))
         id_starts, ids = _offsets_and_bytes(pa.concat_arrays([*map(self._look_up, blocks)]))
         bounds = id_starts[np.searchsorted(cuts, text_starts)].tolist()
@@ -99,30 +102,26 @@ class _Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The binary ids of each word."""
-        if self.known_words.nbytes + self.known_ids.nbytes > CACHED_BYTES:
-            self.known_words = self.known_ids = pa.array([], pa.large_binary())
-        # The known words keep their places in the dictionary, and the new ones follow them.
-        known = len(self.known_words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self.known_words, words]))
-        self.known_words = coded.dictionary
-        new_ids = self._encode_words(coded.dictionary[known:])
-        self.known_ids = pa.concat_arrays([self.known_ids, new_ids])
-        return self.known_ids.take(coded.indices[known:])
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
+        coded = pc.dictionary_encode(words)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self.known.get, distinct), object, len(distinct))
+        new = np.flatnonzero(np.equal(ids, None))
+        ids[new] = np.fromiter(self._encode_words(coded.dictionary.take(new)), object, len(new))
+        short = (pair for pair in zip(distinct[new], ids[new]) if len(pair[0]) <= CACHED_WORD_BYTES)
+        self.known.update(islice(short, CACHED_WORDS - len(self.known)))
+        return pa.array(ids, pa.large_binary()).take(coded.indices)
+
+    def _encode_words(self, words: pa.Array) -> Iterator[bytes]:
         """A word of letters alone would not be split further, and goes straight to the model."""
         starts, raw = _offsets_and_bytes(words)
         written = WRITTEN_AS[raw].tobytes().decode("utf-16-le")
         plain = pc.match_substring_regex(words.cast(pa.large_string()), r"^ ?\pL+$")
-        ids, ends = array("I"), array("q", [0])
         for (start, end), is_plain in zip(pairwise(starts.tolist()), np.asarray(plain).tolist()):
             if is_plain:
-                ids.extend([token.id for token in self.model.tokenize(written[start:end])])
+                yield _packed([token.id for token in self.model.tokenize(written[start:end])])
             else:
-                for piece in safe_pieces(raw[start:end].tobytes().decode()):
-                    ids.extend(self._encode(piece))
-            ends.append(len(ids))
-        return _binary_array(np.array(ends) * TOKEN_ID.itemsize, np.array(ids, TOKEN_ID))
+                pieces = safe_pieces(raw[start:end].tobytes().decode())
+                yield b"".join(_packed(self._encode(piece)) for piece in pieces)
 
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -134,20 +133,15 @@ def _word_starts(raw: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     is_cut[text_starts] = True
     gaps = np.flatnonzero((raw[:-1] == ord(" ")) | (raw[:-1] == ord("\n")))
     gaps = gaps[STARTS_A_WORD[raw[gaps + 1]] & ~is_cut[gaps + 1]]
-    marks = np.flatnonzero((raw[1:] == ord(".")) | (raw[1:] == ord(","))) + 1
+    marks = np.flatnonzero(IS_PUNCTUATION[raw[1:]]) + 1
     is_cut[gaps] = True
     is_cut[gaps[raw[gaps] == ord("\n")] + 1] = True
     is_cut[marks[IS_LETTER[raw[marks - 1]]]] = True
     return np.flatnonzero(is_cut)
 
 
-def _binary_array(offsets: np.ndarray, data: np.ndarray) -> pa.LargeBinaryArray:
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-
-
 def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, TOKEN_ID).tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _offsets_and_bytes(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,9 +12,9 @@ from tests.llm.corpora import ODD_TEXTS, TOKENIZER_DIR, TOKENIZER_FILE, library_
 
 @pytest.mark.parametrize(("name", "by_word"), [("byte_bpe_50k", True), ("word_bpe_49k", False)])
 def test_random_texts_in_sliced_batches_with_a_small_cache(monkeypatch, name, by_word):
-    monkeypatch.setattr(tokenizing, "CACHED_BYTES", 20_000)
+    monkeypatch.setattr(tokenizing, "CACHED_WORDS", 500)
     monkeypatch.setattr(tokenizing, "WORDS_AT_ONCE", 300)
-    chance, symbols = random.Random(0), "astl'1.,\n   \n\t \u0085  　\x1c日—é🙂"
+    chance, symbols = random.Random(0), "astl'1.,!_<\n   \n\t \u0085  　\x1c日—é🙂"
     texts = ["".join(chance.choices(symbols, k=chance.randrange(25))) for _ in range(5000)]
     texts += [text or "" for text in ODD_TEXTS] + [prose(1, 5000), "日本語、" * 9000, ""]
     table = pa.table({"doc_id": range(len(texts)), "text": texts})
