@@ -27,7 +27,7 @@ from listinglake.llm.corpus import kept_documents
 from listinglake.llm.minhash import MinHash
 from listinglake.llm.shingles import overlaps, shingle_hashes
 from listinglake.operators.components import connected_components
-from listinglake.operators.joins import as_key_filter, salted_join
+from listinglake.operators.joins import key_selector, salted_join
 from listinglake.operators.set_prefixes import can_reach, rare_prefixes
 from listinglake.session import ship_with_jobs
 from listinglake.sources.storage import stage, stage_measured, stage_result
@@ -91,9 +91,8 @@ def drop_near_duplicates(
 
 def _components(sets: DataFrame, texts: DataFrame, minhash: MinHash, crowded: int) -> DataFrame:
     banded = stage(_shared_bands(sets, minhash))
-    involved = as_key_filter(banded.select("doc_id").distinct())
-    texts = stage(texts.join(involved, "doc_id", "left_semi"))
-    signatures = sets.select("doc_id", "signature").join(involved, "doc_id", "left_semi")
+    texts = stage(key_selector(banded.select("doc_id").distinct())(texts))
+    signatures = sets.select("doc_id", "signature")
 
     def links(pairs: DataFrame) -> DataFrame:
         pairs, found = stage_measured(pairs, size=F.count("*"))
@@ -139,7 +138,8 @@ def _shared_bands(sets: DataFrame, minhash: MinHash) -> DataFrame:
     ]
     bands = sets.select("doc_id", "size", F.explode(F.array(*keys)).alias("bucket"))
     shared = stage(bands.groupBy("bucket").count().where("count > 1"))
-    return salted_join(bands, shared, ["bucket"], "doc_id", sizes=shared)
+    in_shared = key_selector(shared.select("bucket"))(bands)
+    return salted_join(in_shared, shared, ["bucket"], "doc_id", sizes=shared)
 
 
 def _split_crowds(banded: DataFrame, texts: DataFrame, minhash: MinHash, crowded: int) -> DataFrame:
@@ -154,7 +154,7 @@ def _split_crowds(banded: DataFrame, texts: DataFrame, minhash: MinHash, crowded
         sets = shingle_hashes(batch, minhash.words)
         return pa.array([hashes.view(np.int64) for hashes in sets], pa.list_(pa.int64()))
 
-    in_crowds = texts.join(crowds.select("doc_id").distinct(), "doc_id", "left_semi")
+    in_crowds = key_selector(crowds.select("doc_id").distinct())(texts)
     sets = stage(in_crowds.select("doc_id", shingles("text").alias("shingles")))
     split = rare_prefixes(sets, "doc_id", "shingles", minhash.threshold)
     return small.unionByName(stage(split.withColumnRenamed("element", "bucket")))
@@ -206,9 +206,12 @@ def _across_components(members: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Add ``first`` and ``second`` from ``(doc_id, value)`` rows. An id may be in many pairs."""
-    half = salted_join(pairs, values.toDF("doc_id", "first"), ["doc_id"], "other_id")
-    sizes = pairs.groupBy("other_id").count()
-    return salted_join(half, values.toDF("other_id", "second"), ["other_id"], "doc_id", sizes=sizes)
+    sizes = stage(pairs.select(F.explode(F.array(*PAIR)).alias("doc_id")).groupBy("doc_id").count())
+    values = key_selector(sizes.select("doc_id"))(values)
+    for key, partner, name in zip(PAIR, reversed(PAIR), ["first", "second"], strict=True):
+        counts = sizes.toDF(key, "count")
+        pairs = salted_join(pairs, values.toDF(key, name), [key], partner, sizes=counts)
+    return pairs
 
 
 def _plausible(pairs: DataFrame, signatures: DataFrame, minhash: MinHash) -> DataFrame:
