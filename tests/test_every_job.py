@@ -53,9 +53,10 @@ def test_the_plan_check_sees_behind_a_stored_table(spark):
 
 @pytest.mark.parametrize("name", LEARNING_JOBS)
 def test_scores_stay_finite_on_awkward_rows(on_extremes, name):
-    _, rows = on_extremes[name].result()
+    result, rows = on_extremes[name].result()
     scores = [value for row in rows for value in row.values() if isinstance(value, float)]
-    assert scores and all(map(math.isfinite, scores))
+    assert rows and bool(scores) == ("double" in dict(result.dtypes).values())
+    assert all(map(math.isfinite, scores))
 
 
 @pytest.mark.parametrize("name", JOBS)
