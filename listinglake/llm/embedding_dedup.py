@@ -75,10 +75,9 @@ def embedding_duplicates(
         ]
         links = stage(reduce(DataFrame.union, per_sort).distinct())
         components = connected_components(links.select(*PAIR)).toDF("vec_id", "component")
-        judged = (
-            distinct.join(_linked_rows(distinct, links, search.threshold), "vec_id", "left")
-            .join(components, "vec_id", "left")
-            .selectExpr("digest", "nvl(rows, 0) + count - 1 n_links", "nvl(component, vec_id) label")
+        counted = distinct.join(_linked_rows(distinct, links, search.threshold), "vec_id", "left")
+        judged = counted.join(components, "vec_id", "left").selectExpr(
+            "digest", "nvl(rows, 0) + count - 1 AS n_links", "nvl(component, vec_id) AS label"
         )
         named = comparable.select("vec_id", "digest")
         placed = salted_join(named, judged, ["digest"], "vec_id", sizes=distinct)
