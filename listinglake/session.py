@@ -30,6 +30,8 @@ PREFERRED_SETTINGS = {
     # Pages and documents vary widely in size, so a count of rows does not bound a Python batch.
     # A batch costs many times its size outside the heap, both in the JVM and in the worker.
     "spark.sql.execution.arrow.maxBytesPerBatch": "1MB",
+    # Nor is a scan's batch bounded by bytes, and the default 4,096 long texts can fill a heap.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A history has a folder per date, and by default Spark lists each in a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
