@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listinglake.schemas import LONG, struct
+from listinglake.sources.literals import small_frame
 from listinglake.sources.storage import stage_measured
 
 BROADCAST_KEYS_SETTING = "spark.listinglake.broadcastKeys"
@@ -42,8 +46,11 @@ def salted_join(
     if not found["total"]:
         return rows.join(lookup, keys, how)
     limit = max(slice_rows, found["total"] // MAX_SLICED_KEYS)
-    hot = frequent.where(F.col("count") > limit).groupBy("_hot")
-    slices = F.broadcast(hot.agg(F.ceil(F.sum("count") / limit).alias("_slices")))
+    hot = Counter()
+    for key, count in frequent.where(F.col("count") > limit).collect():
+        hot[key] += count
+    needed = [(key, math.ceil(count / limit)) for key, count in hot.items()]
+    slices = F.broadcast(small_frame(rows.sparkSession, needed, struct(_hot=LONG, _slices=LONG)))
 
     def sliced(side: DataFrame, slice_of: str) -> DataFrame:
         counted = side.join(slices, key_hash == F.col("_hot"), "left")
@@ -65,7 +72,7 @@ def as_key_filter(keys: DataFrame) -> DataFrame:
 
 
 def key_selector(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps the rows with one of the distinct ``keys``, and shuffles few others.
+    """A function that keeps the rows with one of the ``keys``, and shuffles few others.
 
     Too many keys to broadcast are folded into a Bloom filter of bounded size, one 64-bit word per
     row of a broadcast table. Only the rows that pass it are shuffled for the exact join.
