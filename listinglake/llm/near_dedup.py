@@ -93,18 +93,11 @@ def _components(sets: DataFrame, texts: DataFrame, minhash: MinHash, crowded: in
     banded = stage(_shared_bands(sets, minhash))
     texts = stage(key_selector(banded.select("doc_id").distinct())(texts))
     signatures = sets.select("doc_id", "signature")
-
-    def links(pairs: DataFrame) -> DataFrame:
-        pairs, found = stage_measured(pairs, size=F.count("*"))
-        if found["size"]:
-            pairs, found = stage_measured(_plausible(pairs, signatures, minhash), size=F.count("*"))
-        return stage(_confirmed(pairs, texts, minhash)) if found["size"] else pairs
-
     members = stage(_with_centres(_split_crowds(banded, texts, minhash, crowded), minhash))
-    spokes = members.where(can_reach(minhash.threshold)).where("doc_id <> other_id").select(*PAIR)
-    components = connected_components(links(spokes.distinct()))
-    untried = _across_components(_with_components(members, components), minhash)
-    bridges = links(untried.subtract(spokes).subtract(spokes.select(*reversed(PAIR))))
+    spokes = stage(_hopeful_pairs(members.where("doc_id <> other_id"), minhash))
+    components = connected_components(_links(spokes, signatures, texts, minhash))
+    across = _hopeful_pairs(_across_components(_with_components(members, components)), minhash)
+    bridges = _links(stage(across.join(spokes, PAIR, "left_anti")), signatures, texts, minhash)
     return components if bridges.isEmpty() else connected_components(components.union(bridges))
 
 
@@ -154,7 +147,7 @@ def _split_crowds(banded: DataFrame, texts: DataFrame, minhash: MinHash, crowded
         sets = shingle_hashes(batch, minhash.words)
         return pa.array([hashes.view(np.int64) for hashes in sets], pa.list_(pa.int64()))
 
-    in_crowds = key_selector(crowds.select("doc_id").distinct())(texts)
+    in_crowds = key_selector(crowds.select("doc_id"))(texts)
     sets = stage(in_crowds.select("doc_id", shingles("text").alias("shingles")))
     split = rare_prefixes(sets, "doc_id", "shingles", minhash.threshold)
     return small.unionByName(stage(split.withColumnRenamed("element", "bucket")))
@@ -181,8 +174,8 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _across_components(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs that share a bucket but no component, apart from those with its centre."""
+def _across_components(members: DataFrame) -> DataFrame:
+    """Members beside each ``other_`` of their bucket and another component, but for its centre."""
     members = members.where("doc_id <> other_id").drop("other_id", "other_size", "other_rest")
     members = stage(members)
     shares = members.groupBy("bucket", "component").count().groupBy("bucket")
@@ -200,21 +193,42 @@ def _across_components(members: DataFrame, minhash: MinHash) -> DataFrame:
     )
     met = salted_join(members, outsiders, ["bucket"], "doc_id", sizes=divided)
     once = "component <> other_component AND (component = largest.component OR doc_id < other_id)"
-    pairs = met.where(F.expr(once) & can_reach(minhash.threshold))
-    return pairs.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR)
+    return met.where(once)
+
+
+def _hopeful_pairs(met: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each pair of members whose sizes allow the threshold, once."""
+    pairs = met.where(can_reach(minhash.threshold)).select(F.least(*PAIR), F.greatest(*PAIR))
+    return pairs.toDF(*PAIR).distinct()
+
+
+def _links(
+    pairs: DataFrame, signatures: DataFrame, texts: DataFrame, minhash: MinHash
+) -> DataFrame:
+    """Those of the stored candidate ``pairs`` that pass both the pruning and the exact test."""
+    if pairs.isEmpty():
+        return pairs
+    degrees = stage(_ends(pairs).groupBy("doc_id").count())
+    survivors = stage(_plausible(_with_both(pairs, signatures, degrees), minhash))
+    if survivors.isEmpty():
+        return survivors
+    return stage(_confirmed(_with_both(survivors, texts, degrees), minhash))
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array(*PAIR)).alias("doc_id"))
 
 
-def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
+def _with_both(pairs: DataFrame, values: DataFrame, degrees: DataFrame) -> DataFrame:
     """Add ``first`` and ``second`` from ``(doc_id, value)`` rows. An id may be in many pairs."""
-    sizes = stage(pairs.select(F.explode(F.array(*PAIR)).alias("doc_id")).groupBy("doc_id").count())
-    values = key_selector(sizes.select("doc_id"))(values)
+    values = key_selector(_ends(pairs))(values)
     for key, partner, name in zip(PAIR, reversed(PAIR), ["first", "second"], strict=True):
-        counts = sizes.toDF(key, "count")
-        pairs = salted_join(pairs, values.toDF(key, name), [key], partner, sizes=counts)
+        sizes = degrees.toDF(key, "count")
+        pairs = salted_join(pairs, values.toDF(key, name), [key], partner, sizes=sizes)
     return pairs
 
 
-def _plausible(pairs: DataFrame, signatures: DataFrame, minhash: MinHash) -> DataFrame:
+def _plausible(signed_pairs: DataFrame, minhash: MinHash) -> DataFrame:
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             first, second = (
@@ -223,15 +237,15 @@ def _plausible(pairs: DataFrame, signatures: DataFrame, minhash: MinHash) -> Dat
             )
             yield batch.select(PAIR).take(minhash.survivors(first, second))
 
-    return _with_both(pairs, signatures).mapInArrow(prune, "doc_id long, other_id long")
+    return signed_pairs.mapInArrow(prune, "doc_id long, other_id long")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+def _confirmed(text_pairs: DataFrame, minhash: MinHash) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             shared, either = zip(*overlaps(batch["first"], batch["second"], minhash.words))
             yield batch.select(PAIR).append_column("shared", shared).append_column("either", either)
 
     schema = "doc_id long, other_id long, shared long, either long"
-    compared = _with_both(pairs, texts).mapInArrow(compare, schema)
+    compared = text_pairs.mapInArrow(compare, schema)
     return compared.where(f"shared >= {minhash.threshold} * either").select(*PAIR)
