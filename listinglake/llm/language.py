@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.llm.columns import per_value, whole_text
-from listinglake.operators.grouping import top_per_key
 from listinglake.session import ship_with_jobs
 from listinglake.sources.storage import stage_measured, staging_scope
 
@@ -26,7 +25,9 @@ ship_with_jobs(__name__)
 UNDETERMINED = "und"
 # A long text soon repeats itself more than any dictionary, so it is compressed stretch by stretch.
 STRETCH_BYTES = 2048
-MAX_MODEL_CHARACTERS = 128 * 1024 * 1024
+# Excerpts are hashed into this many slots per place in the sample, so few of them share one.
+SLOTS_PER_EXCERPT = 4
+MAX_COLLECTED_CHARACTERS = 256 * 1024 * 1024
 NEUTRAL_BYTES = (string.punctuation + string.digits).encode()
 SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 
@@ -58,7 +59,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Build each language's dictionary from excerpts of at most ``sample_documents`` documents.
 
-    The sample is the distinct excerpts with the smallest hashes, so it depends neither on the order
+    The sample is chosen by the hashes of the distinct excerpts, so it depends neither on the order
     of the rows nor on their repeats. Excerpts come from the middle, away from headers and footers.
     Rows without a language or a letter teach nothing; without any others the model is empty.
     """
@@ -69,31 +70,36 @@ def fit_language_model(
         whole_text(F.substring(text, middle, excerpt_characters)).alias("excerpt"),
     )
     with staging_scope():
-        sample, found = stage_measured(
-            _smallest_hashes(labelled, sample_documents), size=F.sum(F.length("excerpt"))
+        candidates, found = stage_measured(
+            _candidates(labelled, sample_documents), size=F.sum(F.length("excerpt"))
         )
-        if (found["size"] or 0) > MAX_MODEL_CHARACTERS:
+        if (found["size"] or 0) > MAX_COLLECTED_CHARACTERS:
             raise ValueError(f"{lang_col} has too many languages for samples of this size.")
-        rows = sample.collect()
-    excerpts: dict[str, list[bytes]] = {}
-    for row in sorted(rows, key=lambda row: (row.lang, row.pos)):
-        excerpts.setdefault(row.lang, []).append(_comparable(row.excerpt))
-    return LanguageModel({lang: b" ".join(parts) for lang, parts in excerpts.items()})
+        rows = sorted(candidates.collect())
+    excerpts: dict[str, list[str]] = {}
+    for lang, _, excerpt in rows:
+        excerpts.setdefault(lang, []).append(excerpt)
+    samples = {lang: own[:sample_documents] for lang, own in excerpts.items()}
+    return LanguageModel({lang: b" ".join(map(_comparable, own)) for lang, own in samples.items()})
 
 
-def _smallest_hashes(excerpts: DataFrame, count: int) -> DataFrame:
-    """So many distinct excerpts of each language. No task passes on more than that many."""
+def _candidates(excerpts: DataFrame, count: int) -> DataFrame:
+    """``(lang, hash, excerpt)``: the first of each slot, at least for the ``count`` lowest hashes.
+
+    No task passes on more than ``count`` excerpts of a language, and none gathers a whole language.
+    """
 
     def thin_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept: list[pd.DataFrame] = []
         for frame in frames:
-            distinct = pd.concat([*kept, frame]).drop_duplicates(["lang", "hash"])
-            kept = [distinct.sort_values("hash", ignore_index=True).groupby("lang").head(count)]
+            ordered = pd.concat([*kept, frame]).sort_values("hash", ignore_index=True)
+            kept = [ordered.drop_duplicates(["lang", "slot"]).groupby("lang").head(count)]
         yield from kept
 
     hashed = excerpts.withColumn("hash", F.xxhash64("excerpt"))
-    thinned = hashed.mapInPandas(thin_out, hashed.schema.toNullable())
-    return top_per_key(thinned.distinct(), ["lang"], ["hash", "excerpt"], count)
+    slotted = hashed.withColumn("slot", F.pmod("hash", F.lit(SLOTS_PER_EXCERPT * count)))
+    slots = slotted.mapInPandas(thin_out, slotted.schema.toNullable()).groupBy("lang", "slot")
+    return slots.agg(F.min(F.struct("hash", "excerpt")).alias("first")).select("lang", "first.*")
 
 
 class _Judge:
