@@ -30,6 +30,8 @@ ID_BYTES = 8
 # Copies of a text are one point while they fill no more of a shard than this.
 GROUP_SHARE = 0.002
 POINTS_PER_TASK = 50_000
+# This bounds the tables with a row per node of the tree, which are collected and broadcast.
+MAX_SHARDS = 1_000_000
 
 
 def assign_shards(
@@ -72,6 +74,8 @@ def assign_shards(
             largest=F.coalesce(F.max("size"), F.lit(0)),
         )
         leaves = shards or -(-found["total"] // target_bytes)
+        if leaves > MAX_SHARDS:
+            raise ValueError(f"{leaves:,} shards are more than the {MAX_SHARDS:,} supported.")
         leaf_bytes = found["total"] / leaves
         rows = _break_up_groups(rows, max(found["largest"], GROUP_SHARE * leaf_bytes))
         points = _grow_tree(_points(rows), len(dimensions), leaves, leaf_bytes)
@@ -123,7 +127,7 @@ def _grow_tree(points: DataFrame, axes: int, leaves: int, leaf_bytes: float) ->
     for _ in range((leaves - 1).bit_length()):
         widths = F.array(*(F.nvl(e / s, F.lit(0.0)) for e, s in zip(_extents(axes), scales)))
         widest = F.array_position(widths, F.array_max(widths)).cast("int").alias("axis")
-        nodes = as_key_filter(points.groupBy("first").agg(widest))
+        nodes = _per_node(points.groupBy("first").agg(widest))
         along = points.join(nodes, "first").withColumn("along", F.expr("element_at(place, axis)"))
         ordered = _with_sum_before(along, "bytes", ["first", "along", "point"], found["count"])
         middle = "int((first + end + 1) div 2)"
@@ -140,6 +144,11 @@ def _grow_tree(points: DataFrame, axes: int, leaves: int, leaf_bytes: float) ->
     return points
 
 
+def _per_node(figures: DataFrame) -> DataFrame:
+    """Compute a row for each node once, and send them to every task."""
+    return F.broadcast(small_frame(figures.sparkSession, figures.collect(), figures.schema))
+
+
 def _extents(axes: int) -> list[Column]:
     """Half of how far the points reach along each axis, which cannot overflow."""
     return [F.expr(f"max(place[{axis}]) / 2 - min(place[{axis}]) / 2") for axis in range(axes)]
@@ -150,7 +159,7 @@ def _with_slots(rows: DataFrame) -> DataFrame:
     counted = rows.withColumns({"row": F.monotonically_increasing_id(), "one": F.expr("1L")})
     counted, found = stage_measured(counted, count=F.count("*"))
     ordered = _with_sum_before(counted, "one", ["shard", "doc_id", "point", "row"], found["count"])
-    starts = as_key_filter(ordered.groupBy("shard").agg(F.min("before").alias("start")))
+    starts = _per_node(ordered.groupBy("shard").agg(F.min("before").alias("start")))
     return ordered.join(starts, "shard").withColumn("slot", F.expr("before - start"))
 
 

@@ -94,3 +94,8 @@ def test_no_rows(spark):
 def test_the_size_must_be_given_one_way(spark, size):
     with pytest.raises(ValueError):
         assign_shards(frame(spark, []), ["lang"], **size)
+
+
+def test_more_shards_than_can_be_broadcast_are_refused(spark):
+    with pytest.raises(ValueError):
+        assign_shards(frame(spark, []), ["lang"], shards=sharding.MAX_SHARDS + 1)
