@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.schemas import LONG, struct
@@ -18,7 +18,7 @@ DEFAULT_BROADCAST_KEYS = 1_000_000
 BYTES_PER_KEY = 32
 # The filter lets about one row in 500 through by mistake, and more beyond eight million keys.
 KEYS_PER_WORD, MAX_FILTER_WORDS = 2, 4_000_000
-# A slice holds at least this fraction of the hot rows, so there are no more hot keys than this.
+# A key outside the heaviest 50,000 holds less than one row in 50,000, and is joined in one piece.
 MAX_SLICED_KEYS = 50_000
 
 
@@ -38,19 +38,33 @@ def salted_join(
     goes by compressed bytes, this goes by counts. ``sizes`` has them, as ``count`` per key; without
     it ``rows`` are read twice.
     """
-    keys = list(keys)
-    key_hash = F.xxhash64(*keys)
     sizes = rows.groupBy(*keys).count() if sizes is None else sizes
-    frequent = sizes.where(F.col("count") > slice_rows).select(key_hash.alias("_hot"), "count")
-    frequent, found = stage_measured(frequent, total=F.sum("count"))
-    if not found["total"]:
-        return rows.join(lookup, keys, how)
-    limit = max(slice_rows, found["total"] // MAX_SLICED_KEYS)
-    hot = Counter()
-    for key, count in frequent.where(F.col("count") > limit).collect():
-        hot[key] += count
-    needed = [(key, math.ceil(count / limit)) for key, count in hot.items()]
-    slices = F.broadcast(small_frame(rows.sparkSession, needed, struct(_hot=LONG, _slices=LONG)))
+    return sliced_join(rows, lookup, keys, spread_by, key_slices(sizes, keys, slice_rows), how)
+
+
+def key_slices(sizes: DataFrame, keys: Sequence[str], slice_rows: int = 200) -> dict[int, int]:
+    """The number of slices that each frequent key needs, by its hash, from a ``count`` per key."""
+    frequent = sizes.where(F.col("count") > slice_rows)
+    hashed = frequent.select(F.xxhash64(*keys).alias("hash"), "count")
+    heaviest = hashed.orderBy(F.desc("count"), "hash").limit(MAX_SLICED_KEYS)
+    hot = dict(heaviest.groupBy("hash").sum("count").collect())
+    limit = max(slice_rows, sum(hot.values()) // MAX_SLICED_KEYS)
+    return {key: math.ceil(count / limit) for key, count in hot.items() if count > limit}
+
+
+def sliced_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    needed: Mapping[int, int],
+    how: str = "inner",
+) -> DataFrame:
+    """A ``salted_join`` by ``key_slices`` that are known already, so that joins can share them."""
+    if not needed:
+        return rows.join(lookup, list(keys), how)
+    key_hash, schema = F.xxhash64(*keys), struct(_hot=LONG, _slices=LONG)
+    slices = F.broadcast(small_frame(rows.sparkSession, needed.items(), schema))
 
     def sliced(side: DataFrame, slice_of: str) -> DataFrame:
         counted = side.join(slices, key_hash == F.col("_hot"), "left")
@@ -80,19 +94,46 @@ def key_selector(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     keys, count, is_small = _measured(keys)
     if is_small:
         return lambda rows: rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    key_hash = f"xxhash64({', '.join(keys.columns)})"
-    word = F.expr(f"pmod({key_hash}, {min(count // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)})")
-    bits = F.expr(" | ".join(f"(1L << int({key_hash} >> {shift} & 63))" for shift in (46, 52, 58)))
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
 
     def select(rows: DataFrame) -> DataFrame:
-        likely = rows.join(F.broadcast(words), passes, "left_semi")
-        return likely.join(keys, keys.columns, "left_semi")
+        words, passes = _bloom_filter(keys, count, [rows[name] for name in keys.columns])
+        return rows.join(words, passes, "left_semi").join(keys, keys.columns, "left_semi")
 
     return select
 
 
+def without_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` is not in the one column of ``keys``; null equals null.
+
+    With too many keys to broadcast, the rows that a Bloom filter rules out stay where they are, and
+    only the others are shuffled. That reads ``rows`` twice, so they should be a stored table.
+    """
+    keys, count, is_small = _measured(keys)
+    key = key.cast(keys.schema[0].dataType)
+    listed = key.eqNullSafe(keys[0])
+    if is_small:
+        return rows.join(F.broadcast(keys), listed, "left_anti")
+    words, passes = _bloom_filter(keys, count, [key])
+    doubtful = rows.join(words, passes, "left_semi")
+    return rows.join(words, passes, "left_anti").union(doubtful.join(keys, listed, "left_anti"))
+
+
+def _bloom_filter(keys: DataFrame, count: int, probe: list[Column]) -> tuple[DataFrame, Column]:
+    """A broadcast table of words, and the join condition met by every ``probe`` among ``keys``."""
+    size = min(count // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+
+    def word_and_bits(columns: Sequence[Column | str]) -> tuple[Column, Column]:
+        hashed = F.xxhash64(*columns)
+        places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+        bits = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+        return F.pmod(hashed, F.lit(size)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    word, bits = word_and_bits(keys.columns)
+    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    word, bits = word_and_bits(probe)
+    return words, (word == words["_word"]) & (words["_bits"].bitwiseAND(bits) == bits)
+
+
 def _measured(keys: DataFrame) -> tuple[DataFrame, int, bool]:
     """The keys as staged, their number, and whether they are small enough to broadcast."""
     width = F.octet_length(F.concat_ws("", *keys.columns))

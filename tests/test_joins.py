@@ -3,8 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from listinglake.operators.joins import BROADCAST_KEYS_SETTING, key_selector, salted_join
+from listinglake.operators import joins
+from listinglake.operators.joins import (
+    BROADCAST_KEYS_SETTING,
+    key_selector,
+    key_slices,
+    salted_join,
+    without_keys,
+)
 from tests.support.frames import assert_same_rows, dicts, plan_of
+from tests.support.plans import executed_plans
 
 
 @pytest.fixture
@@ -35,3 +43,29 @@ def test_a_broadcast_selects_rows_before_any_shuffle(spark, setting, capsys, lim
     assert "BroadcastHashJoin" in plan and ("SortMergeJoin" in plan) == shuffled
     assert plan.find("SortMergeJoin") < plan.find("BroadcastHashJoin")
     assert sorted(row.html for row in selected.collect()) == list(range(0, 50_000, 100))
+
+
+def test_hot_keys_are_found_without_writing_a_table(spark):
+    sizes = spark.sql("VALUES ('a', 10), ('b', 11), ('c', 95), (NULL, 30) AS t(key, count)")
+    with executed_plans(spark) as plans:
+        assert sorted(key_slices(sizes, ["key"], slice_rows=10).values()) == [2, 3, 10]
+    assert "WriteFiles" not in plans.text
+
+
+def test_keys_beyond_the_heaviest_are_joined_whole(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SLICED_KEYS", 3)
+    rows = spark.range(600).selectExpr("id", "if(id % 2 = 0, 0, id % 20) AS key")
+    lookup = spark.range(20).selectExpr("id AS key", "-id AS value")
+    joined = salted_join(rows, lookup, ["key"], "id", slice_rows=5)
+    assert_same_rows(joined, dicts(rows.join(lookup, "key")))
+
+
+@pytest.mark.usefixtures("only_shuffles")
+@pytest.mark.parametrize("limit", ["1000", "10"])
+def test_rows_that_stay_keep_their_partition_when_keys_are_taken_out(spark, setting, limit):
+    setting(BROADCAST_KEYS_SETTING, limit)
+    keys = spark.range(0, 60_000, 100).selectExpr("nullif(id, 0) AS key")
+    rows = spark.range(0, 50_000, 1, 4).selectExpr("int(nullif(id, 0)) AS key", "id AS _word")
+    left = without_keys(rows, rows["key"], keys).select("_word", F.spark_partition_id()).collect()
+    assert sorted(number for number, _ in left) == [n for n in range(50_000) if n % 100]
+    assert sum(partition != number // 12_500 for number, partition in left) < 500
