@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
-from itertools import groupby
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,12 +27,18 @@ def scraped_before(day: date) -> Column:
     return F.expr(f"scraped_at < TIMESTAMP'{day.isoformat()}'")
 
 
-def scraped_on(days: Collection[date]) -> Column:
-    """Whether ``scraped_at`` lies on one of ``days``, as ranges of time that reach the scan."""
-    runs = groupby(enumerate(sorted(set(days))), lambda placed: placed[1].toordinal() - placed[0])
+def scraped_on(days: Collection[date], most_ranges: int | None = None) -> Column:
+    """Whether ``scraped_at`` lies on one of ``days``, as ranges of time that reach the scan.
+
+    With ``most_ranges``, the narrowest gaps between the days are taken in to keep the test short.
+    """
+    days = sorted(set(days))
+    gaps = [(last, first) for last, first in pairwise(days) if (first - last).days > 1]
+    if most_ranges is not None:
+        gaps = sorted(nlargest(most_ranges - 1, gaps, key=lambda gap: gap[1] - gap[0]))
     ranges = [
-        f"scraped_at >= TIMESTAMP'{run[0]}' AND scraped_at < TIMESTAMP'{run[-1]}' + INTERVAL 1 DAY"
-        for run in ([day for _, day in placed] for _, placed in runs)
+        f"scraped_at >= TIMESTAMP'{first}' AND scraped_at < TIMESTAMP'{last}' + INTERVAL 1 DAY"
+        for first, last in batched(chain(days[:1], *gaps, days[-1:]), 2)
     ]
     return F.expr(" OR ".join(ranges) or "false")
 

@@ -53,7 +53,7 @@ def append_bronze(warehouse: Warehouse, batch: Batch) -> int:
     bronze = warehouse.history(BRONZE_TABLE)
     unseen = envelopes(batch.records).join(batch.overlap(bronze), "source_key", "left_anti")
     stamped = unseen.withColumn("ingested_at", F.current_timestamp())
-    return bronze.append(stamped, ["source_key"], batch.tasks)
+    return bronze.append(stamped, ["source_key"], batch.tasks, batch.dates)
 
 
 def stored_records(bronze: DataFrame, fields: Sequence[str] = tuple(CONTENT)) -> DataFrame:

@@ -173,7 +173,7 @@ def promote(
     def append(table: str) -> int:
         stored = warehouse.history(table)
         unseen = SILVER_TABLES[table].unseen_rows(batch.records, batch.overlap(stored))
-        return stored.append(unseen, ORIGIN, batch.tasks)
+        return stored.append(unseen, ORIGIN, batch.tasks, batch.dates)
 
     return side_by_side(warehouse.spark, append, tables)
 
@@ -252,7 +252,7 @@ def _promote_table(
     batch = screen_records(warehouse, stored_records(spread(warehouse.read(BRONZE_TABLE))))
     stored = warehouse.history(table)
     added = checkpoint(SILVER_TABLES[table].unseen_rows(batch.records, batch.overlap(stored)))
-    stored.append(added, ORIGIN, batch.tasks)
+    stored.append(added, ORIGIN, batch.tasks, batch.dates)
     return added
 
 
@@ -290,7 +290,7 @@ def silver_transform(spark: SparkSession, data_dir: str, location: str | None =
     """Promote bronze into all six silver tables, and report their rows before, added and after."""
     warehouse = Warehouse.copy_of(spark, data_dir, location=location)
     added = promote_bronze(warehouse, recheck=True)
-    after = side_by_side(spark, lambda table: warehouse.read(table).count(), SILVER)
+    after = {table: sum(dates.values()) for table, dates in Ledger.read(warehouse).rows.items()}
     added["total"], after["total"] = sum(added.values()), sum(after.values())
     return small_frame(
         spark,

@@ -18,6 +18,7 @@ from listinglake.ingest.ledger import Ledger
 from listinglake.ingest.silver import promote, promote_bronze
 from listinglake.plans.run_log import logged
 from listinglake.schemas import GOLD, INT, LONG, SILVER, SNAPSHOT, TEXT, owner_column, struct
+from listinglake.session import side_by_side
 from listinglake.sources.literals import small_frame
 from listinglake.sources.storage import stage, stage_measured, staging_scope
 from listinglake.sources.tables import read_tables, spread
@@ -108,10 +109,8 @@ def elt_run(spark: SparkSession, data_dir: str, location: str | None = None) ->
     warehouse = Warehouse.copy_of(spark, data_dir, location=location)
     written = run_load(warehouse, *fetched_pages(spark, data_dir), mode="elt")
     owners = (
-        warehouse.read(table).selectExpr(
-            f"'{table}' AS table_name", f"{owner_column(table) or 'NULL'} AS ref_no"
-        )
-        for table in LAYER_OF
+        rows.selectExpr(f"'{table}' AS table_name", f"{owner_column(table) or 'NULL'} AS ref_no")
+        for table, rows in side_by_side(spark, warehouse.read, LAYER_OF).items()
     )
     sizes = (
         reduce(DataFrame.union, owners)

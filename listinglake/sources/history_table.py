@@ -23,6 +23,10 @@ HIGHEST_ID = "_highest_id"
 # inherited rows.
 BOOKKEEPING = struct(id=LONG, rebuild=INT, scrape_date=DATE)
 INHERITED = {"id": "0", "rebuild": "0", "scrape_date": "to_date(scraped_at)"}
+# Late records scatter a small batch over many dates, where opening files costs more than the rows.
+DATES_PER_TASK = 16
+# Every further range of time in a filter makes its plan and its generated code longer.
+SCANNED_RANGES = 4
 
 
 @dataclass(frozen=True)
@@ -44,7 +48,8 @@ class HistoryTable:
         rows = self._with_bookkeeping(skip_damaged)
         if dates is not None:
             # The dates prune folders, and the times the files that were inherited.
-            rows = rows.where(F.col("scrape_date").isin(*dates) & scraped_on(dates))
+            listed = F.expr(f"scrape_date IN ({_literals(dates) or 'NULL'})")
+            rows = rows.where(listed & scraped_on(dates, SCANNED_RANGES))
         if after_id is not None:
             rows = rows.where(f"id > {after_id}")
         return rows.drop(*self._hidden().names)
@@ -53,13 +58,20 @@ class HistoryTable:
         """The ``scrape_date`` of every row, which takes only the footers of the table's files."""
         return self._with_bookkeeping().select("scrape_date")
 
-    def append(self, rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> int:
+    def append(
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        tasks: int | None = None,
+        dates: Collection[date] = (),
+    ) -> int:
         """Add rows, in so many ``tasks`` if their size is known, and return their number.
 
         ``order`` tells the rows of one snapshot apart. Rows that come without an ``id`` get unused,
-        higher ones, which within a listing rise with time and then with ``order``.
+        higher ones, which within a listing rise with time and then with ``order``. Rows that one
+        task could hold are still shared out if they are known to lie on many ``dates``.
         """
-        return self._write(rows, order, tasks, _live_rebuild(self._rebuilds()))
+        return self._write(rows, order, tasks, _live_rebuild(self._rebuilds()), dates)
 
     def replace_date(
         self, day: date, rows: DataFrame, order: Sequence[str], kept: DataFrame | None = None
@@ -91,12 +103,19 @@ class HistoryTable:
         """A text that changes whenever rows are appended or a date is replaced."""
         return f"{self.highest_id()}.{max(self._rebuilds().values(), default=0)}"
 
-    def _write(self, rows: DataFrame, order: Sequence[str], tasks: int | None, rebuild: str) -> int:
+    def _write(
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        tasks: int | None,
+        rebuild: str,
+        dates: Collection[date] = (),
+    ) -> int:
         with staging_scope():
             # Cutting rows into ranges samples them first, which would compute them twice.
             rows = stage(rows) if tasks and tasks > 1 else rows
             highest = self.highest_id()
-            placed = self._arranged(rows, order, tasks, highest + 1)
+            placed = self._arranged(rows, order, tasks, dates, highest + 1)
             observed, ids = observe(
                 placed.withColumn("rebuild", F.expr(rebuild)),
                 highest=F.expr(f"greatest(max(id), {highest})"),
@@ -109,13 +128,22 @@ class HistoryTable:
         return size
 
     def _arranged(
-        self, rows: DataFrame, order: Sequence[str], tasks: int | None, first_id: int
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        tasks: int | None,
+        dates: Collection[date],
+        first_id: int,
     ) -> DataFrame:
         # Ranges split a crowded date or listing over many tasks, give each task few dates to
         # write, and leave the files sorted by listing so that their statistics skip data.
         keys = ["scrape_date", self.owner, "scraped_at", *order]
         dated = rows.selectExpr("*", "to_date(scraped_at) AS scrape_date")
-        ranged = dated.repartitionByRange(*([tasks] if tasks else []), *keys)
+        if tasks == 1 and (cuts := sorted(dates)[DATES_PER_TASK::DATES_PER_TASK]):
+            task = F.expr(f"size(filter(array({_literals(cuts)}), cut -> cut <= scrape_date))")
+            ranged = dated.repartitionById(len(cuts) + 1, task)
+        else:
+            ranged = dated.repartitionByRange(*([tasks] if tasks else []), *keys)
         # That order is total, so a task that is tried again gives out the same ids.
         return ranged.sortWithinPartitions(*keys).selectExpr(
             *(name for name in self.schema.names if name != "id"),
@@ -141,6 +169,10 @@ class HistoryTable:
         return {day: int(rebuild) for day, rebuild in markers}
 
 
+def _literals(dates: Collection[date]) -> str:
+    return ", ".join(f"DATE'{day}'" for day in sorted(dates))
+
+
 def _live_rebuild(rebuilds: Mapping[str, int]) -> str:
     cases = " ".join(f"WHEN DATE'{day}' THEN {rebuild}" for day, rebuild in rebuilds.items())
     return f"CASE scrape_date {cases} ELSE 0 END" if cases else "0"

@@ -119,6 +119,26 @@ def test_new_tables_are_empty_and_typed_and_an_import_happens_once(spark, tmp_pa
     assert_same_rows(warehouse.read("silver_images"), [photo])
 
 
+def test_a_small_batch_on_many_dates_is_written_by_several_tasks_in_order(spark, location):
+    name = "silver_images"
+    photos = [{"ref_no": "A", "scraped_at": at(3 * n), "image_url": str(n)} for n in range(40)]
+    warehouse = Warehouse(spark, location)
+    warehouse.create_tables()
+    dates = [photo["scraped_at"].date() for photo in photos]
+    warehouse.history(name).append(table(spark, name, photos[::-1]).drop("id"), [], 1, dates)
+    files = [file.name for file in Path(location).rglob("*.parquet")]
+    assert len(files) == 40 and len({file.split("-")[1] for file in files}) == 3
+    assert [int(row.image_url) for row in sorted(warehouse.read(name).collect())] == [*range(40)]
+
+
+@pytest.mark.parametrize("days", [[], [4], [0, 1, 3, 7, 8, 12, 20, 22, 29]])
+def test_scattered_dates_are_read_without_those_between_them(spark, tmp_path, days):
+    photos = [{"ref_no": "A", "scraped_at": at(n + 0.9), "image_url": str(n)} for n in range(30)]
+    warehouse = Warehouse.copy_of(spark, write_tables(tmp_path, silver_images=photos))
+    found = warehouse.history("silver_images").read([at(day).date() for day in days]).collect()
+    assert sorted(int(row.image_url) for row in found) == days
+
+
 def test_a_date_can_be_emptied_and_filled_again_in_a_copy(spark, tmp_path):
     name = "silver_images"
     photos = [{"ref_no": "A", "scraped_at": at(day), "image_url": "old"} for day in (0, 1)]
