@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglake.operators.joins import as_key_filter
+from listinglake.operators.grouping import join_null_safe
+from listinglake.operators.joins import as_key_filter, without_keys
 from listinglake.session import configure
+from listinglake.sources.storage import stage_measured
+
+ROW_IDENTITY = ["doc_id", "text_sha256"]
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -19,14 +23,22 @@ def kept_documents(
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``(doc_id, kept)`` verdict keeps them.
 
-    Of rows that are equal in id and text one stays. An id with several different texts stays, with
-    all of them, if any is kept. Null is an id like any other.
+    Of rows that are equal in id and text, null counting as empty, one stays. Verdicts that have a
+    ``text_sha256`` tell the different texts of one id apart; otherwise these all stay if any is
+    kept. Null is an id like any other. However many rows go, few of those that stay are shuffled
+    until the Bloom filter of ``without_keys`` fills up.
     """
     per_id = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
-    affected = as_key_filter(per_id.where("NOT kept OR n > 1").select("doc_id", "kept"))
-    untouched = docs.join(affected, docs[id_col].eqNullSafe(affected["doc_id"]), "left_anti")
-    repeated = affected.where("kept")
-    if repeated.isEmpty():
+    affected, found = stage_measured(per_id.where("NOT kept OR n > 1"), repeated=F.count_if("kept"))
+    untouched = without_keys(docs, docs[id_col], affected.select("doc_id"))
+    if not found["repeated"]:
         return untouched
-    repeats = docs.join(repeated, docs[id_col].eqNullSafe(repeated["doc_id"]), "left_semi")
-    return untouched.unionByName(repeats.dropDuplicates([id_col, text_col]))
+    rows = docs.select(
+        docs[id_col].cast("long").alias("doc_id"),
+        F.sha2(F.coalesce(docs[text_col], F.lit("")), 256).alias("text_sha256"),
+        F.struct("*").alias("row"),
+    )
+    repeats = join_null_safe(rows, as_key_filter(affected.where("kept")), ["doc_id"], "left_semi")
+    if "text_sha256" in verdicts.columns:
+        repeats = join_null_safe(repeats, verdicts.where("kept"), ROW_IDENTITY, "left_semi")
+    return untouched.union(repeats.dropDuplicates(ROW_IDENTITY).select("row.*"))

@@ -89,7 +89,7 @@ def drop_exact_duplicates(
     text_col: str = "text",
     keep: Literal["smallest", "largest"] = "smallest",
 ) -> DataFrame:
-    """One row of ``docs`` for every distinct text, with all its columns."""
+    """One row of ``docs`` per distinct text, with all its columns, even where ids repeat."""
     return kept_documents(docs, exact_duplicates(docs, id_col, text_col, keep), id_col, text_col)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from listinglake.llm import exact_dedup
 from listinglake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from listinglake.llm.queries import EXACT_DUPLICATE_GROUPS_SQL, exact_duplicate_groups
+from listinglake.operators.joins import BROADCAST_KEYS_SETTING
 from tests.llm.corpora import frame, odd_rows
 from tests.support.frames import assert_same_rows, dicts
 from tests.support.plans import executed_plans
@@ -75,6 +76,15 @@ def test_dropping_leaves_each_text_once_with_all_columns(spark):
     assert texts == sorted({text or "" for _, text in odd_rows()})
 
 
+@pytest.mark.parametrize("broadcast_keys", ["1000", "-1"])
+def test_a_copy_goes_although_another_text_keeps_its_id(spark, setting, broadcast_keys):
+    setting(BROADCAST_KEYS_SETTING, broadcast_keys)
+    rows = [(1, "a"), (2, "a"), (2, "b"), (None, "a"), (None, "c"), (3, None), (3, ""), (4, "b")]
+    kept = dicts(drop_exact_duplicates(frame(spark, rows)))
+    found = sorted((row["text"] or "", row["doc_id"]) for row in kept)
+    assert found == [("", 3), ("a", 1), ("b", 2), ("c", None)]
+
+
 def test_no_rows(spark):
     assert drop_exact_duplicates(frame(spark, [])).isEmpty()
 
