@@ -7,6 +7,9 @@ passes are united, counted and joined up into components.
 
 A window sees only some of the links inside a large group. So vectors with many links in a window
 form a *crowd* with their partners, and a crowd's links are counted exactly (see ``vector_crowds``).
+
+Nor does a window reach a vector's partners among many that are alike but not linked. So the vectors
+are counted by key prefix, and overfull prefixes are compared in full (see ``vector_buckets``).
 """
 
 from __future__ import annotations
@@ -21,10 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from listinglake.llm.projection import SortedProjections
+from listinglake.llm.projection import KEY_BITS, SortedProjections
+from listinglake.llm.vector_buckets import overfull_buckets, tiles
 from listinglake.llm.vector_crowds import crowd_links
 from listinglake.operators.components import connected_components
-from listinglake.operators.joins import salted_join
+from listinglake.operators.joins import as_key_filter, salted_join
 from listinglake.session import ship_with_jobs, task_count
 from listinglake.sources.storage import stage, stage_measured, stage_result
 
@@ -67,15 +71,10 @@ def embedding_duplicates(
             groups.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("count")),
             size=F.count("*"),
         )
-        passes = range(search.passes(found["size"]))
-        sorts = [passes[at : at + PASSES_PER_SORT] for at in passes[::PASSES_PER_SORT]]
-        per_sort = [
-            stage_result(spark, partial(_links, distinct, found["size"], search, sort))
-            for sort in sorts
-        ]
-        links = stage(reduce(DataFrame.union, per_sort).distinct())
+        links, crowds = _links_and_crowds(distinct, found["size"], search)
         components = connected_components(links.select(*PAIR)).toDF("vec_id", "component")
-        counted = distinct.join(_linked_rows(distinct, links, search.threshold), "vec_id", "left")
+        linked = _linked_rows(distinct, links, crowds, search.threshold)
+        counted = distinct.join(linked, "vec_id", "left")
         judged = counted.join(components, "vec_id", "left").selectExpr(
             "digest", "nvl(rows, 0) + count - 1 AS n_links", "nvl(component, vec_id) AS label"
         )
@@ -89,10 +88,36 @@ def embedding_duplicates(
     return stage_result(spark, verdicts)
 
 
-def _linked_rows(distinct: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+def _links_and_crowds(
+    distinct: DataFrame, size: int, search: SortedProjections
+) -> tuple[DataFrame, DataFrame]:
+    """The links from all windows and overfull prefixes, and ``(vec_id, crowd)`` rows."""
+    per_sort = [
+        stage_result(distinct.sparkSession, partial(_links, distinct, size, search, sort))
+        for sort in _sorts(search.passes(size), PASSES_PER_SORT)
+    ]
+    near = reduce(DataFrame.union, per_sort)
+    crowds = _crowds(near)
+    members = stage(distinct.select("vec_id", "vector").join(crowds, "vec_id", "left"))
+    beyond = _links_beyond_windows(members, size, search)
+    links = stage(reduce(DataFrame.union, beyond, near).distinct())
+    if any(not found.where("crowded").isEmpty() for found in beyond):
+        crowds = _crowds(links)
+    return links, crowds
+
+
+def _sorts(passes: int, at_once: int) -> list[range]:
+    return [range(at, min(at + at_once, passes)) for at in range(0, passes, at_once)]
+
+
+def _crowds(links: DataFrame) -> DataFrame:
+    return stage(connected_components(links.where("crowded").select(*PAIR)).toDF("vec_id", "crowd"))
+
+
+def _linked_rows(
+    distinct: DataFrame, links: DataFrame, crowds: DataFrame, threshold: float
+) -> DataFrame:
     """``(vec_id, rows)``: how many rows with another vector are linked with a distinct one."""
-    crowds = connected_components(links.where("crowded").select(*PAIR)).toDF("vec_id", "crowd")
-    crowds, found = stage_measured(crowds, size=F.count("*"))
     pairs = links.where("NOT crowded").select(*PAIR)
     partners = distinct.select("vec_id", "count").join(crowds, "vec_id", "left")
     terms = (
@@ -102,22 +127,58 @@ def _linked_rows(distinct: DataFrame, links: DataFrame, threshold: float) -> Dat
         .where("nvl(crowd <> other_crowd, true)")
         .select("vec_id", "rows")
     )
-    if found["size"]:
+    if not crowds.isEmpty():
         terms = terms.union(crowd_links(stage(distinct.join(crowds, "vec_id")), threshold))
     return terms.groupBy("vec_id").agg(F.sum("rows").alias("rows"))
 
 
-def _links(distinct: DataFrame, size: int, search: SortedProjections, passes: range) -> DataFrame:
-    """``(vec_id, other_id, crowded)``: the pairs that these passes verify, and crowds' links."""
+def _keyed(rows: DataFrame, search: SortedProjections, passes: range) -> DataFrame:
+    """The ``rows`` once for each pass, with their ``key`` and a ``run`` per pass and length."""
 
     @F.arrow_udf("array<long>")
     def keys(vectors: pa.Array) -> pa.Array:
         offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(passes)
         return pa.ListArray.from_arrays(offsets, search.keys(vectors, passes).reshape(-1))
 
-    keyed = distinct.select("vec_id", "vector", F.posexplode(keys("vector")).alias("pass", "key"))
-    run = "shiftleft(bigint(pass), 32) + size(vector) AS run"
-    keyed = keyed.selectExpr(run, "key", "vec_id", "vector")
+    keyed = rows.select("*", F.posexplode(keys("vector")).alias("pass", "key"))
+    run = f"shiftleft(bigint(pass + {passes.start}), 32) + size(vector)"
+    return keyed.withColumn("run", F.expr(run))
+
+
+def _links_beyond_windows(
+    members: DataFrame, size: int, search: SortedProjections
+) -> list[DataFrame]:
+    """Tables like those of ``_links``, for the prefixes that more than a window of vectors have."""
+    passes = search.passes(size)
+    prefix = F.shiftright("key", KEY_BITS - search.prefix_bits(size))
+
+    def prefixed(sort: range) -> DataFrame:
+        return _keyed(members, search, sort).withColumn("prefix", prefix)
+
+    overfull = overfull_buckets(prefixed(range(passes)), search.window)
+    overfull, found = stage_measured(overfull, copies=F.sum("copies"))
+    if not found["copies"]:
+        return []
+    buckets = as_key_filter(overfull.drop("copies"))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs, crowded in search.tile_links(batches):
+            ids, others = np.sort(pairs, axis=0)
+            yield pa.record_batch([ids, others, np.full(len(ids), crowded)], [*PAIR, "crowded"])
+
+    def compared(sort: range) -> DataFrame:
+        schema = "vec_id long, other_id long, crowded boolean"
+        return tiles(prefixed(sort), buckets).mapInArrow(multiply, schema)
+
+    # Tiles repeat their vectors, so the denser these lie, the fewer passes share a sort.
+    at_once = max(1, int(PASSES_PER_SORT * min(1, size * passes / found["copies"])))
+    spark = members.sparkSession
+    return [stage_result(spark, partial(compared, sort)) for sort in _sorts(passes, at_once)]
+
+
+def _links(distinct: DataFrame, size: int, search: SortedProjections, passes: range) -> DataFrame:
+    """``(vec_id, other_id, crowded)``: the pairs that these passes verify, and crowds' links."""
+    keyed = _keyed(distinct, search, passes).select("run", "key", "vec_id", "vector")
     order = ["run", "key", "vec_id"]
     schema = keyed.schema.toNullable()
     schema.add("seam", "long").add("other_id", "long").add("crowded", "boolean")

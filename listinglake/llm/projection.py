@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +31,9 @@ CROWDED_SHARE = 1 / 16
 class SortedProjections:
     """Settings for finding vectors with a cosine of ``threshold`` or more.
 
-    Each pass compares a vector with the ``window`` vectors before and after it. There are passes
-    enough to lose a lone pair exactly at the threshold with about ``miss_probability``, if the
-    other vectors are spread evenly over the directions.
+    Each pass compares a vector with the ``window`` vectors before and after it, and with all that
+    share its key prefix. There are passes enough to lose a pair exactly at the threshold with at
+    most ``miss_probability``, however the other vectors lie.
     """
 
     threshold: float = 0.9
@@ -45,10 +45,13 @@ class SortedProjections:
         if not (0 < self.threshold < 1 and 0 < self.miss_probability < 1 and self.window >= 1):
             raise ValueError("The threshold and miss probability must lie between 0 and 1.")
 
+    def prefix_bits(self, vectors: int) -> int:
+        """The length of a prefix that at most a window of evenly spread vectors would share."""
+        return max(1, math.ceil(math.log2(max(1, vectors) / self.window)))
+
     def passes(self, vectors: int) -> int:
-        """A pair is found if it shares a prefix that no more than a window of vectors have."""
-        prefix = max(1.0, math.log2(max(1, vectors) / self.window))
-        found_by_one = (1 - math.acos(self.threshold) / math.pi) ** prefix
+        """A pair is found if it shares its prefix in any pass."""
+        found_by_one = (1 - math.acos(self.threshold) / math.pi) ** self.prefix_bits(vectors)
         return math.ceil(math.log(self.miss_probability) / math.log1p(-found_by_one))
 
     def keys(self, vectors: pa.Array, passes: range) -> np.ndarray:
@@ -77,14 +80,28 @@ class SortedProjections:
             later, earlier = np.nonzero(new_units @ units.T >= self.threshold)
             later += len(ids) - len(new_ids)
             in_window = (earlier < later) & (later - earlier <= self.window)
-            pairs = np.stack([later, earlier])[:, in_window]
-            if not pairs.size:
-                continue
-            crowded = (np.bincount(pairs.ravel())[pairs] > CROWDED_SHARE * self.window).any(axis=0)
-            roots = smallest_reachable(pairs[:, crowded], len(ids))
-            members = np.flatnonzero(roots != np.arange(len(ids)))
-            yield ids[pairs[:, ~crowded]], False
-            yield ids[np.stack([members, roots[members]])], True
+            yield from self._united(ids, np.stack([later, earlier])[:, in_window])
+
+    def tile_links(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, bool]]:
+        """Like ``links``, for all pairs in each of the tiles of ``vector_buckets``."""
+        for _, blocks in groupby(_blocks(batches), lambda block: block["run"][0]):
+            tile = pa.Table.from_batches(blocks)
+            ids, units = tile["vec_id"].to_numpy(), unit_rows(tile["vector"].combine_chunks())
+            right_start, left_end = np.searchsorted(tile["side"].to_numpy(), [0, 1])
+            for at in range(right_start, len(ids), ROWS_AT_ONCE):
+                left, right = units[: min(at + ROWS_AT_ONCE, left_end)], units[at:][:ROWS_AT_ONCE]
+                later, earlier = np.nonzero(right @ left.T >= self.threshold)
+                later += at
+                yield from self._united(ids, np.stack([later, earlier])[:, earlier < later])
+
+    def _united(self, ids: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[np.ndarray, bool]]:
+        if not pairs.size:
+            return
+        crowded = (np.bincount(pairs.ravel())[pairs] > CROWDED_SHARE * self.window).any(axis=0)
+        roots = smallest_reachable(pairs[:, crowded], len(ids))
+        members = np.flatnonzero(roots != np.arange(len(ids)))
+        yield ids[pairs[:, ~crowded]], False
+        yield ids[np.stack([members, roots[members]])], True
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:

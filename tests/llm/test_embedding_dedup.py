@@ -66,6 +66,30 @@ def test_lone_pairs_are_found_just_above_the_threshold_and_never_below(spark):
     assert all(row["component_id"] == row["vec_id"] - 10_000 < 500 for row in dropped)
 
 
+def test_links_are_found_in_a_dense_region_just_below_the_threshold(spark):
+    chance = np.random.default_rng(4)
+    lone = chance.normal(size=(500, 64))
+    vectors = np.concatenate([lone, turned(lone[[0] * 6000], math.sqrt(0.83), chance)])
+    rows = vector_frame(spark, list(enumerate(vectors.tolist())))
+    found = dicts(embedding_duplicates(rows).orderBy("vec_id"))
+    pairs = list(zip(found, all_pairs(vectors), strict=True))
+    links, true_links = np.array([(row["n_links"], true["n_links"]) for row, true in pairs]).T
+    assert (links <= true_links).all()
+    assert links.sum() >= 0.99 * true_links.sum() > 5000
+    assert np.mean([row == true for row, true in pairs]) >= 0.99
+
+
+def test_a_crowd_inside_a_dense_region_meets_all_of_its_partners(spark):
+    chance = np.random.default_rng(5)
+    region = turned(np.ones((3000, 64)), math.sqrt(0.84), chance)
+    crowd = turned(region[[0] * 2200], 0.999, chance)
+    fringe = turned(region[[0] * 100], 0.895, chance)
+    vectors = chance.permutation(np.concatenate([region, crowd, fringe]))
+    rows = vector_frame(spark, list(enumerate(vectors.tolist())))
+    found = embedding_duplicates(rows, SortedProjections(miss_probability=1e-7))
+    assert_same_rows(found, all_pairs(vectors))
+
+
 def test_one_pass_connects_a_crowd_across_the_seams_of_its_tasks(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "WINDOWS_PER_TASK", 10)
     search = SortedProjections(window=2, miss_probability=0.9)
