@@ -4,8 +4,9 @@ A word's *meaning* is a sparse vector of the terms that stand out in the listing
 were judged relevant to it. So "dynamo" comes to mean "alternator", and a model implies its make.
 Meanings are rows keyed by term, for any number of terms, and a search is the sum of its words'.
 
-Listings are clustered into *shelves* of one category and make. A search is compared with the
-shelves first, and then only with the listings on its best ones. Both steps are equi-joins.
+Listings are clustered into *shelves* of one category and make. The largest weights on a shelf
+bound the scores of its listings. A search scores its most promising shelves first, and then every
+other whose bound reaches its last result, which gives the same results as scoring all listings.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listinglake.operators.grouping import as_lookup, top_per_key
-from listinglake.operators.joins import key_selector, salted_join
+from listinglake.operators.joins import key_selector, key_slices, salted_join, sliced_join
 from listinglake.snapshots import latest_parts
 from listinglake.sources.storage import stage
 from listinglake.sources.tables import read_optional_table, read_tables
@@ -26,6 +27,9 @@ TERMS_PER_MEANING = 12
 DOUBT = 5
 # Among listings that have the same terms, how much those gain in which the terms weigh more.
 EMPHASIS = 0.1
+SCORE = f"sum(share * (1 + {EMPHASIS} * weight))"
+# Scores are rounded to nine places, so a bound this far below one may still tie with it.
+ROUNDING = 1e-9
 
 
 def meaning_search(
@@ -51,15 +55,25 @@ def meaning_search(
     share = strength / F.sum(strength).over(Window.partitionBy("search_id"))
     queries = stage(meant.groupBy("search_id", "term").agg(share.alias("share")))
 
-    stock = stage(postings.groupBy("shelf", "term").count())
-    probes = _best_shelves(queries, stock, listings, k).join(queries, "search_id")
-    scored = (
-        salted_join(postings, probes, ["shelf", "term"], "ref_no", sizes=stock)
-        .groupBy("search_id", "ref_no")
-        .agg(F.expr(f"round(sum(share * (1 + {EMPHASIS} * weight)), 9) AS score"))
-    )
-    best = top_per_key(scored, ["search_id"], [F.desc("score"), "ref_no"], k)
-    return best.select("search_id", "pos", "ref_no", "score")
+    on_shelves = postings.groupBy("shelf", "term")
+    stock = stage(on_shelves.agg(F.count("*").alias("count"), F.max("weight").alias("weight")))
+    offered = salted_join(stock, queries, ["term"], "shelf").groupBy("search_id", "shelf")
+    bounds = stage(offered.agg(F.expr(f"{SCORE} AS bound")))
+    slices = key_slices(stock, ["shelf", "term"])
+
+    def scored(chosen: DataFrame) -> DataFrame:
+        probes = chosen.select("search_id", "shelf").join(queries, "search_id")
+        hits = sliced_join(postings, probes, ["shelf", "term"], "ref_no", slices)
+        return hits.groupBy("search_id", "ref_no").agg(F.expr(f"round({SCORE}, 9) AS score"))
+
+    def best(scores: DataFrame) -> DataFrame:
+        return top_per_key(scores, ["search_id"], [F.desc("score"), "ref_no"], k)
+
+    first = stage(top_per_key(bounds, ["search_id"], [F.desc("bound"), "shelf"], k))
+    leading = stage(best(scored(first)))
+    rivals = _within_reach(bounds.join(first, ["search_id", "shelf"], "left_anti"), leading, k)
+    found = best(leading.drop("pos").unionByName(scored(rivals)))
+    return found.select("search_id", "pos", "ref_no", "score")
 
 
 def word_meanings(words: DataFrame, corpus: Corpus, judgments: DataFrame | None) -> DataFrame:
@@ -94,17 +108,10 @@ def _judged_words(judgments: DataFrame) -> DataFrame:
     return keyword_tokens(approved).selectExpr("search_id AS ref_no", "xxhash64(token) AS word")
 
 
-def _best_shelves(queries: DataFrame, stock: DataFrame, listings: DataFrame, k: int) -> DataFrame:
-    """The ``k`` shelves that have most of a search's terms at all, and in most listings."""
-    sizes = as_lookup(listings.groupBy("shelf").agg(F.count("*").alias("listings")))
-    promise = (
-        salted_join(stock, queries, ["term"], "shelf")
-        .groupBy("search_id", "shelf")
-        .agg(F.expr("sum(share) AS present"), F.expr("sum(share * count) AS stocked"))
-        .join(sizes, "shelf")
-    )
-    order = [F.expr("round(present + stocked / listings, 9)").desc(), "shelf"]
-    return top_per_key(promise, ["search_id"], order, k).select("search_id", "shelf")
+def _within_reach(bounds: DataFrame, leading: DataFrame, k: int) -> DataFrame:
+    """The shelves that could match a search's ``k``-th result, or all while it has fewer."""
+    last = leading.where(f"pos = {k}").select("search_id", "score")
+    return bounds.join(last, "search_id", "left").where(f"nvl(bound >= score - {ROUNDING}, true)")
 
 
 def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from listinglake.sources.tables import read_tables
 from listinglake.sources.versions import read_published
 from listinglake.text import attributes, duplicates, neighbors, search, semantic
-from listinglake.text.documents import DOCUMENT_COLUMNS, documents, tf_idf
+from listinglake.text.documents import DOCUMENT_COLUMNS, documents, keyword_tokens, tf_idf
 from tests.support.frames import assert_same_rows, at, dicts, run_sql, stored, table
 
 CUTOFF = datetime(2026, 5, 1)
@@ -183,6 +183,43 @@ def test_meaning_ranks_the_named_category_first(spark, data_dir):
     assert np.mean([bool(set(asked[row.search_id]) & set(docs[row.ref_no])) for row in best]) >= 0.9
 
 
+def test_meaning_search_equals_scoring_all_listings(spark, large_dir):
+    names = "saved_searches", "silver_parts", "search_judgments"
+    searches, parts, judgments = read_tables(spark, large_dir, *names)
+    corpus = tf_idf(documents(parts))
+    asked = keyword_tokens(searches).selectExpr("search_id", "xxhash64(token) AS word")
+    meanings = semantic.word_meanings(asked.select("word").distinct(), corpus, judgments)
+    meant, postings = defaultdict(Counter), defaultdict(list)
+    for row in asked.join(meanings, "word").collect():
+        meant[row.search_id][row.term] += row.strength
+    for ref, term, weight in corpus.vectors.selectExpr("ref_no", "inline(terms)").collect():
+        postings[term].append((ref, weight))
+
+    expected = []
+    for search_id, strengths in meant.items():
+        scores, total = Counter(), strengths.total()
+        for term, strength in strengths.items():
+            for ref, weight in postings[term]:
+                scores[ref] += strength / total * (1 + semantic.EMPHASIS * weight)
+        best = sorted(scores, key=lambda ref: (-round(scores[ref], 9), ref))[:20]
+        expected += [
+            {"search_id": search_id, "pos": pos, "ref_no": ref, "score": round(scores[ref], 9)}
+            for pos, ref in enumerate(best, 1)
+        ]
+    assert len(expected) > 1000
+    assert_same_rows(semantic.semantic_search(spark, large_dir), expected)
+
+
+def test_equal_listings_rank_by_reference_whatever_the_size_of_their_shelves(spark):
+    stock = [(f"kind {n}", "relay") for n in range(30)] + [("kind 0", "gasket")] * 20
+    rows = [
+        dict(ref_no=f"{n:04}", scraped_at=at(), product_name=name, description=text)
+        for n, (name, text) in enumerate(stock)
+    ]
+    found = semantic.meaning_search(asking(spark, "relay"), table(spark, "silver_parts", rows), k=3)
+    assert [row.ref_no for row in found.orderBy("pos").collect()] == ["0000", "0001", "0002"]
+
+
 def test_a_rare_word_is_found_among_more_than_twenty_thousand_terms(spark):
     texts = [" ".join(f"w{n // 3}x{i}" for i in range(110)) for n in range(600)]
     parts = described(spark, [*texts, "solitary gasket", f"solitary {texts[0]}"])
