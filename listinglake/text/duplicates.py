@@ -5,6 +5,10 @@ shingles, which loses no match and keeps apart the texts that share only stock p
 match is enough, a listing tries only the first few members of its buckets, and goes on to ever more
 of them only while it has found none. A crowd of near copies is thus settled in linear work, and yet
 no member of a bucket is left untried.
+
+Sellers draw on a limited stock of words, so even the rarest shingles fill their buckets as the
+catalog grows. Every bucket entry therefore carries a sketch of its set, and pairs that cannot match
+are turned down where they meet. Only the others are shuffled and compared in full.
 """
 
 from __future__ import annotations
@@ -15,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.functions.text import tokens
-from listinglake.operators.joins import salted_join
-from listinglake.operators.ordered import numbered
+from listinglake.operators.joins import key_selector, salted_join
+from listinglake.operators.ordered import find_hot_keys, numbered
 from listinglake.operators.set_prefixes import can_reach, rare_prefixes
+from listinglake.operators.set_sketches import SKETCH, look_alike, sketches, with_earlier_lookalike
 from listinglake.snapshots import latest_parts
 from listinglake.sources.storage import stage
 from listinglake.sources.tables import read_table
@@ -26,6 +31,8 @@ THRESHOLD = 0.8
 BUCKET = ["element", "central"]
 # Each pass reaches this many times as far into the buckets as the one before.
 REACH = 8
+# A bucket of up to so many entries is screened in one task. The passes share out larger ones.
+SCREENED = 100_000
 
 
 def shingle_sets(parts: DataFrame) -> DataFrame:
@@ -57,17 +64,20 @@ def near_duplicates(sets: DataFrame) -> DataFrame:
         .selectExpr("ref_no", "match_ref_no", "1D AS similarity")
     )
     members, unmatched = _members_and_seekers(originals)
+    may_match = look_alike(THRESHOLD) & can_reach(THRESHOLD)
 
-    def smaller(seekers: DataFrame, places: str) -> DataFrame:
-        pairs = salted_join(seekers, members.where(places), BUCKET, "ref_no")
+    def smaller(seekers: DataFrame, first: int, last: int) -> DataFrame:
+        placed = members.where(F.col("pos").between(first, last))
+        # The members are repeated for each slice, so a slice has at least as many seekers.
+        pairs = salted_join(seekers, placed, BUCKET, "ref_no", slice_rows=200 + last - first)
         return pairs.where("match_ref_no < ref_no")
 
     found, tried = [copies], 0
     while not unmatched.isEmpty():
         reach = max(tried, 1) * REACH
-        pairs = smaller(unmatched, f"pos > {tried} AND pos <= {reach}").where(can_reach(THRESHOLD))
+        pairs = smaller(unmatched, tried + 1, reach).where(may_match)
         found.append(stage(_best_matches(pairs, originals)))
-        going_on = smaller(unmatched, f"pos = {reach + 1}").select(unmatched.columns)
+        going_on = smaller(unmatched, reach + 1, reach + 1).select(unmatched.columns)
         unmatched, tried = stage(going_on.join(found[-1], "ref_no", "left_anti")), reach
     return reduce(DataFrame.union, found)
 
@@ -81,18 +91,29 @@ def _members_and_seekers(originals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     prefixes = rare_prefixes(originals, "ref_no", "shingles", THRESHOLD)
     is_central = F.expr(f"rest >= {THRESHOLD} * (2 * size - rest)")
-    prefixes = stage(prefixes.withColumn("central", is_central))
-    members = numbered(prefixes, BUCKET, ["ref_no"]).selectExpr(
-        *BUCKET, "pos", "ref_no AS match_ref_no", "size AS other_size", "rest AS other_rest"
-    )
+    sketched = prefixes.join(sketches(originals, "ref_no", "shingles"), "ref_no")
+    prefixes = stage(sketched.withColumn("central", is_central))
+    others = (f"{name} AS other_{name}" for name in ("size", "rest", *SKETCH))
+    placed = numbered(prefixes, BUCKET, ["ref_no"], hot=find_hot_keys(prefixes, BUCKET))
+    members = placed.selectExpr(*BUCKET, "pos", "ref_no AS match_ref_no", *others)
     sought = F.expr("explode(if(central, array(true, false), array(true)))")
-    return stage(members), prefixes.withColumn("central", sought)
+    return stage(members), stage(_screened(prefixes).withColumn("central", sought))
+
+
+def _screened(prefixes: DataFrame) -> DataFrame:
+    """The bucket entries that may match a smaller one, and all those of crowded buckets."""
+    counts = prefixes.groupBy("element").count()
+    crowded = stage(counts.where(f"count > {SCREENED}").select("element"))
+    ordinary, crowds = (prefixes.join(crowded, "element", how) for how in ("anti", "semi"))
+    return with_earlier_lookalike(ordinary, "ref_no", THRESHOLD).unionByName(crowds)
 
 
 def _best_matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Each listing's closest partner among ``pairs``, by exact similarity, if close enough."""
     jaccard = "shared / (size(shingles) + size(other) - shared)"
     pairs = stage(pairs.select("ref_no", "match_ref_no").distinct())
+    named = pairs.selectExpr("explode(array(ref_no, match_ref_no)) AS ref_no").distinct()
+    sets = key_selector(named)(sets)
     others = sets.selectExpr("ref_no AS match_ref_no", "shingles AS other")
     return (
         salted_join(pairs, others, ["match_ref_no"], "ref_no")

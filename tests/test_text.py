@@ -1,6 +1,7 @@
 """Text search and similarity against comparing everything with everything."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -117,6 +118,45 @@ def test_templated_texts_are_not_compared_with_each_other(spark, monkeypatch):
     assert [row.ref_no for row in found.collect()] == ["2000"] and sum(compared) < len(texts)
 
 
+@pytest.mark.parametrize(("listings", "length", "stock"), [(3000, 40, 12), (150, 3000, 24)])
+def test_texts_from_a_small_stock_of_words_are_not_compared_in_full(
+    spark, monkeypatch, listings, length, stock
+):
+    compared, best_matches = set(), duplicates._best_matches
+
+    def noted(pairs, sets):
+        compared.update(map(tuple, pairs.select("ref_no", "match_ref_no").distinct().collect()))
+        return best_matches(pairs, sets)
+
+    monkeypatch.setattr(duplicates, "_best_matches", noted)
+    draw = random.Random(1).randrange
+    texts = [" ".join(f"w{draw(stock)}" for _ in range(length)) for _ in range(listings)]
+    parts = described(spark, [*texts, texts[-1] + " again"])
+    found = duplicates.near_duplicates(duplicates.shingle_sets(parts))
+    planted = (f"{listings:04}", f"{listings - 1:04}")
+    assert [row[:2] for row in found.collect()] == [planted] and len(compared) == 1
+
+
+def test_pairs_exactly_at_the_threshold_are_found_at_any_length(spark):
+    texts = [
+        " ".join(f"p{fifth}w{n}" for n in range(fifths * fifth + 2))
+        for fifth in (*range(1, 70), 200, 1000, 5000)
+        for fifths in (5, 4)
+    ]
+    found = duplicates.near_duplicates(duplicates.shingle_sets(described(spark, texts)))
+    expected = [(f"{n + 1:04}", f"{n:04}", 0.8) for n in range(0, len(texts), 2)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_a_match_in_buckets_too_large_to_screen_is_found(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "SCREENED", 4)
+    frame = " ".join(f"f{n}" for n in range(60))
+    ends = [" ".join(f"u{n}x{i}" for i in range(own)) for n, own in enumerate([12] * 20 + [8, 6])]
+    parts = described(spark, [f"{frame} {end}" for end in ends])
+    sets = duplicates.shingle_sets(parts)
+    assert duplicates.near_duplicates(sets).collect() == [("0021", "0020", 58 / 72)]
+
+
 def all_cosines(data_dir):
     """Each listing's place, the cosines of all pairs, and the sum of everyone's best five."""
     docs = newest_words(data_dir, DOCUMENT_COLUMNS)
