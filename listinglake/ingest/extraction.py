@@ -82,7 +82,7 @@ def _amount_text(text: Column | str) -> Column:
 
 
 def _amount(text: Column | str) -> Column:
-    return F.translate(_amount_text(text), ",", "").try_cast("double")
+    return F.replace(_amount_text(text), F.lit(",")).try_cast("double")
 
 
 def _integer(text: str, pattern: str) -> Column:
@@ -93,7 +93,7 @@ def _has_unreadable_amount() -> Column:
     links = F.col("tiles.link")
     in_box = F.array("price_box.original", "price_box.current", "price_box.saving")
     texts = F.concat(in_box, "quotes.price", links["price"], links["original"])
-    return F.exists(texts, lambda text: _amount_text(text).rlike("^,+$"))
+    return F.exists(texts, lambda text: text.contains(",") & _amount_text(text).rlike("^,+$"))
 
 
 def _ref_no() -> Column:

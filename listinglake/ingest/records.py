@@ -100,13 +100,12 @@ def _problem(value: str, kind: DataType, path: str) -> str:
         return f"get(coalesce({problems}, array({complaint(expected)})), 0)"
 
     if isinstance(kind, StructType):
-        shape = struct(**dict.fromkeys(kind.names, VariantType())).simpleString()
-        checks = ", ".join(
-            _field_problem(f"block.{field.name}", field.dataType, _child(path, field.name))
-            for field in kind
-        )
-        verdict = f"if(block IS NULL, {complaint('an object')}, coalesce({checks}))"
-        return f"transform(array(try_cast({value} AS {shape})), block -> {verdict})[0]"
+        verdict = _block_problem("block", kind, path)
+        return f"transform(array(try_cast({value} AS {_shape(kind)})), block -> {verdict})[0]"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
+        # Each cast to VARIANT copies the value, so a list of objects is taken apart in one step.
+        blocks = f"try_cast({value} AS array<{_shape(kind.elementType)}>)"
+        return first_among(blocks, _block_problem("item", kind.elementType, f"{path}[]"), "a list")
     if isinstance(kind, ArrayType):
         item_problem = _problem("item", kind.elementType, f"{path}[]")
         return first_among(f"try_cast({value} AS array<variant>)", item_problem, "a list")
@@ -115,8 +114,21 @@ def _problem(value: str, kind: DataType, path: str) -> str:
         return first_among(values, _field_problem("item", kind.valueType, f"{path}[]"), "an object")
     if kind == TEXT:
         return f"if(schema_of_variant({value}) = 'STRING', NULL, {complaint('text')})"
-    converted = _converted(f"string({value})", kind)
-    return f"if({converted} IS NULL, {complaint(EXPECTED[kind])}, NULL)"
+    is_wrong = f"exists(array(string({value})), leaf -> {_converted('leaf', kind)} IS NULL)"
+    return f"if({is_wrong}, {complaint(EXPECTED[kind])}, NULL)"
+
+
+def _block_problem(block: str, kind: StructType, path: str) -> str:
+    """SQL for the first thing wrong with a value that has been cast to its ``_shape``."""
+    checks = ", ".join(
+        _field_problem(f"{block}.{field.name}", field.dataType, _child(path, field.name))
+        for field in kind
+    )
+    return f"if({block} IS NULL, '{path or 'the payload'} is not an object', coalesce({checks}))"
+
+
+def _shape(kind: StructType) -> str:
+    return struct(**dict.fromkeys(kind.names, VariantType())).simpleString()
 
 
 def _field_problem(value: str, kind: DataType, path: str) -> str:

@@ -190,6 +190,14 @@ def test_stray_end_tags_cost_linear_time():
     assert time.process_time() - start < 10
 
 
+def test_closed_markup_is_read_without_searching_for_omitted_end_tags(monkeypatch):
+    searches = []
+    monkeypatch.setattr(markup.Page, "_close", lambda *arguments: searches.append(arguments))
+    row = "<tr><th>Make</th><td><div><p><a>Korvane</a></p></div></td></tr>"
+    page = markup.Page(f"<table>{row * 3}</table>", lambda token: markup._read_token({}, token))
+    assert page.text(1) == "MakeKorvane" and searches == []
+
+
 def test_addresses_resolve_as_in_the_standard_library(spark):
     bases = ["http://a/b/c/d;p?q#f", "https://a.example", URL, "https://a/b/?x=/../y"]
     addresses = (

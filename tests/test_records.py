@@ -68,6 +68,17 @@ def test_what_is_refused(spark):
     assert verdicts[-1]["reason"] == "reviews.reviews[].rating is not a whole number"
 
 
+def test_reasons_tell_a_wrong_list_from_a_wrong_item(spark):
+    lists = [{}, [{}, 7], [None], [[]], [{"price": "dear"}, 7], [{"currency": None}]]
+    verdicts = check(spark, [payload(similar_items=items) for items in lists])
+    assert [row["reason"] for row in verdicts] == [
+        "similar_items is not a list",
+        *["similar_items[] is not an object"] * 3,
+        "similar_items[].price is not a number",
+        "similar_items[].currency is null",
+    ]
+
+
 def test_loose_values_are_converted_and_defaults_filled(spark):
     payloads = [
         payload(unknown={"kept": False}, reviews=None, ref_no=None),
